@@ -22,13 +22,18 @@ def _large_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().where(f"count > {group_limit(rows.sparkSession)}").drop("count")
 
 
+def has_large_group(keys: DataFrame) -> bool:
+    """Tell whether any row of `keys` occurs more often than the limit."""
+    return not _large_keys(keys, keys.columns).isEmpty()
+
+
 def split_by_group_size(rows: DataFrame, keys: Sequence[str], census: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Return the rows of groups within the limit, and those of larger groups (None if there are none).
 
     `census` is a cheap upper bound, so that the usual case costs one narrow scan: it has some or all of
     the key columns, and for each of their values at least as many rows as `rows` has. Keys are not null.
     """
-    if _large_keys(census, census.columns).isEmpty():
+    if not has_large_group(census):
         return rows, None
     rows = materialize(rows)
     large = materialize(_large_keys(rows, keys))

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from goalmouth.schema import ddl
 
 T = TypeVar("T")
 
@@ -58,6 +63,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], **types: str) -> DataFrame:
+    """Make a DataFrame from a few summary rows. Through Arrow it is part of the plan and needs no Python task."""
+    schema = StructType.fromDDL(ddl(types))
+    records = pa.Table.from_pylist([dict(zip(types, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(records, schema)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]

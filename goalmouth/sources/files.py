@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# How Spark names the partition folder of a null or empty value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Folder:
     """A folder on the local disk, HDFS or an object store; names are relative to it."""
@@ -38,7 +41,7 @@ class Folder:
                 return f"{name}/{child}"
         return None
 
-    def read(self, name: str, max_bytes: int | None = None) -> bytes:
+    def read(self, name: str = "", max_bytes: int | None = None) -> bytes:
         stream = self._system.open(self._at(name))
         try:
             return bytes(stream.readAllBytes() if max_bytes is None else stream.readNBytes(max_bytes))

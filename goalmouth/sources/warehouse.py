@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from goalmouth.operators.merge import stack
 from goalmouth.schema import WAREHOUSE_TABLES, ddl
 from goalmouth.sources.commits import CommitLog
-from goalmouth.sources.files import Folder
+from goalmouth.sources.files import NULL_PARTITION, Folder
 from goalmouth.sources.tables import SEASONAL_TABLES, Tables, parquet_path
 
 # Files cover narrow ranges of these columns, so Parquet statistics skip most files in a lookup by them.
@@ -33,8 +33,6 @@ _FILE_ORDER = {
     "team_match_stats": ("season_name", "match_id", "team_id", "stat_id"),
 }
 
-_NO_SEASON_FOLDER = "season_name=__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class Segment:
@@ -49,6 +47,14 @@ class Segment:
     seasonal: bool = False
 
 
+# The segments of each table in the form that commit records hold.
+Listing = dict[str, list[dict]]
+
+
+def _segments(listing: Listing) -> dict[str, list[Segment]]:
+    return {name: [Segment(**item) for item in items] for name, items in listing.items()}
+
+
 class Warehouse(Tables):
     """One unchanging state of a warehouse: a committed version, or a draft built on it.
 
@@ -74,8 +80,7 @@ class Warehouse(Tables):
     def open(cls, spark: SparkSession, root: str) -> Warehouse:
         """Open the latest committed version. Where nothing is committed, all six tables are empty."""
         version, content = CommitLog(spark, root).latest()
-        segments = {name: [Segment(**item) for item in items] for name, items in content.get("tables", {}).items()}
-        return cls(spark, root, version, segments, content.get("checked", False))
+        return cls(spark, root, version, _segments(content.get("tables", {})), content.get("checked", False))
 
     @classmethod
     def copy_of(cls, spark: SparkSession, folder: str, root: str) -> Warehouse:
@@ -121,17 +126,34 @@ class Warehouse(Tables):
         writer = rows.selectExpr(*columns).orderBy(*_FILE_ORDER[name]).write
         path = f"{name}/load={uuid.uuid4().hex}"
         (writer.partitionBy("season_name") if seasonal else writer).parquet(f"{self.root}/{path}")
-        all_placed = seasonal and not Folder(self.spark, self.root).exists(f"{path}/{_NO_SEASON_FOLDER}")
+        all_placed = seasonal and not Folder(self.spark, self.root).exists(f"{path}/season_name={NULL_PARTITION}")
         return Segment(path, seasonal=all_placed)
 
     def with_segments(self, segments: Mapping[str, Sequence[Segment]]) -> Warehouse:
         """Return a draft in which the named tables consist of these segments."""
         return Warehouse(self.spark, self.root, self.version, {**self.segments, **segments})
 
+    def listing(self) -> Listing:
+        """List this state's segments, so that it can be saved."""
+        return {name: [asdict(segment) for segment in segments] for name, segments in self.segments.items()}
+
+    def with_listing(self, listing: Listing) -> Warehouse:
+        """Return the draft that a saved listing describes."""
+        return self.with_segments(_segments(listing))
+
+    def added_since(self, earlier: Warehouse) -> Warehouse:
+        """Return only the rows that were written after an earlier state."""
+        return self.with_segments(
+            {
+                name: [segment for segment in segments if segment not in earlier.segments[name]]
+                for name, segments in self.segments.items()
+            }
+        )
+
     def commit(self, checked: bool = False) -> Warehouse:
         """Publish this state as the next version, all six tables at once."""
-        tables = {name: [asdict(segment) for segment in segments] for name, segments in self.segments.items()}
-        commit = CommitLog(self.spark, self.root).publish({"tables": tables, "checked": checked}, after=self.version)
+        content = {"tables": self.listing(), "checked": checked}
+        commit = CommitLog(self.spark, self.root).publish(content, after=self.version)
         return Warehouse(self.spark, self.root, commit.version, self.segments, checked)
 
     def _read_all(self, name: str) -> DataFrame:

@@ -1,0 +1,75 @@
+"""The Parquet table that a stream writes to."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from goalmouth.operators.merge import last_per_key
+from goalmouth.sources.commits import CommitLog
+
+
+class StreamTable:
+    """A table that takes each batch of a stream exactly once.
+
+    A batch writes only its own rows. Without `keys` they are appended. With `keys` they replace stored
+    rows: readers get, per key, the greatest row by `precedence`, which by default is the latest written.
+    Once there are `max_parts` such writes, the next folds them into one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        precedence: Sequence[str] = ("_batch",),
+        partition_by: Sequence[str] = (),
+        max_parts: int = 16,
+    ):
+        self._spark = spark
+        self._folder = folder
+        self._empty = spark.createDataFrame([], schema).limit(0)
+        self._keys = list(keys)
+        self._precedence = precedence
+        self._partition_by = partition_by
+        self._max_parts = max_parts
+        self._log = CommitLog(spark, folder)
+
+    def has(self, batch_id: int) -> bool:
+        """Tell whether a batch is in the table, as it may be when a stream restarts."""
+        return batch_id <= self._log.latest().content.get("batch", -1)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Publish a batch's rows, at most one per key, unless the table has that batch."""
+        version, content = self._log.latest()
+        if batch_id <= content.get("batch", -1):
+            return
+        parts = content.get("parts", [])
+        typed = (f"CAST({column} AS {column_type})" for column, column_type in self._empty.dtypes)
+        rows = rows.selectExpr(*typed, f"{batch_id}L AS _batch")
+        if self._keys and len(parts) >= self._max_parts:
+            rows, parts = last_per_key(self._scan(parts).unionByName(rows), self._keys, self._precedence), []
+        part = f"part={batch_id}-{uuid.uuid4().hex[:8]}"
+        rows.write.partitionBy(*self._partition_by).parquet(f"{self._folder}/{part}")
+        self._log.publish({"batch": batch_id, "parts": [*parts, part]}, after=version)
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """Read the current rows; with `only`, those that agree with one of its rows on some key columns."""
+        parts = self._log.latest().content.get("parts", [])
+        if not parts:
+            return self._empty
+        rows = self._scan(parts)
+        if only is not None:
+            wanted = only.distinct().toDF(*(f"_{column}" for column in only.columns))
+            rows = rows.join(wanted, F.expr(" AND ".join(f"{key} <=> _{key}" for key in only.columns)), "left_semi")
+        if self._keys and len(parts) > 1:
+            rows = last_per_key(rows, self._keys, self._precedence)
+        return rows.select(*self._empty.columns)
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._empty.schema.toDDL()}, _batch bigint, part string")
+        return reader.option("basePath", self._folder).parquet(*(f"{self._folder}/{part}" for part in parts)).drop("part")

@@ -52,12 +52,16 @@ def assert_same_rows(actual, expected, ordered=False):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def spark_types(relation):
+    """Give a DuckDB result's columns as Spark's `dtypes` would."""
+    types = [str(column_type).lower() for column_type in relation.types]
+    return [(name, _SPARK_NAMES.get(kind, kind)) for name, kind in zip(relation.columns, types)]
+
+
 def assert_matches_sql(frame, folder, sql, ordered=False):
     """Check a result's names, types and rows against DuckDB's answer over the same tables."""
     expected = duckdb_over(folder).sql(sql)
-    types = [str(column_type).lower() for column_type in expected.types]
-    wanted = [(name, _SPARK_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
-    assert frame.dtypes == wanted, f"{frame.dtypes} != {wanted}"
+    assert frame.dtypes == spark_types(expected), f"{frame.dtypes} != {spark_types(expected)}"
     assert_same_rows(values(frame), expected.fetchall(), ordered)
 
 
