@@ -6,7 +6,7 @@ from goalmouth.schema import RAW_DATASETS
 
 
 def _column_profile(dataset: str, column: str, column_type: str) -> str:
-    value = {"string": cell(column), "double": f"nullif({column}, 'NaN'::DOUBLE)"}.get(column_type, column)
+    value = {"string": cell(column), "double": f"if(isnan({column}), NULL, {column})"}.get(column_type, column)
     ranged = value if column == "xg" and dataset != "matches" else "NULL::DOUBLE"
     return f"""SELECT '{dataset}' AS dataset, '{column}' AS column_name, '{column_type}' AS data_type,
         count(*) AS row_count, count(*) FILTER ({value} IS NULL) AS null_count,

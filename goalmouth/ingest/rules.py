@@ -1,6 +1,7 @@
 """The warehouse rules, checked as a job: keys, required values, parents and text lengths.
 
-Parquet enforces none of them, so a load runs this check before it publishes.
+Parquet enforces none of them, so a load runs this check before it publishes. Rules of one kind are
+checked for all six tables in a single query, and values are counted before they are shuffled.
 """
 
 from __future__ import annotations
@@ -8,37 +9,41 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from goalmouth.functions import named
 from goalmouth.operators.merge import stack
 from goalmouth.schema import WAREHOUSE_TABLES, Table
-from goalmouth.session import literal_table
+from goalmouth.session import literal_table, run_together
 from goalmouth.sources.source import Source, open_tables
 from goalmouth.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-_REPORT_TYPES = {
-    "table_name": "string",
-    "rule": "string",
-    "column_name": "string",
-    "checked": "bigint",
-    "violations": "bigint",
-    "longest": "int",
-}
+
+class Finding(NamedTuple):
+    """How many rows or cells a rule looked at and how many break it; `longest` is for length rules."""
+
+    table_name: str
+    rule: str
+    column_name: str
+    checked: int
+    violations: int
+    longest: int | None = None
 
 
 @dataclass(frozen=True)
 class RuleReport:
-    """One row per declared rule, however large the tables are."""
+    """One finding per declared rule, however large the tables are."""
 
-    rules: Sequence[Row]
+    findings: Sequence[Finding]
 
     @property
-    def broken(self) -> list[Row]:
-        return [rule for rule in self.rules if rule.violations]
+    def broken(self) -> list[Finding]:
+        return [finding for finding in self.findings if finding.violations]
 
     @property
     def holds(self) -> bool:
@@ -47,65 +52,74 @@ class RuleReport:
     def explain(self, table_name: str | None = None) -> str:
         """Put the broken rules, of one table or of all, into words."""
         return "; ".join(
-            f"{rule.table_name}.{rule.column_name} breaks {rule.rule} in {rule.violations} of {rule.checked} rows"
-            for rule in self.broken
-            if table_name in (None, rule.table_name)
+            f"{item.table_name}.{item.column_name} breaks {item.rule} in {item.violations} of {item.checked} rows"
+            for item in self.broken
+            if table_name in (None, item.table_name)
         )
 
 
-def _keys(table: Table) -> Iterator[tuple[str, Sequence[str]]]:
-    yield "primary_key", [table.key]
+def _cell_counts(rows: DataFrame, table: Table) -> Row:
+    """Count a table's rows and, per column with a rule, its filled and its over-long cells."""
+    counts = ["count(*) AS row_count"]
+    for field in table.fields:
+        if field.required or field.max_length:
+            counts.append(f"count({field.name}) AS filled_{field.name}")
+        if field.max_length:
+            counts.append(f"count_if(length({field.name}) > {field.max_length}) AS too_long_{field.name}")
+            counts.append(f"max(length({field.name})) AS longest_{field.name}")
     if table.unique:
-        yield "unique", table.unique
-
-
-def _finding(table: Table, rule: str, column: str, checked="0", violations="0", longest="NULL") -> str:
-    values = (f"'{table.name}'", f"'{rule}'", f"'{column}'", checked, violations, longest)
-    fields = (f"CAST({value} AS {kind}) AS {name}" for value, (name, kind) in zip(values, _REPORT_TYPES.items()))
-    return f"struct({', '.join(fields)})"
+        counts.append(f"count(DISTINCT struct({', '.join(table.unique)})) AS unique_count")
+    return rows.selectExpr(*counts).first()
 
 
-def _findings(rows: DataFrame, *findings: str) -> DataFrame:
-    return rows.selectExpr(f"array({', '.join(findings)}) AS findings").selectExpr("inline(findings)")
+def _repeated_keys(tables: Tables) -> dict[str, int]:
+    """Count per table the rows that repeat an earlier row's primary key."""
+    keys = stack(tables[t.name].selectExpr(f"'{t.name}' AS owner", f"{t.key} AS key") for t in WAREHOUSE_TABLES.values())
+    repeated = keys.groupBy("owner", "key").count().where("count > 1")
+    return dict(repeated.groupBy("owner").agg(*named(repeats="sum(count - 1)")).collect())
 
 
-def _cell_findings(rows: DataFrame, table: Table) -> DataFrame:
-    """Count, in one pass, what each rule checks and what breaks the rules about single cells."""
-    findings = [_finding(table, rule, ",".join(columns), "count(*)") for rule, columns in _keys(table)]
+def _orphans(tables: Tables, parents: Tables) -> dict[str, int]:
+    """Count per foreign key, named `table.column`, the cells that the parent table does not have."""
+    links = [(table, field) for table in WAREHOUSE_TABLES.values() for field in table.fields if field.parent]
+    cells = stack(
+        tables[table.name].selectExpr(
+            f"'{table.name}.{field.name}' AS link", f"'{field.parent}' AS owner", f"{field.name} AS key"
+        )
+        for table, field in links
+    )
+    known = stack(
+        parents[name].selectExpr(f"'{name}' AS owner", f"{WAREHOUSE_TABLES[name].key} AS key")
+        for name in sorted({field.parent for _, field in links})
+    )
+    used = cells.where("key IS NOT NULL").groupBy("link", "owner", "key").count()
+    return dict(used.join(known, ["owner", "key"], "left_anti").groupBy("link").sum("count").collect())
+
+
+def _findings(table: Table, cells: Row, repeats: dict[str, int], orphans: dict[str, int]) -> Iterator[Finding]:
+    found = partial(Finding, table.name)
+    yield found("primary_key", table.key, cells.row_count, repeats.get(table.name, 0))
+    if table.unique:
+        yield found("unique", ",".join(table.unique), cells.row_count, cells.row_count - cells.unique_count)
     for field in table.fields:
-        cells, length = f"count({field.name})", f"length({field.name})"
+        column = field.name
         if field.required:
-            findings.append(_finding(table, "not_null", field.name, "count(*)", f"count(*) - {cells}"))
+            yield found("not_null", column, cells.row_count, cells.row_count - cells[f"filled_{column}"])
         if field.parent:
-            findings.append(_finding(table, "foreign_key", field.name, cells))
+            yield found("foreign_key", column, cells[f"filled_{column}"], orphans.get(f"{table.name}.{column}", 0))
         if field.max_length:
-            too_long = f"count_if({length} > {field.max_length})"
-            findings.append(_finding(table, "max_length", field.name, cells, too_long, f"max({length})"))
-    return _findings(rows, *findings)
-
-
-def _key_findings(rows: DataFrame, table: Table, parents: Tables) -> Iterator[DataFrame]:
-    """Find repeated keys and values without a parent. Values are counted first, so hot ones cost nothing."""
-    for rule, columns in _keys(table):
-        repeated = rows.groupBy(*columns).count().where("count > 1")
-        yield _findings(repeated, _finding(table, rule, ",".join(columns), violations="count - 1"))
-    for field in table.fields:
-        if field.parent:
-            known = parents[field.parent].selectExpr(f"{WAREHOUSE_TABLES[field.parent].key} AS {field.name}")
-            used = rows.where(f"{field.name} IS NOT NULL").groupBy(field.name).count()
-            orphans = used.join(known, field.name, "left_anti")
-            yield _findings(orphans, _finding(table, "foreign_key", field.name, violations="count"))
+            yield found("max_length", column, *(cells[f"{count}_{column}"] for count in ("filled", "too_long", "longest")))
 
 
-def check_rules(tables: Tables, parents: Tables | None = None) -> RuleReport:
+def check_rules(spark: SparkSession, tables: Tables, parents: Tables | None = None) -> RuleReport:
     """Check all six tables. With `parents`, foreign keys are looked up there, so `tables` may be only new rows."""
-    findings = []
-    for name, table in WAREHOUSE_TABLES.items():
-        findings += [_cell_findings(tables[name], table), *_key_findings(tables[name], table, parents or tables)]
-    totals = named(checked="sum(checked)", violations="sum(violations)", longest="max(longest)")
-    report = RuleReport(sorted(stack(findings).groupBy("table_name", "rule", "column_name").agg(*totals).collect()))
+    key_checks = [partial(_repeated_keys, tables), partial(_orphans, tables, parents or tables)]
+    cell_checks = [partial(_cell_counts, tables[name], table) for name, table in WAREHOUSE_TABLES.items()]
+    repeats, orphans, *cell_counts = run_together(spark, [*key_checks, *cell_checks])
+    per_table = zip(WAREHOUSE_TABLES.values(), cell_counts)
+    report = RuleReport([item for table, cells in per_table for item in _findings(table, cells, repeats, orphans)])
     if report.holds:
-        log.info("all %d warehouse rules hold", len(report.rules))
+        log.info("all %d warehouse rules hold", len(report.findings))
     else:
         log.warning("warehouse rules are broken: %s", report.explain())
     return report
@@ -113,4 +127,5 @@ def check_rules(tables: Tables, parents: Tables | None = None) -> RuleReport:
 
 def check_constraints(spark: SparkSession, source: Source) -> DataFrame:
     """Check the warehouse rules, log whether all hold and return one row per rule, broken or not."""
-    return literal_table(spark, check_rules(open_tables(spark, source)).rules, **_REPORT_TYPES)
+    types = dict(zip(Finding._fields, ("string", "string", "string", "bigint", "bigint", "int")))
+    return literal_table(spark, check_rules(spark, open_tables(spark, source)).findings, **types)

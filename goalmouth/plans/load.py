@@ -87,7 +87,7 @@ def load(
             after_step(names)
 
     # New rows have unseen keys and nothing is removed, so rows that passed before cannot fail now.
-    rules = check_rules(draft.added_since(warehouse) if warehouse.checked else draft, parents=draft)
+    rules = check_rules(warehouse.spark, draft.added_since(warehouse) if warehouse.checked else draft, parents=draft)
     return LoadResult(follow_commit(draft.commit(checked=True)) if rules.holds else draft, outcomes, rules)
 
 

@@ -113,17 +113,19 @@ class Warehouse(Tables):
         unplaced = stack([own.where("season_name IS NULL").drop("season_name"), *self._read_linked(name)])
         return own.where("season_name IS NOT NULL").unionByName(self.join_season(unplaced, how))
 
-    def write_segment(self, name: str, rows: DataFrame) -> Segment:
+    def write_segment(self, name: str, rows: DataFrame, bulk: bool = False) -> Segment:
         """Write rows of a table to a new folder, which no reader sees yet.
 
-        Matches, shots and team figures without a `season_name` column get it from this state.
+        Matches, shots and team figures without a `season_name` column get it from this state. Every file
+        is sorted; a `bulk` write also pays for the shuffle that sorts across files.
         """
         table, seasonal = WAREHOUSE_TABLES[name], name in SEASONAL_TABLES
         columns = [f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields]
         if seasonal:
             rows = rows if "season_name" in rows.columns else self.join_season(rows, "left")
             columns.append("season_name")
-        writer = rows.selectExpr(*columns).orderBy(*_FILE_ORDER[name]).write
+        typed = rows.selectExpr(*columns)
+        writer = (typed.orderBy if bulk else typed.sortWithinPartitions)(*_FILE_ORDER[name]).write
         path = f"{name}/load={uuid.uuid4().hex}"
         (writer.partitionBy("season_name") if seasonal else writer).parquet(f"{self.root}/{path}")
         all_placed = seasonal and not Folder(self.spark, self.root).exists(f"{path}/season_name={NULL_PARTITION}")

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,19 +19,19 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
-def replay(spark: SparkSession, folder: str, table: str, batches: int = 3) -> DataFrame:
-    """Stream a stored table in at least `batches` steps, to fill a live table with its history.
+def replay(spark: SparkSession, folder: str, table: str, columns: Sequence[str] = (), batches: int = 3) -> DataFrame:
+    """Stream a stored table, or some of its columns, in about `batches` steps, to give a live table its history.
 
     The table's own files are the stream. Only a table with too few files is first split into more.
     """
-    path = parquet_path(folder, table)
+    path, columns = parquet_path(folder, table), list(columns or TABLE_TYPES[table])
     reader = spark.read.schema(ddl(TABLE_TYPES[table]))
     rows = reader.parquet(path)
-    if len(rows.inputFiles()) < max(batches, 2):
+    if len(rows.inputFiles()) < batches:
         path = scratch_folder(spark, f"replay-{table}")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        rows.select(*columns).repartitionByRange(batches, columns[0]).write.parquet(path)
         rows = reader.parquet(path)
-    return read_arrivals(spark, path, table, max(len(rows.inputFiles()) // batches, 1))
+    return read_arrivals(spark, path, table, max(len(rows.inputFiles()) // batches, 1)).select(*columns)
 
 
 class StreamJob:

@@ -17,6 +17,7 @@ from goalmouth.sources.tables import Tables
 from goalmouth.streaming.jobs import StreamJob, replay
 from goalmouth.streaming.table import StreamTable
 
+_SHOT_COLUMNS = ("match_id", "team_id", "xg_value", "is_goal")
 _TOTALS = "shots bigint, goals bigint"
 
 
@@ -34,7 +35,7 @@ def team_season_xg_job(shots: DataFrame, stored: Tables, folder: str) -> StreamJ
 
 def stream_team_season_xg(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the stored shots through `team_season_xg_job` and return its table."""
-    shots = replay(spark, folder, "shots")
+    shots = replay(spark, folder, "shots", _SHOT_COLUMNS)
     return team_season_xg_job(shots, open_tables(spark, folder), scratch_folder(spark, "live-team-xg")).catch_up()
 
 
@@ -58,7 +59,7 @@ def match_scoreboard_job(shots: DataFrame, stored: Tables, folder: str) -> Strea
 
 def stream_match_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the stored shots through `match_scoreboard_job` and return its table."""
-    shots = replay(spark, folder, "shots")
+    shots = replay(spark, folder, "shots", [*_SHOT_COLUMNS, "minute"])
     return match_scoreboard_job(shots, open_tables(spark, folder), scratch_folder(spark, "live-scoreboard")).catch_up()
 
 
@@ -86,12 +87,12 @@ def rolling_form_job(shots: DataFrame, stored: Tables, folder: str) -> StreamJob
         figures = ("match_num", "match_xg", "match_goals", "rolling_5_xg", "rolling_5_goals")
         return form_measures(form.read()).select("team_id", "match_id", "season_name", *figures)
 
-    return StreamJob(shots.select("team_id", "match_id", "xg_value", "is_goal"), folder, form, apply_batch, result)
+    return StreamJob(shots.select(*_SHOT_COLUMNS), folder, form, apply_batch, result)
 
 
 def stream_rolling_form(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the stored shots through `rolling_form_job` and return its table."""
-    shots = replay(spark, folder, "shots")
+    shots = replay(spark, folder, "shots", _SHOT_COLUMNS)
     return rolling_form_job(shots, open_tables(spark, folder), scratch_folder(spark, "live-form")).catch_up()
 
 

@@ -4,6 +4,10 @@ import pytest
 
 from goalmouth.operators.groups import GROUP_LIMIT_SETTING
 from goalmouth.session import SHARED_FOLDER_SETTING, build_session
+from tests.unruly import unruly_tables, write_tables
+
+# Short runs on small tables never earn back the time of the JVM's optimising compiler.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")
@@ -11,8 +15,8 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {_QUICK_START}",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         # A zone with daylight saving shows up any code that treats zoneless times as instants.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -41,6 +45,22 @@ def large_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def unruly_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("unruly"), unruly_tables())
+
+
+@pytest.fixture(scope="session")
+def no_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["data", "unruly_data"])
+def any_data(request):
+    """The sample tables, then the unruly ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def limit_groups(spark):
     """Lower the size from which a group is spread over tasks, so that small tables take that path."""

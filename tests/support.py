@@ -1,11 +1,14 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import re
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 
-from goalmouth.schema import TABLE_TYPES, ddl
+from goalmouth.schema import TABLE_TYPES
+from goalmouth.session import literal_table
 
 _SPARK_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -14,7 +17,7 @@ def table(spark, name, *rows):
     """Build a table from dicts; columns that a row leaves out are null."""
     types = TABLE_TYPES[name]
     assert all(set(row) <= set(types) for row in rows)
-    return spark.createDataFrame([tuple(row.get(column) for column in types) for row in rows], ddl(types))
+    return literal_table(spark, [[row.get(column) for column in types] for row in rows], **types)
 
 
 def values(frame, *columns):
@@ -68,3 +71,40 @@ def assert_matches_sql(frame, folder, sql, ordered=False):
 def physical_plan(frame):
     """Return the text of the plan that Spark would start with, or ended with if `frame` has run."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def assert_scalable_plan(frame):
+    """Check for cross joins, row-wise Python and windows that gather all rows in one task."""
+    plan = physical_plan(frame)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan
+
+
+@contextmanager
+def settings(spark, changes):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def small_delivery(spark, match_id=1, shooter=7, name="Ada"):
+    """Deliver one match with its home figures, one player, one sound shot and one shot of an unknown club."""
+    origin, kick_off = {"league": "North", "season_label": "2023_24"}, f"2023-08-{10 + match_id} 15:00:00"
+    clubs = {"h": "{'id': 1, 'title': 'North Town'}", "a": "{'id': 2, 'title': 'South City'}"}
+    shot = {"match_id": match_id, "player_id": shooter, "h_team": "North Town", "a_team": "Nowhere", "xg": 0.25}
+    rows = {
+        "raw_matches": [{"id": match_id, "country": "Inland", "datetime": kick_off, **clubs}],
+        "raw_shots": [shot | {"id": 10 * match_id, "h_a": "h"}, shot | {"id": 10 * match_id + 1, "h_a": "a"}],
+        "raw_players": [{"id": 7, "player_name": name, "position": "F"}],
+        "raw_team_stats": [{"team_name": "1", "h_a": "h", "date": kick_off}],
+    }
+    return {
+        dataset: table(spark, dataset, *(origin | {"row_no": number} | row for number, row in enumerate(records)))
+        for dataset, records in rows.items()
+    }

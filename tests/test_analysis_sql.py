@@ -1,5 +1,7 @@
 """Every analysis against its plain SQL statement."""
 
+import re
+
 import pytest
 
 from goalmouth.analysis import (
@@ -18,7 +20,7 @@ from goalmouth.analysis import (
     teams,
     teams_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_scalable_plan, physical_plan, settings
 
 SORTED = {
     teams.team_season_xg: teams_sql.TEAM_SEASON_XG,
@@ -74,23 +76,42 @@ ANALYSES = {
 
 
 @pytest.mark.parametrize("job", ANALYSES)
-def test_on_sample_tables(spark, data, job):
-    assert_matches_sql(job(spark, data), data, ANALYSES[job], ordered=job in SORTED)
+def test_same_rows_as_sql(spark, any_data, job):
+    result = job(spark, any_data)
+    assert_scalable_plan(result)
+    assert_matches_sql(result, any_data, ANALYSES[job], ordered=job in SORTED)
 
 
 @pytest.mark.parametrize(
     ("job", "limit"),
     [
-        (form.rolling_form, 100),
-        (form.rolling_form, 2),
-        (form.form_collapse, 50),
-        (reports.form_team_timeline, 7),
-        (matches.derive_gameweeks, 16),
-        (careers.player_club_spells, 30),
-        (careers.player_goal_droughts, 40),
-        (careers.club_transfer_groups, 10),
+        (form.rolling_form, 40),
+        (form.form_collapse, 40),
+        (reports.form_team_timeline, 1),
+        (matches.derive_gameweeks, 6),
+        (careers.player_club_spells, 130),
+        (careers.player_goal_droughts, 400),
     ],
 )
-def test_spreading_large_groups_changes_nothing(spark, data, limit_groups, job, limit):
+def test_spreading_large_groups_changes_nothing(spark, unruly_data, limit_groups, job, limit):
     limit_groups(limit)
-    assert_matches_sql(job(spark, data), data, ANALYSES[job], ordered=job in SORTED)
+    result = job(spark, unruly_data)
+    assert "_block" in physical_plan(result)
+    assert_matches_sql(result, unruly_data, ANALYSES[job], ordered=job in SORTED)
+
+
+@pytest.mark.parametrize("job", [teams.team_season_xg, players.player_finishing, reports.report_lucky_matches])
+def test_shots_are_read_once_and_summed_before_any_shuffle_when_nothing_is_small(spark, data, job):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = job(spark, data)
+        assert_matches_sql(result, data, ANALYSES[job], ordered=job in SORTED)
+    plan = physical_plan(result)
+    assert "Broadcast" not in plan
+    (above_scan, _) = re.split(r"FileScan parquet \[[^]]*xg_value", plan)
+    assert "partial_sum" in above_scan.rpartition("Exchange")[2]
+
+
+def test_filters_and_column_choices_reach_the_scan(spark, data):
+    plan = physical_plan(players.penalty_takers(spark, data))
+    assert "EqualTo(situation,Penalty)" in plan
+    assert "last_action" not in plan
