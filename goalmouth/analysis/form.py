@@ -165,24 +165,21 @@ def form_collapse(spark: SparkSession, source: Source, frame: int = FRAME) -> Da
     return first_per_key(falls, ["team_id", "season_name"], ["-xg_fall", "match_num"]).drop("match_num")
 
 
-def prior_form(matches: DataFrame, days: int) -> DataFrame:
+def prior_form(sides: DataFrame, days: int, **more_sums: str) -> DataFrame:
     """Sum, for each team and `day` on which it has a fixture, its results of the `days` days before.
 
-    Matches are first summed per day, so a team's window is as long as the calendar however many it plays.
+    `sides` are rows of `both_sides` with a `day`. They are first summed per day, so a team's window is as
+    long as the calendar however many matches it plays.
     """
     known = "FILTER (WHERE goals_for IS NOT NULL AND goals_against IS NOT NULL AND xg_for + xg_against IS NOT NULL)"
-    per_day = {
-        "matches": f"count(*) {known}",
-        "points": f"sum({points('goals_for', 'goals_against')}) {known}",
-        "xg_for": f"sum(xg_for) {known}",
-        "xg_against": f"sum(xg_against) {known}",
-    }
+    figures = {"matches": "1", "points": points("goals_for", "goals_against"), "xg_for": "xg_for"}
+    figures |= {"xg_against": "xg_against", **more_sums}
+    per_day = {name: f"sum({figure}) {known}" for name, figure in figures.items()}
     by_day = "PARTITION BY team_id ORDER BY day"
     before = f"{by_day} RANGE BETWEEN {days:d} PRECEDING AND 1 PRECEDING"
     windowed = {name: f"coalesce(sum({name}) OVER ({before}), 0)" for name in per_day}
     return (
-        both_sides(matches, "to_date(match_date) AS day")
-        .groupBy("team_id", "day")
+        sides.groupBy("team_id", "day")
         .agg(*named(**per_day))
         .select("team_id", "day", *named(**windowed, rest_days=f"datediff(day, lag(day) OVER ({by_day}))"))
     )
@@ -192,10 +189,10 @@ def form_last_60_days(spark: SparkSession, source: Source, days: int = 60) -> Da
     """Give both sides of every dated fixture their recent form, using nothing from match day on."""
     matches = open_tables(spark, source)["league_matches"]
     fixtures = matches.where("match_date IS NOT NULL AND home_team_id <> away_team_id")
+    sides = both_sides(fixtures, "match_id", "to_date(match_date) AS day")
     return (
-        both_sides(fixtures, "match_id", "to_date(match_date) AS day")
-        .select("match_id", "team_id", "day")
-        .join(prior_form(fixtures, days), ["team_id", "day"])
+        sides.select("match_id", "team_id", "day")
+        .join(prior_form(sides, days), ["team_id", "day"])
         .selectExpr(
             "match_id",
             "team_id",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalmouth.analysis.totals import season_totals, shot_totals
+from goalmouth.analysis.totals import coarse_season_totals, season_totals, shot_totals
 from goalmouth.functions import named
 from goalmouth.functions.football import conversion_verdict
 from goalmouth.functions.numbers import percent, ratio, rounded
@@ -62,7 +62,7 @@ def situation_danger(spark: SparkSession, source: Source) -> DataFrame:
 def situation_season_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Follow shot quality and conversion per situation from season to season."""
     return (
-        season_totals(open_tables(spark, source), "situation")
+        coarse_season_totals(open_tables(spark, source), "situation")
         .select("season_name", "situation", "shots", *named(avg_xg=_MEAN_XG, conversion_pct=_GOAL_PERCENT))
         .orderBy("season_name", F.desc("avg_xg"), F.asc_nulls_last("situation"))
     )

@@ -12,6 +12,7 @@ from goalmouth.analysis.totals import (
     XG_DELTA,
     add_up,
     both_sides,
+    coarse_season_totals,
     season_totals,
     shot_totals,
     with_team_name,
@@ -26,7 +27,7 @@ from goalmouth.sources.tables import Tables
 
 def team_season_totals(tables: Tables) -> DataFrame:
     """Sum shots by `team_name` and `season_name`. Clubs of one name merge and leagues are pooled."""
-    return add_up(with_team_name(season_totals(tables, "team_id"), tables), "team_name", "season_name")
+    return add_up(with_team_name(coarse_season_totals(tables, "team_id"), tables), "team_name", "season_name")
 
 
 def team_season_measures(totals: DataFrame) -> DataFrame:
@@ -175,8 +176,7 @@ def shot_zone_map(spark: SparkSession, source: Source, columns: int = 10, rows:
         on_pitch = "x_coord BETWEEN 0 AND 1 AND y_coord BETWEEN 0 AND 1"
         return f"IF({on_pitch}, least(CAST({coordinate} * {cells:d} AS INT), {cells - 1}), NULL)"
 
-    zones = season_totals(
-        open_tables(spark, source), "team_id", cell_x=cell("x_coord", columns), cell_y=cell("y_coord", rows)
-    )
+    cells = named(cell_x=cell("x_coord", columns), cell_y=cell("y_coord", rows))
+    zones = season_totals(open_tables(spark, source), "team_id", *cells)
     measures = named(xg=EXACT_XG, shot_share="shots / sum(shots) OVER (PARTITION BY team_id, season_name)")
     return zones.select("team_id", "season_name", "cell_x", "cell_y", "shots", "goals", *measures)

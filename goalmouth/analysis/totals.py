@@ -6,7 +6,7 @@ stays an exact decimal until a measure is taken from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from goalmouth.functions import named
 from goalmouth.functions.numbers import ratio, rounded
@@ -21,7 +21,7 @@ XG_DELTA = rounded("goals - xg", 2)
 GOALS_PER_XG = ratio("goals", "xg", 3)
 
 
-def shot_totals(shots: DataFrame, *keys: str) -> DataFrame:
+def shot_totals(shots: DataFrame, *keys: str | Column) -> DataFrame:
     """Sum single shots into `shots`, `goals` and `xg`."""
     return shots.groupBy(*keys).agg(*named(**SHOT_TOTALS))
 
@@ -31,13 +31,20 @@ def add_up(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.groupBy(*keys).agg(*named(**ADDED_TOTALS))
 
 
-def season_totals(tables: Tables, *keys: str, **derived_keys: str) -> DataFrame:
-    """Sum the shots whose match and season exist by `season_name` and the given shot columns or expressions."""
-    groups = [*keys, *derived_keys]
+def season_totals(tables: Tables, *keys: str | Column) -> DataFrame:
+    """Sum the shots whose match and season exist by the given shot columns and `season_name`."""
+    return shot_totals(tables.with_season("shots"), *keys, "season_name")
+
+
+def coarse_season_totals(tables: Tables, key: str) -> DataFrame:
+    """Give `season_totals` for a column with few values in a match, such as the team.
+
+    Where the season has to be looked up, shots are first summed per match, which leaves about a tenth of
+    the rows for that join. For finer keys the extra shuffle would cost more than it saves.
+    """
     if tables.stores_season("shots"):
-        return shot_totals(tables.with_season("shots").select("*", *named(**derived_keys)), *groups, "season_name")
-    per_match = shot_totals(tables["shots"].select("*", *named(**derived_keys)), "match_id", *groups)
-    return add_up(tables.join_season(per_match), *groups, "season_name")
+        return season_totals(tables, key)
+    return add_up(tables.join_season(shot_totals(tables["shots"], "match_id", key)), key, "season_name")
 
 
 def with_team_name(rows: DataFrame, tables: Tables, team_id: str = "team_id", name: str = "team_name") -> DataFrame:

@@ -14,7 +14,7 @@ from goalmouth.functions.numbers import parse_number
 
 # In these patterns \x27 is the single quote, which cannot stand inside a raw SQL string.
 _STRING = r'(?:\x27(?:[^\x27\\\r\n]++|\\(?s:.))*+\x27|"(?:[^"\\\r\n]++|\\(?s:.))*+")'
-_ONLY_LITERALS = rf"\A\s*+\{{(?:{_STRING}|None|True|False|[-\d.eE+\s:,{{}}\[\]])*+\z"
+_ONLY_LITERALS = rf"\A\s*+(?=\{{)(?:{_STRING}|[-\d.eE+\s:,}}\]]++|[{{\[](?!\s*+,)|None|True|False)*+\z"
 _ESCAPE_OR_PLAIN = r"\\(?:x\p{XDigit}{2}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}|(?s:.))|[^\\]++"
 
 _WORDS_IN_JSON = {"None": "null", "True": '"True"', "False": '"False"'}
@@ -46,7 +46,7 @@ def _as_json(text: str) -> str:
     json = _json_escapes(text)
     for word, spelling in _WORDS_IN_JSON.items():
         json = _outside_strings(json, word[0], word, spelling)
-    json = _outside_strings(json, ",", r"(?<![{\[]),(?=\s*+[}\]])", "")
+    json = _outside_strings(json, ",", r",(?=\s*+[}\]])", "")
     return f"IF({text} RLIKE r'{_ONLY_LITERALS}', {json}, NULL)"
 
 

@@ -11,9 +11,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from goalmouth.analysis.form import prior_form
+from goalmouth.analysis.totals import both_sides
 from goalmouth.functions import named
 from goalmouth.operators.merge import stack
-from goalmouth.session import literal_table, materialize, scratch_folder
+from goalmouth.session import empty_table, literal_table, materialize, scratch_folder
 from goalmouth.sources.commits import replacing
 from goalmouth.sources.files import Folder
 from goalmouth.sources.source import Source, open_tables
@@ -21,38 +22,37 @@ from goalmouth.sources.source import Source, open_tables
 log = logging.getLogger(__name__)
 
 _OUTCOMES = ("home", "draw", "away")
-_FEATURES = ("xg_edge", "points_edge")
-_FORM_DAYS = 400
+_FORM_DAYS = 1100
 # Form counts as if this many average matches came before it, which steadies short histories.
 _PRIOR_MATCHES = 6
 _AVERAGE_POINTS = 1.375
 _LEAST_CHANCE = 1e-6
 
+# A team's earlier totals, less what an average team would have.
+_FEATURES = {
+    "xg_edge": "CAST(xg_for - xg_against AS DOUBLE)",
+    "shot_edge": "shot_margin",
+    "points_edge": f"points - {_AVERAGE_POINTS}D * matches",
+}
 
-def _with_form(matches: DataFrame) -> DataFrame:
-    """Add how far the home team's earlier xG and points per match exceed the away team's."""
-    per_match = f"/ (matches + {_PRIOR_MATCHES})"
-    form = materialize(
-        prior_form(matches, _FORM_DAYS).selectExpr(
-            "team_id",
-            "day",
-            f"CAST(xg_for - xg_against AS DOUBLE) {per_match}",
-            f"(points - {_AVERAGE_POINTS}D * matches) {per_match}",
-        )
-    )
+
+def _with_form(matches: DataFrame, shots: DataFrame) -> DataFrame:
+    """Give each match its outcome as `label`, and how far the home team's form exceeds the away team's."""
     matches = matches.selectExpr("*", "to_date(match_date) AS day")
-    for side in ("home", "away"):
-        team = f"{side}_team_id"
-        matches = matches.join(form.toDF(team, "day", f"{side}_xg_form", f"{side}_points_form"), [team, "day"])
-    return matches.select(
-        "match_id",
-        "season_name",
-        *named(
-            label="1 - sign(CAST(home_goals AS BIGINT) - away_goals)",
-            xg_edge="home_xg_form - away_xg_form",
-            points_edge="home_points_form - away_points_form",
-        ),
+    attempts = shots.groupBy("match_id", "team_id").count()
+    sides = (
+        both_sides(matches, "match_id", "day")
+        .join(attempts.toDF("match_id", "team_id", "taken"), ["match_id", "team_id"], "left")
+        .join(attempts.toDF("match_id", "opponent_id", "faced"), ["match_id", "opponent_id"], "left")
     )
+    totals = prior_form(sides, _FORM_DAYS, shot_margin="coalesce(taken, 0) - coalesce(faced, 0)")
+    per_match = ", ".join(f"({total}) / (matches + {_PRIOR_MATCHES}) AS {name}" for name, total in _FEATURES.items())
+    form = materialize(totals.selectExpr("team_id", "day", f"struct({per_match})"))
+    for side in ("home", "away"):
+        matches = matches.join(form.toDF(f"{side}_team_id", "day", side), [f"{side}_team_id", "day"])
+    edges = {name: f"home.{name} - away.{name}" for name in _FEATURES}
+    label = "1 - sign(CAST(home_goals AS BIGINT) - away_goals)"
+    return matches.select("match_id", "season_name", *named(label=label, **edges))
 
 
 def predict_match_results(spark: SparkSession, source: Source, model_folder: str | None = None) -> DataFrame:
@@ -62,14 +62,14 @@ def predict_match_results(spark: SparkSession, source: Source, model_folder: str
     with its log loss beside that of always forecasting the usual shares, in `evaluation.json`. Without a
     played match of an earlier season there are no rows.
     """
-    dated = open_tables(spark, source).with_season("league_matches").where("match_date IS NOT NULL")
-    fixtures = materialize(_with_form(dated))
+    tables = open_tables(spark, source)
+    dated = tables.with_season("league_matches").where("match_date IS NOT NULL")
+    fixtures = materialize(_with_form(dated, tables["shots"]))
     tally = fixtures.groupBy("season_name", "label").count().collect()
     latest = max((row.season_name for row in tally), default=None)
     seen = [sum(n for season, outcome, n in tally if season != latest and outcome == label) for label in range(3)]
     if not any(seen):
-        chance_types = {f"p_{outcome}": "double" for outcome in _OUTCOMES}
-        return literal_table(spark, [], match_id="bigint", outcome="string", **chance_types)
+        return empty_table(spark, "match_id bigint, outcome string, p_home double, p_draw double, p_away double")
 
     # One even match of each outcome is added, so that none is ever ruled out.
     smoothing = literal_table(spark, [[0.0], [1.0], [2.0]], label="double")
@@ -77,7 +77,7 @@ def predict_match_results(spark: SparkSession, source: Source, model_folder: str
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     learner = LogisticRegression(family="multinomial", regParam=1e-2, tol=1e-5)
     with replacing(spark, model_folder or scratch_folder(spark, "match-result-model")) as run:
-        learner.fit(assembler.transform(stack([played, smoothing]).fillna(0, _FEATURES))).save(f"{run}/model")
+        learner.fit(assembler.transform(stack([played, smoothing]).fillna(0.0))).save(f"{run}/model")
 
     upcoming = assembler.transform(fixtures.where(fixtures["season_name"] == latest))
     forecasts = (

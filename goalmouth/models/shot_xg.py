@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goalmouth.functions import named
 from goalmouth.schema import XG
-from goalmouth.session import literal_table, materialize, scratch_folder
+from goalmouth.session import empty_table, materialize, scratch_folder
 from goalmouth.sources.commits import current_output, replacing
 from goalmouth.sources.files import Folder
 from goalmouth.sources.source import Source, open_tables
@@ -75,7 +75,7 @@ def learn_shot_xg(spark: SparkSession, source: Source, model_folder: str | None
     counts = materialize(tables.with_season("shots").groupBy("season_name", *_CATEGORIES, *square).count())
     first, latest = counts.selectExpr("min(season_name)", "max(season_name)").first()
     if first == latest:
-        return literal_table(spark, [], shot_id="bigint", is_goal="boolean", model_xg="double")
+        return empty_table(spark, "shot_id bigint, is_goal boolean, model_xg double")
 
     learner = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-5)
     with replacing(spark, model_folder) as run:

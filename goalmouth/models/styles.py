@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from goalmouth.analysis.players import MIN_SHOTS
 from goalmouth.functions import named
+from goalmouth.operators.clusters import k_means
 from goalmouth.operators.neighbours import nearest_neighbours
 from goalmouth.session import materialize, scratch_folder
 from goalmouth.sources.commits import replacing
@@ -51,19 +49,11 @@ def similar_players(spark: SparkSession, source: Source, k: int = 5, min_shots:
 def cluster_shooting_styles(
     spark: SparkSession, source: Source, styles: int = 5, min_shots: int = MIN_SHOTS, output: str | None = None
 ) -> DataFrame:
-    """Group the regular shooters into styles by k-means, numbered from the poorest chances to the best.
+    """Group the regular shooters into styles by k-means, starting from equal slices by shot quality.
 
-    Each style's centre and size are written to `output`.
+    Each style's size and centre are written to `output`.
     """
-    profiles = shot_profiles(spark, source, min_shots)
-    if profiles.isEmpty():
-        styled = profiles.selectExpr("*", "0 AS style")
-    else:
-        points = VectorAssembler(inputCols=list(_TRAITS), outputCol="features").transform(profiles)
-        model = KMeans(k=styles, seed=1, tol=0.02).fit(points)
-        centres = [tuple(centre) for centre in model.clusterCenters()]
-        numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-        styled = model.transform(points).withColumn("style", numbers[F.col("prediction")])
+    styled = k_means(shot_profiles(spark, source, min_shots), list(_TRAITS), styles, name="style")
     summary = styled.groupBy("style").agg(*named(players="count(*)", **{trait: f"avg({trait})" for trait in _TRAITS}))
     with replacing(spark, output or scratch_folder(spark, "shooting-styles")) as folder:
         summary.write.parquet(folder)

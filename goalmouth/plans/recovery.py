@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from goalmouth.functions import named
 from goalmouth.ingest.clean import clean_datasets
 from goalmouth.operators.merge import stack
-from goalmouth.plans.load import load, working_copy
+from goalmouth.plans.load import count_rows, load, working_copy
 from goalmouth.schema import WAREHOUSE_TABLES
-from goalmouth.session import literal_table
 from goalmouth.sources.tables import Tables
 from goalmouth.sources.warehouse import Warehouse
 
@@ -21,8 +20,8 @@ class _Stopped(Exception):
     """Ends a load midway, as a lost application would."""
 
 
-def compare_tables(spark: SparkSession, before: Tables, after: Tables) -> DataFrame:
-    """Give each table's `row_count` afterwards and `rows_changed`: the rows added, removed or altered.
+def count_changed_rows(before: Tables, after: Tables) -> DataFrame:
+    """Count as `rows_changed` the rows added, removed or altered, for each table that has any.
 
     Only keys and 64-bit fingerprints of the rows are shuffled.
     """
@@ -34,13 +33,20 @@ def compare_tables(spark: SparkSession, before: Tables, after: Tables) -> DataFr
         return tables[name].selectExpr(f"'{name}' AS table_name", f"{table.key} AS key", f"xxhash64({cells}) AS {side}")
 
     sides = [(before, "old"), (after, "new")]
-    rows = stack(fingerprints(tables, name, side) for tables, side in sides for name in WAREHOUSE_TABLES)
-    per_key = rows.groupBy("table_name", "key").agg(
-        *named(copies="count(new)", changed="count(old) <> count(new) OR max(old) <> max(new)")
+    return (
+        stack(fingerprints(tables, name, side) for tables, side in sides for name in WAREHOUSE_TABLES)
+        .groupBy("table_name", "key")
+        .agg(*named(changed="count(old) <> count(new) OR max(old) <> max(new)"))
+        .where("changed")
+        .groupBy("table_name")
+        .agg(*named(rows_changed="count(*)"))
     )
-    every_table = literal_table(spark, [[name, 0] for name in WAREHOUSE_TABLES], table_name="string", copies="bigint")
-    totals = named(row_count="sum(copies)", rows_changed="count_if(changed)")
-    return stack([every_table, per_key]).groupBy("table_name").agg(*totals)
+
+
+def compare_states(before: Warehouse, after: Warehouse) -> DataFrame:
+    """Give each table's `row_count` afterwards and its `rows_changed`. Files that both states share cannot differ."""
+    changed = count_changed_rows(before.added_since(after), after.added_since(before))
+    return count_rows(after.spark, row_count=after).join(changed, "table_name", "left").fillna(0)
 
 
 def load_restart(spark: SparkSession, folder: str, stop_after: str = "league_matches") -> DataFrame:
@@ -63,6 +69,6 @@ def load_restart(spark: SparkSession, folder: str, stop_after: str = "league_mat
     stopped = state_after_load(delivery_name="drill", after_step=stop)
     restarted = state_after_load(delivery_name="drill")
     repeated = state_after_load()
-    by_stop = compare_tables(spark, stored, stopped).toDF("table_name", "rows_after_stop", "changed_by_stop")
-    by_repeat = compare_tables(spark, repeated, restarted).toDF("table_name", "rows_after_restart", "changed_by_repeat")
+    by_stop = compare_states(stored, stopped).toDF("table_name", "rows_after_stop", "changed_by_stop")
+    by_repeat = compare_states(repeated, restarted).toDF("table_name", "rows_after_restart", "changed_by_repeat")
     return by_stop.join(by_repeat, "table_name")

@@ -25,6 +25,7 @@ RECOMMENDED_SETTINGS = {
     # A hot club or match is split in a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -70,6 +71,11 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], **types: str) -
     return spark.createDataFrame(records, schema)
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """Make a DataFrame without rows, which the optimiser removes from any plan."""
+    return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]

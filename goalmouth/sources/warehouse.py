@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from goalmouth.operators.merge import stack
 from goalmouth.schema import WAREHOUSE_TABLES, ddl
+from goalmouth.session import empty_table
 from goalmouth.sources.commits import CommitLog
 from goalmouth.sources.files import NULL_PARTITION, Folder
 from goalmouth.sources.tables import SEASONAL_TABLES, Tables, parquet_path
@@ -164,7 +165,7 @@ class Warehouse(Tables):
         if len(parts) < len(self.segments[name]):
             parts.append(self._read_own(name).select(*table.columns))
         if not parts:
-            return self.spark.range(0).selectExpr(*(f"CAST(NULL AS {f.type}) AS {f.name}" for f in table.fields))
+            return empty_table(self.spark, ddl(table.types))
         return stack(parts)
 
     def _read_linked(self, name: str) -> list[DataFrame]:

@@ -45,7 +45,7 @@ class StreamJob:
         stream: DataFrame,
         folder: str,
         table: StreamTable,
-        apply_batch: Callable[[DataFrame, int], None] | None = None,
+        apply_batch: Callable[[DataFrame, int], None],
         result: Callable[[], DataFrame] | None = None,
     ):
         def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -53,11 +53,10 @@ class StreamJob:
                 # Spark saves a stream's state only for batches that are read to the end.
                 batch.write.format("noop").mode("append").save()
             else:
-                (apply_batch or table.write)(batch, batch_id)
+                apply_batch(batch, batch_id)
 
         self.result = result or table.read
-        writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
-        self._writer = writer.foreachBatch(apply_once)
+        self._writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress").foreachBatch(apply_once)
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep the table current until the returned query is stopped."""

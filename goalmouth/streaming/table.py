@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goalmouth.functions import named
 from goalmouth.operators.merge import last_per_key
+from goalmouth.session import empty_table
 from goalmouth.sources.commits import CommitLog
 
 
@@ -32,7 +34,7 @@ class StreamTable:
     ):
         self._spark = spark
         self._folder = folder
-        self._empty = spark.createDataFrame([], schema).limit(0)
+        self._empty = empty_table(spark, schema)
         self._keys = list(keys)
         self._precedence = precedence
         self._partition_by = partition_by
@@ -57,6 +59,17 @@ class StreamTable:
         rows.write.partitionBy(*self._partition_by).parquet(f"{self._folder}/{part}")
         self._log.publish({"batch": batch_id, "parts": [*parts, part]}, after=version)
 
+    def accumulate(self, gains: DataFrame, batch_id: int, **combined: str) -> None:
+        """Add a batch's figures to the stored rows of their keys, by summing unless `combined` says otherwise."""
+        figures = {column: f"sum({column})" for column in self._empty.columns if column not in self._keys} | combined
+        both = gains.unionByName(self.read(only=gains.select(*self._keys)))
+        self.write(both.groupBy(*self._keys).agg(*named(**figures)), batch_id)
+
+    def written_by(self, batch_id: int) -> DataFrame:
+        """Read back the rows of the latest batch."""
+        latest_part = self._log.latest().content["parts"][-1:]
+        return self._scan(latest_part).where(f"_batch = {batch_id}").drop("_batch")
+
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """Read the current rows; with `only`, those that agree with one of its rows on some key columns."""
         parts = self._log.latest().content.get("parts", [])

@@ -1,12 +1,17 @@
-"""Totals that follow a stream of shots: team seasons, match scoreboards, form and weekly situations."""
+"""Totals that follow a stream of shots: team seasons, match scoreboards, form and weekly situations.
+
+The written table is the only state. A batch is summed before it meets any stored table, and then changes
+just the rows that it touches.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from goalmouth.analysis.form import form_measures, with_frames, with_match_details
 from goalmouth.analysis.teams import team_season_measures
-from goalmouth.analysis.totals import ADDED_TOTALS, EXACT_XG, add_up, shot_totals, with_team_name
+from goalmouth.analysis.totals import ADDED_TOTALS, EXACT_XG, SHOT_TOTALS, add_up, shot_totals, with_team_name
 from goalmouth.functions import named
 from goalmouth.functions.football import IS_GOAL, IS_OWN_GOAL
 from goalmouth.functions.text import parse_time, without_marker
@@ -18,19 +23,20 @@ from goalmouth.streaming.jobs import StreamJob, replay
 from goalmouth.streaming.table import StreamTable
 
 _SHOT_COLUMNS = ("match_id", "team_id", "xg_value", "is_goal")
-_TOTALS = "shots bigint, goals bigint"
-
-
-def _updating(totals: DataFrame, folder: str, *keys: str) -> StreamJob:
-    """Write the rows of a streaming aggregation that each batch changes; Spark's state store holds the sums."""
-    table = StreamTable(totals.sparkSession, f"{folder}/totals", totals.schema.toDDL(), keys)
-    return StreamJob(totals, folder, table)
+_XG_SUM = "decimal(18,4)"
+_TOTALS = f"shots bigint, goals bigint, xg {_XG_SUM}"
 
 
 def team_season_xg_job(shots: DataFrame, stored: Tables, folder: str) -> StreamJob:
     """Keep each team season's goals and xG current as shots arrive."""
-    totals = shot_totals(with_team_name(stored.join_season(shots), stored), "team_name", "season_name")
-    return _updating(team_season_measures(totals), folder, "team_name", "season_name")
+    keys = ("team_name", "season_name")
+    totals = StreamTable(shots.sparkSession, f"{folder}/totals", f"team_name string, season_name string, {_TOTALS}", keys)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        per_season = add_up(stored.join_season(shot_totals(batch, "match_id", "team_id")), "team_id", "season_name")
+        totals.accumulate(with_team_name(per_season, stored).drop("team_id"), batch_id)
+
+    return StreamJob(shots.select(*_SHOT_COLUMNS), folder, totals, apply_batch, lambda: team_season_measures(totals.read()))
 
 
 def stream_team_season_xg(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,20 +47,28 @@ def stream_team_season_xg(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_scoreboard_job(shots: DataFrame, stored: Tables, folder: str) -> StreamJob:
     """Keep a scoreboard of shots, goals and xG per match, flagging a side that leads with less xG."""
+    schema = f"""match_id bigint, home_shots bigint, away_shots bigint, home_goals bigint, away_goals bigint,
+        home_xg {_XG_SUM}, away_xg {_XG_SUM}, last_minute int"""
+    scoreboard = StreamTable(shots.sparkSession, f"{folder}/scoreboard", schema, keys=["match_id"])
     sides = {"home": "team_id = home_team_id", "away": "team_id <> home_team_id"}
-    figures = {
-        **{f"{side}_shots": f"count_if({own})" for side, own in sides.items()},
-        **{f"{side}_goals": f"count_if({own} AND is_goal)" for side, own in sides.items()},
-        **{f"{side}_xg": f"CAST(sum(IF({own}, xg_value, 0BD)) AS DOUBLE)" for side, own in sides.items()},
-    }
-    scoreboard = (
-        shots.join(stored["league_matches"].select("match_id", "home_team_id", "away_team_id"), "match_id")
-        .where("team_id IN (home_team_id, away_team_id)")
-        .groupBy("match_id")
-        .agg(*named(**figures, last_minute="max(minute)"))
-        .selectExpr("*", "(home_goals - away_goals) * (home_xg - away_xg) < 0 AS against_play")
-    )
-    return _updating(scoreboard, folder, "match_id")
+    by_side = {f"{side}_{total}": f"IF({own}, {total}, 0)" for total in SHOT_TOTALS for side, own in sides.items()}
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        gains = (
+            batch.groupBy("match_id", "team_id")
+            .agg(*named(**SHOT_TOTALS, last_minute="max(minute)"))
+            .join(stored["league_matches"], "match_id")
+            .where("team_id IN (home_team_id, away_team_id)")
+            .select("match_id", *named(**by_side), "last_minute")
+        )
+        scoreboard.accumulate(gains, batch_id, last_minute="max(last_minute)")
+
+    def result() -> DataFrame:
+        against_play = "(home_goals - away_goals) * sign(home_xg - away_xg) < 0 AS against_play"
+        as_doubles = {f"{side}_xg": F.expr(f"CAST({side}_xg AS DOUBLE)") for side in sides}
+        return scoreboard.read().selectExpr("*", against_play).withColumns(as_doubles)
+
+    return StreamJob(shots.select(*_SHOT_COLUMNS, "minute"), folder, scoreboard, apply_batch, result)
 
 
 def stream_match_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +86,7 @@ def rolling_form_job(shots: DataFrame, stored: Tables, folder: str) -> StreamJob
     match = ("team_id", "match_id", "match_date", "season_name")
     derived = "struct(shots, CAST(frame_xg AS DOUBLE), frame_goals, frame_shots, match_num)"
     schema = f"""team_id bigint, match_id bigint, match_date timestamp_ntz, season_name string, {_TOTALS},
-        xg decimal(18,4), match_xg decimal(18,3), frame_xg decimal(18,3), frame_goals bigint, frame_shots bigint,
-        match_num bigint"""
+        match_xg decimal(18,3), frame_xg decimal(18,3), frame_goals bigint, frame_shots bigint, match_num bigint"""
     form = StreamTable(shots.sparkSession, f"{folder}/form", schema, keys=["team_id", "match_id"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -103,36 +116,33 @@ def weekly_situations_job(raw_shots: DataFrame, folder: str) -> StreamJob:
     which needs a table of the rows counted so far. xG is summed as a decimal, so that leaves no residue.
     """
     spark, week = raw_shots.sparkSession, ("league", "week_start", "situation")
-    schema = f"league string, week_start date, situation string, {_TOTALS}, xg decimal(38,20)"
-    weekly = StreamTable(spark, f"{folder}/weekly", schema, keys=week)
-    counted = StreamTable(spark, f"{folder}/counted", f"id bigint, row_no bigint, {schema}", keys=["id"])
+    share = "league string, week_start date, situation string, shots bigint, goals bigint, xg decimal(38,20)"
+    weekly = StreamTable(spark, f"{folder}/weekly", share, keys=week)
+    schema = f"id bigint, row_no bigint, share struct<{share}>, displaced struct<{share}>"
+    counted = StreamTable(spark, f"{folder}/counted", schema, keys=["id"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = counted.read(only=batch.select("id")).selectExpr("id", "struct(*) AS earlier")
-        winners = first_per_key(batch, ["id"], ["row_no"]).join(earlier, "id", "left")
-        winners = winners.where("earlier IS NULL OR row_no < earlier.row_no").persist()
-        try:
-            displaced = winners.where("earlier IS NOT NULL").select("earlier.*")
-            taken_back = displaced.select(*week, *named(shots="-shots", goals="-goals", xg="-xg"))
-            changes = winners.select(*taken_back.columns).union(taken_back)
-            weekly.write(add_up(changes.unionByName(weekly.read(only=changes.select(*week))), *week), batch_id)
-            counted.write(winners, batch_id)
-        finally:
-            winners.unpersist()
+        earlier = counted.read(only=batch.select("id")).selectExpr("id", "row_no AS counted_row", "share AS displaced")
+        compared = first_per_key(batch, ["id"], ["row_no"]).join(earlier, "id", "left")
+        counted.write(compared.where("counted_row IS NULL OR row_no < counted_row"), batch_id)
+        signed = counted.written_by(batch_id).selectExpr("stack(2, 1, share, -1, displaced) AS (direction, share)")
+        figures = {total: f"sum(IF(direction > 0, {total}, -{total}))" for total in ADDED_TOTALS}
+        shares = signed.where("share IS NOT NULL").select("direction", "share.*")
+        weekly.accumulate(shares.groupBy(*week).agg(*named(**figures)), batch_id)
 
     def result() -> DataFrame:
         return weekly.read().where("shots > 0").select(*week, "shots", "goals", *named(xg=EXACT_XG))
 
-    shot = named(
+    own_share = named(
         league=without_marker("league"),
         week_start=f"trunc(to_date({parse_time('date')}), 'week')",
         situation=without_marker("situation"),
         shots="1L",
         goals=f"IF({IS_GOAL}, 1L, 0L)",
-        xg="CAST(xg AS DECIMAL(38, 20))",
+        xg="xg",
     )
-    attempts = raw_shots.where(f"NOT {IS_OWN_GOAL} AND xg BETWEEN 0 AND 1").select("id", "row_no", *shot)
-    return StreamJob(attempts.where("week_start IS NOT NULL"), folder, counted, apply_batch, result)
+    attempts = raw_shots.where(f"NOT {IS_OWN_GOAL} AND xg BETWEEN 0 AND 1 AND {parse_time('date')} IS NOT NULL")
+    return StreamJob(attempts.select("id", "row_no", F.struct(own_share).alias("share")), folder, weekly, apply_batch, result)
 
 
 def stream_weekly_situations(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,12 +6,22 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import hypothesis
 
 from goalmouth.schema import TABLE_TYPES
 from goalmouth.session import literal_table
 
 _SPARK_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
+# Every example is a Spark job over many generated rows, so there are few and none is shrunk.
+few_examples = hypothesis.settings(
+    max_examples=12,
+    deadline=None,
+    derandomize=True,
+    phases=[hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+
 
 def table(spark, name, *rows):
     """Build a table from dicts; columns that a row leaves out are null."""

@@ -37,7 +37,9 @@ def test_landing_counts_the_rows_in_every_file(spark, any_data):
 def test_landed_shots_are_the_flattened_ones(spark, data, tmp_path):
     delivery.land_feeds(spark, data, str(tmp_path))
     shots = read_delivery(spark, tmp_path)["raw_shots"]
-    assert_matches_sql(shots.select(*feeds.flatten_match_shots(spark, data).columns), data, feeds_sql.MATCH_SHOTS)
+    # The feed spells a missing last action as None, which season files read as null.
+    expected = f"SELECT * REPLACE (nullif(lastaction, 'None') AS lastaction) FROM ({feeds_sql.MATCH_SHOTS})"
+    assert_matches_sql(shots.select(*feeds.flatten_match_shots(spark, data).columns), data, expected)
     assert shots.select("row_no").distinct().count() == shots.count()
 
 

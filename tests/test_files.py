@@ -10,8 +10,7 @@ from goalmouth.session import literal_table
 from goalmouth.sources.commits import CommitLog, ConcurrentCommit, current_output, replacing
 from goalmouth.sources.csv_files import csv_writer, read_csv
 from goalmouth.sources.season_files import read_season_files, write_season_files
-from tests.support import assert_same_rows, table, values
-from tests.test_functions import few_examples
+from tests.support import assert_same_rows, few_examples, table, values
 
 cell_pieces = st.sampled_from(['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "﻿", "null", "é🏴"])
 cells = st.none() | st.lists(cell_pieces | st.text(max_size=2), max_size=4).map("".join)

@@ -7,7 +7,8 @@ from decimal import Decimal
 from fractions import Fraction
 
 import numpy as np
-from hypothesis import HealthCheck, given, settings
+import pytest
+from hypothesis import given
 from hypothesis import strategies as st
 
 from goalmouth.functions.dict_text import decode_dict_columns, dict_number, dict_string, encode_dict
@@ -16,8 +17,7 @@ from goalmouth.functions.json_text import parse_json, whole_value
 from goalmouth.functions.numbers import four_places, parse_number, percent, ratio
 from goalmouth.functions.text import parse_time, stripped
 from goalmouth.session import literal_table
-
-few_examples = settings(max_examples=12, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+from tests.support import few_examples
 
 awkward_pieces = st.sampled_from(["'", '"', "\\", "None", "True", ", }", ":", "\xa0", "\\x41", "\n", "\U000e0067", "$1"])
 awkward_text = st.lists(awkward_pieces | st.text(max_size=3), max_size=5).map("".join)
@@ -90,6 +90,7 @@ def test_encoded_dicts_are_python_literals(spark, dicts):
     assert [ast.literal_eval(text) for text in encoded] == dicts
 
 
+@pytest.mark.filterwarnings("ignore:invalid escape sequence")
 def test_dicts_written_by_hand(spark):
     cells = [r"{'a': '\101\a\v\d\/'}", " { 'a' : 'x' , } ", "{'a': 'one', 'a': 'two'}", "{'b': {'a': [None]}, 'a': 'é'}"]
     assert decode(spark, cells, dict_string("cell", "a")) == [ast.literal_eval(cell)["a"] for cell in cells]

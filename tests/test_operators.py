@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from goalmouth.operators.clusters import k_means
 from goalmouth.operators.graphs import connected_components, count_partners
 from goalmouth.operators.groups import map_whole_groups, split_by_group_size
 from goalmouth.operators.merge import first_per_key, last_per_key, unseen, upsert
@@ -121,3 +122,9 @@ def test_neighbours_are_exact_with_copies_ties_and_outliers(spark, count, cell_p
         others = sorted((gap, other) for other, gap in enumerate(np.linalg.norm(points - point, axis=1)) if other != key)
         expected += [(key, rank, other, float(gap)) for rank, (gap, other) in enumerate(others[:5], start=1)]
     assert_same_rows(values(nearest_neighbours(frame, "id", "xyz", 5, cell_points)), expected)
+
+
+def test_k_means_fills_every_cluster_even_if_the_first_coordinate_is_constant(spark):
+    points = spark.range(90).selectExpr("id % 3 AS blob", "0D AS x", "id % 3 * 100D + id / 90 AS y")
+    clusters = set(values(k_means(points, ["x", "y"], 3, "cluster"), "blob", "cluster"))
+    assert len(clusters) == 3 and {cluster for _, cluster in clusters} == {0, 1, 2}

@@ -13,8 +13,8 @@ from goalmouth.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, small_delivery, table, values
 
 
-def changed_rows(spark, before, after):
-    return dict(values(recovery.compare_tables(spark, before, after).where("rows_changed > 0").drop("row_count")))
+def changed_rows(before, after):
+    return dict(values(recovery.count_changed_rows(before, after)))
 
 
 def test_a_new_warehouse_holds_the_same_rows_and_gives_the_same_answers(spark, any_data, no_data, tmp_path):
@@ -94,14 +94,16 @@ def test_a_warehouse_through_a_stop_a_rejection_and_a_correction(spark, tmp_path
     rejected = attempt(small_delivery(spark, match_id=2, shooter=99, name="Renamed"))
     assert not rejected.committed
     assert rejected.rules.explain() == "shots.player_id breaks foreign_key in 1 of 1 rows"
-    assert not changed_rows(spark, first.merged, Warehouse.open(spark, tmp_path)) and published_shots() == 1
+    assert not changed_rows(first.merged, Warehouse.open(spark, tmp_path)) and published_shots() == 1
 
     second = attempt(small_delivery(spark, match_id=2, name="Renamed"))
     assert second.committed and published_shots() == 2
     compacted = create.compact(second.merged)
     assert all(len(segments) == 1 for segments in compacted.segments.values())
     changes = {"players": 1, "league_matches": 1, "shots": 1, "team_match_stats": 1}
-    assert changed_rows(spark, first.merged, compacted) == changes
+    assert changed_rows(first.merged, compacted) == changes
+    compared = recovery.compare_states(first.merged, second.merged)
+    assert dict(values(compared, "table_name", "rows_changed")) == {"seasons": 0, "teams": 0, **changes}
 
 
 def test_comparing_sees_a_value_that_moved_between_columns(spark):
@@ -110,7 +112,7 @@ def test_comparing_sees_a_value_that_moved_between_columns(spark):
 
     before = with_teams({"team_id": 1, "country": "X"}, {"team_id": 2}, {"team_id": 3})
     after = with_teams({"team_id": 1, "league": "X"}, {"team_id": 3}, {"team_id": 4})
-    assert changed_rows(spark, before, after) == {"teams": 3}
+    assert changed_rows(before, after) == {"teams": 3}
 
 
 def test_views_answer_by_name(spark, any_data):
