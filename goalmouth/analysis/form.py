@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalmouth.analysis.totals import both_sides, shot_totals
+from goalmouth.analysis.totals import both_sides, shot_totals, with_team_name
 from goalmouth.functions import named
 from goalmouth.functions.football import points
 from goalmouth.functions.numbers import rounded
@@ -22,8 +22,7 @@ FRAME = 5
 
 def with_match_details(team_matches: DataFrame, tables: Tables) -> DataFrame:
     """Add date, season and team name to totals per team and match; rows that lack any of them drop out."""
-    calendar = tables.with_season("league_matches").select("match_id", "match_date", "season_name")
-    return team_matches.join(calendar, "match_id").join(tables["teams"].select("team_id", "team_name"), "team_id")
+    return with_team_name(team_matches.join(tables.match_lookup("match_date"), "match_id"), tables)
 
 
 def with_frames(

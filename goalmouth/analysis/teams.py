@@ -146,27 +146,20 @@ def team_pressing_by_venue(spark: SparkSession, source: Source) -> DataFrame:
 def game_state_xg(spark: SparkSession, source: Source) -> DataFrame:
     """Split each team season's shots and xG by whether the team was leading, level or trailing.
 
-    The score before a shot counts goals of earlier minutes. It is read from a short list per match, one
-    entry for each minute with a goal, so the shots themselves are never sorted.
+    The score before a shot counts the goals of earlier minutes. Shots are first summed per minute, so a
+    match's window is as long as the match clock however many shots it has.
     """
     tables = open_tables(spark, source)
-    matches = tables.with_season("league_matches").select("match_id", "home_team_id", "away_team_id", "season_name")
-    timed = tables["shots"].where("minute IS NOT NULL")
-    in_match, direction = "team_id IN (home_team_id, away_team_id)", "IF(team_id = home_team_id, 1, -1)"
-    timelines = (
-        timed.where("is_goal")
-        .join(matches, "match_id")
-        .where(in_match)
-        .groupBy("match_id", "minute")
-        .agg(*named(swing=f"sum({direction})"))
-        .groupBy("match_id")
-        .agg(*named(timeline="collect_list(struct(minute, swing))"))
+    direction = "IF(team_id = home_team_id, 1, -1)"
+    earlier = "PARTITION BY match_id ORDER BY CAST(minute AS BIGINT) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    lead = f"{direction} * sum({direction} * goals) OVER ({earlier})"
+    minutes = (
+        shot_totals(tables["shots"].where("minute IS NOT NULL"), "match_id", "team_id", "minute")
+        .join(tables.match_lookup("home_team_id", "away_team_id"), "match_id")
+        .where("team_id IN (home_team_id, away_team_id)")
+        .selectExpr("*", f"CASE sign({lead}) WHEN 1 THEN 'leading' WHEN -1 THEN 'trailing' ELSE 'level' END AS state")
     )
-    home_lead = "aggregate(timeline, 0L, (lead, goal) -> lead + IF(goal.minute < minute, goal.swing, 0))"
-    state = f"CASE sign({direction} * {home_lead}) WHEN 1 THEN 'leading' WHEN -1 THEN 'trailing' ELSE 'level' END"
-    shots = timed.join(matches.join(timelines, "match_id", "left"), "match_id").where(in_match)
-    totals = shot_totals(shots.withColumn("state", F.expr(state)), "team_id", "season_name", "state")
-    return totals.withColumn("xg", F.expr(EXACT_XG))
+    return add_up(minutes, "team_id", "season_name", "state").withColumn("xg", F.expr(EXACT_XG))
 
 
 def shot_zone_map(spark: SparkSession, source: Source, columns: int = 10, rows: int = 5) -> DataFrame:

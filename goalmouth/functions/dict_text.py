@@ -6,16 +6,19 @@ the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalmouth.functions.json_text import parse_json, whole_value
-from goalmouth.functions.numbers import parse_number
 
 # In these patterns \x27 is the single quote, which cannot stand inside a raw SQL string.
 _STRING = r'(?:\x27(?:[^\x27\\\r\n]++|\\(?s:.))*+\x27|"(?:[^"\\\r\n]++|\\(?s:.))*+")'
 _ONLY_LITERALS = rf"\A\s*+(?=\{{)(?:{_STRING}|[-\d.eE+\s:,}}\]]++|[{{\[](?!\s*+,)|None|True|False)*+\z"
-_ESCAPE_OR_PLAIN = r"\\(?:x\p{XDigit}{2}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}|(?s:.))|[^\\]++"
+# Nearly every cell: flat, without escapes, and with None only as a value. It needs no further patterns.
+_PLAIN = r'\A\{(?:[-\d. :]++|\x27(?:[^\x27\\\r\nN]++|N(?!one))*+\x27|, (?=\x27)|None)*+\}\z'
+_ESCAPE_OR_REST = r"\\(?:x\p{XDigit}{2}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}|(?s:.))|[^\\]++"
 
 _WORDS_IN_JSON = {"None": "null", "True": '"True"', "False": '"False"'}
 
@@ -38,7 +41,7 @@ def _json_escapes(text: str) -> str:
         WHEN piece RLIKE r'\A\\\n' THEN ''
         WHEN piece RLIKE r'\A\\[^\\\x27"bfnrtuxUN]' THEN concat('\\', piece)
         ELSE piece END"""
-    pieces = f"regexp_extract_all({text}, r'{_ESCAPE_OR_PLAIN}', 0)"
+    pieces = f"regexp_extract_all({text}, r'{_ESCAPE_OR_REST}', 0)"
     return rf"IF(contains({text}, '\\'), array_join(transform({pieces}, piece -> {respelt}), ''), {text})"
 
 
@@ -47,28 +50,34 @@ def _as_json(text: str) -> str:
     for word, spelling in _WORDS_IN_JSON.items():
         json = _outside_strings(json, word[0], word, spelling)
     json = _outside_strings(json, ",", r",(?=\s*+[}\]])", "")
-    return f"IF({text} RLIKE r'{_ONLY_LITERALS}', {json}, NULL)"
+    return f"""CASE WHEN {text} RLIKE r'{_PLAIN}' THEN replace({text}, 'None', 'null')
+        WHEN {text} RLIKE r'{_ONLY_LITERALS}' THEN {json} END"""
 
 
-def decode_dict_columns(rows: DataFrame, *columns: str) -> DataFrame:
-    """Replace dict text columns by maps of text. A cell that is not one whole dict becomes null."""
-    options = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"}
-    parsed = {name: F.expr(parse_json(_as_json(name), "MAP<STRING, STRING>", **options)) for name in columns}
-    return rows.withColumns(parsed).withColumns({name: F.expr(whole_value(name)) for name in columns})
+def _parse(json: str, shape: str) -> Column:
+    return F.expr(parse_json(json, shape, allowSingleQuotes="true", allowUnquotedControlChars="true"))
 
 
-def dict_string(decoded: str, key: str, default: str = "") -> str:
-    """Look a key up in a decoded dict. None gives null; an absent key or unreadable cell gives `default`.
+def decode_dict_maps(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a dict text column by a map of text with all its keys; null if a cell is not one whole dict."""
+    parsed = rows.withColumn(column, _parse(_as_json(column), "MAP<STRING, STRING>"))
+    return parsed.withColumn(column, F.expr(whole_value(column)))
 
-    Of a repeated key the last value counts, as in Python.
-    """
-    from_end = f"CAST(array_position(reverse(map_keys({decoded})), '{key}') AS INT)"
-    return f"IF({from_end} > 0, element_at(map_values({decoded}), -{from_end}), '{default}')"
 
+def decode_dict_columns(rows: DataFrame, **columns: Mapping[str, str]) -> DataFrame:
+    """Replace dict text columns by structs of text, given each column's keys and their defaults.
 
-def dict_number(decoded: str, key: str, sql_type: str) -> str:
-    """Look a number up in a decoded dict: 0 if absent or unreadable, null if None or of another type."""
-    return parse_number(dict_string(decoded, key, default="0"), sql_type)
+    An absent key or an unreadable cell gives the default, and None gives null. The defaults are put at the
+    start of each dict, where a later value of the same key overrides them.
+    """
+    parsed, decoded = {}, {}
+    for column, defaults in columns.items():
+        opening = "".join(f'"{key}": "{default}", ' for key, default in defaults.items())
+        json = rf"concat('{{{opening}', substr(trim(LEADING ' \t\r\n' FROM {_as_json(column)}), 2))"
+        parsed[column] = _parse(json, f"STRUCT<{', '.join(f'{key}: STRING' for key in defaults)}>")
+        fallback = ", ".join(f"'{default}' AS {key}" for key, default in defaults.items())
+        decoded[column] = F.expr(f"coalesce({whole_value(column)}, struct({fallback}))")
+    return rows.withColumns(parsed).withColumns(decoded)
 
 
 def _literal(text: str) -> str:

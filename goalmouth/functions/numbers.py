@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-_INTEGER_TEXT = r"^\s*[-+]?\d+\s*$"
+# A cast alone would also take NaN, Infinity, 1d and hexadecimal for doubles.
 _DECIMAL_TEXT = r"^\s*[-+]?(\d++\.?\d*+|\.\d++)([eE][-+]?\d++)?\s*$"
 
 
@@ -33,5 +33,5 @@ def four_places(value: str) -> str:
 
 def parse_number(text: str, sql_type: str) -> str:
     """Read text as an int, bigint or double; null if it is not plainly a number of that type."""
-    pattern = _DECIMAL_TEXT if sql_type == "double" else _INTEGER_TEXT
-    return f"IF({text} RLIKE r'{pattern}', try_cast({text} AS {sql_type}), NULL)"
+    number = f"try_cast({text} AS {sql_type})"
+    return f"IF({text} RLIKE r'{_DECIMAL_TEXT}', {number}, NULL)" if sql_type == "double" else number

@@ -11,7 +11,7 @@ _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 def is_marker(text: str) -> str:
     """Test whether a cell is one of the missing markers."""
-    return f"{text} IN {MISSING_MARKERS!r}"
+    return f"array_contains(array{MISSING_MARKERS!r}, {text})"
 
 
 def without_marker(text: str) -> str:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalmouth.functions import named, quoted
-from goalmouth.functions.dict_text import decode_dict_columns, dict_number, dict_string
+from goalmouth.functions.dict_text import decode_dict_columns
 from goalmouth.functions.football import IS_GOAL, IS_OWN_GOAL, last_club, primary_role, season_name
-from goalmouth.functions.numbers import four_places
+from goalmouth.functions.numbers import four_places, parse_number
 from goalmouth.functions.text import parse_time, without_marker
 from goalmouth.operators.merge import first_per_key
 from goalmouth.schema import CLEAN_DATASETS, RAW_DATASETS
@@ -27,6 +27,12 @@ SEASON_CALENDAR: Calendar = {
     "2025_26": (date(2025, 8, 15), date(2026, 5, 24)),
 }
 
+# The keys of the delivered dicts, and what stands in for an absent key or an unreadable cell.
+_CLUB = {"id": "0", "title": "", "short_title": ""}
+_PER_SIDE = {"h": "0", "a": "0"}
+_FORECAST = {"w": "0", "d": "0", "l": "0"}
+_PRESSING = {"att": "0", "def": "0"}
+
 _SEASON_NAME = season_name("season_label")
 _TIDY_BY_TYPE = {"string": without_marker, "double": four_places}
 
@@ -78,7 +84,7 @@ def clean_players(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _club(side: str) -> tuple[str, str, str]:
-    return dict_number(side, "id", "bigint"), dict_string(side, "title"), dict_string(side, "short_title")
+    return parse_number(f"{side}.id", "bigint"), f"{side}.title", f"{side}.short_title"
 
 
 def clean_matches(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,21 +92,22 @@ def clean_matches(spark: SparkSession, source: Source) -> DataFrame:
 
     An unreadable cell or an absent key gives 0 or empty text; None, as in unplayed fixtures, gives null.
     """
-    decoded = decode_dict_columns(open_tables(spark, source)["raw_matches"], "h", "a", "goals", "xg", "forecast")
-    columns = {f"forecast_{key}": four_places(dict_number("forecast", key, "double")) for key in "wdl"}
+    raw = open_tables(spark, source)["raw_matches"]
+    decoded = decode_dict_columns(raw, h=_CLUB, a=_CLUB, goals=_PER_SIDE, xg=_PER_SIDE, forecast=_FORECAST)
+    columns = {f"forecast_{key}": four_places(parse_number(f"forecast.{key}", "double")) for key in "wdl"}
     for side, key in (("home", "h"), ("away", "a")):
         columns.update(zip((f"{side}_team_id", f"{side}_team_name", f"{side}_team_short"), _club(key)))
-        columns[f"{side}_goals"] = dict_number("goals", key, "int")
-        columns[f"{side}_xg"] = four_places(dict_number("xg", key, "double"))
+        columns[f"{side}_goals"] = parse_number(f"goals.{key}", "int")
+        columns[f"{side}_xg"] = four_places(parse_number(f"xg.{key}", "double"))
     columns.update(league="league", match_date=parse_time("datetime"), season_name=_SEASON_NAME)
     return _cleaned(decoded, "matches", {"match_id": "id"}, **columns)
 
 
 def clean_team_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Clean raw team match figures: decode the pressing dicts, read times and round measures."""
-    dicts = ("ppda", "ppda_allowed")
-    decoded = decode_dict_columns(open_tables(spark, source)["raw_team_stats"], *dicts)
-    pressing = {f"{name}_{key}": dict_number(name, key, "int") for name in dicts for key in ("att", "def")}
+    dicts = {"ppda": _PRESSING, "ppda_allowed": _PRESSING}
+    decoded = decode_dict_columns(open_tables(spark, source)["raw_team_stats"], **dicts)
+    pressing = {f"{name}_{key}": parse_number(f"{name}.{key}", "int") for name in dicts for key in _PRESSING}
     return _cleaned(decoded, "team_stats", {}, **pressing, match_date=parse_time("date"), season_name=_SEASON_NAME)
 
 
@@ -112,7 +119,7 @@ def build_team_master(spark: SparkSession, source: Source) -> DataFrame:
         return f"""struct({team_id} AS team_id, {title} AS team_name, {short_title} AS short_name,
             {side == "a"} AS away)"""
 
-    decoded = decode_dict_columns(open_tables(spark, source)["raw_matches"], "h", "a")
+    decoded = decode_dict_columns(open_tables(spark, source)["raw_matches"], h=_CLUB, a=_CLUB)
     mentions = decoded.selectExpr(f"inline(array({mention('h')}, {mention('a')}))", "country", "league", "row_no")
     clubs = first_per_key(mentions.where("team_id IS NOT NULL"), ["team_id"], ["away", "row_no"])
     return clubs.select(*CLEAN_DATASETS["teams_master"]).orderBy("team_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalmouth.functions import named, quoted
-from goalmouth.functions.dict_text import decode_dict_columns
+from goalmouth.functions.dict_text import decode_dict_maps
 from goalmouth.functions.text import without_marker
 from goalmouth.operators.merge import stack
 from goalmouth.schema import RAW_DATASETS
@@ -85,7 +85,7 @@ def profile_dict_keys(spark: SparkSession, source: Source) -> DataFrame:
     status = """CASE WHEN missing THEN 'missing' WHEN value IS NULL THEN 'broken'
         WHEN size(value) = 0 THEN 'empty' ELSE 'present' END"""
     return (
-        decode_dict_columns(cells, "value")
+        decode_dict_maps(cells, "value")
         .selectExpr("dataset", "column_name", f"{status} AS status", "array_distinct(map_keys(value)) AS keys")
         .withColumn("dict_key", F.explode_outer("keys"))
         .groupBy("dataset", "column_name", "status", "dict_key")

@@ -7,6 +7,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from goalmouth.functions import named
 from goalmouth.operators.groups import map_whole_groups, split_by_group_size
@@ -37,23 +38,26 @@ def _solve_networks(links: pd.DataFrame, iterations: int, damping: float) -> pd.
 
 def _join_networks(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Do what `_solve_networks` does with joins, for networks too large for a task."""
-    node = [*_NETWORK, "player_name"]
     ends = links.selectExpr(*_NETWORK, "stack(2, shooter, weight, passer, 0L) AS (player_name, weight)")
-    players = ends.groupBy(*node).agg(*named(handed_out="sum(weight)"))
-    nodes = materialize(players.join(players.groupBy(*_NETWORK).agg(*named(size="count(*)")), _NETWORK))
-    links = materialize(links.withColumnRenamed("shooter", "player_name"))
+    players = ends.groupBy(*_NETWORK, "player_name").agg(*named(handed_out="sum(weight)"))
+    # The passes shuffle only numbers: a player is a `node`, and a network goes by its lowest node.
+    players = materialize(players.withColumn("node", F.monotonically_increasing_id()))
+    networks = players.groupBy(*_NETWORK).agg(*named(network="min(node)", size="count(*)"))
+    nodes = materialize(players.join(networks, _NETWORK).select("node", "network", "size", "handed_out"))
+    shares = materialize(
+        links.join(players.withColumnRenamed("player_name", "shooter"), [*_NETWORK, "shooter"])
+        .join(players.selectExpr(*_NETWORK, "player_name AS passer", "node AS receiver"), [*_NETWORK, "passer"])
+        .selectExpr("node", "receiver", "weight / handed_out AS share")
+    )
 
     scores = nodes.selectExpr("*", "1 / size AS score")
+    score = f"(1 - {damping}D) / size + {damping}D * (coalesce(received, 0) + unclaimed / size) AS score"
     for _ in range(iterations):
-        along_links = (
-            links.join(scores, node)
-            .groupBy(*_NETWORK, *named(player_name="passer"))
-            .agg(*named(received="sum(score * weight / handed_out)"))
-        )
-        unclaimed = scores.groupBy(*_NETWORK).agg(*named(unclaimed="sum(IF(handed_out = 0, score, 0))"))
-        score = f"(1 - {damping}D) / size + {damping}D * (coalesce(received, 0) + unclaimed / size) AS score"
-        scores = materialize(nodes.join(along_links, node, "left").join(unclaimed, _NETWORK).selectExpr("*", score))
-    return scores.select(*node, "score")
+        received = shares.join(scores, "node").groupBy("receiver").agg(F.expr("sum(score * share)"))
+        unclaimed = scores.groupBy("network").agg(*named(unclaimed="sum(IF(handed_out = 0, score, 0))"))
+        gathered = nodes.join(unclaimed, "network").join(received.toDF("node", "received"), "node", "left")
+        scores = materialize(gathered.selectExpr(*nodes.columns, score))
+    return scores.join(players, "node").select(*_NETWORK, "player_name", "score")
 
 
 def assist_network_rank(spark: SparkSession, source: Source, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -13,6 +13,7 @@ from goalmouth.analysis.totals import ADDED_TOTALS, ROUNDED_XG, XG_DELTA, shot_t
 from goalmouth.functions import named
 from goalmouth.functions.football import IS_GOAL, IS_OWN_GOAL, season_name, shooting_club
 from goalmouth.functions.numbers import four_places
+from goalmouth.ingest.resolve import stored_again
 from goalmouth.operators.merge import first_per_key, stack, unseen
 from goalmouth.schema import XG, ddl
 from goalmouth.session import materialize, run_together, scratch_folder
@@ -69,7 +70,8 @@ class TeamSeasonTotals:
         counted = [tables["shots"].select("shot_id")]
         if "added_shots" in state.content:
             counted.append(self._read(state, "added_shots"))
-        new = materialize(unseen(stack(counted), _delivered_shots(tables), ["shot_id"]))
+        known = stored_again(stack(counted), tables["raw_shots"].selectExpr("id AS shot_id"))
+        new = materialize(unseen(known, _delivered_shots(tables), ["shot_id"]))
         gains = shot_totals(new, *_TEAM_SEASON).selectExpr("*", "shots AS new_shots")
         sums = named(**ADDED_TOTALS, new_shots="sum(new_shots)")
         totals = stack([self._read(state, "totals"), gains]).groupBy(*_TEAM_SEASON).agg(*sums)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goalmouth.operators.joins import broadcast_if_small
 from goalmouth.schema import WAREHOUSE_TABLES, ddl
 
 # The tables whose rows each belong to one season.
@@ -40,7 +41,12 @@ class Tables:
         """Look up the `season_name` of rows that have a `season_id`, or else a `match_id`."""
         if "season_id" in rows.columns:
             return rows.join(self["seasons"].select("season_id", "season_name"), "season_id", how)
-        return rows.join(self.with_season("league_matches").select("match_id", "season_name"), "match_id", how)
+        return rows.join(self.match_lookup(), "match_id", how)
+
+    def match_lookup(self, *columns: str) -> DataFrame:
+        """Return `match_id`, the given columns and `season_name` of the matches whose season exists, for a join."""
+        lookup = self.with_season("league_matches").select("match_id", *columns, "season_name")
+        return broadcast_if_small(lookup, no_larger_than=self["league_matches"])
 
     def of_season(self, season: str) -> Tables:
         """Narrow the tables to one season name, for jobs that join every row to its season."""
@@ -68,6 +74,9 @@ class _OneSeason(Tables):
     def with_season(self, name: str, how: str = "inner") -> DataFrame:
         return self._whole.with_season(name, how).where(self._in_season)
 
+    def match_lookup(self, *columns: str) -> DataFrame:
+        return self._whole.match_lookup(*columns).where(self._in_season)
+
 
 def parquet_path(folder: str, name: str) -> str:
     """Return where a folder of plain Parquet tables keeps the table `name`."""

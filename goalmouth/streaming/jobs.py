@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +28,11 @@ def replay(spark: SparkSession, folder: str, table: str, columns: Sequence[str]
     path, columns = parquet_path(folder, table), list(columns or TABLE_TYPES[table])
     reader = spark.read.schema(ddl(TABLE_TYPES[table]))
     rows = reader.parquet(path)
-    if len(rows.inputFiles()) < batches:
+    if len(rows.inputFiles()) < 2 * batches:
         path = scratch_folder(spark, f"replay-{table}")
-        rows.select(*columns).repartitionByRange(batches, columns[0]).write.parquet(path)
+        rows.select(*columns).write.option("maxRecordsPerFile", math.ceil(rows.count() / (2 * batches))).parquet(path)
         rows = reader.parquet(path)
-    return read_arrivals(spark, path, table, max(len(rows.inputFiles()) // batches, 1)).select(*columns)
+    return read_arrivals(spark, path, table, math.ceil(len(rows.inputFiles()) / batches)).select(*columns)
 
 
 class StreamJob:

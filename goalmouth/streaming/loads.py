@@ -16,6 +16,7 @@ from goalmouth.ingest.resolve import (
     latest_players,
     offered_shots,
     resolve_shots,
+    stored_again,
 )
 from goalmouth.operators.merge import first_per_key, unseen, upsert
 from goalmouth.schema import CLEAN_DATASETS, RAW_DATASETS, SHOTS, ddl
@@ -78,7 +79,7 @@ def load_shots_job(raw_shots: DataFrame, stored: Tables, folder: str) -> StreamJ
         resolved = resolve_shots(batch, stored)
         log.info("batch %d: %d shots skipped as no_team", batch_id, resolved.where(f"NOT {ACCEPTED}").count())
         first = first_per_key(offered_shots(resolved), ["shot_id"], ["row_no"])
-        inserted.write(unseen(stored["shots"], first, ["shot_id"]), batch_id)
+        inserted.write(unseen(stored_again(stored["shots"], batch), first, ["shot_id"]), batch_id)
 
     def shot_table() -> DataFrame:
         return stored["shots"].unionByName(inserted.read().drop("row_no"))

@@ -11,13 +11,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from goalmouth.functions.dict_text import decode_dict_columns, dict_number, dict_string, encode_dict
+from goalmouth.functions.dict_text import decode_dict_columns, decode_dict_maps, encode_dict
 from goalmouth.functions.football import last_club, primary_role, season_label
 from goalmouth.functions.json_text import parse_json, whole_value
 from goalmouth.functions.numbers import four_places, parse_number, percent, ratio
 from goalmouth.functions.text import parse_time, stripped
 from goalmouth.session import literal_table
-from tests.support import few_examples
+from tests.support import few_examples, values
 
 awkward_pieces = st.sampled_from(["'", '"', "\\", "None", "True", ", }", ":", "\xa0", "\\x41", "\n", "\U000e0067", "$1"])
 awkward_text = st.lists(awkward_pieces | st.text(max_size=3), max_size=5).map("".join)
@@ -28,9 +28,13 @@ def evaluate(spark, expression, cells, cell_type="string"):
     return [row[0] for row in rows.selectExpr(expression).collect()]
 
 
-def decode(spark, cells, expression="cell"):
-    rows = decode_dict_columns(literal_table(spark, [[cell] for cell in cells], cell="string"), "cell")
-    return [row[0] for row in rows.selectExpr(expression).collect()]
+def decode(spark, cells):
+    return values(decode_dict_maps(literal_table(spark, [[cell] for cell in cells], cell="string"), "cell"), "cell")
+
+
+def look_up(spark, cells, key):
+    rows = literal_table(spark, [[cell] for cell in cells], cell="string")
+    return values(decode_dict_columns(rows, cell={key: "default"}), f"cell.{key}")
 
 
 def test_ratio_rounds_once_and_halves_away_from_zero(spark):
@@ -93,12 +97,12 @@ def test_encoded_dicts_are_python_literals(spark, dicts):
 @pytest.mark.filterwarnings("ignore:invalid escape sequence")
 def test_dicts_written_by_hand(spark):
     cells = [r"{'a': '\101\a\v\d\/'}", " { 'a' : 'x' , } ", "{'a': 'one', 'a': 'two'}", "{'b': {'a': [None]}, 'a': 'é'}"]
-    assert decode(spark, cells, dict_string("cell", "a")) == [ast.literal_eval(cell)["a"] for cell in cells]
+    assert look_up(spark, cells, "a") == [ast.literal_eval(cell)["a"] for cell in cells]
 
 
 def test_a_very_long_title_is_decoded_whole(spark):
     title = "King's \\ \xa0None " * 20_000
-    assert decode(spark, [repr({"title": title})], dict_string("cell", "title")) == [title]
+    assert look_up(spark, [repr({"title": title})], "title") == [title]
 
 
 def test_anything_but_one_whole_dict_is_unreadable(spark):
@@ -106,11 +110,12 @@ def test_anything_but_one_whole_dict_is_unreadable(spark):
     cells = ["", "junk", "{'a': 1", "{'a': 1} x", "{'a': 1}{}", "{'a': 1}, {}", "{'a': 1}]", "[{'a': 1}]", "{'a'}", "{,}"]
     cells += ["{ ,}", "{'a': null}", "{'a': nan}", "{a: 1}", r"{'a': '\xZZ'}", "{'a': 'line\nbreak'}", "{'a': 01}", None]
     assert decode(spark, cells) == [None] * len(cells)
+    assert look_up(spark, cells, "a") == ["default"] * len(cells)
 
 
-def test_absent_numbers_are_zero_and_none_is_null(spark):
-    cells = ["{'h': '2'}", "{'h': 2}", "{}", "junk", None, "{'h': None}", "{'h': 'two'}", "{'h': 2.5}", "{'h': True}"]
-    assert decode(spark, cells, dict_number("cell", "h", "int")) == [2, 2, 0, 0, 0, None, None, None, None]
+def test_an_absent_key_gives_the_default_and_none_gives_null(spark):
+    cells = ["{'h': '2'}", "{'h': 2.50}", "{}", "{'H': 1}", "{'h': None}", "{'h': 'None'}", "{'h': True}"]
+    assert look_up(spark, cells, "h") == ["2", "2.5", "default", "default", None, "None", "True"]
 
 
 def test_json_counts_only_if_it_is_whole_and_of_its_shape(spark):
