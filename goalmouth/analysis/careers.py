@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from goalmouth.analysis.totals import shot_totals
 from goalmouth.functions import named
 from goalmouth.operators.graphs import connected_components, count_partners
+from goalmouth.operators.joins import join_grouped
 from goalmouth.operators.ordered import Windows, over_ordered_groups
 from goalmouth.session import materialize
 from goalmouth.sources.source import Source, open_tables
@@ -89,7 +90,7 @@ def club_transfer_groups(spark: SparkSession, source: Source) -> DataFrame:
     groups = connected_components(squads)
     sizes = groups.groupBy("component").agg(*named(group_size="count(*)"))
     return (
-        groups.join(sizes, "component")
+        join_grouped(groups, sizes, ["component"])
         .join(count_partners(squads), "node")
         .selectExpr("node AS team_id", "component AS group_id", "group_size", "partners AS linked_teams")
     )

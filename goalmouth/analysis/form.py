@@ -11,6 +11,7 @@ from goalmouth.analysis.totals import both_sides, shot_totals, with_team_name
 from goalmouth.functions import named
 from goalmouth.functions.football import points
 from goalmouth.functions.numbers import rounded
+from goalmouth.operators.joins import keep_keys
 from goalmouth.operators.merge import first_per_key
 from goalmouth.operators.ordered import Windows, over_ordered_groups
 from goalmouth.sources.source import Source, open_tables
@@ -93,7 +94,7 @@ def rolling_form(spark: SparkSession, source: Source, frame: int = FRAME) -> Dat
 def team_timeline(spark: SparkSession, source: Source, team: str, frame: int = FRAME) -> DataFrame:
     """Show the form of the clubs named `team` match by match, with the previous match's xG."""
     tables = open_tables(spark, source)
-    shots = tables["shots"].join(tables["teams"].where(F.col("team_name") == team), "team_id", "left_semi")
+    shots = keep_keys(tables["shots"], tables["teams"].where(F.col("team_name") == team), "team_id")
     framed = with_frames(
         _team_matches(tables, shots),
         shots.select("team_id"),

@@ -24,13 +24,13 @@ def _with_shot_xg(tables: Tables) -> DataFrame:
     return per_team.join(tables["league_matches"], "match_id").groupBy(*_FIXTURE).agg(*named(**side_xg))
 
 
-def _judged(matches: DataFrame, draw_gap: float = 1) -> DataFrame:
+def _classified(matches: DataFrame, draw_gap: float = 1) -> DataFrame:
     verdict = match_verdict("CAST(home_goals AS BIGINT) - away_goals", "home_xg - away_xg", draw_gap)
     return matches.withColumn("verdict", F.expr(verdict))
 
 
-def _described(judged: DataFrame, tables: Tables) -> DataFrame:
-    matches = tables.join_season(judged)
+def _described(classified: DataFrame, tables: Tables) -> DataFrame:
+    matches = tables.join_season(classified)
     for side in ("home", "away"):
         matches = with_team_name(matches, tables, f"{side}_team_id", f"{side}_team")
     return matches.selectExpr(
@@ -52,14 +52,14 @@ def _described(judged: DataFrame, tables: Tables) -> DataFrame:
 def match_shadow(spark: SparkSession, source: Source, draw_gap: float = 1) -> DataFrame:
     """Set each match's score against the xG of its shots, and call the result deserved, lucky or misleading."""
     tables = open_tables(spark, source)
-    return _described(_judged(_with_shot_xg(tables), draw_gap), tables)
+    return _described(_classified(_with_shot_xg(tables), draw_gap), tables)
 
 
 def match_earliest_verdicts(spark: SparkSession, source: Source, k: int = 20, draw_gap: float = 1) -> DataFrame:
-    """Judge the `k` earliest matches that have shots by the provider's match xG instead of the shot sums."""
+    """Classify the `k` earliest matches that have shots by the provider's match xG instead of the shot sums."""
     tables = open_tables(spark, source)
     with_shots = tables["league_matches"].join(tables["shots"].select("match_id").distinct(), "match_id")
-    described = _described(_judged(with_shots, draw_gap), tables)
+    described = _described(_classified(with_shots, draw_gap), tables)
     return described.orderBy(F.asc_nulls_last("match_date"), "match_id").limit(k)
 
 
@@ -67,7 +67,7 @@ def match_lucky_wins(spark: SparkSession, source: Source, k: int = 15) -> DataFr
     """Find the `k` clubs that most often won with less xG than their opponent."""
     tables = open_tables(spark, source)
     winners = (
-        _judged(_with_shot_xg(tables))
+        _classified(_with_shot_xg(tables))
         .where(F.col("verdict").isin(*LUCKY_VERDICTS))
         .groupBy(*named(team_id="IF(home_goals > away_goals, home_team_id, away_team_id)"))
         .count()
@@ -81,7 +81,7 @@ def match_verdict_distribution(spark: SparkSession, source: Source, total: int |
     tables = open_tables(spark, source)
     whole = tables["league_matches"].selectExpr("count(*)").scalar() if total is None else F.lit(total)
     return (
-        _judged(_with_shot_xg(tables))
+        _classified(_with_shot_xg(tables))
         .groupBy("verdict")
         .agg(*named(matches="count(*)"))
         .withColumn("total", whole)
@@ -104,17 +104,17 @@ def forecast_accuracy(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     squared_error = " + ".join(f"pow(chances[{index}] - IF(outcome = {index}, 1, 0), 2)" for index in range(3))
+    scores = {
+        "brier": squared_error,
+        "log_loss": "-ln(greatest(chances[outcome], 0.0001D))",
+        "hit_rate": "IF(array_position(chances, array_max(chances)) = outcome + 1, 1, 0)",
+    }
     return (
-        matches.join(tables["seasons"], "season_id")
+        matches.groupBy("season_id")
+        .agg(*named(matches="count(*)", **{name: f"sum({score})" for name, score in scores.items()}))
+        .join(tables["seasons"], "season_id")
         .groupBy("league", "season_name")
-        .agg(
-            *named(
-                matches="count(*)",
-                brier=f"avg({squared_error})",
-                log_loss="avg(-ln(greatest(chances[outcome], 0.0001D)))",
-                hit_rate="avg(IF(array_position(chances, array_max(chances)) = outcome + 1, 1, 0))",
-            )
-        )
+        .agg(*named(matches="sum(matches)", **{name: f"sum({name}) / sum(matches)" for name in scores}))
     )
 
 

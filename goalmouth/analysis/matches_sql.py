@@ -12,7 +12,7 @@ SELECT * REPLACE (
 """
 
 
-def _judged(matches: str) -> str:
+def _classified(matches: str) -> str:
     return f"""
     SELECT *,
            ['away', 'draw', 'home'][2 + coalesce(sign(home_goals::BIGINT - away_goals), 0)] AS actual_winner,
@@ -30,7 +30,7 @@ def _described(matches: str) -> str:
     SELECT match_id, hosts.team_name AS home_team, guests.team_name AS away_team, season_name,
            match_date::DATE AS match_date, home_goals, away_goals, round(home_xg, 2)::DOUBLE AS home_xg,
            round(away_xg, 2)::DOUBLE AS away_xg, actual_winner, xg_winner, verdict
-    FROM ({_judged(matches)})
+    FROM ({_classified(matches)})
     JOIN seasons USING (season_id)
     JOIN teams hosts ON hosts.team_id = home_team_id
     JOIN teams guests ON guests.team_id = away_team_id
@@ -43,7 +43,7 @@ MATCH_EARLIEST_VERDICTS = f"FROM ({_described(_WITH_SHOTS)}) ORDER BY match_date
 
 MATCH_LUCKY_WINS = f"""
 SELECT team_name, count(*) AS lucky_wins
-FROM ({_judged(_SHOT_XG)}) JOIN teams ON team_id = if(actual_winner = 'home', home_team_id, away_team_id)
+FROM ({_classified(_SHOT_XG)}) JOIN teams ON team_id = if(actual_winner = 'home', home_team_id, away_team_id)
 WHERE verdict LIKE '%lucky_win'
 GROUP BY team_name
 ORDER BY lucky_wins DESC, team_name
@@ -52,7 +52,7 @@ LIMIT 15
 
 MATCH_VERDICT_DISTRIBUTION = f"""
 SELECT verdict, count(*) AS matches, {quotient("100 * count(*)", "(SELECT count(*) FROM league_matches)", 1)} AS pct
-FROM ({_judged(_SHOT_XG)})
+FROM ({_classified(_SHOT_XG)})
 GROUP BY verdict
 ORDER BY matches DESC, verdict
 """

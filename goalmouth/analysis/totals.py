@@ -32,19 +32,14 @@ def add_up(totals: DataFrame, *keys: str) -> DataFrame:
 
 
 def season_totals(tables: Tables, *keys: str | Column) -> DataFrame:
-    """Sum the shots whose match and season exist by the given shot columns and `season_name`."""
-    return shot_totals(tables.with_season("shots"), *keys, "season_name")
+    """Sum the shots whose match and season exist by the given shot columns and `season_name`.
 
-
-def coarse_season_totals(tables: Tables, key: str) -> DataFrame:
-    """Give `season_totals` for a column with few values in a match, such as the team.
-
-    Where the season has to be looked up, shots are first summed per match, which leaves about a tenth of
-    the rows for that join. For finer keys the extra shuffle would cost more than it saves.
+    Single shots are never shuffled: where finding the season takes a shuffle, they are first summed per match.
     """
-    if tables.stores_season("shots"):
-        return season_totals(tables, key)
-    return add_up(tables.join_season(shot_totals(tables["shots"], "match_id", key)), key, "season_name")
+    if tables.stores_season("shots") or tables.has_few_matches():
+        return shot_totals(tables.with_season("shots"), *keys, "season_name")
+    per_match = shot_totals(tables["shots"], *keys, "match_id")
+    return add_up(tables.join_season(per_match), *per_match.columns[: len(keys)], "season_name")
 
 
 def with_team_name(rows: DataFrame, tables: Tables, team_id: str = "team_id", name: str = "team_name") -> DataFrame:

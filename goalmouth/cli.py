@@ -1,4 +1,4 @@
-"""The command line: `goalmouth <command> ...`, or `spark-submit goalmouth/__main__.py <command> ...`."""
+"""The command line: `goalmouth <command> ...`, or `python -m goalmouth <command> ...`."""
 
 from __future__ import annotations
 
@@ -6,25 +6,53 @@ import argparse
 import inspect
 import json
 import logging
+import re
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goalmouth.analysis import reports
+from goalmouth.analysis import careers, form, matches, players, reports, situations, teams
+from goalmouth.ingest import checks, profile
 from goalmouth.ingest.rules import check_rules
+from goalmouth.models import finishing, match_results, network, outcomes, ratings, shot_xg, styles
 from goalmouth.plans import build, create, delivery, views
 from goalmouth.plans.load import load
 from goalmouth.plans.load_database import load_database
-from goalmouth.session import build_session
+from goalmouth.session import build_session, literal_table
+from goalmouth.sources.commits import has_output
 from goalmouth.sources.csv_files import csv_writer
 from goalmouth.sources.database import Database
+from goalmouth.sources.feed_files import read_feed_files
 from goalmouth.sources.season_files import read_delivery
 from goalmouth.sources.source import open_tables
 from goalmouth.sources.warehouse import Warehouse
 
 Pairs = Sequence[tuple[str, str]]
 
+_ANALYSIS_MODULES = (teams, players, careers, matches, situations, form, reports, checks, profile)
+_MODEL_MODULES = (outcomes, ratings, network, finishing, shot_xg, match_results, styles)
+
+_JOBS = {
+    name: job
+    for module in (*_ANALYSIS_MODULES, *_MODEL_MODULES)
+    for name, job in inspect.getmembers(module, inspect.isfunction)
+    if not name.startswith("_") and list(inspect.signature(job).parameters)[:2] == ["spark", "source"]
+}
+
+
+def _land(spark: SparkSession, feeds: str, output: str, json_files: bool) -> DataFrame:
+    """Turn landed feed responses into season files."""
+    return delivery.land_feeds(spark, read_feed_files(spark, feeds) if json_files else feeds, output)
+
+
+def _build(spark: SparkSession, feeds: str, output: str, json_files: bool) -> DataFrame:
+    """Land, clean and load feed responses into a new warehouse, going on where an earlier run stopped."""
+    report = build.build_from_feeds(spark, read_feed_files(spark, feeds) if json_files else feeds, output)
+    if not has_output(spark, f"{output}/warehouse"):
+        raise SystemExit("nothing was loaded: the feeds break the warehouse rules")
+    return report
+
 
 def _audit(spark: SparkSession, raw: str, output: str, seasons: list[str] | None, default: Pairs) -> DataFrame:
     """Audit a folder of season files and write the report."""
@@ -56,8 +84,9 @@ def _load_database(spark: SparkSession, clean: str, url: str, properties: str |
 
 
 def _compact(spark: SparkSession, root: str) -> DataFrame:
-    """Rewrite the warehouse as one sorted set of files per table."""
-    return create.describe_warehouse(spark, create.compact(Warehouse.open(spark, root)))
+    """Rewrite the warehouse as one sorted set of files per table, and list the folders it no longer uses."""
+    unused = create.compact(Warehouse.open(spark, root)).unused_folders()
+    return literal_table(spark, [[folder] for folder in unused], unused_folder="string")
 
 
 def _check(spark: SparkSession, source: str) -> None:
@@ -72,18 +101,28 @@ def _sql(spark: SparkSession, source: str, file: str, arg: Pairs) -> list[DataFr
     return list(views.run_sql_file(spark, source, file, dict(arg)))
 
 
+def _number_or_text(text: str) -> int | float | str:
+    return json.loads(text) if re.fullmatch(r"-?(0|[1-9]\d*)(\.\d+)?", text) else text
+
+
+def _run(spark: SparkSession, name: str, source: str, option: Pairs) -> DataFrame:
+    """Run any analysis, check or model by the name of its function."""
+    return _JOBS[name](spark, source, **{key: _number_or_text(value) for key, value in option})
+
+
 # Each command's job, and the arguments that are passed to it by name.
 _COMMANDS: dict[str, tuple[Callable, str]] = {
-    "land": (delivery.land_feeds, "source output"),
+    "land": (_land, "feeds output --json-files"),
     "audit": (_audit, "raw output --seasons --default"),
     "clean": (_clean, "raw output --seasons --default"),
     "create": (create.create_warehouse, "source root"),
     "load": (_load, "clean root --delivery-name"),
     "load-database": (_load_database, "clean url --properties"),
-    "build": (build.build_from_feeds, "source output"),
+    "build": (_build, "feeds output --json-files"),
     "compact": (_compact, "root"),
     "check": (_check, "source"),
     "sql": (_sql, "source file --arg"),
+    "run": (_run, "name source --option"),
     "team-summary": (reports.report_team_summary, "source season"),
     "player-ranking": (reports.report_player_ranking, "source season"),
     "match-shadow": (reports.report_lucky_matches, "source season"),
@@ -102,6 +141,8 @@ _PAIRS = {"type": _name_and_value, "action": "append", "default": [], "metavar":
 _ARGUMENTS = {
     "source": {"help": "a warehouse, or a folder of <table>.parquet datasets"},
     "root": {"help": "the warehouse's folder"},
+    "feeds": {"help": "a folder with the tables feed_leagues.parquet and feed_shots.parquet"},
+    "name": {"help": "one of: %(choices)s", "choices": list(_JOBS), "metavar": "name"},
     "raw": {"help": "a folder of season files, named like shots_2023_24.csv"},
     "clean": {"help": "the folder that the clean command wrote"},
     "output": {"help": "the folder to write to"},
@@ -114,6 +155,8 @@ _ARGUMENTS = {
     "--default": {"help": "a value for a column that the files lack, like league=Highland", **_PAIRS},
     "--delivery-name": {"help": "a name under which a stopped load of this delivery can be resumed"},
     "--properties": {"help": "a JSON file of connection properties, such as user and password"},
+    "--json-files": {"help": "the feeds are one JSON file per response", "action": "store_true"},
+    "--option": {"help": "an argument of the function, like k=5", **_PAIRS},
     "--arg": {"help": "a value for :NAME in the statements", **_PAIRS},
 }
 

@@ -51,7 +51,7 @@ def winner(home: str, away: str) -> str:
 
 
 def match_verdict(goal_margin: str, xg_margin: str, draw_gap: float = 1) -> str:
-    """Judge a result from the home side's margins in goals and in xG.
+    """Classify a result from the home side's margins in goals and in xG.
 
     A win is deserved if both margins point the same way and lucky if they are opposed. A draw misleads
     if the xG gap exceeds `draw_gap`. Everything else, unknown figures included, is `draw_matched_xg`.

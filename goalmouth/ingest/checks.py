@@ -8,6 +8,7 @@ from goalmouth.analysis.totals import both_sides
 from goalmouth.functions import named
 from goalmouth.functions.numbers import four_places
 from goalmouth.functions.text import parse_time, without_marker
+from goalmouth.operators.joins import join_grouped
 from goalmouth.operators.merge import last_per_key, stack
 from goalmouth.schema import SHOTS
 from goalmouth.sources.source import Source, open_tables
@@ -45,7 +46,7 @@ def validate_delivered_shots(spark: SparkSession, source: Source) -> DataFrame:
 
     repeats = shots.groupBy("id").agg(*named(first_row="min(row_no)", copies="count(*)")).where("copies > 1")
     key_faults = {
-        "repeated_id": shots.join(repeats, "id").where("row_no > first_row"),
+        "repeated_id": join_grouped(shots, repeats, ["id"]).where("row_no > first_row"),
         "unknown_player": unknown("player_id", "players", "raw_players"),
         "unknown_match": unknown("match_id", "league_matches", "raw_matches"),
     }

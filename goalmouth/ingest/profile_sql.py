@@ -15,7 +15,8 @@ def _column_profile(dataset: str, column: str, column_type: str) -> str:
 
 def _cells(columns: dict[str, tuple[str, ...]]) -> str:
     return "\nUNION ALL\n".join(
-        f"SELECT '{dataset}' AS dataset, '{name}' AS column_name, {cell(f'{name}::VARCHAR')} AS value FROM raw_{dataset}"
+        f"""SELECT '{dataset}' AS dataset, '{name}' AS column_name, {cell(f"{name}::VARCHAR")} AS value
+            FROM raw_{dataset}"""
         for dataset, names in columns.items()
         for name in names
     )

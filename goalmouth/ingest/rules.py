@@ -7,7 +7,7 @@ checked for all six tables in a single query, and values are counted before they
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -72,10 +72,13 @@ def _cell_counts(rows: DataFrame, table: Table) -> Row:
     return rows.selectExpr(*counts).first()
 
 
+def _keys(tables: Tables, names: Iterable[str]) -> DataFrame:
+    return stack(tables[name].selectExpr(f"'{name}' AS owner", f"{WAREHOUSE_TABLES[name].key} key") for name in names)
+
+
 def _repeated_keys(tables: Tables) -> dict[str, int]:
     """Count per table the rows that repeat an earlier row's primary key."""
-    keys = stack(tables[t.name].selectExpr(f"'{t.name}' AS owner", f"{t.key} AS key") for t in WAREHOUSE_TABLES.values())
-    repeated = keys.groupBy("owner", "key").count().where("count > 1")
+    repeated = _keys(tables, WAREHOUSE_TABLES).groupBy("owner", "key").count().where("count > 1")
     return dict(repeated.groupBy("owner").agg(*named(repeats="sum(count - 1)")).collect())
 
 
@@ -88,10 +91,7 @@ def _orphans(tables: Tables, parents: Tables) -> dict[str, int]:
         )
         for table, field in links
     )
-    known = stack(
-        parents[name].selectExpr(f"'{name}' AS owner", f"{WAREHOUSE_TABLES[name].key} AS key")
-        for name in sorted({field.parent for _, field in links})
-    )
+    known = _keys(parents, sorted({field.parent for _, field in links}))
     used = cells.where("key IS NOT NULL").groupBy("link", "owner", "key").count()
     return dict(used.join(known, ["owner", "key"], "left_anti").groupBy("link").sum("count").collect())
 
@@ -108,7 +108,8 @@ def _findings(table: Table, cells: Row, repeats: dict[str, int], orphans: dict[s
         if field.parent:
             yield found("foreign_key", column, cells[f"filled_{column}"], orphans.get(f"{table.name}.{column}", 0))
         if field.max_length:
-            yield found("max_length", column, *(cells[f"{count}_{column}"] for count in ("filled", "too_long", "longest")))
+            lengths = (cells[f"{count}_{column}"] for count in ("filled", "too_long", "longest"))
+            yield found("max_length", column, *lengths)
 
 
 def check_rules(spark: SparkSession, tables: Tables, parents: Tables | None = None) -> RuleReport:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from goalmouth.functions import named
 from goalmouth.operators.groups import map_whole_groups, split_by_group_size
+from goalmouth.operators.joins import join_grouped
 from goalmouth.session import materialize
 from goalmouth.sources.source import Source, open_tables
 
@@ -43,7 +44,7 @@ def _join_networks(links: DataFrame, iterations: int, damping: float) -> DataFra
     # The passes shuffle only numbers: a player is a `node`, and a network goes by its lowest node.
     players = materialize(players.withColumn("node", F.monotonically_increasing_id()))
     networks = players.groupBy(*_NETWORK).agg(*named(network="min(node)", size="count(*)"))
-    nodes = materialize(players.join(networks, _NETWORK).select("node", "network", "size", "handed_out"))
+    nodes = materialize(join_grouped(players, networks, _NETWORK).select("node", "network", "size", "handed_out"))
     shares = materialize(
         links.join(players.withColumnRenamed("player_name", "shooter"), [*_NETWORK, "shooter"])
         .join(players.selectExpr(*_NETWORK, "player_name AS passer", "node AS receiver"), [*_NETWORK, "passer"])
@@ -55,7 +56,7 @@ def _join_networks(links: DataFrame, iterations: int, damping: float) -> DataFra
     for _ in range(iterations):
         received = shares.join(scores, "node").groupBy("receiver").agg(F.expr("sum(score * share)"))
         unclaimed = scores.groupBy("network").agg(*named(unclaimed="sum(IF(handed_out = 0, score, 0))"))
-        gathered = nodes.join(unclaimed, "network").join(received.toDF("node", "received"), "node", "left")
+        gathered = join_grouped(nodes, unclaimed, ["network"]).join(received.toDF("node", "received"), "node", "left")
         scores = materialize(gathered.selectExpr(*nodes.columns, score))
     return scores.join(players, "node").select(*_NETWORK, "player_name", "score")
 
@@ -76,5 +77,6 @@ def assist_network_rank(spark: SparkSession, source: Source, iterations: int = 2
         .select(*_NETWORK, *named(shooter="full_name", passer="player_assisted", weight="count"))
     )
     small, large = split_by_group_size(links, _NETWORK, census=tables["shots"].select("team_id"))
-    scores = map_whole_groups(small, _NETWORK, partial(_solve_networks, iterations=iterations, damping=damping), _SCORES)
+    solve = partial(_solve_networks, iterations=iterations, damping=damping)
+    scores = map_whole_groups(small, _NETWORK, solve, _SCORES)
     return scores if large is None else scores.unionByName(_join_networks(large, iterations, damping))

@@ -104,18 +104,17 @@ def match_outcome_probabilities(spark: SparkSession, source: Source) -> DataFram
     Every shot of the two teams is taken to score independently with the chance that its xG gives.
     """
     tables = open_tables(spark, source)
+    shots = tables["shots"].selectExpr(
+        "match_id", "team_id", "least(greatest(CAST(xg_value AS DOUBLE), 0), 1) AS chance", "1L AS shots"
+    )
+    if has_large_group(shots.select("match_id")):
+        # xG has four places, so counting equal shots leaves at most 10,001 rows per side.
+        shots = shots.groupBy("match_id", "team_id", "chance").agg(*named(shots="count(*)"))
     shots = (
-        tables["shots"]
-        .join(tables["league_matches"].where("home_team_id <> away_team_id"), "match_id")
+        shots.join(tables["league_matches"].where("home_team_id <> away_team_id"), "match_id")
         .where("team_id IN (home_team_id, away_team_id)")
-        .select(
-            "match_id",
-            *named(away="team_id = away_team_id", chance="least(greatest(CAST(xg_value AS DOUBLE), 0), 1)", shots="1L"),
-        )
+        .selectExpr("match_id", "team_id = away_team_id AS away", "chance", "shots")
     )
-    if has_large_group(tables["shots"].select("match_id")):
-        # xG has four places, so counting equal shots leaves at most 10,001 rows per side.
-        shots = shots.groupBy("match_id", "away", "chance").agg(*named(shots="count(*)"))
     schema = "match_id bigint, p_home double, p_draw double, p_away double"
     chances = map_whole_groups(shots, ["match_id"], _solve_matches, schema, order=["away", "chance"])
     return chances.select("*", *named(home_xpts="3 * p_home + p_draw", away_xpts="3 * p_away + p_draw"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from goalmouth.analysis.totals import both_sides
 from goalmouth.functions import named
 from goalmouth.operators.groups import group_limit, map_whole_groups, split_by_group_size
+from goalmouth.operators.joins import join_grouped
 from goalmouth.operators.ordered import over_ordered_groups
 from goalmouth.session import materialize, scratch_folder
 from goalmouth.sources.source import Source, open_tables
@@ -40,11 +41,9 @@ def _solve_strengths(sides: pd.DataFrame, iterations: int) -> pd.DataFrame:
 def _join_strengths(sides: DataFrame, iterations: int) -> DataFrame:
     """Do what `_solve_strengths` does with one join per step, for seasons too large for a task."""
     team = ["season_id", "team_id"]
-    pairings = materialize(
-        sides.groupBy(*team, "opponent_id")
-        .agg(*named(meetings="count(*)", made="sum(made)", allowed="sum(allowed)"))
-        .join(sides.groupBy("season_id").agg(*named(mean="avg(made)")), "season_id")
-    )
+    totals = named(meetings="count(*)", made="sum(made)", allowed="sum(allowed)")
+    means = sides.groupBy("season_id").agg(*named(mean="avg(made)"))
+    pairings = materialize(join_grouped(sides.groupBy(*team, "opponent_id").agg(*totals), means, ["season_id"]))
 
     def adjusted(total: str, opposing: DataFrame) -> DataFrame:
         met = pairings.join(opposing.withColumnRenamed("team_id", "opponent_id"), ["season_id", "opponent_id"])

@@ -44,7 +44,8 @@ def _with_features(shots: DataFrame) -> DataFrame:
     on_pitch = f"ahead BETWEEN 0 AND {_PITCH_LENGTH} AND aside <= {_PITCH_WIDTH / 2}"
     measured = shots.select("*", *named(**{name: f"IF({on_pitch}, {value}, 0)" for name, value in geometry.items()}))
     hasher = FeatureHasher(inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=_CATEGORY_SLOTS)
-    return VectorAssembler(inputCols=[*geometry, "categories"], outputCol="features").transform(hasher.transform(measured))
+    assembler = VectorAssembler(inputCols=[*geometry, "categories"], outputCol="features")
+    return assembler.transform(hasher.transform(measured))
 
 
 def _bounded(chance: str) -> str:

@@ -32,7 +32,9 @@ def shot_profiles(spark: SparkSession, source: Source, min_shots: int = MIN_SHOT
         .agg(*named(shots="count(*)", **means))
         .where(f"shots >= {min_shots:d}")
     )
-    spreads = {trait: f"array(avg({trait}), IF(min({trait}) < max({trait}), stddev_pop({trait}), 0))" for trait in means}
+    spreads = {
+        trait: f"array(avg({trait}), IF(min({trait}) < max({trait}), stddev_pop({trait}), 0))" for trait in _TRAITS
+    }
     standardised = {
         trait: f"({trait} - {mean}D) / {deviation}D" if deviation else "0D"
         for trait, (mean, deviation) in profiles.select(*named(**spreads)).first().asDict().items()

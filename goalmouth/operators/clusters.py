@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from goalmouth.functions import named
 
 
-def _assigned(points: DataFrame, coordinates: Sequence[str], centres: Sequence[Sequence[float]], name: str) -> DataFrame:
+def _assigned(points: DataFrame, coordinates: Sequence[str], centres: list[list[float]], name: str) -> DataFrame:
     """Add the number of each point's nearest centre, and the squared distance to it as `_gap`."""
     gaps = ", ".join(
         " + ".join(f"pow({axis} - {value}D, 2)" for axis, value in zip(coordinates, centre)) for centre in centres

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from goalmouth.functions import named
 from goalmouth.operators.groups import group_limit
+from goalmouth.operators.joins import join_grouped
 from goalmouth.session import materialize
 
 _EDGES = "high bigint, low bigint"
@@ -35,9 +36,9 @@ def _to_stars(edges: pd.DataFrame) -> pd.DataFrame:
 def _shorten(edges: DataFrame) -> DataFrame:
     """Run one large-star and one small-star step (Kiveris et al., 2014), which keep components as they are."""
     lowest = edges.groupBy("high").agg(*named(lowest="min(low)"))
-    large = edges.join(lowest.withColumnRenamed("high", "low"), "low", "left")
+    large = join_grouped(edges, lowest.withColumnRenamed("high", "low"), ["low"], "left")
     large = large.selectExpr("high", "coalesce(lowest, low) AS low")
-    small = large.join(large.groupBy("high").agg(*named(lowest="min(low)")), "high")
+    small = join_grouped(large, large.groupBy("high").agg(*named(lowest="min(low)")), ["high"])
     return small.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
@@ -54,7 +55,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     """
     limit = group_limit(memberships.sparkSession)
     anchors = memberships.groupBy("link").agg(*named(low="min(node)"))
-    spokes = memberships.join(anchors, "link").where("node > low")
+    spokes = join_grouped(memberships, anchors, ["link"]).where("node > low")
     edges = materialize(spokes.selectExpr("node AS high", "low").distinct())
     while True:
         batches = max(math.ceil(edges.count() / limit), 1)
@@ -75,21 +76,21 @@ def count_partners(memberships: DataFrame) -> DataFrame:
     masks of 64 nodes each, and only the bits outside the widest link are added.
     """
     sizes = memberships.groupBy("link").agg(*named(size="count(*)"))
-    sized = materialize(memberships.join(sizes, "link"))
+    sized = materialize(join_grouped(memberships, sizes, ["link"]))
     widest = sized.groupBy("node").agg(*named(widest="max(struct(size, link))"))
     widest = widest.selectExpr("node", "widest.link AS widest_link", "widest.size AS widest_size")
     shared = sized.where("size > 1").drop("size")
     masks = shared.groupBy("link", *named(word="shiftright(node, 6)")).agg(
         *named(bits="bit_or(shiftleft(1L, CAST(node & 63 AS INT)))")
     )
-    beyond = (
-        shared.join(widest, "node")
+    others = (
+        join_grouped(shared, widest, ["node"])
         .where("link <> widest_link")
         .join(masks, "link")
         .groupBy("node", "widest_link", "word")
         .agg(*named(bits="bit_or(bits)"))
-        .join(masks.toDF("widest_link", "word", "counted"), ["widest_link", "word"], "left")
-        .selectExpr("node", "bit_count(bits & ~coalesce(counted, 0)) AS partners")
     )
+    compared = join_grouped(others, masks.toDF("widest_link", "word", "counted"), ["widest_link", "word"], "left")
+    beyond = compared.selectExpr("node", "bit_count(bits & ~coalesce(counted, 0)) AS partners")
     within = widest.selectExpr("node", "widest_size - 1 AS partners")
     return within.unionByName(beyond).groupBy("node").agg(*named(partners="sum(partners)"))

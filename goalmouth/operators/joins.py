@@ -1,16 +1,33 @@
-"""Broadcasts that depend on a checked size."""
+"""Joins to lookups that may be small enough to broadcast, or large and met by hot keys."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_MAX_LISTED_KEYS = 1000
+
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Tell whether a stored table's files are within the session's broadcast threshold."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
-def broadcast_if_small(lookup: DataFrame, no_larger_than: DataFrame) -> DataFrame:
-    """Broadcast `lookup` if a stored table that bounds its size is within the session's broadcast threshold.
 
-    Spark cannot tell that a join on a unique key adds no rows, so it takes such a lookup to be huge and
-    shuffles the other side before it learns better. Above the threshold the join is left to Spark.
+def join_grouped(rows: DataFrame, grouped: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows whose keys may be hot to a lookup that was just grouped by those keys.
+
+    Spark splits a skewed partition only if both sides come straight from a shuffle, but it would join a
+    grouped lookup where it lies. Passing the keys through `greatest` hides that they are already in place.
     """
-    threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-    size = no_larger_than._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return lookup.hint("broadcast") if size <= threshold else lookup
+    return rows.join(grouped.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
+
+
+def keep_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose `key` is in `wanted`. A short list becomes a filter that lets the scan skip files."""
+    listed = [row[0] for row in wanted.select(key).take(_MAX_LISTED_KEYS + 1)]
+    if len(listed) > _MAX_LISTED_KEYS:
+        return rows.join(wanted, key, "left_semi")
+    return rows.where(F.col(key).isin(listed))

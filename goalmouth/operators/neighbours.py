@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from goalmouth.functions import named
+from goalmouth.operators.joins import join_grouped
 from goalmouth.session import materialize
 
 _LEAF_POINTS = 128
@@ -146,5 +147,5 @@ def nearest_neighbours(
         .agg(*named(nearest=f"slice(sort_array(collect_list(struct(distance, neighbour))), 1, {k + 1})"))
     )
     others = f"posexplode(slice(filter(nearest, found -> found.neighbour <> {key}), 1, {k:d})) AS (index, found)"
-    listed = points.join(nearest, axes).selectExpr(key, others)
+    listed = join_grouped(points, nearest, axes).selectExpr(key, others)
     return listed.selectExpr(key, "index + 1 AS rank", "found.neighbour", "found.distance")

@@ -1,7 +1,8 @@
 """Loading a delivery into the Parquet warehouse: all six tables or none, or one table by itself.
 
 The jobs that take a `folder` find both the raw delivery and the stored tables in it, and load into the
-warehouse at `root`, which starts as a copy of those stored tables.
+warehouse at `root`, which starts as a copy of those stored tables. Every load logs how many rows it
+accepted and skipped, by reason, and keeps those counts in its commit record.
 """
 
 from __future__ import annotations
@@ -52,7 +53,8 @@ def merge_tables(draft: Warehouse, clean: Tables, names: Sequence[str]) -> tuple
         change = CHANGES[name](clean, draft)
         count = change.delivered.groupBy("outcome").count().collect
         segment, counts = run_together(draft.spark, [partial(draft.write_segment, name, change.rows), count])
-        log.info("%s: %s", name, ", ".join(f"{rows} {outcome}" for outcome, rows in sorted(counts)) or "no rows")
+        for outcome, rows in sorted(counts):
+            log.log(logging.INFO if outcome == "accepted" else logging.WARNING, "%s: %d rows %s", name, rows, outcome)
         return [segment] if change.replaces else [*draft.segments[name], segment], dict(counts)
 
     segments, outcomes = zip(*run_together(draft.spark, [partial(merge, name) for name in names]))
@@ -88,7 +90,8 @@ def load(
 
     # New rows have unseen keys and nothing is removed, so rows that passed before cannot fail now.
     rules = check_rules(warehouse.spark, draft.added_since(warehouse) if warehouse.checked else draft, parents=draft)
-    return LoadResult(follow_commit(draft.commit(checked=True)) if rules.holds else draft, outcomes, rules)
+    merged = follow_commit(draft.commit(checked=True, report=outcomes)) if rules.holds else draft
+    return LoadResult(merged, outcomes, rules)
 
 
 def count_rows(spark: SparkSession, **states: Tables) -> DataFrame:
@@ -117,8 +120,8 @@ def load_warehouse(spark: SparkSession, folder: str, root: str | None = None) ->
 
 
 def _load_alone(before: Warehouse, clean: Tables, name: str) -> Warehouse:
-    draft, _ = merge_tables(before, clean, [name])
-    follow_commit(draft.commit())
+    draft, outcomes = merge_tables(before, clean, [name])
+    follow_commit(draft.commit(report=outcomes))
     return Warehouse.open(before.spark, before.root)
 
 
@@ -140,17 +143,17 @@ def load_teams(spark: SparkSession, folder: str, root: str | None = None) -> Dat
 
 
 def load_matches(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Add the delivery's unseen matches of stored seasons and return the table. Skipped rows are logged."""
+    """Add the delivery's unseen matches of stored seasons and return the table."""
     return _load_new_rows(spark, folder, root, "league_matches")
 
 
 def load_shots(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Add the delivery's unseen shots of stored clubs and return the table. Skipped rows are logged."""
+    """Add the delivery's unseen shots of stored clubs and return the table."""
     return _load_new_rows(spark, folder, root, "shots")
 
 
 def load_team_match_stats(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Add the delivery's unseen team figures of stored matches and return the table. Skipped rows are logged."""
+    """Add the delivery's unseen team figures of stored matches and return the table."""
     return _load_new_rows(spark, folder, root, "team_match_stats")
 
 

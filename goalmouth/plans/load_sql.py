@@ -31,6 +31,6 @@ merged_shots AS MATERIALIZED ({_extended("shots", new_shots("merged_teams"))}),
 merged_team_match_stats AS MATERIALIZED (
     {_extended("team_match_stats", new_team_stats("merged_teams", "merged_league_matches"))}
 ),
-judged AS (SELECT *, (SELECT sum(violations) = 0 FROM ({rule_report("merged_")})) AS committed FROM ({_SIZES}))
-SELECT *, rows_before + if(committed, rows_new, 0) AS rows_after FROM judged
+checked AS (SELECT *, (SELECT sum(violations) = 0 FROM ({rule_report("merged_")})) AS committed FROM ({_SIZES}))
+SELECT *, rows_before + if(committed, rows_new, 0) AS rows_after FROM checked
 """

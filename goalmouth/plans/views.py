@@ -56,7 +56,9 @@ def follow_commit(warehouse: Warehouse) -> Warehouse:
     return warehouse
 
 
-def run_sql(spark: SparkSession, source: Source, text: str, args: Mapping[str, Any] | None = None) -> Iterator[DataFrame]:
+def run_sql(
+    spark: SparkSession, source: Source, text: str, args: Mapping[str, Any] | None = None
+) -> Iterator[DataFrame]:
     """Run statements separated by semicolons over the latest state of `source`, binding `:name` to `args`."""
     publish(spark, source)
     for statement in _STATEMENT.findall(text):

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalmouth.operators.joins import broadcast_if_small
+from goalmouth.operators.joins import fits_broadcast
 from goalmouth.schema import WAREHOUSE_TABLES, ddl
 
 # The tables whose rows each belong to one season.
@@ -43,10 +43,18 @@ class Tables:
             return rows.join(self["seasons"].select("season_id", "season_name"), "season_id", how)
         return rows.join(self.match_lookup(), "match_id", how)
 
+    def has_few_matches(self) -> bool:
+        """Tell whether the match table is small enough to be sent to every task."""
+        return fits_broadcast(self["league_matches"])
+
     def match_lookup(self, *columns: str) -> DataFrame:
-        """Return `match_id`, the given columns and `season_name` of the matches whose season exists, for a join."""
+        """Return `match_id`, the given columns and `season_name` of the matches whose season exists, for a join.
+
+        Spark cannot tell that adding the season adds no rows, so by itself it would shuffle the shots
+        before it learned how small this is.
+        """
         lookup = self.with_season("league_matches").select("match_id", *columns, "season_name")
-        return broadcast_if_small(lookup, no_larger_than=self["league_matches"])
+        return lookup.hint("broadcast") if self.has_few_matches() else lookup
 
     def of_season(self, season: str) -> Tables:
         """Narrow the tables to one season name, for jobs that join every row to its season."""
@@ -74,8 +82,8 @@ class _OneSeason(Tables):
     def with_season(self, name: str, how: str = "inner") -> DataFrame:
         return self._whole.with_season(name, how).where(self._in_season)
 
-    def match_lookup(self, *columns: str) -> DataFrame:
-        return self._whole.match_lookup(*columns).where(self._in_season)
+    def has_few_matches(self) -> bool:
+        return self._whole.has_few_matches()
 
 
 def parquet_path(folder: str, name: str) -> str:

@@ -153,12 +153,22 @@ class Warehouse(Tables):
             }
         )
 
-    def commit(self, checked: bool = False) -> Warehouse:
-        """Publish this state as the next version, all six tables at once."""
-        content = {"tables": self.listing(), "checked": checked}
+    def commit(self, checked: bool = False, report: Mapping | None = None) -> Warehouse:
+        """Publish this state as the next version, all six tables at once. `report` is kept in the record."""
+        content = {"tables": self.listing(), "checked": checked, "report": report}
         commit = CommitLog(self.spark, self.root).publish(content, after=self.version)
         return Warehouse(self.spark, self.root, commit.version, self.segments, checked)
 
+    def unused_folders(self) -> list[str]:
+        """List the folders that this state does not use: those of failed or running loads, and replaced ones.
+
+        The warehouse never deletes. These can be removed once no load is running and no job reads an older version.
+        """
+        files = Folder(self.spark, self.root)
+        present = [f"{name}/{folder}" for name in WAREHOUSE_TABLES for folder in files.names(name)]
+        used = {segment.path for segments in self.segments.values() for segment in segments}
+        return [f"{self.root}/{path}" for path in present if path not in used]
+
     def _read_all(self, name: str) -> DataFrame:
         table = WAREHOUSE_TABLES[name]
         parts = self._read_linked(name)

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from goalmouth.schema import TABLE_TYPES, ddl
 from goalmouth.session import scratch_folder
 from goalmouth.sources.tables import parquet_path
-from goalmouth.streaming.table import StreamTable
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -38,26 +37,18 @@ def replay(spark: SparkSession, folder: str, table: str, columns: Sequence[str]
 class StreamJob:
     """A stream, what each of its batches does, and the result so far. Progress is saved under `folder`.
 
-    `apply_batch` must write to `table` last: a batch that is in it counts as done.
+    After a stop Spark hands the last batch to `apply_batch` again; a `StreamTable` that has it ignores it.
     """
 
     def __init__(
         self,
         stream: DataFrame,
         folder: str,
-        table: StreamTable,
         apply_batch: Callable[[DataFrame, int], None],
-        result: Callable[[], DataFrame] | None = None,
+        result: Callable[[], DataFrame],
     ):
-        def apply_once(batch: DataFrame, batch_id: int) -> None:
-            if table.has(batch_id):
-                # Spark saves a stream's state only for batches that are read to the end.
-                batch.write.format("noop").mode("append").save()
-            else:
-                apply_batch(batch, batch_id)
-
-        self.result = result or table.read
-        self._writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress").foreachBatch(apply_once)
+        self.result = result
+        self._writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress").foreachBatch(apply_batch)
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep the table current until the returned query is stopped."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,13 +20,16 @@ from goalmouth.ingest.resolve import (
 )
 from goalmouth.operators.merge import first_per_key, unseen, upsert
 from goalmouth.schema import CLEAN_DATASETS, RAW_DATASETS, SHOTS, ddl
-from goalmouth.session import materialize, scratch_folder
+from goalmouth.session import materialize, run_together, scratch_folder
 from goalmouth.sources.source import open_tables
 from goalmouth.sources.tables import Tables
 from goalmouth.streaming.jobs import StreamJob, replay
 from goalmouth.streaming.table import StreamTable
 
-log = logging.getLogger(__name__)
+
+def _write_together(writes: dict[StreamTable, DataFrame], batch_id: int) -> None:
+    spark = next(iter(writes.values())).sparkSession
+    run_together(spark, [partial(table.write, rows, batch_id) for table, rows in writes.items()])
 
 
 def unreadable_table(spark: SparkSession, folder: str) -> StreamTable:
@@ -43,14 +46,15 @@ def feed_shots_job(responses: DataFrame, feeds: Tables, folder: str) -> StreamJo
     matches = materialize(finished_matches(feeds["feed_leagues"]))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # Spark saves the ids it has seen only if the batch is read to the end, even when nothing is left to write.
+        batch.persist().write.format("noop").mode("append").save()
         try:
-            unreadable.write(unreadable_responses(batch), batch_id)
-            shots.write(unnest_shots(matches.join(batch, "match_id")), batch_id)
+            new = unnest_shots(matches.join(batch, "match_id"))
+            _write_together({shots: new, unreadable: unreadable_responses(batch)}, batch_id)
         finally:
             batch.unpersist()
 
-    return StreamJob(responses.dropDuplicates(["match_id"]), folder, shots, apply_batch)
+    return StreamJob(responses.dropDuplicates(["match_id"]), folder, apply_batch, shots.read)
 
 
 def stream_feed_shots(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,25 +71,30 @@ def inserted_shots_table(spark: SparkSession, folder: str) -> StreamTable:
     return StreamTable(spark, f"{folder}/inserted", schema, keys=["shot_id"], precedence=["~row_no"])
 
 
+def skipped_shots_table(spark: SparkSession, folder: str) -> StreamTable:
+    """Open the list of rows that `load_shots_job` skipped, with the club name that it did not know."""
+    return StreamTable(spark, f"{folder}/skipped", "row_no bigint, shot_id bigint, team_name string")
+
+
 def load_shots_job(raw_shots: DataFrame, stored: Tables, folder: str) -> StreamJob:
     """Clean arriving shots and add each unseen one to the shot table, whose stored rows never change.
 
     As in a batch load the lowest `row_no` of a shot wins, even if it arrives after a higher one. Rows of
-    unknown clubs are skipped and their number is logged.
+    unknown clubs go to `skipped_shots_table`.
     """
-    inserted = inserted_shots_table(raw_shots.sparkSession, folder)
+    spark = raw_shots.sparkSession
+    inserted, skipped = inserted_shots_table(spark, folder), skipped_shots_table(spark, folder)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         resolved = resolve_shots(batch, stored)
-        log.info("batch %d: %d shots skipped as no_team", batch_id, resolved.where(f"NOT {ACCEPTED}").count())
         first = first_per_key(offered_shots(resolved), ["shot_id"], ["row_no"])
-        inserted.write(unseen(stored_again(stored["shots"], batch), first, ["shot_id"]), batch_id)
+        new = unseen(stored_again(stored["shots"], batch), first, ["shot_id"])
+        _write_together({inserted: new, skipped: resolved.where(f"NOT {ACCEPTED}")}, batch_id)
 
     def shot_table() -> DataFrame:
         return stored["shots"].unionByName(inserted.read().drop("row_no"))
 
-    cleaned = clean_shots(raw_shots.sparkSession, {"raw_shots": raw_shots})
-    return StreamJob(cleaned, folder, inserted, apply_batch, shot_table)
+    return StreamJob(clean_shots(spark, {"raw_shots": raw_shots}), folder, apply_batch, shot_table)
 
 
 def stream_load_shots(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +116,7 @@ def upsert_players_job(raw_players: DataFrame, stored: Tables, folder: str) -> S
     def player_table() -> DataFrame:
         return upsert(stored["players"], latest.read(), ["player_id"], UPDATED_PLAYER_COLUMNS).drop("action")
 
-    return StreamJob(clean_players(spark, {"raw_players": raw_players}), folder, latest, apply_batch, player_table)
+    return StreamJob(clean_players(spark, {"raw_players": raw_players}), folder, apply_batch, player_table)
 
 
 def stream_upsert_players(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,10 +41,6 @@ class StreamTable:
         self._max_parts = max_parts
         self._log = CommitLog(spark, folder)
 
-    def has(self, batch_id: int) -> bool:
-        """Tell whether a batch is in the table, as it may be when a stream restarts."""
-        return batch_id <= self._log.latest().content.get("batch", -1)
-
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Publish a batch's rows, at most one per key, unless the table has that batch."""
         version, content = self._log.latest()
@@ -85,4 +81,5 @@ class StreamTable:
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._empty.schema.toDDL()}, _batch bigint, part string")
-        return reader.option("basePath", self._folder).parquet(*(f"{self._folder}/{part}" for part in parts)).drop("part")
+        paths = [f"{self._folder}/{part}" for part in parts]
+        return reader.option("basePath", self._folder).parquet(*paths).drop("part")

@@ -29,14 +29,17 @@ _TOTALS = f"shots bigint, goals bigint, xg {_XG_SUM}"
 
 def team_season_xg_job(shots: DataFrame, stored: Tables, folder: str) -> StreamJob:
     """Keep each team season's goals and xG current as shots arrive."""
-    keys = ("team_name", "season_name")
-    totals = StreamTable(shots.sparkSession, f"{folder}/totals", f"team_name string, season_name string, {_TOTALS}", keys)
+    schema = f"team_name string, season_name string, {_TOTALS}"
+    totals = StreamTable(shots.sparkSession, f"{folder}/totals", schema, keys=["team_name", "season_name"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         per_season = add_up(stored.join_season(shot_totals(batch, "match_id", "team_id")), "team_id", "season_name")
         totals.accumulate(with_team_name(per_season, stored).drop("team_id"), batch_id)
 
-    return StreamJob(shots.select(*_SHOT_COLUMNS), folder, totals, apply_batch, lambda: team_season_measures(totals.read()))
+    def result() -> DataFrame:
+        return team_season_measures(totals.read())
+
+    return StreamJob(shots.select(*_SHOT_COLUMNS), folder, apply_batch, result)
 
 
 def stream_team_season_xg(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +71,7 @@ def match_scoreboard_job(shots: DataFrame, stored: Tables, folder: str) -> Strea
         as_doubles = {f"{side}_xg": F.expr(f"CAST({side}_xg AS DOUBLE)") for side in sides}
         return scoreboard.read().selectExpr("*", against_play).withColumns(as_doubles)
 
-    return StreamJob(shots.select(*_SHOT_COLUMNS, "minute"), folder, scoreboard, apply_batch, result)
+    return StreamJob(shots.select(*_SHOT_COLUMNS, "minute"), folder, apply_batch, result)
 
 
 def stream_match_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +103,7 @@ def rolling_form_job(shots: DataFrame, stored: Tables, folder: str) -> StreamJob
         figures = ("match_num", "match_xg", "match_goals", "rolling_5_xg", "rolling_5_goals")
         return form_measures(form.read()).select("team_id", "match_id", "season_name", *figures)
 
-    return StreamJob(shots.select(*_SHOT_COLUMNS), folder, form, apply_batch, result)
+    return StreamJob(shots.select(*_SHOT_COLUMNS), folder, apply_batch, result)
 
 
 def stream_rolling_form(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +145,8 @@ def weekly_situations_job(raw_shots: DataFrame, folder: str) -> StreamJob:
         xg="xg",
     )
     attempts = raw_shots.where(f"NOT {IS_OWN_GOAL} AND xg BETWEEN 0 AND 1 AND {parse_time('date')} IS NOT NULL")
-    return StreamJob(attempts.select("id", "row_no", F.struct(own_share).alias("share")), folder, weekly, apply_batch, result)
+    shots = attempts.select("id", "row_no", F.struct(own_share).alias("share"))
+    return StreamJob(shots, folder, apply_batch, result)
 
 
 def stream_weekly_situations(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,8 @@ class League:
     def match(self, score=(0, 0), season=1, **figures):
         number = len(self.matches) + 1
         fixture = {"match_id": number, "season_id": season, "home_team_id": 1, "away_team_id": 2}
-        result = {"match_date": datetime(2023, 8, 1) + timedelta(number), "home_goals": score[0], "away_goals": score[1]}
+        kick_off = datetime(2023, 8, 1) + timedelta(number)
+        result = {"match_date": kick_off, "home_goals": score[0], "away_goals": score[1]}
         self.matches.append(fixture | result | figures)
         return self
 
@@ -27,7 +28,8 @@ class League:
         """Add shots to the latest match. The first has all the xG."""
         for index in range(shots):
             ids = {"shot_id": len(self.shots), "match_id": len(self.matches), "team_id": team, "player_id": player}
-            self.shots.append(ids | {"xg_value": Decimal(0 if index else xg), "is_goal": index < goals, "situation": "Penalty"})
+            attempt = {"xg_value": Decimal(0 if index else xg), "is_goal": index < goals, "situation": "Penalty"}
+            self.shots.append(ids | attempt)
         return self
 
     def run(self, job, *columns, **arguments):
@@ -94,7 +96,8 @@ def test_every_verdict_and_its_boundaries(league):
     ]
     for score, home_xg, away_xg, _ in cases:
         league.match(score).shoot(home_xg).shoot(away_xg, team=2)
-    assert sorted(league.run(matches.match_shadow, "match_id", "verdict")) == [(n + 1, c[3]) for n, c in enumerate(cases)]
+    verdicts = sorted(league.run(matches.match_shadow, "match_id", "verdict"))
+    assert [verdict for _, verdict in verdicts] == [verdict for *_, verdict in cases]
     assert league.run(matches.match_shadow, "verdict", draw_gap=0.5).count("misleading_draw") == 2
 
 

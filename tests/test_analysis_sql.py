@@ -100,7 +100,9 @@ def test_spreading_large_groups_changes_nothing(spark, unruly_data, limit_groups
     assert_matches_sql(result, unruly_data, ANALYSES[job], ordered=job in SORTED)
 
 
-@pytest.mark.parametrize("job", [teams.team_season_xg, players.player_finishing, reports.report_lucky_matches])
+@pytest.mark.parametrize(
+    "job", [teams.team_season_xg, teams.shot_zone_map, players.player_finishing, reports.report_lucky_matches]
+)
 def test_shots_are_read_once_and_summed_before_any_shuffle_when_nothing_is_small(spark, data, job):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = job(spark, data)
@@ -112,6 +114,7 @@ def test_shots_are_read_once_and_summed_before_any_shuffle_when_nothing_is_small
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, data):
-    plan = physical_plan(players.penalty_takers(spark, data))
+    plan, timeline = physical_plan(players.penalty_takers(spark, data)), reports.form_team_timeline(spark, data)
     assert "EqualTo(situation,Penalty)" in plan
     assert "last_action" not in plan
+    assert re.search(r"FileScan parquet \[match_id#\w+,team_id.*EqualTo\(team_id,", physical_plan(timeline))

@@ -6,10 +6,12 @@ import pytest
 
 from goalmouth.cli import main
 
+KICK_OFF = "2023-08-11 20:00:00"
+
 SEASON_FILES = {
     "matches": [
         ["id", "isResult", "h", "a", "goals", "datetime"],
-        [1, True, {"id": "1", "title": "King's Vale"}, {"id": "2", "title": "Owls"}, {"h": "1", "a": "0"}, "2023-08-11 20:00:00"],
+        [1, True, {"id": "1", "title": "King's Vale"}, {"id": "2", "title": "Owls"}, {"h": "1", "a": "0"}, KICK_OFF],
     ],
     "shots": [
         ["id", "match_id", "player_id", "h_team", "a_team", "h_a", "xG", "result", "shotType"],
@@ -17,7 +19,7 @@ SEASON_FILES = {
         [2, 1, 7, "King's Vale", "Owls", "a", 0.75, "SavedShot", "LeftFoot"],
     ],
     "players": [["id", "player_name", "position"], [7, "Ada", "F M"]],
-    "team_stats": [["team_name", "h_a", "date", "ppda"], [1, "h", "2023-08-11 20:00:00", {"att": 200, "def": 20}]],
+    "team_stats": [["team_name", "h_a", "date", "ppda"], [1, "h", KICK_OFF, {"att": 200, "def": 20}]],
 }
 
 
@@ -30,9 +32,12 @@ def test_from_season_files_to_reports(spark, tmp_path, capsys):
         with open(tmp_path / f"{dataset}_2023_24.csv", "w", newline="") as file:
             csv.writer(file).writerows(rows)
     clean, root, script = tmp_path / "clean", tmp_path / "warehouse", tmp_path / "pressing.sql"
+    assert "shottype" in run("audit", tmp_path, tmp_path / "audit", "--seasons", "2023_24")
     run("clean", tmp_path, clean, "--default", "league=North", "--default", "country=Inland")
     assert "team_match_stats" in run("load", clean, root)
     assert "home_lucky_win" in run("match-shadow", root, "2023/24")
+    assert "Owls" not in run("run", "team_overperformers", root, "--option", "k=1")
+    assert run("compact", root).count("load=") == 6
 
     script.write_text("SELECT ppda_att / ppda_def AS ppda FROM team_match_stats WHERE h_a = :side")
     assert "10.0" in run("sql", root, script, "--arg", "side=h")

@@ -106,7 +106,8 @@ def test_a_build_keeps_the_first_title_and_the_first_copy_of_a_shot(spark):
         9: {"a": [shot(1, "0.7"), shot(2, "0.2")], "h": [shot(1, "0.1"), shot(1, "0.6")]},
     }
     built = build.build_from_feeds(spark, landed(spark, [match(10, "Renamed"), match(9)], shots))
-    assert_same_rows(values(built), [("North Town", "2031/32", 1, 1, 0.1, 0.9), ("King's \\ Vale", "2031/32", 1, 1, 0.2, 0.8)])
+    expected = [("North Town", "2031/32", 1, 1, 0.1, 0.9), ("King's \\ Vale", "2031/32", 1, 1, 0.2, 0.8)]
+    assert_same_rows(values(built), expected)
 
 
 def test_a_build_that_breaks_a_rule_publishes_nothing(spark, tmp_path):

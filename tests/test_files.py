@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 from goalmouth.session import literal_table
 from goalmouth.sources.commits import CommitLog, ConcurrentCommit, current_output, replacing
 from goalmouth.sources.csv_files import csv_writer, read_csv
+from goalmouth.sources.feed_files import read_feed_files
 from goalmouth.sources.season_files import read_season_files, write_season_files
 from tests.support import assert_same_rows, few_examples, table, values
 
-cell_pieces = st.sampled_from(['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "﻿", "null", "é🏴"])
+cell_pieces = st.sampled_from(['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "\ufeff", "null", "é🏴"])
 cells = st.none() | st.lists(cell_pieces | st.text(max_size=2), max_size=4).map("".join)
 
 
@@ -25,14 +26,15 @@ def test_any_text_survives_csv(spark, tmp_path_factory, rows):
 
 
 def test_typed_values_survive_csv(spark, tmp_path):
-    types = {"id": "bigint", "xg": "double", "goal": "boolean", "day": "date", "time": "timestamp_ntz", "text": "string"}
+    types = {"id": "bigint", "xg": "double", "goal": "boolean", "day": "date", "at": "timestamp_ntz", "text": "string"}
     rows = [(2**62, 1e-5, True, date(2023, 8, 11), datetime(2024, 3, 10, 2, 30), "x" * 2_000_000), (1, *[None] * 5)]
     csv_writer(literal_table(spark, rows, **types)).save(f"{tmp_path}/typed")
     assert_same_rows(values(read_csv(spark, tmp_path, "typed", types)), rows)
 
 
 def test_season_files_are_matched_by_header_and_labelled_by_name(spark, tmp_path):
-    (tmp_path / "players_2023_24.csv").write_bytes(b'\xef\xbb\xbfid,xG,player_name\r\n7,0.5," A, ""B"" "\r\n8,nan,NA\r\n')
+    from_windows = b'\xef\xbb\xbfid,xG,player_name\r\n7,0.5," A, ""B"" "\r\n8,nan,NA\r\n'
+    (tmp_path / "players_2023_24.csv").write_bytes(from_windows)
     (tmp_path / "players_2024_25.csv").write_text("games,Key Passes,id\n3.0,12,9\n")
     players = read_season_files(spark, tmp_path, "players", defaults={"league": "North", "country": "Inland"})
     columns = ("league", "season_label", "id", "xg", "player_name", "games", "key passes")
@@ -60,6 +62,16 @@ def test_odd_labels_and_seasons_without_rows_are_kept(spark, tmp_path):
     assert_same_rows(values(read_season_files(spark, tmp_path, "players", [*labels, "2030_31"])), values(rows))
 
 
+def test_saved_responses_are_read_as_feed_tables(spark, tmp_path):
+    bodies = {"leagues/country=Inland/league=North Cup/season=2023/matches.json": "[\n]", "shots/007.json": "{}"}
+    for name, body in bodies.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text(body)
+    feeds = read_feed_files(spark, tmp_path)
+    assert values(feeds["feed_leagues"]) == [("North Cup", "Inland", 2023, "matches", "[\n]")]
+    assert values(feeds["feed_shots"]) == [("007", "{}")]
+
+
 def test_only_a_finished_run_replaces_earlier_output(spark, tmp_path):
     with replacing(spark, tmp_path) as first:
         assert current_output(spark, tmp_path) == str(tmp_path)

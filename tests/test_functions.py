@@ -19,8 +19,8 @@ from goalmouth.functions.text import parse_time, stripped
 from goalmouth.session import literal_table
 from tests.support import few_examples, values
 
-awkward_pieces = st.sampled_from(["'", '"', "\\", "None", "True", ", }", ":", "\xa0", "\\x41", "\n", "\U000e0067", "$1"])
-awkward_text = st.lists(awkward_pieces | st.text(max_size=3), max_size=5).map("".join)
+pieces = st.sampled_from(["'", '"', "\\", "None", "True", ", }", ":", "\xa0", "\\x41", "\n", "\U000e0067", "$1"])
+awkward_text = st.lists(pieces | st.text(max_size=3), max_size=5).map("".join)
 
 
 def evaluate(spark, expression, cells, cell_type="string"):
@@ -38,7 +38,8 @@ def look_up(spark, cells, key):
 
 
 def test_ratio_rounds_once_and_halves_away_from_zero(spark):
-    pairs = [(top, Decimal(bottom) / 10000) for top in range(-30, 31) for bottom in (-16000, 1, 3, 1250, 160000, 800000)]
+    bottoms = (-16000, 1, 3, 1250, 160000, 800000)
+    pairs = [(top, Decimal(bottom) / 10000) for top in range(-30, 31) for bottom in bottoms]
     pairs.append((5 * 10**10, Decimal("100000000000000.0001")))
     rows = literal_table(spark, pairs, top="bigint", bottom="decimal(26,4)")
     for (top, bottom), (found,) in zip(pairs, rows.selectExpr(ratio("top", "bottom", 3)).collect(), strict=True):
@@ -96,7 +97,8 @@ def test_encoded_dicts_are_python_literals(spark, dicts):
 
 @pytest.mark.filterwarnings("ignore:invalid escape sequence")
 def test_dicts_written_by_hand(spark):
-    cells = [r"{'a': '\101\a\v\d\/'}", " { 'a' : 'x' , } ", "{'a': 'one', 'a': 'two'}", "{'b': {'a': [None]}, 'a': 'é'}"]
+    cells = [r"{'a': '\101\a\v\d\/'}", " { 'a' : 'x' , } ", "{'a': 'one', 'a': 'two'}"]
+    cells.append("{'b': {'a': [None]}, 'a': 'é'}")
     assert look_up(spark, cells, "a") == [ast.literal_eval(cell)["a"] for cell in cells]
 
 
@@ -107,8 +109,9 @@ def test_a_very_long_title_is_decoded_whole(spark):
 
 def test_anything_but_one_whole_dict_is_unreadable(spark):
     # Corrupted on purpose for this test.
-    cells = ["", "junk", "{'a': 1", "{'a': 1} x", "{'a': 1}{}", "{'a': 1}, {}", "{'a': 1}]", "[{'a': 1}]", "{'a'}", "{,}"]
-    cells += ["{ ,}", "{'a': null}", "{'a': nan}", "{a: 1}", r"{'a': '\xZZ'}", "{'a': 'line\nbreak'}", "{'a': 01}", None]
+    cells = ["", "junk", "{'a': 1", "{'a': 1} x", "{'a': 1}{}", "{'a': 1}, {}", "{'a': 1}]", "[{'a': 1}]"]
+    cells += ["{'a'}", "{,}", "{ ,}", "{'a': null}", "{'a': nan}", "{a: 1}"]
+    cells += [r"{'a': '\xZZ'}", "{'a': 'line\nbreak'}", "{'a': 01}", None]
     assert decode(spark, cells) == [None] * len(cells)
     assert look_up(spark, cells, "a") == ["default"] * len(cells)
 

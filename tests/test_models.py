@@ -94,7 +94,8 @@ def test_elo_ratings(spark, unruly_data, limit_groups, limit):
     limit_groups(limit)
     played = """SELECT league, home_team_id, away_team_id, (1 + sign(home_goals - away_goals)) / 2 AS score
         FROM league_matches JOIN seasons USING (season_id)
-        WHERE home_team_id <> away_team_id AND score IS NOT NULL AND match_date IS NOT NULL ORDER BY match_date, match_id"""
+        WHERE home_team_id <> away_team_id AND score IS NOT NULL AND match_date IS NOT NULL
+        ORDER BY match_date, match_id"""
     expected = []
     for (league,), matches in grouped(unruly_data, played):
         history = defaultdict(lambda: [1500.0])
@@ -109,7 +110,8 @@ def test_elo_ratings(spark, unruly_data, limit_groups, limit):
 @pytest.mark.parametrize(("limit", "iterations"), [(10_000, 20), (60, 3)])
 def test_assist_network_rank(spark, unruly_data, limit_groups, limit, iterations):
     limit_groups(limit)
-    assists = f"""SELECT team_id, season_name, full_name, player_assisted FROM {SEASON_SHOTS} JOIN players USING (player_id)
+    assists = f"""SELECT team_id, season_name, full_name, player_assisted
+        FROM {SEASON_SHOTS} JOIN players USING (player_id)
         WHERE player_assisted NOT IN ('', full_name)"""
     expected = []
     for key, links in grouped(unruly_data, assists, keys=2):
@@ -141,7 +143,8 @@ def test_recalibration_is_the_greatest_of_the_least_means_around_each_value(spar
 
 def standard_profiles(folder):
     rows = duckdb_over(folder).sql(
-        """SELECT player_id, avg(xg_value), avg(x_coord), avg(abs(y_coord - 0.5)), count(*) FILTER (body_part = 'Head') / count(*)
+        """SELECT player_id, avg(xg_value), avg(x_coord), avg(abs(y_coord - 0.5)),
+            count(*) FILTER (body_part = 'Head') / count(*)
         FROM shots WHERE x_coord + y_coord IS NOT NULL GROUP BY 1 HAVING count(*) >= 20 ORDER BY 1"""
     )
     rows = np.array(rows.fetchall(), dtype=float)
@@ -194,8 +197,9 @@ def test_the_shot_model_beats_the_goal_rate_without_seeing_outcomes_or_provider_
     assert len(ids) == scored and loss < 0.9 * baseline and abs(chances.mean() - goals.mean()) < 0.02
     assert evaluation(spark, tmp_path)["model_log_loss"] == pytest.approx(loss)
 
-    blind = altered(spark, data, "shots", "true", xg_value="0", result="NULL", is_goal="is_goal AND season_name < '2025'")
-    assert values(shot_xg.learn_shot_xg(spark, blind).orderBy("shot_id"), "model_xg") == pytest.approx(chances, abs=1e-6)
+    hidden = {"xg_value": "0", "result": "NULL", "is_goal": "is_goal AND season_name < '2025/26'"}
+    blind = shot_xg.learn_shot_xg(spark, altered(spark, data, "shots", "true", **hidden))
+    assert values(blind.orderBy("shot_id"), "model_xg") == pytest.approx(chances, abs=1e-6)
 
 
 def test_the_result_model_beats_the_usual_shares(spark, large_data, tmp_path):
@@ -207,10 +211,10 @@ def test_the_result_model_beats_the_usual_shares(spark, large_data, tmp_path):
 
 def test_a_forecast_uses_nothing_from_match_day_on(spark, data):
     day = "DATE '2025-11-01'"
-    up_to_day = {row[0] for row in duckdb_over(data).sql(f"FROM league_matches WHERE match_date::DATE <= {day}").fetchall()}
+    up_to_day = open_tables(spark, data)["league_matches"].where(f"to_date(match_date) <= {day}")
     rewritten = altered(spark, data, "league_matches", f"to_date(match_date) >= {day}", home_goals="9", home_xg="9")
     honest, blind = (
-        [row for row in values(match_results.predict_match_results(spark, source).drop("outcome")) if row[0] in up_to_day]
+        values(match_results.predict_match_results(spark, source).join(up_to_day, "match_id", "semi").drop("outcome"))
         for source in (data, rewritten)
     )
     assert honest and np.array(sorted(honest)) == pytest.approx(np.array(sorted(blind)), abs=1e-6)

@@ -1,7 +1,7 @@
 """The general operators against brute force."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -9,12 +9,13 @@ import pytest
 from goalmouth.operators.clusters import k_means
 from goalmouth.operators.graphs import connected_components, count_partners
 from goalmouth.operators.groups import map_whole_groups, split_by_group_size
+from goalmouth.operators.joins import fits_broadcast, join_grouped, keep_keys
 from goalmouth.operators.merge import first_per_key, last_per_key, unseen, upsert
 from goalmouth.operators.neighbours import nearest_neighbours
 from goalmouth.operators.numbering import with_position
 from goalmouth.operators.ordered import over_ordered_groups
 from goalmouth.session import literal_table
-from tests.support import assert_same_rows, settings, values
+from tests.support import assert_same_rows, physical_plan, settings, values
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -33,6 +34,31 @@ def test_inserts_skip_stored_keys_and_upserts_overwrite_with_null(spark):
     assert_same_rows(values(upsert(stored, incoming, ["key"], ["name"])), merged)
 
 
+def test_only_tables_within_the_threshold_fit_a_broadcast(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        assert fits_broadcast(spark.range(100)) and not fits_broadcast(spark.range(1000))
+
+
+def test_a_hot_key_is_split_in_a_join_to_a_grouped_lookup(spark):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
+    as_on_a_cluster = {
+        "spark.sql.shuffle.partitions": "50",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with settings(spark, as_on_a_cluster):
+        joined = join_grouped(rows, rows.groupBy("key").count(), ["key"])
+        assert Counter(row["count"] for row in joined.collect()) == {20_000: 20_000, 1: 40_000}
+    assert "SortMergeJoin(skew=true)" in physical_plan(joined)
+
+
+@pytest.mark.parametrize(("wanted", "joins"), [(0, False), (1000, False), (1001, True)])
+def test_few_wanted_keys_become_a_filter_and_many_a_join(spark, wanted, joins):
+    kept = keep_keys(spark.range(5000), spark.range(wanted), "id")
+    assert ("Join" in physical_plan(kept), kept.count()) == (joins, wanted)
+
+
 def test_positions_run_on_across_partitions(spark):
     with settings(spark, MANY_PARTITIONS):
         numbered = with_position(spark.range(1000).selectExpr("id * 37 % 1000 AS number"), ["number"], "position")
@@ -51,7 +77,7 @@ def test_only_groups_over_the_limit_are_split_off(spark, limit_groups):
 
 def test_no_window_partition_of_a_hot_key_exceeds_the_limit(spark, limit_groups):
     limit_groups(50)
-    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, -1, id % 100) AS key", "id", "IF(id % 7 = 0, NULL, id) AS value")
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, -1, id % 100) AS key", "id", "nullif(id % 7, 0) AS value")
 
     def calculate(part, windows):
         part = part.selectExpr("*", "_block AS block" if "_block" in part.columns else "0L AS block")
@@ -119,7 +145,8 @@ def test_neighbours_are_exact_with_copies_ties_and_outliers(spark, count, cell_p
     frame = literal_table(spark, rows, id="bigint", x="double", y="double", z="double")
     expected = []
     for key, point in enumerate(points):
-        others = sorted((gap, other) for other, gap in enumerate(np.linalg.norm(points - point, axis=1)) if other != key)
+        gaps = np.linalg.norm(points - point, axis=1)
+        others = sorted((gap, other) for other, gap in enumerate(gaps) if other != key)
         expected += [(key, rank, other, float(gap)) for rank, (gap, other) in enumerate(others[:5], start=1)]
     assert_same_rows(values(nearest_neighbours(frame, "id", "xyz", 5, cell_points)), expected)
 

@@ -14,7 +14,7 @@ from goalmouth.sources.source import open_tables
 from goalmouth.streaming import loads, loads_sql, totals, totals_sql
 from goalmouth.streaming.jobs import read_arrivals
 from goalmouth.streaming.table import StreamTable
-from tests.support import assert_matches_sql, assert_same_rows, table, values
+from tests.support import assert_matches_sql, assert_same_rows, small_delivery, table, values
 
 REPLAYS = {
     loads.stream_feed_shots: loads_sql.STREAMED_FEED_SHOTS,
@@ -86,6 +86,14 @@ def test_a_running_stream_reports_unreadable_responses(spark, tmp_path):
     assert job.result().isEmpty()
 
 
+def test_shots_of_unknown_clubs_are_listed(spark, tmp_path):
+    small_delivery(spark)["raw_shots"].write.parquet(f"{tmp_path}/arrivals")
+    stored = {"teams": table(spark, "teams", {"team_id": 1, "team_name": "North Town"}), "shots": table(spark, "shots")}
+    stream, folder = read_arrivals(spark, tmp_path / "arrivals", "raw_shots"), f"{tmp_path}/live"
+    assert values(loads.load_shots_job(stream, open_tables(spark, stored), folder).catch_up(), "shot_id") == [10]
+    assert values(loads.skipped_shots_table(spark, folder).read()) == [(1, 11, "Nowhere")]
+
+
 def test_a_stream_table_folds_its_parts_and_takes_each_batch_once(spark, tmp_path):
     live = StreamTable(spark, str(tmp_path), "key string, value int", keys=["key"], max_parts=2)
     assert live.read().isEmpty()

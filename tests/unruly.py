@@ -6,7 +6,7 @@ corrupted text.
 
 import json
 import random
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pyarrow as pa
@@ -27,11 +27,11 @@ _ARROW_TYPES = {
     "decimal(5,4)": pa.decimal128(5, 4),
 }
 
-_CLUBS = [FEATURED_CLUB, FEATURED_CLUB, "King's Vale", 'The "Owls"', "Twin", "Twin", "Saint\xa0Éloi", "None Such, True", ""]
+_CLUBS = [*[FEATURED_CLUB] * 2, "King's Vale", 'The "Owls"', "Twin", "Twin", "Saint\xa0Éloi", "None Such, True", ""]
 _LEAGUES = ["North", "South, East", "north"]
 _LABELS = ["2023_24", "2024_25", "2025_26", "2026_27"]
 _MARKERS = [None, "", "None", "NA", "null", "nan"]
-_BAD_TIMES = [*_MARKERS, "TBD", "2023-02-30 10:00:00", "2023-08-11T15:00:00", "2023-8-11 15:00:00", "2023-08-11 24:00:00"]
+_BAD_TIMES = ["TBD", "2023-02-30 10:00:00", "2023-08-11T15:00:00", "2023-8-11 15:00:00", "2023-08-11 24:00:00"]
 _BAD_BODIES = [None, "", "<html>busy</html>", "null", "7", '"text"']
 
 
@@ -58,13 +58,16 @@ class _Dice(random.Random):
         return datetime(2024, 3, 10, 2, 30) + timedelta(days=self.randrange(0, 150, 5), hours=self.choice([0, 12]))
 
     def time_text(self):
-        return self.mostly(str(self.kick_off()), *_BAD_TIMES)
+        return self.mostly(str(self.kick_off()), *_MARKERS, *_BAD_TIMES)
 
     def measure(self):
         return self.mostly(round(self.random(), 5), None, float("nan"), -0.05, 125.0, 0.00005, 0.00015, 1.00004)
 
     def dict_text(self, **items):
-        kept = [(key, self.mostly(self.mostly(str(value), value), None, "n/a", share=0.05)) for key, value in items.items()]
+        def spelt(value):
+            return self.mostly(self.mostly(str(value), value), None, "n/a", share=0.05)
+
+        kept = [(key, spelt(value)) for key, value in items.items()]
         kept += self.mostly([], [("seen", True), ("note", None)])
         text = repr(dict(self.sample(kept, self.mostly(len(kept), len(kept) - 1, 0, share=0.08))))
         return self.mostly(text, *_MARKERS, text[:-1], text + " x", text + text, f"[{text}]", "gone", share=0.1)
@@ -123,7 +126,7 @@ def _stored(dice):
             **match_and_team(),
             "h_a": dice.mostly(dice.choice("ha"), "H", "home"),
             **{name: dice.mostly(dice.places(0, 3)) for name in ("xg_for", "npxg_for", "npxg_against", "xpts")},
-            **{f"ppda_{name}": dice.mostly(dice.randint(0, 2)) for name in ("att", "def", "allowed_att", "allowed_def")},
+            **{name: dice.mostly(dice.randint(0, 2)) for name in TABLE_TYPES["team_match_stats"] if "ppda" in name},
             **{name: dice.mostly(dice.randint(0, 3)) for name in ("deep", "scored")},
         }
         for stat_id in dice.sample(range(-50, 900), 250)
@@ -135,7 +138,8 @@ def _stored(dice):
         ],
         "teams": [{"team_id": number, "team_name": name} for number, name in enumerate(_CLUBS, start=1)],
         "players": [
-            {"player_id": n, "full_name": f"Player {n % 11}", "position": [None, "FW"][n % 2], "nationality": "🏴" * 4 * n}
+            {"player_id": n, "full_name": f"Player {n % 11}", "position": [None, "FW"][n % 2]}
+            | {"nationality": "🏴" * 4 * n}
             for n in range(1, 15)
         ],
         "league_matches": matches,
@@ -147,7 +151,10 @@ def _stored(dice):
 def _delivered(dice):
     def rows(count, make):
         numbers = dice.sample(range(-5, 5 * count), count)
-        return [{"row_no": n, "league": dice.choice(_LEAGUES), "season_label": dice.choice(_LABELS), **make()} for n in numbers]
+        return [
+            {"row_no": number, "league": dice.choice(_LEAGUES), "season_label": dice.choice(_LABELS), **make()}
+            for number in numbers
+        ]
 
     def club():
         return dice.dict_text(id=dice.key(12), title=dice.choice([*_CLUBS, "New Town"]), short_title="ABC")
@@ -253,8 +260,11 @@ def _landed(dice):
         for season in (1999, 2023, 2024)
         for dataset, make in bodies.items()
     ]
-    leagues.append({"league": "Lone", "country": "Inland", "season": 2008, "dataset": "matches", "body": json.dumps(match())})
-    shots = [{"match_id": str(n), "body": dice.body(dice.record(h=some(shot), a=some(shot)))} for n in [*range(4, 34), "x7"]]
+    leagues.append(leagues[0] | {"season": 2008, "body": json.dumps(match())})
+    shots = [
+        {"match_id": str(match_id), "body": dice.body(dice.record(h=some(shot), a=some(shot)))}
+        for match_id in [*range(4, 34), "x7"]
+    ]
     return {"feed_leagues": leagues + dice.sample(leagues, 8), "feed_shots": shots + dice.sample(shots, 8)}
 
 
