@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goalmouth.analysis.totals import season_totals
 from goalmouth.functions import named
 from goalmouth.operators.groups import map_whole_groups, split_by_group_size
 from goalmouth.operators.joins import join_grouped
@@ -68,13 +69,11 @@ def assist_network_rank(spark: SparkSession, source: Source, iterations: int = 2
     """
     tables = open_tables(spark, source)
     links = (
-        tables.with_season("shots")
+        season_totals(tables, "team_id", "player_id", "player_assisted")
         .where("player_assisted <> ''")
-        .groupBy(*_NETWORK, "player_id", "player_assisted")
-        .count()
         .join(tables["players"], "player_id")
         .where("player_assisted <> full_name")
-        .select(*_NETWORK, *named(shooter="full_name", passer="player_assisted", weight="count"))
+        .select(*_NETWORK, *named(shooter="full_name", passer="player_assisted", weight="shots"))
     )
     small, large = split_by_group_size(links, _NETWORK, census=tables["shots"].select("team_id"))
     solve = partial(_solve_networks, iterations=iterations, damping=damping)

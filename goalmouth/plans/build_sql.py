@@ -1,7 +1,7 @@
-"""Team xG straight from the feeds, as DuckDB SQL: what a build gives if the feeds keep the warehouse rules."""
+"""Team xG straight from the feeds, as DuckDB SQL. Of the warehouse rules it tests those on shooters and xG."""
 
 from goalmouth.ingest.clean_sql import measure
-from goalmouth.ingest.feeds_sql import MATCH_LIST, PLACED_SHOTS, SEASON_LABEL
+from goalmouth.ingest.feeds_sql import MATCH_LIST, PLACED_SHOTS, PLAYER_LIST, SEASON_LABEL
 
 FEED_TEAM_XG = f"""
 WITH titles AS (
@@ -12,14 +12,14 @@ WITH titles AS (
     QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY turn, season_label, id) = 1
 ), attempts AS (
     SELECT if(h_a = 'h', h_team, a_team) AS team_name, replace({SEASON_LABEL}, '_', '/') AS season_name, result,
-           ({measure("xg")})::DECIMAL(18, 4) AS xg_value
+           ({measure("xg")})::DECIMAL(18, 4) AS xg_value, player_id IN (SELECT id FROM ({PLAYER_LIST})) AS known
     FROM ({PLACED_SHOTS})
-    WHERE result IS DISTINCT FROM 'OwnGoal'
+    WHERE result IS DISTINCT FROM 'OwnGoal' AND team_name IN (FROM titles)
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY match_id, h_a DESC, place) = 1
 )
 SELECT team_name, season_name, count(*) AS total_shots, count(*) FILTER (result = 'Goal') AS actual_goals,
        round(sum(xg_value), 2)::DOUBLE AS total_xg, round(actual_goals - sum(xg_value), 2)::DOUBLE AS xg_delta
 FROM attempts
-WHERE team_name IN (FROM titles)
+WHERE NOT EXISTS (FROM attempts WHERE known IS NOT TRUE OR xg_value IS NULL)
 GROUP BY 1, 2
 """

@@ -43,9 +43,11 @@ def land_feeds(spark: SparkSession, source: Source, output: str | None = None) -
     output = output or scratch_folder(spark, "delivery")
     labels = land(spark, open_tables(spark, source), output)
     written = read_delivery(spark, output, labels)
-    rows = [
-        written[f"raw_{name}"].selectExpr("season_label", f"'{name}' AS dataset", "row_no") for name in RAW_DATASETS
-    ]
+
+    def read_back(name: str) -> DataFrame:
+        return written[f"raw_{name}"].selectExpr("season_label", f"'{name}' AS dataset", "row_no")
+
+    rows = run_together(spark, [partial(read_back, name) for name in RAW_DATASETS])
     files = [(label, name) for label in labels for name in RAW_DATASETS]
     every_file = literal_table(spark, files, season_label="string", dataset="string")
     return stack([*rows, every_file]).groupBy("season_label", "dataset").agg(*named(row_count="count(row_no)"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,13 @@ class Tables:
     def __init__(self, read: Callable[[str], DataFrame]):
         self._read = read
         self._opened: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = self._read(name)
-        return self._opened[name]
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._opened:
+                self._opened[name] = self._read(name)
+            return self._opened[name]
 
     def stores_season(self, name: str) -> bool:
         """Tell whether `with_season` can answer for this table without a join."""

@@ -3,8 +3,8 @@
     <root>/shots/load=<id>/season_name=<name>/part-*.parquet
     <root>/_commits/<version>/commit.json
 
-A load adds folders and never touches those of earlier loads, so its cost follows the delivery rather than
-the warehouse. One commit record lists the folders of all six tables; until it is written, nobody sees them.
+A load adds folders and never touches those of earlier loads, so it writes the delivery rather than the
+warehouse. One commit record lists the folders of all six tables; until it is written, nobody sees them.
 """
 
 from __future__ import annotations
