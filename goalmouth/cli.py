@@ -8,24 +8,29 @@ import json
 import logging
 import re
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from goalmouth.analysis import careers, form, matches, players, reports, situations, teams
 from goalmouth.ingest import checks, profile
+from goalmouth.ingest.clean import SEASON_CALENDAR
 from goalmouth.ingest.rules import check_rules
 from goalmouth.models import finishing, match_results, network, outcomes, ratings, shot_xg, styles
 from goalmouth.plans import build, create, delivery, views
 from goalmouth.plans.load import load
 from goalmouth.plans.load_database import load_database
 from goalmouth.session import build_session, literal_table
-from goalmouth.sources.commits import has_output
+from goalmouth.sources.commits import ConcurrentCommit, has_output
 from goalmouth.sources.csv_files import csv_writer
 from goalmouth.sources.database import Database
 from goalmouth.sources.feed_files import read_feed_files
+from goalmouth.sources.files import Folder
 from goalmouth.sources.season_files import read_delivery
 from goalmouth.sources.source import open_tables
+from goalmouth.sources.tables import parquet_path
 from goalmouth.sources.warehouse import Warehouse
 
 Pairs = Sequence[tuple[str, str]]
@@ -59,18 +64,22 @@ def _audit(spark: SparkSession, raw: str, output: str, seasons: list[str] | None
     return delivery.audit_delivery(spark, read_delivery(spark, raw, seasons, dict(default)), output)
 
 
-def _clean(spark: SparkSession, raw: str, output: str, seasons: list[str] | None, default: Pairs) -> DataFrame:
+def _clean(
+    spark: SparkSession, raw: str, output: str, seasons: list[str] | None, default: Pairs, calendar: Sequence[tuple]
+) -> DataFrame:
     """Clean a folder of season files into six CSV datasets."""
-    delivery.clean_season_files(spark, raw, output, seasons, dict(default))
-    return delivery.describe_clean_files(spark, output)
+    return delivery.clean_season_files(spark, raw, output, seasons, dict(default), SEASON_CALENDAR | dict(calendar))
 
 
 def _load(spark: SparkSession, clean: str, root: str, delivery_name: str | None) -> DataFrame:
     """Load a cleaned delivery into the warehouse, all six tables or none."""
+    if Folder(spark, parquet_path(root, "shots")).exists():
+        raise SystemExit(f"{root} holds plain tables; make a warehouse of them with the create command")
     result = load(Warehouse.open(spark, root), delivery.read_clean_files(spark, clean), delivery_name)
     if not result.committed:
         raise SystemExit(f"nothing was loaded: {result.rules.explain()}")
-    return create.describe_warehouse(spark, root)
+    counts = [(name, *count) for name, counted in result.outcomes.items() for count in sorted(counted.items())]
+    return literal_table(spark, counts, table_name="string", outcome="string", row_count="bigint")
 
 
 def _load_database(spark: SparkSession, clean: str, url: str, properties: str | None) -> DataFrame:
@@ -107,6 +116,9 @@ def _number_or_text(text: str) -> int | float | str:
 
 def _run(spark: SparkSession, name: str, source: str, option: Pairs) -> DataFrame:
     """Run any analysis, check or model by the name of its function."""
+    known = list(inspect.signature(_JOBS[name]).parameters)[2:]
+    if unknown := [key for key, _ in option if key not in known]:
+        raise SystemExit(f"{name} has no option {unknown[0]}; it takes {', '.join(known) or 'none'}")
     return _JOBS[name](spark, source, **{key: _number_or_text(value) for key, value in option})
 
 
@@ -114,7 +126,7 @@ def _run(spark: SparkSession, name: str, source: str, option: Pairs) -> DataFram
 _COMMANDS: dict[str, tuple[Callable, str]] = {
     "land": (_land, "feeds output --json-files"),
     "audit": (_audit, "raw output --seasons --default"),
-    "clean": (_clean, "raw output --seasons --default"),
+    "clean": (_clean, "raw output --seasons --default --calendar"),
     "create": (create.create_warehouse, "source root"),
     "load": (_load, "clean root --delivery-name"),
     "load-database": (_load_database, "clean url --properties"),
@@ -136,6 +148,12 @@ def _name_and_value(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _season_and_days(text: str) -> tuple[str, tuple[date, date]]:
+    label, days = text.split("=", 1)
+    first, last = map(date.fromisoformat, days.split(":"))
+    return label, (first, last)
+
+
 _PAIRS = {"type": _name_and_value, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 
 _ARGUMENTS = {
@@ -153,6 +171,12 @@ _ARGUMENTS = {
     "--season": {"help": "show only this season"},
     "--seasons": {"help": "read exactly these seasons, like 2023_24", "nargs": "+"},
     "--default": {"help": "a value for a column that the files lack, like league=Highland", **_PAIRS},
+    "--calendar": {
+        **_PAIRS,
+        "help": "a further season that may be loaded, like 2026_27=2026-08-21:2027-05-30",
+        "type": _season_and_days,
+        "metavar": "SEASON=FIRST:LAST",
+    },
     "--delivery-name": {"help": "a name under which a stopped load of this delivery can be resumed"},
     "--properties": {"help": "a JSON file of connection properties, such as user and password"},
     "--json-files": {"help": "the feeds are one JSON file per response", "action": "store_true"},
@@ -181,7 +205,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, rows, folder = (arguments.pop(name) for name in ("job", "rows", "save"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("goalmouth").setLevel(logging.INFO)
-    outcome = job(SparkSession.getActiveSession() or build_session(), **arguments)
+    try:
+        outcome = job(SparkSession.getActiveSession() or build_session(), **arguments)
+    except (FileNotFoundError, ConcurrentCommit, AnalysisException) as error:
+        raise SystemExit(str(error)) from error
     for number, result in enumerate([outcome] if isinstance(outcome, DataFrame) else outcome or [], start=1):
         if folder:
             csv_writer(result).save(f"{folder}/result-{number}")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from goalmouth.session import materialize
 
 GROUP_LIMIT_SETTING = "spark.goalmouth.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 500_000
+DEFAULT_GROUP_LIMIT = 1_000_000
 
 
 def group_limit(spark: SparkSession) -> int:

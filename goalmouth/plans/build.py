@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goalmouth.functions import named
 from goalmouth.functions.football import season_label
-from goalmouth.ingest.clean import describe_seasons
-from goalmouth.plans.delivery import clean_season_files, land, read_clean_files
+from goalmouth.ingest.clean import clean_datasets, describe_seasons
+from goalmouth.plans.delivery import land, read_clean_files, write_clean_files
 from goalmouth.plans.load import load
 from goalmouth.plans.views import publish
 from goalmouth.session import scratch_folder
 from goalmouth.sources.commits import has_output
+from goalmouth.sources.season_files import read_delivery
 from goalmouth.sources.source import Source, open_tables
 from goalmouth.sources.warehouse import Warehouse
 
@@ -32,7 +33,8 @@ def build_from_feeds(spark: SparkSession, source: Source, output: str | None = N
     if not has_output(spark, raw):
         land(spark, feeds, raw)
     if not has_output(spark, clean):
-        clean_season_files(spark, raw, clean, seasons=_feed_seasons(feeds["feed_leagues"]))
+        seasons = _feed_seasons(feeds["feed_leagues"])
+        write_clean_files(spark, clean_datasets(spark, read_delivery(spark, raw), seasons), clean)
     if not has_output(spark, root):
         load(Warehouse.open(spark, root), read_clean_files(spark, clean), delivery_name="feeds")
     publish(spark, Warehouse.open(spark, root))

@@ -53,4 +53,6 @@ def create_warehouse(spark: SparkSession, source: Source, root: str | None = Non
 
 def compact(warehouse: Warehouse) -> Warehouse:
     """Publish the same rows as one sorted set of files per table, so that reads skip more and list less."""
+    if not warehouse.version:
+        raise FileNotFoundError(f"no warehouse at {warehouse.root}")
     return follow_commit(_rewritten(warehouse, warehouse).commit(warehouse.checked))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from goalmouth.functions import named
 from goalmouth.functions.football import season_label
 from goalmouth.ingest import profile
-from goalmouth.ingest.clean import clean_datasets
+from goalmouth.ingest.clean import SEASON_CALENDAR, Calendar, build_season_master, clean_datasets
 from goalmouth.ingest.feeds import raw_datasets, report_unanswered_matches
 from goalmouth.operators.merge import stack
 from goalmouth.schema import CLEAN_DATASETS, RAW_DATASETS
@@ -77,19 +77,8 @@ def audit_delivery(spark: SparkSession, source: Source, output: str | None = Non
     return spark.read.schema(sections["columns"].schema).json(f"{report}/columns")
 
 
-def clean_season_files(
-    spark: SparkSession,
-    folder: str,
-    output: str,
-    labels: Iterable[str] | None = None,
-    defaults: Mapping[str, str] | None = None,
-    seasons: DataFrame | None = None,
-) -> None:
-    """Clean a folder of season files into six CSV datasets, in place of the earlier ones in `output`.
-
-    `labels` and `defaults` are described at `read_season_files`, and `seasons` at `clean_datasets`.
-    """
-    clean = clean_datasets(spark, read_delivery(spark, folder, labels, defaults), seasons)
+def write_clean_files(spark: SparkSession, clean: Tables, output: str) -> None:
+    """Write the six clean datasets as CSV, in place of the earlier ones in `output`."""
     with replacing(spark, output) as run:
 
         def write(name: str) -> None:
@@ -99,7 +88,7 @@ def clean_season_files(
 
 
 def read_clean_files(spark: SparkSession, folder: str) -> Tables:
-    """Open the six datasets that `clean_season_files` wrote."""
+    """Open the six datasets that `write_clean_files` wrote."""
     current = current_output(spark, folder)
     return Tables(lambda name: read_csv(spark, current, name, CLEAN_DATASETS[name]))
 
@@ -120,9 +109,25 @@ def describe_clean_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def clean_season_files(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    seasons: Iterable[str] | None = None,
+    defaults: Mapping[str, str] | None = None,
+    calendar: Calendar = SEASON_CALENDAR,
+) -> DataFrame:
+    """Clean a folder of season files into six CSV datasets, and describe them as read back.
+
+    `seasons` and `defaults` are described at `read_season_files`. Only seasons in `calendar` can be loaded.
+    """
+    raw = read_delivery(spark, folder, seasons, defaults)
+    write_clean_files(spark, clean_datasets(spark, raw, build_season_master(spark, raw, calendar)), output)
+    return describe_clean_files(spark, output)
+
+
 def clean_delivery(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """File a delivery that came as tables under `output`/raw, clean it into `output`/clean and describe that."""
     output = output or scratch_folder(spark, "delivery")
     write_delivery(spark, open_tables(spark, source), f"{output}/raw")
-    clean_season_files(spark, f"{output}/raw", f"{output}/clean")
-    return describe_clean_files(spark, f"{output}/clean")
+    return clean_season_files(spark, f"{output}/raw", f"{output}/clean")

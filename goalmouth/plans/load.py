@@ -54,7 +54,10 @@ def merge_tables(draft: Warehouse, clean: Tables, names: Sequence[str]) -> tuple
         count = change.delivered.groupBy("outcome").count().collect
         segment, counts = run_together(draft.spark, [partial(draft.write_segment, name, change.rows), count])
         for outcome, rows in sorted(counts):
-            log.log(logging.INFO if outcome == "accepted" else logging.WARNING, "%s: %d rows %s", name, rows, outcome)
+            if outcome == "accepted":
+                log.info("%s: %d rows accepted", name, rows)
+            else:
+                log.warning("%s: %d rows skipped as %s", name, rows, outcome)
         return [segment] if change.replaces else [*draft.segments[name], segment], dict(counts)
 
     segments, outcomes = zip(*run_together(draft.spark, [partial(merge, name) for name in names]))

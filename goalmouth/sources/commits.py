@@ -7,6 +7,7 @@ follow the latest record, so they never see half of a run, and a failed run need
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -57,7 +58,7 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     log = CommitLog(spark, folder)
     version = log.latest().version
     name = f"run-{version + 1:04d}-{uuid.uuid4().hex[:8]}"
-    yield f"{folder}/{name}"
+    yield posixpath.join(folder, name)
     log.publish({"current": name}, after=version)
 
 
@@ -69,4 +70,4 @@ def has_output(spark: SparkSession, folder: str) -> bool:
 def current_output(spark: SparkSession, folder: str) -> str:
     """Return the subfolder that `replacing` published last, or `folder` itself if it holds plain files."""
     name = CommitLog(spark, folder).latest().content.get("current")
-    return f"{folder}/{name}" if name else str(folder)
+    return posixpath.join(folder, name) if name else str(folder)

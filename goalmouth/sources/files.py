@@ -31,6 +31,8 @@ class Folder:
 
     def first_data_file(self, name: str) -> str | None:
         """Return `name` if it is a file, or else a file with content that Spark would read inside it."""
+        if not self.exists(name):
+            raise FileNotFoundError(f"no {name} in {self.path}")
         if self._system.getFileStatus(self._at(name)).isFile():
             return name
         entries = self._system.listStatusIterator(self._at(name))

@@ -26,7 +26,7 @@ from goalmouth.sources.tables import Tables
 
 def write_season_files(rows: DataFrame, folder: str, dataset: str, seasons: Iterable[str] = ()) -> None:
     """Write a dataset by its `season_label`, in one pass. Each of `seasons` gets at least a header."""
-    files, unsorted = Folder(rows.sparkSession, folder), f"_{dataset}/{uuid.uuid4().hex}"
+    files, unsorted = Folder(rows.sparkSession, folder), f"_written/{dataset}/{uuid.uuid4().hex}"
     csv_writer(rows).partitionBy("season_label").save(f"{folder}/{unsorted}")
     written = set()
     for partition in files.names(unsorted):
@@ -66,7 +66,8 @@ def read_season_files(
     }
     labels = sorted(found if seasons is None else set(seasons))
     missing = [label for label in labels if label not in found]
-    if missing or (not labels and not files.exists(f"_{dataset}")):
+    # A dataset that was written without any rows has no seasons, but it is not missing.
+    if missing or (not labels and not files.exists(f"_written/{dataset}")):
         raise FileNotFoundError(f"no {dataset} file for {', '.join(missing) or 'any season'} in {folder}")
 
     parts = [read_csv_text(spark, files, found[label]).withColumn("season_label", F.lit(label)) for label in labels]

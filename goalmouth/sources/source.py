@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from goalmouth.sources.files import Folder
 from goalmouth.sources.tables import Tables, read_parquet_table
 from goalmouth.sources.warehouse import Warehouse
 
@@ -20,4 +21,8 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     if isinstance(source, Mapping):
         return Tables(source.__getitem__)
     warehouse = Warehouse.open(spark, source)
-    return warehouse if warehouse.version else Tables(partial(read_parquet_table, spark, source))
+    if warehouse.version:
+        return warehouse
+    if not Folder(spark, source).exists():
+        raise FileNotFoundError(f"no warehouse or tables at {source}")
+    return Tables(partial(read_parquet_table, spark, source))

@@ -6,7 +6,7 @@ import pytest
 
 from goalmouth.cli import main
 
-KICK_OFF = "2023-08-11 20:00:00"
+KICK_OFF = "2030-08-11 20:00:00"
 
 SEASON_FILES = {
     "matches": [
@@ -29,19 +29,20 @@ def test_from_season_files_to_reports(spark, tmp_path, capsys):
         return capsys.readouterr().out
 
     for dataset, rows in SEASON_FILES.items():
-        with open(tmp_path / f"{dataset}_2023_24.csv", "w", newline="") as file:
+        with open(tmp_path / f"{dataset}_2030_31.csv", "w", newline="") as file:
             csv.writer(file).writerows(rows)
     clean, root, script = tmp_path / "clean", tmp_path / "warehouse", tmp_path / "pressing.sql"
-    assert "shottype" in run("audit", tmp_path, tmp_path / "audit", "--seasons", "2023_24")
-    run("clean", tmp_path, clean, "--default", "league=North", "--default", "country=Inland")
+    assert "shottype" in run("audit", tmp_path, tmp_path / "audit", "--seasons", "2030_31")
+    origin = ("--default", "league=North", "--default", "country=Inland")
+    run("clean", tmp_path, clean, *origin, "--calendar", "2030_31=2030-08-01:2031-05-31")
     assert "team_match_stats" in run("load", clean, root)
-    assert "home_lucky_win" in run("match-shadow", root, "2023/24")
+    assert "home_lucky_win" in run("match-shadow", root, "2030/31")
     assert "Owls" not in run("run", "team_overperformers", root, "--option", "k=1")
     assert run("compact", root).count("load=") == 6
 
     script.write_text("SELECT ppda_att / ppda_def AS ppda FROM team_match_stats WHERE h_a = :side")
     assert "10.0" in run("sql", root, script, "--arg", "side=h")
-    run("team-summary", root, "2023/24", "--save", tmp_path / "report")
+    run("team-summary", root, "2030/31", "--save", tmp_path / "report")
     assert "King's Vale,1,0.13,1,0.88,8.0" in next((tmp_path / "report").glob("*/*.csv")).read_text()
 
 
@@ -52,6 +53,21 @@ def test_a_report_fails_without_its_argument(command, small_data):
     assert stop.value.code == 2
 
 
+def test_mistakes_end_with_a_short_message_and_write_nothing(spark, no_data, tmp_path):
+    mistakes = {
+        "no warehouse or tables": ["team-summary", f"{tmp_path}/typo", "2023/24"],
+        "no warehouse at": ["compact", f"{tmp_path}/typo"],
+        "no matches file": ["clean", str(tmp_path), f"{tmp_path}/clean"],
+        "no seasons_master": ["load", str(tmp_path), f"{tmp_path}/warehouse"],
+        "holds plain tables": ["load", str(tmp_path), no_data],
+        "it takes k, frame": ["run", "form_peaks", no_data, "--option", "top=5"],
+    }
+    for message, arguments in mistakes.items():
+        with pytest.raises(SystemExit, match=message):
+            main(arguments)
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_check_fails_on_a_broken_rule(spark, small_data, unruly_data):
     main(["check", small_data])
     with pytest.raises(SystemExit, match="shots.match_id breaks foreign_key"):

@@ -96,7 +96,7 @@ def test_a_stopped_build_goes_on_from_its_last_finished_stage(spark, data, tmp_p
         patch.setattr(build, "load", fail)
         build.build_from_feeds(spark, data, str(tmp_path))
     monkeypatch.setattr(build, "land", fail)
-    monkeypatch.setattr(build, "clean_season_files", fail)
+    monkeypatch.setattr(build, "write_clean_files", fail)
     assert_matches_sql(build.build_from_feeds(spark, data, str(tmp_path)), data, build_sql.FEED_TEAM_XG)
 
 
