@@ -18,6 +18,7 @@ from goalmouth.analysis.totals import (
 )
 from goalmouth.functions import named
 from goalmouth.functions.football import points
+from goalmouth.operators.groups import has_large_group
 from goalmouth.operators.merge import first_per_key
 from goalmouth.operators.ranking import with_rank
 from goalmouth.sources.source import Source, open_tables
@@ -145,20 +146,24 @@ def team_pressing_by_venue(spark: SparkSession, source: Source) -> DataFrame:
 def game_state_xg(spark: SparkSession, source: Source) -> DataFrame:
     """Split each team season's shots and xG by whether the team was leading, level or trailing.
 
-    The score before a shot counts the goals of earlier minutes. Shots are first summed per minute, so a
-    match's window is as long as the match clock however many shots it has.
+    The score before a shot counts the goals of earlier minutes.
     """
     tables = open_tables(spark, source)
+    timed = tables["shots"].where("minute IS NOT NULL")
+    if has_large_group(timed.select("match_id")):
+        # Summed per minute, a match's window is as long as the match clock however many shots it has.
+        timed = shot_totals(timed, "match_id", "team_id", "minute")
+    else:
+        timed = timed.selectExpr("*", "1 AS shots", "CAST(is_goal AS INT) AS goals", "xg_value AS xg")
     direction = "IF(team_id = home_team_id, 1, -1)"
     earlier = "PARTITION BY match_id ORDER BY CAST(minute AS BIGINT) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     lead = f"{direction} * sum({direction} * goals) OVER ({earlier})"
-    minutes = (
-        shot_totals(tables["shots"].where("minute IS NOT NULL"), "match_id", "team_id", "minute")
-        .join(tables.match_lookup("home_team_id", "away_team_id"), "match_id")
+    states = (
+        timed.join(tables.match_lookup("home_team_id", "away_team_id"), "match_id")
         .where("team_id IN (home_team_id, away_team_id)")
         .selectExpr("*", f"CASE sign({lead}) WHEN 1 THEN 'leading' WHEN -1 THEN 'trailing' ELSE 'level' END AS state")
     )
-    return add_up(minutes, "team_id", "season_name", "state").withColumn("xg", F.expr(EXACT_XG))
+    return add_up(states, "team_id", "season_name", "state").withColumn("xg", F.expr(EXACT_XG))
 
 
 def shot_zone_map(spark: SparkSession, source: Source, columns: int = 10, rows: int = 5) -> DataFrame:

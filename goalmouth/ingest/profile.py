@@ -95,4 +95,7 @@ def profile_dict_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 def profile_first_rows(spark: SparkSession, source: Source, dataset: str = "shots", n: int = 3) -> DataFrame:
     """Preview a raw dataset by its first `n` rows in reading order, however it is stored."""
-    return open_tables(spark, source)[f"raw_{dataset}"].orderBy("row_no").limit(n)
+    rows = open_tables(spark, source)[f"raw_{dataset}"]
+    # With the cut-off known from `row_no` alone, the scan skips nearly all of the other columns.
+    cut_off = rows.select("row_no").orderBy("row_no").limit(n).selectExpr("max(row_no)").scalar()
+    return rows.where(F.col("row_no") <= cut_off).orderBy("row_no").limit(n)

@@ -35,7 +35,7 @@ class CommitLog:
 
     def latest(self) -> Commit:
         """Return the latest record; version 0 with no content if nothing was published yet."""
-        version = max((int(name) for name in self._records.names() if name.isdigit()), default=0)
+        version = int(self._records.last_name("[0-9]*") or 0)
         return Commit(version, self._read(version)["content"] if version else {})
 
     def publish(self, content: dict[str, Any], after: int) -> Commit:

@@ -29,6 +29,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(name)))
 
+    def last_name(self, pattern: str) -> str | None:
+        """Return the greatest name that matches a glob pattern, without fetching all the others."""
+        in_name_order = self._system.globStatus(self._at(pattern))
+        return in_name_order[-1].getPath().getName() if in_name_order else None
+
     def first_data_file(self, name: str) -> str | None:
         """Return `name` if it is a file, or else a file with content that Spark would read inside it."""
         if not self.exists(name):

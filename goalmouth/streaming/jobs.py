@@ -37,7 +37,7 @@ def replay(spark: SparkSession, folder: str, table: str, columns: Sequence[str]
 class StreamJob:
     """A stream, what each of its batches does, and the result so far. Progress is saved under `folder`.
 
-    After a stop Spark hands the last batch to `apply_batch` again; a `StreamTable` that has it ignores it.
+    After a stop Spark hands the last batch to `apply_batch` again; a sink that has it ignores it.
     """
 
     def __init__(

@@ -24,24 +24,24 @@ from goalmouth.session import materialize, run_together, scratch_folder
 from goalmouth.sources.source import open_tables
 from goalmouth.sources.tables import Tables
 from goalmouth.streaming.jobs import StreamJob, replay
-from goalmouth.streaming.table import StreamTable
+from goalmouth.streaming.sinks import AppendTable, KeyedTable
 
 
-def _write_together(writes: dict[StreamTable, DataFrame], batch_id: int) -> None:
+def _write_together(writes: dict[AppendTable | KeyedTable, DataFrame], batch_id: int) -> None:
     spark = next(iter(writes.values())).sparkSession
     run_together(spark, [partial(table.write, rows, batch_id) for table, rows in writes.items()])
 
 
-def unreadable_table(spark: SparkSession, folder: str) -> StreamTable:
+def unreadable_table(spark: SparkSession, folder: str) -> AppendTable:
     """Open the list of matches whose response `feed_shots_job` could not read."""
-    return StreamTable(spark, f"{folder}/unreadable", "match_id string")
+    return AppendTable(spark, f"{folder}/unreadable", "match_id string")
 
 
 def feed_shots_job(responses: DataFrame, feeds: Tables, folder: str) -> StreamJob:
     """Unnest arriving shot responses into raw shots, stored by season. A response counts once, whenever it lands."""
     spark = responses.sparkSession
     types = {name: kind for name, kind in RAW_DATASETS["shots"].items() if name not in ("row_no", "season_label")}
-    shots = StreamTable(spark, f"{folder}/shots", ddl(types), partition_by=["season"])
+    shots = AppendTable(spark, f"{folder}/shots", ddl(types), partition_by=["season"])
     unreadable = unreadable_table(spark, folder)
     matches = materialize(finished_matches(feeds["feed_leagues"]))
 
@@ -65,15 +65,15 @@ def stream_feed_shots(spark: SparkSession, folder: str) -> DataFrame:
     return shots.selectExpr("league", "season", "match_id", "id", "player_id", "h_a", team, "minute", "xg", "result")
 
 
-def inserted_shots_table(spark: SparkSession, folder: str) -> StreamTable:
+def inserted_shots_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Open the shots that `load_shots_job` added, each with the `row_no` it came from."""
     schema = ddl({**SHOTS.types, "row_no": "bigint"})
-    return StreamTable(spark, f"{folder}/inserted", schema, keys=["shot_id"], precedence=["~row_no"])
+    return KeyedTable(spark, f"{folder}/inserted", schema, keys=["shot_id"], precedence=["-row_no"])
 
 
-def skipped_shots_table(spark: SparkSession, folder: str) -> StreamTable:
+def skipped_shots_table(spark: SparkSession, folder: str) -> AppendTable:
     """Open the list of rows that `load_shots_job` skipped, with the club name that it did not know."""
-    return StreamTable(spark, f"{folder}/skipped", "row_no bigint, shot_id bigint, team_name string")
+    return AppendTable(spark, f"{folder}/skipped", "row_no bigint, shot_id bigint, team_name string")
 
 
 def load_shots_job(raw_shots: DataFrame, stored: Tables, folder: str) -> StreamJob:
@@ -108,7 +108,7 @@ def upsert_players_job(raw_players: DataFrame, stored: Tables, folder: str) -> S
     """Keep the player table current from arriving player seasons; an old season that comes late does not win."""
     spark, types = raw_players.sparkSession, CLEAN_DATASETS["players_clean"]
     schema = ddl({column: types[column] for column in ("player_id", *UPDATED_PLAYER_COLUMNS, *PLAYER_ORDER)})
-    latest = StreamTable(spark, f"{folder}/players", schema, keys=["player_id"], precedence=PLAYER_ORDER)
+    latest = KeyedTable(spark, f"{folder}/players", schema, keys=["player_id"], precedence=PLAYER_ORDER)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         latest.write(latest_players(batch), batch_id)

@@ -1,4 +1,4 @@
-"""The Parquet table that a stream writes to."""
+"""The Parquet tables that streams write to. Each takes a batch exactly once, however often it is offered."""
 
 from __future__ import annotations
 
@@ -12,14 +12,42 @@ from goalmouth.functions import named
 from goalmouth.operators.merge import last_per_key
 from goalmouth.session import empty_table
 from goalmouth.sources.commits import CommitLog
+from goalmouth.sources.files import Folder
 
 
-class StreamTable:
-    """A table that takes each batch of a stream exactly once.
+def _shaped_like(template: DataFrame, rows: DataFrame, *more: str) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({column} AS {column_type})" for column, column_type in template.dtypes), *more)
 
-    A batch writes only its own rows. Without `keys` they are appended. With `keys` they replace stored
-    rows: readers get, per key, the greatest row by `precedence`, which by default is the latest written.
-    Once there are `max_parts` such writes, the next folds them into one.
+
+class AppendTable:
+    """A plain Parquet dataset that grows by one `batch=<id>` folder at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: Sequence[str] = ()):
+        self._files = Folder(spark, folder)
+        self._empty = empty_table(spark, schema)
+        self._partition_by = partition_by
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows. They are written under a name that readers skip, and shown by one rename."""
+        hidden, shown = f"_{uuid.uuid4().hex}", f"batch={batch_id}"
+        if not self._files.exists(shown):
+            writer = _shaped_like(self._empty, rows).write.partitionBy(*self._partition_by)
+            writer.parquet(f"{self._files.path}/{hidden}")
+            self._files.rename(hidden, shown)
+
+    def read(self) -> DataFrame:
+        """Read the rows of all batches so far."""
+        if not self._files.exists():
+            return self._empty
+        reader = self._empty.sparkSession.read.schema(self._empty.schema)
+        return reader.parquet(self._files.path).select(*self._empty.columns)
+
+
+class KeyedTable:
+    """A table with one row per key, in which a batch writes only the rows that it changes.
+
+    Readers get, per key, the greatest row by `precedence`, which by default is the latest written. Once
+    there are `max_parts` such writes, the next folds them into one.
     """
 
     def __init__(
@@ -27,32 +55,27 @@ class StreamTable:
         spark: SparkSession,
         folder: str,
         schema: str,
-        keys: Sequence[str] = (),
+        keys: Sequence[str],
         precedence: Sequence[str] = ("_batch",),
-        partition_by: Sequence[str] = (),
         max_parts: int = 16,
     ):
-        self._spark = spark
         self._folder = folder
         self._empty = empty_table(spark, schema)
         self._keys = list(keys)
         self._precedence = precedence
-        self._partition_by = partition_by
         self._max_parts = max_parts
         self._log = CommitLog(spark, folder)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Publish a batch's rows, at most one per key, unless the table has that batch."""
+        """Publish a batch's rows, at most one per key."""
         version, content = self._log.latest()
         if batch_id <= content.get("batch", -1):
             return
-        parts = content.get("parts", [])
-        typed = (f"CAST({column} AS {column_type})" for column, column_type in self._empty.dtypes)
-        rows = rows.selectExpr(*typed, f"{batch_id}L AS _batch")
-        if self._keys and len(parts) >= self._max_parts:
+        rows, parts = _shaped_like(self._empty, rows, f"{batch_id}L AS _batch"), content.get("parts", [])
+        if len(parts) >= self._max_parts:
             rows, parts = last_per_key(self._scan(parts).unionByName(rows), self._keys, self._precedence), []
-        part = f"part={batch_id}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(*self._partition_by).parquet(f"{self._folder}/{part}")
+        part = f"part-{batch_id}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(f"{self._folder}/{part}")
         self._log.publish({"batch": batch_id, "parts": [*parts, part]}, after=version)
 
     def accumulate(self, gains: DataFrame, batch_id: int, **combined: str) -> None:
@@ -75,11 +98,10 @@ class StreamTable:
         if only is not None:
             wanted = only.distinct().toDF(*(f"_{column}" for column in only.columns))
             rows = rows.join(wanted, F.expr(" AND ".join(f"{key} <=> _{key}" for key in only.columns)), "left_semi")
-        if self._keys and len(parts) > 1:
+        if len(parts) > 1:
             rows = last_per_key(rows, self._keys, self._precedence)
         return rows.select(*self._empty.columns)
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._empty.schema.toDDL()}, _batch bigint, part string")
-        paths = [f"{self._folder}/{part}" for part in parts]
-        return reader.option("basePath", self._folder).parquet(*paths).drop("part")
+        reader = self._empty.sparkSession.read.schema(f"{self._empty.schema.toDDL()}, _batch bigint")
+        return reader.parquet(*(f"{self._folder}/{part}" for part in parts))

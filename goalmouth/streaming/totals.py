@@ -20,7 +20,7 @@ from goalmouth.session import scratch_folder
 from goalmouth.sources.source import open_tables
 from goalmouth.sources.tables import Tables
 from goalmouth.streaming.jobs import StreamJob, replay
-from goalmouth.streaming.table import StreamTable
+from goalmouth.streaming.sinks import KeyedTable
 
 _SHOT_COLUMNS = ("match_id", "team_id", "xg_value", "is_goal")
 _XG_SUM = "decimal(18,4)"
@@ -30,7 +30,7 @@ _TOTALS = f"shots bigint, goals bigint, xg {_XG_SUM}"
 def team_season_xg_job(shots: DataFrame, stored: Tables, folder: str) -> StreamJob:
     """Keep each team season's goals and xG current as shots arrive."""
     schema = f"team_name string, season_name string, {_TOTALS}"
-    totals = StreamTable(shots.sparkSession, f"{folder}/totals", schema, keys=["team_name", "season_name"])
+    totals = KeyedTable(shots.sparkSession, f"{folder}/totals", schema, keys=["team_name", "season_name"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         per_season = add_up(stored.join_season(shot_totals(batch, "match_id", "team_id")), "team_id", "season_name")
@@ -52,7 +52,7 @@ def match_scoreboard_job(shots: DataFrame, stored: Tables, folder: str) -> Strea
     """Keep a scoreboard of shots, goals and xG per match, flagging a side that leads with less xG."""
     schema = f"""match_id bigint, home_shots bigint, away_shots bigint, home_goals bigint, away_goals bigint,
         home_xg {_XG_SUM}, away_xg {_XG_SUM}, last_minute int"""
-    scoreboard = StreamTable(shots.sparkSession, f"{folder}/scoreboard", schema, keys=["match_id"])
+    scoreboard = KeyedTable(shots.sparkSession, f"{folder}/scoreboard", schema, keys=["match_id"])
     sides = {"home": "team_id = home_team_id", "away": "team_id <> home_team_id"}
     by_side = {f"{side}_{total}": f"IF({own}, {total}, 0)" for total in SHOT_TOTALS for side, own in sides.items()}
 
@@ -90,7 +90,7 @@ def rolling_form_job(shots: DataFrame, stored: Tables, folder: str) -> StreamJob
     derived = "struct(shots, CAST(frame_xg AS DOUBLE), frame_goals, frame_shots, match_num)"
     schema = f"""team_id bigint, match_id bigint, match_date timestamp_ntz, season_name string, {_TOTALS},
         match_xg decimal(18,3), frame_xg decimal(18,3), frame_goals bigint, frame_shots bigint, match_num bigint"""
-    form = StreamTable(shots.sparkSession, f"{folder}/form", schema, keys=["team_id", "match_id"])
+    form = KeyedTable(shots.sparkSession, f"{folder}/form", schema, keys=["team_id", "match_id"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         gains = with_match_details(shot_totals(batch, "team_id", "match_id"), stored)
@@ -120,9 +120,9 @@ def weekly_situations_job(raw_shots: DataFrame, folder: str) -> StreamJob:
     """
     spark, week = raw_shots.sparkSession, ("league", "week_start", "situation")
     share = "league string, week_start date, situation string, shots bigint, goals bigint, xg decimal(38,20)"
-    weekly = StreamTable(spark, f"{folder}/weekly", share, keys=week)
+    weekly = KeyedTable(spark, f"{folder}/weekly", share, keys=week)
     schema = f"id bigint, row_no bigint, share struct<{share}>, displaced struct<{share}>"
-    counted = StreamTable(spark, f"{folder}/counted", schema, keys=["id"])
+    counted = KeyedTable(spark, f"{folder}/counted", schema, keys=["id"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         earlier = counted.read(only=batch.select("id")).selectExpr("id", "row_no AS counted_row", "share AS displaced")

@@ -100,6 +100,11 @@ def test_spreading_large_groups_changes_nothing(spark, unruly_data, limit_groups
     assert_matches_sql(result, unruly_data, ANALYSES[job], ordered=job in SORTED)
 
 
+def test_game_state_of_a_very_large_match(spark, unruly_data, limit_groups):
+    limit_groups(100)
+    assert_matches_sql(teams.game_state_xg(spark, unruly_data), unruly_data, teams_sql.GAME_STATE_XG)
+
+
 @pytest.mark.parametrize(
     "job", [teams.team_season_xg, teams.shot_zone_map, players.player_finishing, reports.report_lucky_matches]
 )

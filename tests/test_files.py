@@ -83,6 +83,13 @@ def test_only_a_finished_run_replaces_earlier_output(spark, tmp_path):
     assert current_output(spark, tmp_path) == second
 
 
+def test_the_latest_of_many_records_is_found(spark, tmp_path):
+    log = CommitLog(spark, tmp_path)
+    for version in range(12):
+        log.publish({"after": version}, after=version)
+    assert log.latest() == (12, {"after": 11})
+
+
 def test_of_two_writers_only_the_first_publishes(spark, tmp_path):
     CommitLog(spark, tmp_path).publish({"by": "first"}, after=0)
     with pytest.raises(ConcurrentCommit):

@@ -1,6 +1,8 @@
 """Streams end where the batch answer does, whatever the order of arrival and wherever they are stopped."""
 
 import random
+import threading
+from functools import partialmethod
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +15,7 @@ from goalmouth.session import literal_table
 from goalmouth.sources.source import open_tables
 from goalmouth.streaming import loads, loads_sql, totals, totals_sql
 from goalmouth.streaming.jobs import read_arrivals
-from goalmouth.streaming.table import StreamTable
+from goalmouth.streaming.sinks import AppendTable, KeyedTable
 from tests.support import assert_matches_sql, assert_same_rows, small_delivery, table, values
 
 REPLAYS = {
@@ -59,13 +61,17 @@ def test_shuffled_arrivals_and_a_crash_right_after_a_write(spark, unruly_data, t
         stream = read_arrivals(spark, arrivals, name, files_per_batch=1)
         return job(stream, open_tables(spark, unruly_data), str(tmp_path / "live")).catch_up()
 
-    def write_and_crash(table, batch, batch_id, write=StreamTable.write):
-        write(table, batch, batch_id)
+    writes_left = threading.Semaphore(1)
+
+    def write_and_crash(sink, write, batch, batch_id):
+        if writes_left.acquire(blocking=False):
+            write(sink, batch, batch_id)
         raise OSError("crashed")
 
     arrive_and_catch_up(0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-        patch.setattr(StreamTable, "write", write_and_crash)
+        for sink in (AppendTable, KeyedTable):
+            patch.setattr(sink, "write", partialmethod(write_and_crash, sink.write))
         arrive_and_catch_up(1)
     result = arrive_and_catch_up(2)
     assert_matches_sql(result, unruly_data, f"SELECT {', '.join(result.columns)} FROM ({sql})")
@@ -94,11 +100,11 @@ def test_shots_of_unknown_clubs_are_listed(spark, tmp_path):
     assert values(loads.skipped_shots_table(spark, folder).read()) == [(1, 11, "Nowhere")]
 
 
-def test_a_stream_table_folds_its_parts_and_takes_each_batch_once(spark, tmp_path):
-    live = StreamTable(spark, str(tmp_path), "key string, value int", keys=["key"], max_parts=2)
+def test_a_keyed_table_folds_its_parts_and_takes_each_batch_once(spark, tmp_path):
+    live = KeyedTable(spark, str(tmp_path), "key string, value int", keys=["key"], max_parts=2)
     assert live.read().isEmpty()
     for batch_id, rows in [(0, [("a", 1), (None, 1)]), (1, [("b", 2), (None, 2)]), (1, [("b", 9)]), (2, [("a", 3)])]:
         live.write(literal_table(spark, rows, key="string", value="int"), batch_id)
     assert_same_rows(values(live.read()), [("a", 3), ("b", 2), (None, 2)])
     assert values(live.read(only=literal_table(spark, [[None]], key="string"))) == [(None, 2)]
-    assert all("part=2-" in path for path in live.read().inputFiles())
+    assert all("part-2-" in path for path in live.read().inputFiles())
