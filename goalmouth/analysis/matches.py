@@ -63,17 +63,23 @@ def match_earliest_verdicts(spark: SparkSession, source: Source, k: int = 20, dr
     return described.orderBy(F.asc_nulls_last("match_date"), "match_id").limit(k)
 
 
+def _most_often_in_lucky_wins(tables: Tables, team_id: str, name: str, k: int) -> DataFrame:
+    lucky = _classified(_with_shot_xg(tables)).where(F.col("verdict").isin(*LUCKY_VERDICTS))
+    per_team = lucky.groupBy(*named(team_id=team_id)).count()
+    clubs = with_team_name(per_team, tables).groupBy("team_name").agg(F.sum("count").alias(name))
+    return clubs.orderBy(F.desc(name), "team_name").limit(k)
+
+
 def match_lucky_wins(spark: SparkSession, source: Source, k: int = 15) -> DataFrame:
     """Find the `k` clubs that most often won with less xG than their opponent."""
-    tables = open_tables(spark, source)
-    winners = (
-        _classified(_with_shot_xg(tables))
-        .where(F.col("verdict").isin(*LUCKY_VERDICTS))
-        .groupBy(*named(team_id="IF(home_goals > away_goals, home_team_id, away_team_id)"))
-        .count()
-    )
-    clubs = with_team_name(winners, tables).groupBy("team_name").agg(*named(lucky_wins="sum(count)"))
-    return clubs.orderBy(F.desc("lucky_wins"), "team_name").limit(k)
+    winning_team = "IF(home_goals > away_goals, home_team_id, away_team_id)"
+    return _most_often_in_lucky_wins(open_tables(spark, source), winning_team, "lucky_wins", k)
+
+
+def match_unlucky_losses(spark: SparkSession, source: Source, k: int = 15) -> DataFrame:
+    """Find the `k` clubs that most often lost with more xG than their opponent."""
+    losing_team = "IF(home_goals < away_goals, home_team_id, away_team_id)"
+    return _most_often_in_lucky_wins(open_tables(spark, source), losing_team, "unlucky_losses", k)
 
 
 def match_verdict_distribution(spark: SparkSession, source: Source, total: int | None = None) -> DataFrame:

@@ -50,6 +50,15 @@ ORDER BY lucky_wins DESC, team_name
 LIMIT 15
 """
 
+MATCH_UNLUCKY_LOSSES = f"""
+SELECT team_name, count(*) AS unlucky_losses
+FROM ({_classified(_SHOT_XG)}) JOIN teams ON team_id = if(xg_winner = 'home', home_team_id, away_team_id)
+WHERE verdict LIKE '%lucky_win'
+GROUP BY team_name
+ORDER BY unlucky_losses DESC, team_name
+LIMIT 15
+"""
+
 MATCH_VERDICT_DISTRIBUTION = f"""
 SELECT verdict, count(*) AS matches, {quotient("100 * count(*)", "(SELECT count(*) FROM league_matches)", 1)} AS pct
 FROM ({_classified(_SHOT_XG)})

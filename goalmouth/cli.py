@@ -20,7 +20,7 @@ from goalmouth.ingest.clean import SEASON_CALENDAR
 from goalmouth.ingest.rules import check_rules
 from goalmouth.models import finishing, match_results, network, outcomes, ratings, shot_xg, styles
 from goalmouth.plans import build, create, delivery, views
-from goalmouth.plans.load import load
+from goalmouth.plans.load import load_clean_files
 from goalmouth.plans.load_database import load_database
 from goalmouth.session import build_session, literal_table
 from goalmouth.sources.commits import ConcurrentCommit, has_output
@@ -71,11 +71,11 @@ def _clean(
     return delivery.clean_season_files(spark, raw, output, seasons, dict(default), SEASON_CALENDAR | dict(calendar))
 
 
-def _load(spark: SparkSession, clean: str, root: str, delivery_name: str | None) -> DataFrame:
+def _load(spark: SparkSession, clean: str, root: str) -> DataFrame:
     """Load a cleaned delivery into the warehouse, all six tables or none."""
     if Folder(spark, parquet_path(root, "shots")).exists():
         raise SystemExit(f"{root} holds plain tables; make a warehouse of them with the create command")
-    result = load(Warehouse.open(spark, root), delivery.read_clean_files(spark, clean), delivery_name)
+    result = load_clean_files(spark, clean, root)
     if not result.committed:
         raise SystemExit(f"nothing was loaded: {result.rules.explain()}")
     counts = [(name, *count) for name, counted in result.outcomes.items() for count in sorted(counted.items())]
@@ -128,7 +128,7 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "audit": (_audit, "raw output --seasons --default"),
     "clean": (_clean, "raw output --seasons --default --calendar"),
     "create": (create.create_warehouse, "source root"),
-    "load": (_load, "clean root --delivery-name"),
+    "load": (_load, "clean root"),
     "load-database": (_load_database, "clean url --properties"),
     "build": (_build, "feeds output --json-files"),
     "compact": (_compact, "root"),
@@ -177,7 +177,6 @@ _ARGUMENTS = {
         "type": _season_and_days,
         "metavar": "SEASON=FIRST:LAST",
     },
-    "--delivery-name": {"help": "a name under which a stopped load of this delivery can be resumed"},
     "--properties": {"help": "a JSON file of connection properties, such as user and password"},
     "--json-files": {"help": "the feeds are one JSON file per response", "action": "store_true"},
     "--option": {"help": "an argument of the function, like k=5", **_PAIRS},

@@ -151,8 +151,9 @@ def unreadable_responses(feed_shots: DataFrame) -> DataFrame:
     return _parsed(feed_shots, "shots").selectExpr(f"explode(IF({_BODY} IS NULL, array(match_id), NULL)) AS match_id")
 
 
-def unanswered_matches(feeds: Tables) -> DataFrame:
+def find_unanswered_matches(spark: SparkSession, source: Source) -> DataFrame:
     """List the finished matches that give no shots, with the reason: no_response or unreadable."""
+    feeds = open_tables(spark, source)
     readable = _parsed(feeds["feed_shots"], "shots").selectExpr("match_id", f"{_BODY} IS NOT NULL AS readable")
     return (
         finished_matches(feeds["feed_leagues"])
@@ -162,9 +163,9 @@ def unanswered_matches(feeds: Tables) -> DataFrame:
     )
 
 
-def report_unanswered_matches(feeds: Tables, folder: str) -> None:
-    """Write `unanswered_matches` as CSV into a folder, so that they can be fetched again."""
-    csv_writer(unanswered_matches(feeds)).save(f"{folder}/unanswered_matches")
+def report_unanswered_matches(spark: SparkSession, feeds: Tables, folder: str) -> None:
+    """Write the unanswered matches as CSV into a folder, so that they can be fetched again."""
+    csv_writer(find_unanswered_matches(spark, feeds)).save(f"{folder}/unanswered_matches")
     log.info("finished matches without a readable shot response are listed in %s/unanswered_matches", folder)
 
 
@@ -179,7 +180,7 @@ def flatten_match_shots(spark: SparkSession, source: Source, report: str | None
     """
     feeds = open_tables(spark, source)
     with replacing(spark, report or scratch_folder(spark, "feed-report")) as folder:
-        report_unanswered_matches(feeds, folder)
+        report_unanswered_matches(spark, feeds, folder)
     return unnest_shots(_answered_matches(feeds))
 
 

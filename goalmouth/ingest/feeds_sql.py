@@ -75,3 +75,9 @@ FROM listed_shots JOIN fixtures ON match_id = {_text("id", "fixture")}
 """
 
 MATCH_SHOTS = f"SELECT * EXCLUDE (place) FROM ({PLACED_SHOTS})"
+
+UNANSWERED_MATCHES = f"""
+SELECT *, if(match_id IN (SELECT match_id FROM feed_shots), 'unreadable', 'no_response') AS reason
+FROM (SELECT league, season, {_text("id")} AS match_id FROM {_records("matches")} WHERE {_text("isResult")} = 'true')
+ANTI JOIN {_bodies("feed_shots", "OBJECT")} USING (match_id)
+"""

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from goalmouth.functions import named
 from goalmouth.functions.football import season_label
 from goalmouth.ingest.clean import clean_datasets, describe_seasons
-from goalmouth.plans.delivery import land, read_clean_files, write_clean_files
-from goalmouth.plans.load import load
+from goalmouth.plans.delivery import land, write_clean_files
+from goalmouth.plans.load import load_clean_files
 from goalmouth.plans.views import publish
 from goalmouth.session import scratch_folder
 from goalmouth.sources.commits import has_output
@@ -36,7 +36,7 @@ def build_from_feeds(spark: SparkSession, source: Source, output: str | None = N
         seasons = _feed_seasons(feeds["feed_leagues"])
         write_clean_files(spark, clean_datasets(spark, read_delivery(spark, raw), seasons), clean)
     if not has_output(spark, root):
-        load(Warehouse.open(spark, root), read_clean_files(spark, clean), delivery_name="feeds")
+        load_clean_files(spark, clean, root)
     publish(spark, Warehouse.open(spark, root))
     return spark.table("v_team_season_xg").select(
         "team_name", "season_name", "total_shots", "actual_goals", "total_xg", "xg_delta"

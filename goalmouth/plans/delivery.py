@@ -31,7 +31,7 @@ def land(spark: SparkSession, feeds: Tables, output: str) -> list[str]:
     labels = sorted(year.label for year in years.collect())
     with replacing(spark, output) as run:
         writes = [partial(write_season_files, rows, run, name, labels) for name, rows in raw_datasets(feeds).items()]
-        run_together(spark, [*writes, partial(report_unanswered_matches, feeds, run)])
+        run_together(spark, [*writes, partial(report_unanswered_matches, spark, feeds, run)])
     return labels
 
 

@@ -20,10 +20,11 @@ from goalmouth.ingest.clean import clean_datasets
 from goalmouth.ingest.resolve import CHANGES, LOAD_STEPS, player_changes
 from goalmouth.ingest.rules import RuleReport, check_rules
 from goalmouth.operators.merge import stack
+from goalmouth.plans.delivery import read_clean_files
 from goalmouth.plans.views import follow_commit
 from goalmouth.schema import WAREHOUSE_TABLES
 from goalmouth.session import literal_table, run_together, scratch_folder
-from goalmouth.sources.commits import CommitLog
+from goalmouth.sources.commits import CommitLog, current_run
 from goalmouth.sources.tables import Tables
 from goalmouth.sources.warehouse import Segment, Warehouse
 
@@ -97,6 +98,11 @@ def load(
     return LoadResult(merged, outcomes, rules)
 
 
+def load_clean_files(spark: SparkSession, folder: str, root: str) -> LoadResult:
+    """Load a folder of clean datasets into the warehouse at `root`, resuming a stopped load of the same files."""
+    return load(Warehouse.open(spark, root), read_clean_files(spark, folder), current_run(spark, folder))
+
+
 def count_rows(spark: SparkSession, **states: Tables) -> DataFrame:
     """Count the six tables' rows in several states of a warehouse: one row per table, one column per state."""
     rows = [

@@ -67,7 +67,12 @@ def has_output(spark: SparkSession, folder: str) -> bool:
     return CommitLog(spark, folder).latest().version > 0
 
 
+def current_run(spark: SparkSession, folder: str) -> str | None:
+    """Return the name of the run that `replacing` published last. No other output ever has that name."""
+    return CommitLog(spark, folder).latest().content.get("current")
+
+
 def current_output(spark: SparkSession, folder: str) -> str:
     """Return the subfolder that `replacing` published last, or `folder` itself if it holds plain files."""
-    name = CommitLog(spark, folder).latest().content.get("current")
+    name = current_run(spark, folder)
     return posixpath.join(folder, name) if name else str(folder)

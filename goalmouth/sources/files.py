@@ -20,6 +20,10 @@ class Folder:
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
+    def full_path(self) -> str:
+        """Return the path with its scheme and from the root, as it can be stored or compared."""
+        return self._system.makeQualified(self._at("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._at(name))
 

@@ -72,7 +72,7 @@ class Warehouse(Tables):
     ):
         super().__init__(self._read_all)
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = root
         self.version = version
         self.segments = {name: list(segments.get(name, ())) for name in WAREHOUSE_TABLES}
         self.checked = checked
@@ -80,6 +80,7 @@ class Warehouse(Tables):
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Warehouse:
         """Open the latest committed version. Where nothing is committed, all six tables are empty."""
+        root = Folder(spark, root).full_path()
         version, content = CommitLog(spark, root).latest()
         return cls(spark, root, version, _segments(content.get("tables", {})), content.get("checked", False))
 
@@ -92,6 +93,7 @@ class Warehouse(Tables):
         warehouse = cls.open(spark, root)
         if warehouse.version:
             return warehouse
+        folder = Folder(spark, folder).full_path()
         links = {name: [Segment(parquet_path(folder, name), linked=True)] for name in WAREHOUSE_TABLES}
         return warehouse.with_segments(links).commit()
 

@@ -33,6 +33,7 @@ SORTED = {
     players.penalty_takers: players_sql.PENALTY_TAKERS,
     matches.match_earliest_verdicts: matches_sql.MATCH_EARLIEST_VERDICTS,
     matches.match_lucky_wins: matches_sql.MATCH_LUCKY_WINS,
+    matches.match_unlucky_losses: matches_sql.MATCH_UNLUCKY_LOSSES,
     matches.match_verdict_distribution: matches_sql.MATCH_VERDICT_DISTRIBUTION,
     situations.situation_body_part: situations_sql.SITUATION_BODY_PART,
     situations.situation_danger: situations_sql.SITUATION_DANGER,

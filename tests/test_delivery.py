@@ -34,6 +34,10 @@ def test_landing_counts_the_rows_in_every_file(spark, any_data):
     assert_matches_sql(delivery.land_feeds(spark, any_data), any_data, delivery_sql.LANDED_ROW_COUNTS)
 
 
+def test_unanswered_matches(spark, any_data):
+    assert_matches_sql(feeds.find_unanswered_matches(spark, any_data), any_data, feeds_sql.UNANSWERED_MATCHES)
+
+
 def test_landed_shots_are_the_flattened_ones(spark, data, tmp_path):
     delivery.land_feeds(spark, data, str(tmp_path))
     shots = read_delivery(spark, tmp_path)["raw_shots"]
@@ -93,7 +97,7 @@ def test_a_stopped_build_goes_on_from_its_last_finished_stage(spark, data, tmp_p
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(build, "load", fail)
+        patch.setattr(build, "load_clean_files", fail)
         build.build_from_feeds(spark, data, str(tmp_path))
     monkeypatch.setattr(build, "land", fail)
     monkeypatch.setattr(build, "write_clean_files", fail)

@@ -14,7 +14,7 @@ from goalmouth.plans import load_sql
 from goalmouth.session import literal_table
 from goalmouth.sources.source import open_tables
 from goalmouth.streaming import loads, loads_sql, totals, totals_sql
-from goalmouth.streaming.jobs import read_arrivals
+from goalmouth.streaming.jobs import StreamJob, read_arrivals, replay
 from goalmouth.streaming.sinks import AppendTable, KeyedTable
 from tests.support import assert_matches_sql, assert_same_rows, small_delivery, table, values
 
@@ -44,9 +44,18 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("replay", REPLAYS)
-def test_replaying_a_table(spark, small_data, replay):
-    assert_matches_sql(replay(spark, small_data), small_data, REPLAYS[replay])
+@pytest.mark.parametrize("job", REPLAYS)
+def test_replaying_a_table(spark, small_data, job):
+    assert_matches_sql(job(spark, small_data), small_data, REPLAYS[job])
+
+
+@pytest.mark.parametrize("files", [1, 9])
+def test_a_replay_brings_every_row_once_in_three_batches(spark, tmp_path, files):
+    spark.range(90, numPartitions=files).selectExpr("id AS shot_id").write.parquet(f"{tmp_path}/shots.parquet")
+    batches = []
+    stream = replay(spark, str(tmp_path), "shots", ["shot_id"])
+    StreamJob(stream, str(tmp_path), lambda batch, _: batches.append(values(batch, "shot_id")), list).catch_up()
+    assert len(batches) == 3 and sorted(sum(batches, [])) == list(range(90))
 
 
 @pytest.mark.parametrize("job", JOBS)
