@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalmouth.analysis.totals import season_totals, shot_totals
+from goalmouth.analysis.totals import season_subtotals, season_totals, shot_totals
 from goalmouth.functions import named
 from goalmouth.functions.football import conversion_verdict
 from goalmouth.functions.numbers import percent, ratio, rounded
@@ -107,10 +107,9 @@ def approx_distinct_shooters(spark: SparkSession, source: Source, output: str |
     figures come from them without reading a shot again.
     """
     sketches = (
-        open_tables(spark, source)
-        .with_season("shots")
+        season_subtotals(open_tables(spark, source), "situation", "player_id")
         .groupBy("situation", "season_name")
-        .agg(*named(shots="count(*)", sketch=f"hll_sketch_agg(player_id, {_SKETCH_BITS})"))
+        .agg(*named(shots="sum(shots)", sketch=f"hll_sketch_agg(player_id, {_SKETCH_BITS})"))
     )
     with replacing(spark, output or scratch_folder(spark, "shooter-sketches")) as folder:
         sketches.write.parquet(folder)

@@ -11,6 +11,7 @@ from goalmouth.analysis.totals import (
     ROUNDED_XG,
     XG_DELTA,
     add_up,
+    as_totals,
     both_sides,
     season_totals,
     shot_totals,
@@ -150,16 +151,14 @@ def game_state_xg(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     timed = tables["shots"].where("minute IS NOT NULL")
-    if has_large_group(timed.select("match_id")):
-        # Summed per minute, a match's window is as long as the match clock however many shots it has.
-        timed = shot_totals(timed, "match_id", "team_id", "minute")
-    else:
-        timed = timed.selectExpr("*", "1 AS shots", "CAST(is_goal AS INT) AS goals", "xg_value AS xg")
+    # Summed per minute, a very large match has a window no longer than the match clock.
+    totals = shot_totals if has_large_group(timed.select("match_id")) else as_totals
     direction = "IF(team_id = home_team_id, 1, -1)"
     earlier = "PARTITION BY match_id ORDER BY CAST(minute AS BIGINT) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     lead = f"{direction} * sum({direction} * goals) OVER ({earlier})"
     states = (
-        timed.join(tables.match_lookup("home_team_id", "away_team_id"), "match_id")
+        totals(timed, "match_id", "team_id", "minute")
+        .join(tables.match_lookup("home_team_id", "away_team_id"), "match_id")
         .where("team_id IN (home_team_id, away_team_id)")
         .selectExpr("*", f"CASE sign({lead}) WHEN 1 THEN 'leading' WHEN -1 THEN 'trailing' ELSE 'level' END AS state")
     )

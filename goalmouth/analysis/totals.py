@@ -31,15 +31,25 @@ def add_up(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.groupBy(*keys).agg(*named(**ADDED_TOTALS))
 
 
-def season_totals(tables: Tables, *keys: str | Column) -> DataFrame:
-    """Sum the shots whose match and season exist by the given shot columns and `season_name`.
+def as_totals(shots: DataFrame, *columns: str | Column) -> DataFrame:
+    """Give single shots the columns of totals, without summing anything."""
+    return shots.select(*columns, *named(shots="1", goals="CAST(is_goal AS INT)", xg="xg_value"))
+
+
+def season_subtotals(tables: Tables, *keys: str | Column) -> DataFrame:
+    """Give the shots whose match and season exist as `keys`, `season_name` and totals that are still to be added up.
 
     Single shots are never shuffled: where finding the season takes a shuffle, they are first summed per match.
     """
     if tables.stores_season("shots") or tables.has_few_matches():
-        return shot_totals(tables.with_season("shots"), *keys, "season_name")
-    per_match = shot_totals(tables["shots"], *keys, "match_id")
-    return add_up(tables.join_season(per_match), *per_match.columns[: len(keys)], "season_name")
+        return as_totals(tables.with_season("shots"), *keys, "season_name")
+    return tables.join_season(shot_totals(tables["shots"], *keys, "match_id")).drop("match_id")
+
+
+def season_totals(tables: Tables, *keys: str | Column) -> DataFrame:
+    """Sum the shots whose match and season exist by the given shot columns and `season_name`."""
+    subtotals = season_subtotals(tables, *keys)
+    return add_up(subtotals, *(column for column in subtotals.columns if column not in ADDED_TOTALS))
 
 
 def with_team_name(rows: DataFrame, tables: Tables, team_id: str = "team_id", name: str = "team_name") -> DataFrame:

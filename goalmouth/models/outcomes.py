@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -12,90 +10,68 @@ from goalmouth.functions import named
 from goalmouth.operators.groups import has_large_group, map_whole_groups
 from goalmouth.sources.source import Source, open_tables
 
-# Matches with up to this many shots are solved together, as rows of one matrix.
-_MATRIX_SHOTS = 128
-_FFT_LENGTH = 2048
-# This many standard deviations from the mean, a chance is too small for a double.
-_UNDERFLOW_DEVIATIONS = 40
-
+# Matches with up to this many shots are followed shot by shot, which takes quadratic time.
+_STEPWISE_SHOTS = 4096
+# The characteristic function of the goal margin is below 1e-70 beyond this many frequencies.
+_FREQUENCIES = 160
 
-class _Goals(NamedTuple):
-    """`chances[i]` is the chance of `fewest + i` goals."""
 
-    fewest: int
-    chances: np.ndarray
+def _solve_stepwise(shots: pd.DataFrame) -> pd.DataFrame:
+    """Build both sides' goal distributions one shot at a time, for many matches at once.
 
+    Nothing is subtracted, so an impossible result is exactly 0 and a remote one keeps its digits.
+    """
+    shots = shots.iloc[np.repeat(np.arange(len(shots)), shots["shots"])]
+    match, match_ids = pd.factorize(shots["match_id"])
+    side = 2 * match + shots["away"].to_numpy()
+    turn = np.arange(len(side)) - np.searchsorted(side, side)
+    chances = np.zeros((turn.max() + 1, 2 * len(match_ids)))
+    chances[turn, side] = shots["chance"]
 
-def _add(left: _Goals, right: _Goals) -> _Goals:
-    if min(len(left.chances), len(right.chances)) < _FFT_LENGTH:
-        chances = np.convolve(left.chances, right.chances)
-    else:
-        goals = np.arange(len(left.chances) + len(right.chances) - 1)
-        size = 1 << len(goals).bit_length()
-        chances = np.fft.irfft(np.fft.rfft(left.chances, size) * np.fft.rfft(right.chances, size))[goals].clip(0)
-        gap = np.abs(goals - chances @ goals)
-        chances[gap > _UNDERFLOW_DEVIATIONS * np.sqrt(chances @ gap**2)] = 0
-    possible = np.flatnonzero(chances)
-    return _Goals(left.fewest + right.fewest + possible[0], chances[possible[0] : possible[-1] + 1] / chances.sum())
+    goals = np.zeros((len(chances) + 1, 2 * len(match_ids)))
+    goals[0] = 1
+    for taken, chance in enumerate(chances, start=1):
+        scored = goals[:taken] * chance
+        goals[:taken] *= 1 - chance
+        goals[1 : taken + 1] += scored
 
+    def more(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return (own[1:] * other.cumsum(axis=0)[:-1]).sum(axis=0).clip(max=1)
 
-def _goals_from_many(shots: pd.DataFrame) -> _Goals:
-    """Add up any number of shots, doubling equal ones and then merging in pairs."""
-    parts = [_Goals(0, np.ones(1))]
-    for chance, count in shots.groupby("chance")["shots"].sum().items():
-        doubled = _Goals(0, np.array([1 - chance, chance]))
-        while count:
-            if count & 1:
-                parts.append(doubled)
-            count >>= 1
-            doubled = _add(doubled, doubled) if count else doubled
-    while len(parts) > 1:
-        parts = [*map(_add, parts[::2], parts[1::2]), *parts[len(parts) // 2 * 2 :]]
-    return parts[0]
+    home, away = goals[:, ::2], goals[:, 1::2]
+    results = {"p_home": more(home, away), "p_draw": (home * away).sum(axis=0), "p_away": more(away, home)}
+    return pd.DataFrame({"match_id": match_ids, **results})
 
 
-def _results(home: np.ndarray, away: np.ndarray) -> np.ndarray:
-    """Turn goal distributions, one match per row, into chances of a home win, a draw and an away win.
+def _solve_by_transform(shots: pd.DataFrame) -> pd.DataFrame:
+    """Get one huge match's distribution of the goal margin from its characteristic function.
 
-    Nothing is subtracted, so an impossible result is exactly 0.
+    The work depends on the number of distinct xG values, not of shots. Chances are right to about 1e-12.
     """
+    sign, chance, count = np.where(shots["away"], -1, 1), shots["chance"].to_numpy(), shots["shots"].to_numpy()
+    reach = int(10 * np.sqrt((count * chance * (1 - chance)).sum())) + 40
+    margins = round((sign * count * chance).sum()) + np.arange(-reach, reach + 1)
 
-    def more(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-        return (own[:, 1:] * other.cumsum(axis=1)[:, :-1]).sum(axis=1)
+    angle = 2 * np.pi * np.arange(min(reach, _FREQUENCIES) + 1)[:, None] / len(margins)
+    haversine = np.sin(angle / 2) ** 2
+    log_size = (count / 2 * np.log1p(-4 * chance * (1 - chance) * haversine)).sum(axis=1)
+    phase = (sign * count * np.arctan2(chance * np.sin(angle), 1 - 2 * chance * haversine)).sum(axis=1)
+    likelihood = np.fft.irfft(np.exp(log_size - 1j * (phase - angle[:, 0] * margins[0])), len(margins)).clip(0)
 
-    return np.column_stack([more(home, away), (home * away).sum(axis=1), more(away, home)]).clip(0, 1)
-
-
-def _solve_long_match(shots: pd.DataFrame) -> np.ndarray:
-    sides = [_goals_from_many(shots[shots["away"] == away]) for away in (False, True)]
-    longest = max(len(side.chances) for side in sides)
-    goals = np.zeros((2, 2 * longest))
-    for row, side in zip(goals, sides):
-        start = min(side.fewest - min(other.fewest for other in sides), longest)
-        row[start : start + len(side.chances)] = side.chances
-    return _results(goals[:1], goals[1:])[0]
+    certain, possible = sign * count * (chance == 1), sign * count * (chance > 0)
+    likelihood[(margins < np.fmin(certain, possible).sum()) | (margins > np.fmax(certain, possible).sum())] = 0
+    away, draw, home = np.bincount(np.sign(margins) + 1, likelihood, 3)
+    results = {"p_home": home, "p_draw": draw, "p_away": away}
+    return shots[["match_id"]].head(1).assign(**{name: part / (home + draw + away) for name, part in results.items()})
 
 
 def _solve_matches(shots: pd.DataFrame) -> pd.DataFrame:
-    match, match_ids = pd.factorize(shots["match_id"])
-    is_long = np.bincount(match, shots["shots"]) > _MATRIX_SHOTS
-    single = np.repeat(np.arange(len(shots)), np.where(is_long[match], 0, shots["shots"]))
-    side = (2 * match + shots["away"].to_numpy())[single]
-    turn = np.arange(len(side)) - np.searchsorted(side, side)
-
-    chances = np.zeros((turn.max(initial=0) + 1, 2 * len(match_ids)))
-    chances[turn, side] = shots["chance"].to_numpy()[single]
-    goals = np.zeros((len(chances) + 1, 2 * len(match_ids)))
-    goals[0] = 1
-    for taken, chance in enumerate(chances, start=1):
-        scored = goals[:taken] * chance
-        goals[:taken] *= 1 - chance
-        goals[1 : taken + 1] += scored
-
-    results = _results(goals.T[::2], goals.T[1::2])
-    for index in np.flatnonzero(is_long):
-        results[index] = _solve_long_match(shots[match == index])
-    return pd.DataFrame(results, columns=["p_home", "p_draw", "p_away"]).assign(match_id=match_ids)
+    size = shots.groupby("match_id")["shots"].transform("sum").to_numpy()
+    huge = size > _STEPWISE_SHOTS
+    # Matches of similar length share a matrix, so that short ones are not padded to the longest.
+    by_length = shots[~huge].groupby(np.log2(size[~huge].clip(64)).astype(int))
+    solved = [_solve_stepwise(matches) for _, matches in by_length]
+    return pd.concat([*solved, *(_solve_by_transform(match) for _, match in shots[huge].groupby("match_id"))])
 
 
 def match_outcome_probabilities(spark: SparkSession, source: Source) -> DataFrame:

@@ -83,11 +83,12 @@ def learn_shot_xg(spark: SparkSession, source: Source, model_folder: str | None
         learner.fit(_with_features(counts.where(counts["season_name"] != latest))).save(f"{run}/model")
 
     scored = score_shots(tables.of_season(latest).with_season("shots"), model_folder)
+    scored = materialize(scored.select("shot_id", "is_goal", "model_xg", "xg_value"))
     losses = named(shots="count(*)", model_log_loss=_log_loss("model_xg"), provider_log_loss=_log_loss("xg_value"))
     evaluation = {"season_name": latest, **scored.select(*losses).first().asDict()}
     Folder(spark, run).create("evaluation.json", json.dumps(evaluation))
     log.info("shot model on its unseen season: %s", evaluation)
-    return scored.select("shot_id", "is_goal", "model_xg")
+    return scored.drop("xg_value")
 
 
 def _pool_adjacent_violators(values: pd.DataFrame) -> pd.DataFrame:

@@ -35,15 +35,16 @@ _STATEMENT = re.compile(rf"""(?:{_COMMENT}|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`
 _NOTHING_TO_RUN = re.compile(rf"(?>{_COMMENT}|\s)*", re.DOTALL)
 
 
-def publish(spark: SparkSession, source: Source) -> None:
-    """Register the six tables and five views in the session, replacing earlier definitions.
+def publish(spark: SparkSession, source: Source, views: Collection[str] = tuple(VIEWS)) -> None:
+    """Register the six tables and the given views in the session, and redefine views that it already has.
 
     `matches` is a second name for `league_matches`. Loads in this session keep a published warehouse
     current; to see a load made elsewhere, publish again.
     """
     tables = open_tables(spark, source)
+    names = [name for name in VIEWS if name in views or spark.catalog.tableExists(name)]
     frames = {name: tables[name] for name in WAREHOUSE_TABLES} | {"matches": tables["league_matches"]}
-    frames.update(zip(VIEWS, run_together(spark, [partial(view, spark, tables) for view in VIEWS.values()])))
+    frames.update(zip(names, run_together(spark, [partial(VIEWS[name], spark, tables) for name in names])))
     for name, frame in frames.items():
         frame.createOrReplaceTempView(name)
     spark.conf.set(_PUBLISHED_ROOT_SETTING, tables.root if isinstance(tables, Warehouse) else "")
@@ -52,7 +53,7 @@ def publish(spark: SparkSession, source: Source) -> None:
 def follow_commit(warehouse: Warehouse) -> Warehouse:
     """Point the session's views at a newly committed version, if they show that warehouse."""
     if warehouse.spark.conf.get(_PUBLISHED_ROOT_SETTING, "") == warehouse.root:
-        publish(warehouse.spark, warehouse)
+        publish(warehouse.spark, warehouse, views=())
     return warehouse
 
 
@@ -60,7 +61,8 @@ def run_sql(
     spark: SparkSession, source: Source, text: str, args: Mapping[str, Any] | None = None
 ) -> Iterator[DataFrame]:
     """Run statements separated by semicolons over the latest state of `source`, binding `:name` to `args`."""
-    publish(spark, source)
+    # Defining the form view counts every team's shots, so views that the text does not name are left out.
+    publish(spark, source, [name for name in VIEWS if name in text.lower()])
     for statement in _STATEMENT.findall(text):
         if not _NOTHING_TO_RUN.fullmatch(statement):
             yield spark.sql(statement, args=dict(args or {}))

@@ -56,6 +56,7 @@ def test_outcomes_of_certain_one_sided_and_enormous_matches(spark, limit_groups)
         [(False, 0.3)] * 200,
         [(True, 1.0)] * 150 + [(False, 0.9)] * 149,
         [(index % 2 == 0, (4000 + index // 2 % 2001) / 10000) for index in range(30_001)],
+        [(True, 0.0001)] * 5000 + [(True, 1.0), (False, 1.0), (False, 0.0)],
     ]
     fixtures = [{"match_id": number, "home_team_id": 1, "away_team_id": 0} for number in range(len(matches))]
     shots = [
@@ -66,7 +67,7 @@ def test_outcomes_of_certain_one_sided_and_enormous_matches(spark, limit_groups)
     tables = {"league_matches": table(spark, "league_matches", *fixtures), "shots": table(spark, "shots", *shots)}
     found = sorted(outcomes.match_outcome_probabilities(spark, tables).collect())
     assert_same_rows(found, [(number, *result_chances(attempts)) for number, attempts in enumerate(matches)])
-    assert found[0].p_away == found[1].p_home == found[2].p_draw == found[2].p_away == 0
+    assert found[0].p_away == found[1].p_home == found[2].p_draw == found[2].p_away == found[4].p_away == 0
 
 
 @pytest.mark.parametrize(("limit", "iterations"), [(10_000, 20), (40, 3)])
