@@ -8,6 +8,7 @@ accepted and skipped, by reason, and keeps those counts in its commit record.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,11 +16,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalmouth.functions import named
 from goalmouth.ingest.clean import clean_datasets
 from goalmouth.ingest.resolve import CHANGES, LOAD_STEPS, player_changes
 from goalmouth.ingest.rules import RuleReport, check_rules
-from goalmouth.operators.merge import stack
 from goalmouth.plans.delivery import read_clean_files
 from goalmouth.plans.views import follow_commit
 from goalmouth.schema import WAREHOUSE_TABLES
@@ -32,6 +31,7 @@ log = logging.getLogger(__name__)
 
 # Delivered rows per table and outcome, like {"shots": {"accepted": 950, "no_team": 3}}.
 Outcomes = dict[str, dict[str, int]]
+AfterStep = Callable[[Sequence[str]], None]
 
 
 @dataclass(frozen=True)
@@ -65,11 +65,23 @@ def merge_tables(draft: Warehouse, clean: Tables, names: Sequence[str]) -> tuple
     return draft.with_segments(dict(zip(names, segments))), dict(zip(names, outcomes))
 
 
+def _merge_all(
+    warehouse: Warehouse, clean: Tables, delivery_name: str, after_step: AfterStep
+) -> tuple[Warehouse, Outcomes]:
+    """Merge step by step, saving each, and skip the steps that an earlier try on this version has saved."""
+    progress = CommitLog(warehouse.spark, f"{warehouse.root}/_progress/{delivery_name}/{warehouse.version}")
+    steps_saved, saved = progress.latest()
+    draft, outcomes = warehouse.with_listing(saved.get("tables", {})), saved.get("outcomes", {})
+    for step in range(steps_saved, len(LOAD_STEPS)):
+        draft, counted = merge_tables(draft, clean, LOAD_STEPS[step])
+        outcomes |= counted
+        progress.publish({"tables": draft.listing(), "outcomes": outcomes}, after=step)
+        after_step(LOAD_STEPS[step])
+    return draft, outcomes
+
+
 def load(
-    warehouse: Warehouse,
-    clean: Tables,
-    delivery_name: str | None = None,
-    after_step: Callable[[Sequence[str]], None] = lambda tables: None,
+    warehouse: Warehouse, clean: Tables, delivery_name: str | None = None, after_step: AfterStep = lambda tables: None
 ) -> LoadResult:
     """Merge a cleaned delivery into all six tables, check the rules and publish if they hold.
 
@@ -77,21 +89,7 @@ def load(
     `delivery_name`, which must stand for exactly this delivery, it then skips the steps it had finished.
     `after_step` is told which tables were just merged.
     """
-    draft, outcomes = warehouse, {}
-    progress = None
-    if delivery_name:
-        progress = CommitLog(warehouse.spark, f"{warehouse.root}/_progress/{delivery_name}/{warehouse.version}")
-        saved = progress.latest().content
-        draft, outcomes = warehouse.with_listing(saved.get("tables", {})), saved.get("outcomes", {})
-
-    for steps_done, names in enumerate(LOAD_STEPS):
-        if not outcomes.keys() >= set(names):
-            draft, counted = merge_tables(draft, clean, names)
-            outcomes |= counted
-            if progress:
-                progress.publish({"tables": draft.listing(), "outcomes": outcomes}, after=steps_done)
-            after_step(names)
-
+    draft, outcomes = _merge_all(warehouse, clean, delivery_name or uuid.uuid4().hex, after_step)
     # New rows have unseen keys and nothing is removed, so rows that passed before cannot fail now.
     rules = check_rules(warehouse.spark, draft.added_since(warehouse) if warehouse.checked else draft, parents=draft)
     merged = follow_commit(draft.commit(checked=True, report=outcomes)) if rules.holds else draft
@@ -100,18 +98,14 @@ def load(
 
 def load_clean_files(spark: SparkSession, folder: str, root: str) -> LoadResult:
     """Load a folder of clean datasets into the warehouse at `root`, resuming a stopped load of the same files."""
-    return load(Warehouse.open(spark, root), read_clean_files(spark, folder), current_run(spark, folder))
+    run = current_run(spark, folder)
+    return load(Warehouse.open(spark, root), read_clean_files(spark, f"{folder}/{run}" if run else folder), run)
 
 
-def count_rows(spark: SparkSession, **states: Tables) -> DataFrame:
-    """Count the six tables' rows in several states of a warehouse: one row per table, one column per state."""
-    rows = [
-        tables[name].selectExpr(f"'{name}' AS table_name", f"1 AS {state}")
-        for state, tables in states.items()
-        for name in WAREHOUSE_TABLES
-    ]
-    every_table = literal_table(spark, [[name] for name in WAREHOUSE_TABLES], table_name="string")
-    return stack([every_table, *rows]).groupBy("table_name").agg(*named(**{name: f"count({name})" for name in states}))
+def count_rows(warehouse: Warehouse) -> dict[str, int]:
+    """Count the rows of each table."""
+    counts = run_together(warehouse.spark, [warehouse[name].count for name in WAREHOUSE_TABLES])
+    return dict(zip(WAREHOUSE_TABLES, counts))
 
 
 def working_copy(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
@@ -123,9 +117,17 @@ def load_warehouse(spark: SparkSession, folder: str, root: str | None = None) ->
     """Clean a delivery and load it, all or nothing; tell per table what it had, would gain and has now."""
     before = working_copy(spark, folder, root)
     result = load(before, clean_datasets(spark, folder))
-    counts = count_rows(spark, rows_before=before, merged=result.merged, rows_after=Warehouse.open(spark, before.root))
-    gain = named(rows_new="merged - rows_before", committed=str(result.committed))
-    return counts.select("table_name", "rows_before", *gain, "rows_after")
+    states = (before, result.merged, Warehouse.open(spark, before.root))
+    had, merged, has = run_together(spark, [partial(count_rows, state) for state in states])
+    return literal_table(
+        spark,
+        [(name, had[name], merged[name] - had[name], result.committed, has[name]) for name in WAREHOUSE_TABLES],
+        table_name="string",
+        rows_before="bigint",
+        rows_new="bigint",
+        committed="boolean",
+        rows_after="bigint",
+    )
 
 
 def _load_alone(before: Warehouse, clean: Tables, name: str) -> Warehouse:

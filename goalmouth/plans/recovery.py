@@ -12,6 +12,7 @@ from goalmouth.ingest.clean import clean_datasets
 from goalmouth.operators.merge import stack
 from goalmouth.plans.load import count_rows, load, working_copy
 from goalmouth.schema import WAREHOUSE_TABLES
+from goalmouth.session import literal_table
 from goalmouth.sources.tables import Tables
 from goalmouth.sources.warehouse import Warehouse
 
@@ -46,7 +47,8 @@ def count_changed_rows(before: Tables, after: Tables) -> DataFrame:
 def compare_states(before: Warehouse, after: Warehouse) -> DataFrame:
     """Give each table's `row_count` afterwards and its `rows_changed`. Files that both states share cannot differ."""
     changed = count_changed_rows(before.added_since(after), after.added_since(before))
-    return count_rows(after.spark, row_count=after).join(changed, "table_name", "left").fillna(0)
+    sizes = literal_table(after.spark, count_rows(after).items(), table_name="string", row_count="bigint")
+    return sizes.join(changed, "table_name", "left").fillna(0)
 
 
 def load_restart(spark: SparkSession, folder: str, stop_after: str = "league_matches") -> DataFrame:

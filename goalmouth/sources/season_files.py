@@ -17,7 +17,7 @@ from goalmouth.functions import quoted
 from goalmouth.functions.text import without_marker
 from goalmouth.operators.merge import stack
 from goalmouth.schema import RAW_DATASETS
-from goalmouth.session import run_together
+from goalmouth.session import empty_table, run_together
 from goalmouth.sources.commits import current_output, replacing
 from goalmouth.sources.csv_files import csv_writer, read_csv_text, with_types
 from goalmouth.sources.files import NULL_PARTITION, Folder
@@ -45,6 +45,19 @@ def write_delivery(spark: SparkSession, raw: Tables, folder: str) -> None:
         run_together(spark, [partial(write_season_files, raw[f"raw_{name}"], run, name) for name in RAW_DATASETS])
 
 
+def _find_files(files: Folder, dataset: str, seasons: Iterable[str] | None) -> dict[str, str]:
+    """Give the file name of each wanted season, in season order."""
+    prefix = f"{dataset}_"
+    names = [name for name in files.names() if name.startswith(prefix)]
+    found = {unquote(name.removeprefix(prefix).removesuffix(".csv")): name for name in names}
+    labels = sorted(found if seasons is None else set(seasons))
+    missing = [label for label in labels if label not in found]
+    # A dataset that was written without any rows has no seasons, but it is not missing.
+    if missing or (not labels and not files.exists(f"_written/{dataset}")):
+        raise FileNotFoundError(f"no {dataset} file for {', '.join(missing) or 'any season'} in {files.path}")
+    return {label: found[label] for label in labels}
+
+
 def read_season_files(
     spark: SparkSession,
     folder: str,
@@ -58,23 +71,14 @@ def read_season_files(
     become null. `defaults` fills columns that the files lack, such as `league` in a delivery for one
     league; without `row_no`, rows are numbered as they are read. A season with no file is an error.
     """
-    files, prefix = Folder(spark, current_output(spark, folder)), f"{dataset}_"
-    found = {
-        unquote(name.removeprefix(prefix).removesuffix(".csv")): name
-        for name in files.names()
-        if name.startswith(prefix)
-    }
-    labels = sorted(found if seasons is None else set(seasons))
-    missing = [label for label in labels if label not in found]
-    # A dataset that was written without any rows has no seasons, but it is not missing.
-    if missing or (not labels and not files.exists(f"_written/{dataset}")):
-        raise FileNotFoundError(f"no {dataset} file for {', '.join(missing) or 'any season'} in {folder}")
-
-    parts = [read_csv_text(spark, files, found[label]).withColumn("season_label", F.lit(label)) for label in labels]
-    text = stack(parts) if parts else spark.range(0).select()
+    files = Folder(spark, current_output(spark, folder))
+    parts = [
+        read_csv_text(spark, files, name).withColumn("season_label", F.lit(label))
+        for label, name in _find_files(files, dataset, seasons).items()
+    ]
+    text = stack(parts or [empty_table(spark, "season_label string")])
     cells = [quoted(column) for column in text.columns if column != "season_label"]
-    labelled = ["season_label"] if parts else []
-    text = text.selectExpr(*labelled, *(f"{without_marker(cell)} AS {cell}" for cell in cells))
+    text = text.selectExpr("season_label", *(f"{without_marker(cell)} AS {cell}" for cell in cells))
     fillers = {"row_no": F.monotonically_increasing_id().cast("string")}
     fillers.update({column: F.lit(value) for column, value in (defaults or {}).items()})
     types = RAW_DATASETS[dataset]
