@@ -14,6 +14,7 @@ from goalmouth.functions.football import IS_GOAL, IS_OWN_GOAL, last_club, primar
 from goalmouth.functions.numbers import four_places, parse_number
 from goalmouth.functions.text import parse_time, without_marker
 from goalmouth.operators.merge import first_per_key
+from goalmouth.operators.sizes import spread_if_compact
 from goalmouth.schema import CLEAN_DATASETS, RAW_DATASETS
 from goalmouth.sources.source import Source, open_tables
 from goalmouth.sources.tables import Tables
@@ -29,7 +30,7 @@ SEASON_CALENDAR: Calendar = {
 
 # The keys of the delivered dicts, and what stands in for an absent key or an unreadable cell.
 _CLUB = {"id": "0", "title": "", "short_title": ""}
-_PER_SIDE = {"h": "0", "a": "0"}
+_SIDES = {"h": "0", "a": "0"}
 _FORECAST = {"w": "0", "d": "0", "l": "0"}
 _PRESSING = {"att": "0", "def": "0"}
 
@@ -83,6 +84,10 @@ def clean_players(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _decoded(spark: SparkSession, source: Source, table: str, **dicts: Mapping[str, str]) -> DataFrame:
+    return decode_dict_columns(spread_if_compact(open_tables(spark, source)[table], "row_no"), **dicts)
+
+
 def _club(side: str) -> tuple[str, str, str]:
     return parse_number(f"{side}.id", "bigint"), f"{side}.title", f"{side}.short_title"
 
@@ -92,8 +97,7 @@ def clean_matches(spark: SparkSession, source: Source) -> DataFrame:
 
     An unreadable cell or an absent key gives 0 or empty text; None, as in unplayed fixtures, gives null.
     """
-    raw = open_tables(spark, source)["raw_matches"]
-    decoded = decode_dict_columns(raw, h=_CLUB, a=_CLUB, goals=_PER_SIDE, xg=_PER_SIDE, forecast=_FORECAST)
+    decoded = _decoded(spark, source, "raw_matches", h=_CLUB, a=_CLUB, goals=_SIDES, xg=_SIDES, forecast=_FORECAST)
     columns = {f"forecast_{key}": four_places(parse_number(f"forecast.{key}", "double")) for key in "wdl"}
     for side, key in (("home", "h"), ("away", "a")):
         columns.update(zip((f"{side}_team_id", f"{side}_team_name", f"{side}_team_short"), _club(key)))
@@ -106,7 +110,7 @@ def clean_matches(spark: SparkSession, source: Source) -> DataFrame:
 def clean_team_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Clean raw team match figures: decode the pressing dicts, read times and round measures."""
     dicts = {"ppda": _PRESSING, "ppda_allowed": _PRESSING}
-    decoded = decode_dict_columns(open_tables(spark, source)["raw_team_stats"], **dicts)
+    decoded = _decoded(spark, source, "raw_team_stats", **dicts)
     pressing = {f"{name}_{key}": parse_number(f"{name}.{key}", "int") for name in dicts for key in _PRESSING}
     return _cleaned(decoded, "team_stats", {}, **pressing, match_date=parse_time("date"), season_name=_SEASON_NAME)
 
@@ -119,7 +123,7 @@ def build_team_master(spark: SparkSession, source: Source) -> DataFrame:
         return f"""struct({team_id} AS team_id, {title} AS team_name, {short_title} AS short_name,
             {side == "a"} AS away)"""
 
-    decoded = decode_dict_columns(open_tables(spark, source)["raw_matches"], h=_CLUB, a=_CLUB)
+    decoded = _decoded(spark, source, "raw_matches", h=_CLUB, a=_CLUB)
     mentions = decoded.selectExpr(f"inline(array({mention('h')}, {mention('a')}))", "country", "league", "row_no")
     clubs = first_per_key(mentions.where("team_id IS NOT NULL"), ["team_id"], ["away", "row_no"])
     return clubs.select(*CLEAN_DATASETS["teams_master"]).orderBy("team_id")

@@ -9,6 +9,7 @@ from goalmouth.functions import named, quoted
 from goalmouth.functions.dict_text import decode_dict_maps
 from goalmouth.functions.text import without_marker
 from goalmouth.operators.merge import stack
+from goalmouth.operators.sizes import spread_if_compact
 from goalmouth.schema import RAW_DATASETS
 from goalmouth.sources.source import Source, open_tables
 
@@ -81,7 +82,9 @@ def profile_multi_club_players(spark: SparkSession, source: Source) -> DataFrame
 
 def profile_dict_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Count per dict text column the cells that hold each key, and those that are missing, broken or empty."""
-    cells = _cells(spark, source, DICT_COLUMNS).selectExpr("*", "value IS NULL AS missing")
+    tables = open_tables(spark, source)
+    spread = {f"raw_{dataset}": spread_if_compact(tables[f"raw_{dataset}"], "row_no") for dataset in DICT_COLUMNS}
+    cells = _cells(spark, spread, DICT_COLUMNS).selectExpr("*", "value IS NULL AS missing")
     status = """CASE WHEN missing THEN 'missing' WHEN value IS NULL THEN 'broken'
         WHEN size(value) = 0 THEN 'empty' ELSE 'present' END"""
     return (

@@ -1,4 +1,4 @@
-"""Joins to lookups that may be small enough to broadcast, or large and met by hot keys."""
+"""Joins that Spark would plan badly by itself: to a grouped lookup, and to a short list of keys."""
 
 from __future__ import annotations
 
@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 _MAX_LISTED_KEYS = 1000
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Tell whether a stored table's files are within the session's broadcast threshold."""
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def join_grouped(rows: DataFrame, grouped: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows whose keys may be hot to a lookup that was just grouped by those keys.
 

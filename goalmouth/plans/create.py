@@ -21,7 +21,7 @@ _XG_COLUMNS = {"league_matches": "home_xg", "shots": "xg_value", "team_match_sta
 def _rewritten(warehouse: Warehouse, tables: Tables) -> Warehouse:
     def write(name: str) -> list[Segment]:
         rows = tables.with_season(name, "left") if name in SEASONAL_TABLES else tables[name]
-        return [warehouse.write_segment(name, rows)]
+        return [warehouse.write_segment(name, rows, bulk=True)]
 
     segments = run_together(warehouse.spark, [partial(write, name) for name in WAREHOUSE_TABLES])
     return warehouse.with_segments(dict(zip(WAREHOUSE_TABLES, segments)))

@@ -8,7 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalmouth.operators.joins import fits_broadcast
+from goalmouth.operators.sizes import fits_broadcast
 from goalmouth.schema import WAREHOUSE_TABLES, ddl
 
 # The tables whose rows each belong to one season.

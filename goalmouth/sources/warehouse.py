@@ -23,7 +23,8 @@ from goalmouth.sources.commits import CommitLog
 from goalmouth.sources.files import NULL_PARTITION, Folder
 from goalmouth.sources.tables import SEASONAL_TABLES, Tables, parquet_path
 
-# Files cover narrow ranges of these columns, so Parquet statistics skip most files in a lookup by them.
+# Files cover narrow ranges of these columns, so Parquet's statistics skip most files in a lookup by match,
+# and its dictionaries skip those without a wanted team.
 # Each list ends in the table's key, which lets a very large match spread over several files.
 _FILE_ORDER = {
     "seasons": ("season_name", "season_id"),

@@ -9,11 +9,12 @@ import pytest
 from goalmouth.operators.clusters import k_means
 from goalmouth.operators.graphs import connected_components, count_partners
 from goalmouth.operators.groups import map_whole_groups, split_by_group_size
-from goalmouth.operators.joins import fits_broadcast, join_grouped, keep_keys
+from goalmouth.operators.joins import join_grouped, keep_keys
 from goalmouth.operators.merge import first_per_key, last_per_key, unseen, upsert
 from goalmouth.operators.neighbours import nearest_neighbours
 from goalmouth.operators.numbering import with_position
 from goalmouth.operators.ordered import over_ordered_groups
+from goalmouth.operators.sizes import fits_broadcast, spread_if_compact
 from goalmouth.session import literal_table
 from tests.support import assert_same_rows, physical_plan, settings, values
 
@@ -39,6 +40,13 @@ def test_only_tables_within_the_threshold_fit_a_broadcast(spark):
         assert fits_broadcast(spark.range(100)) and not fits_broadcast(spark.range(1000))
 
 
+def test_tiny_and_large_tables_are_never_spread(spark):
+    for rows in (spark.range(10), spark.range(10**12)):
+        assert spread_if_compact(rows, "id") is rows
+    compact = spread_if_compact(spark.range(40_000, numPartitions=1), "id")
+    assert compact.rdd.getNumPartitions() == min(3, spark.sparkContext.defaultParallelism)
+
+
 def test_a_hot_key_is_split_in_a_join_to_a_grouped_lookup(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     as_on_a_cluster = {

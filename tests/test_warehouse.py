@@ -1,5 +1,6 @@
 """Creating, loading, publishing and refreshing the warehouse."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from goalmouth.analysis import players, players_sql, reports, reports_sql
@@ -10,7 +11,7 @@ from goalmouth.schema import WAREHOUSE_TABLES
 from goalmouth.sources.source import open_tables
 from goalmouth.sources.tables import Tables
 from goalmouth.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, small_delivery, table, values
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, settings, small_delivery, table, values
 
 
 def changed_rows(before, after):
@@ -43,6 +44,16 @@ def test_one_season_is_read_without_opening_the_files_of_others(spark, small_dat
     assert_matches_sql(summary, small_data, reports_sql.REPORT_TEAM_SUMMARY)
 
 
+def test_the_files_of_a_season_cover_separate_ranges_of_matches(spark, small_data, tmp_path):
+    stored = open_tables(spark, small_data)
+    scattered = {name: stored[name].repartition(4, table.key) for name, table in WAREHOUSE_TABLES.items()}
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        create.create_warehouse(spark, scattered, str(tmp_path))
+    files = sorted(tmp_path.glob("shots/*/season_name=2024*/*.parquet"))
+    match_ids = [match_id for path in files for match_id in pq.ParquetFile(path).read()["match_id"].to_pylist()]
+    assert len(files) > 1 and match_ids == sorted(match_ids)
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
