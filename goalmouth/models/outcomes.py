@@ -48,6 +48,7 @@ def _solve_by_transform(shots: pd.DataFrame) -> pd.DataFrame:
 
     The work depends on the number of distinct xG values, not of shots. Chances are right to about 1e-12.
     """
+    shots = shots.groupby(["match_id", "away", "chance"], as_index=False)["shots"].sum()
     sign, chance, count = np.where(shots["away"], -1, 1), shots["chance"].to_numpy(), shots["shots"].to_numpy()
     reach = int(10 * np.sqrt((count * chance * (1 - chance)).sum())) + 40
     margins = round((sign * count * chance).sum()) + np.arange(-reach, reach + 1)

@@ -49,8 +49,9 @@ def test_outcome_probabilities(spark, unruly_data, limit_groups, limit):
     assert_same_rows(values(outcomes.match_outcome_probabilities(spark, unruly_data)), expected)
 
 
-def test_outcomes_of_certain_one_sided_and_enormous_matches(spark, limit_groups):
-    limit_groups(1000)
+@pytest.mark.parametrize("limit", [100_000, 1000])
+def test_outcomes_of_certain_one_sided_and_enormous_matches(spark, limit_groups, limit):
+    limit_groups(limit)
     matches = [
         [(True, 1.0), (False, 0.5)],
         [(False, 0.3)] * 200,
