@@ -16,10 +16,10 @@ from goalmouth.operators.groups import group_limit
 from goalmouth.operators.joins import join_grouped
 from goalmouth.session import materialize
 
-_EDGES = "high bigint, low bigint"
+EDGES = "high bigint, low bigint"
 
 
-def _to_stars(edges: pd.DataFrame) -> pd.DataFrame:
+def to_stars(edges: pd.DataFrame) -> pd.DataFrame:
     """Replace some edges by as few as connect the same nodes: one from each node to its lowest relative."""
     nodes, ends = np.unique(edges[["high", "low"]].to_numpy(), return_inverse=True)
     ends = ends.reshape(-1, 2)
@@ -47,23 +47,28 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(*named(unsettled="sum(down) > 0 AND count(*) > 1")).where("unsettled").isEmpty()
 
 
-def connected_components(memberships: DataFrame) -> DataFrame:
-    """Give every `node` the lowest node that any chain of links leads to, as `component`.
+def lowest_relatives(edges: DataFrame) -> DataFrame:
+    """Reduce edges (`high` > `low`) to one per node, leading to the lowest node of its component.
 
     Each pass solves batches of edges that fit in a task and then shortens the chains between batches, so
     the number of passes grows with the logarithm of the longest chain.
     """
-    limit = group_limit(memberships.sparkSession)
-    anchors = memberships.groupBy("link").agg(*named(low="min(node)"))
-    spokes = join_grouped(memberships, anchors, ["link"]).where("node > low")
-    edges = materialize(spokes.selectExpr("node AS high", "low").distinct())
+    limit = group_limit(edges.sparkSession)
+    edges = materialize(edges.distinct())
     while True:
         batches = max(math.ceil(edges.count() / limit), 1)
-        edges = edges.groupBy(*named(batch=f"pmod(xxhash64(high, low), {batches})")).applyInPandas(_to_stars, _EDGES)
+        edges = edges.groupBy(*named(batch=f"pmod(xxhash64(high, low), {batches})")).applyInPandas(to_stars, EDGES)
         edges = materialize(edges)
         if batches == 1 or _are_stars(edges):
-            break
+            return edges
         edges = materialize(_shorten(edges))
+
+
+def connected_components(memberships: DataFrame) -> DataFrame:
+    """Give every `node` the lowest node that any chain of links leads to, as `component`."""
+    anchors = memberships.groupBy("link").agg(*named(low="min(node)"))
+    spokes = join_grouped(memberships, anchors, ["link"]).where("node > low")
+    edges = lowest_relatives(spokes.selectExpr("node AS high", "low"))
     nodes = memberships.select("node").distinct()
     labelled = nodes.join(edges.withColumnRenamed("high", "node"), "node", "left")
     return labelled.selectExpr("node", "coalesce(low, node) AS component")

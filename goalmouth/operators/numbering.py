@@ -1,10 +1,10 @@
-"""Row numbers over a whole table without a single-partition window."""
+"""Row numbers and running totals over a whole table without a single-partition window."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalmouth.functions import named
@@ -27,3 +27,13 @@ def with_position(rows: DataFrame, order: Sequence[str | Column], name: str) ->
     shifts = sizes.selectExpr("_range", "sum(size) OVER (ORDER BY _range) - size - lowest AS _shift")
     shifted = ranges.join(shifts.hint("broadcast"), "_range").withColumn(name, F.expr(f"{name} + _shift"))
     return shifted.drop("_range", "_shift")
+
+
+def with_total_before(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add the sum of `value` over all rows with a lower `key`, which is unique. It works as `with_position` does."""
+    ranges = materialize(rows.repartitionByRange(key).withColumn("_range", F.spark_partition_id()))
+    sizes = ranges.groupBy("_range").agg(F.sum(value).alias("size"))
+    shifts = sizes.selectExpr("_range", "sum(size) OVER (ORDER BY _range) - size AS _shift")
+    within = F.sum(value).over(Window.partitionBy("_range").orderBy(key)) - F.col(value)
+    shifted = ranges.join(shifts.hint("broadcast"), "_range").withColumn(name, within + F.col("_shift"))
+    return shifted.drop("_range", "_shift")

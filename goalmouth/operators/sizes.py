@@ -1,10 +1,16 @@
-"""Choices that depend on how large a stored table is, which Spark knows without reading it."""
+"""Choices of plan that depend on how large a table is."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from goalmouth.session import materialize
 
 _BYTES_WORTH_A_TASK = 100_000
+_BYTES_PER_HASHED_ROW = 48
+
+LOOKUP_LIMIT_SETTING = "spark.goalmouth.maxLookupBytes"
+DEFAULT_LOOKUP_LIMIT = 16 << 20
 
 
 def _stored_bytes(table: DataFrame) -> int:
@@ -16,6 +22,21 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _stored_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def lookup_limit(spark: SparkSession) -> int:
+    """Return the most bytes of a computed lookup that may be sent to every task."""
+    return int(spark.conf.get(LOOKUP_LIMIT_SETTING, str(DEFAULT_LOOKUP_LIMIT)))
+
+
+def measured_lookup(rows: DataFrame) -> DataFrame:
+    """Compute a join's lookup side once and measure it. Within the limit it is broadcast.
+
+    A larger one enters the join through a shuffle of its own, which lets Spark split the hot keys.
+    """
+    rows = materialize(rows)
+    size = rows.selectExpr(f"sum(octet_length(CAST(struct(*) AS STRING)) + {_BYTES_PER_HASHED_ROW})").first()[0]
+    return rows.hint("broadcast" if (size or 0) <= lookup_limit(rows.sparkSession) else "merge")
+
+
 def spread_if_compact(table: DataFrame, key: str) -> DataFrame:
     """Spread a table over more tasks if its files are so small that a scan would leave most cores idle.
 

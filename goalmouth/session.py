@@ -71,6 +71,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, but as a Parquet table: smaller on disk, and each use reads only its own columns."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], **types: str) -> DataFrame:
     """Make a DataFrame from a few summary rows. Through Arrow it is part of the plan and needs no Python task."""
     schema = StructType.fromDDL(ddl(types))
