@@ -160,7 +160,7 @@ def _body(block: bytes, content_type: str | None, stated_digest: str | None, fau
 def _parse_files(paths: Iterator[tuple]) -> Iterator[tuple]:
     for (path,) in paths:
         with io.BufferedReader(open_file(path), 1 << 20) as file:
-            stream = io.BufferedReader(gzip.GzipFile(fileobj=file), 1 << 16) if file.peek(2)[:2] == b"\x1f\x8b" else file
+            stream = gzip.GzipFile(fileobj=file) if file.peek(2)[:2] == b"\x1f\x8b" else file
             for fields, block, fault in read_records(stream):
                 kind, record_id = fields.get("warc-type"), fields.get("warc-record-id")
                 if kind not in ("response", "resource", "revisit", "continuation") and not fault:
