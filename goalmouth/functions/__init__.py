@@ -18,3 +18,8 @@ def named(**expressions: str) -> list[Column]:
 def quoted(name: str) -> str:
     """Quote a column name that may hold any character."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate `value` once, as `name` in `body`. Spark would otherwise compute it anew wherever it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -11,23 +11,23 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from goalmouth.functions import let
 from goalmouth.functions.json_text import parse_json, whole_value
 
 # In these patterns \x27 is the single quote, which cannot stand inside a raw SQL string.
 _STRING = r'(?:\x27(?:[^\x27\\\r\n]++|\\(?s:.))*+\x27|"(?:[^"\\\r\n]++|\\(?s:.))*+")'
-_ONLY_LITERALS = rf"\A\s*+(?=\{{)(?:{_STRING}|[-\d.eE+\s:,}}\]]++|[{{\[](?!\s*+,)|None|True|False)*+\z"
+_DIGITS = r"\d(?:_?\d)*+"
+_DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][-+]?{_DIGITS})?"
+_NUMBER = rf"(?:[-+]\s*+)?(?:0[xX](?:_?\p{{XDigit}})++|0[oO](?:_?[0-7])++|0[bB](?:_?[01])++|{_DECIMAL})"
+_SCALAR = rf"(?:[uUbB]?{_STRING}|{_NUMBER}|None|True|False)"
+_SCALARS = rf"(?:\s*+{_SCALAR}\s*+(?:,|(?=[)}}])))++\s*+"
+# A flat set, and a flat tuple that is a key, are taken as one token.
+_TOKEN = rf"{_SCALAR}|\{{{_SCALARS}\}}|\({_SCALARS}\)(?=\s*+:)|\S"
 # Nearly every cell: flat, without escapes, and with None only as a value. It needs no further patterns.
-_PLAIN = r'\A\{(?:[-\d. :]++|\x27(?:[^\x27\\\r\nN]++|N(?!one))*+\x27|, (?=\x27)|None)*+\}\z'
+_PLAIN_STRING = r"\x27(?:[^\x27\\\r\nN]++|N(?!one))*+\x27"
+_PLAIN = rf"\A\{{(?:{_PLAIN_STRING}: (?:{_PLAIN_STRING}|None|-?(?:0|[1-9]\d*+)(?:\.\d++)?)(?:, (?=\x27))?)*+\}}\z"
 _ESCAPE_OR_REST = r"\\(?:x\p{XDigit}{2}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}|(?s:.))|[^\\]++"
 
-_WORDS_IN_JSON = {"None": "null", "True": '"True"', "False": '"False"'}
-
-
-def _outside_strings(text: str, first: str, pattern: str, replacement: str) -> str:
-    """Replace `pattern`, which starts with the character `first`, wherever it is not inside quotes."""
-    skipped = rf'\G((?:[^\x27"{first}]++|{_STRING}|(?!{pattern}){first})*+)'
-    return f"regexp_replace({text}, r'{skipped}{pattern}', '$1{replacement}')"
-
 
 def _json_escapes(text: str) -> str:
     """Respell the backslash escapes that JSON lacks. One that Python does not know keeps its backslash."""
@@ -45,13 +45,41 @@ def _json_escapes(text: str) -> str:
     return rf"IF(contains({text}, '\\'), array_join(transform({pieces}, piece -> {respelt}), ''), {text})"
 
 
+def _json_number(token: str) -> str:
+    """Respell a Python number, such as +1, .5, 1., 1_000 or 0x1F."""
+    unsigned = r"""CASE WHEN digits RLIKE '^0[xob]'
+        THEN conv(substr(digits, 3), CASE substr(digits, 2, 1) WHEN 'x' THEN 16 WHEN 'o' THEN 8 ELSE 2 END, 10)
+        WHEN digits RLIKE '[.e]|^0+$'
+        THEN regexp_replace(regexp_replace('0' || digits, r'^0+(?=\d)', ''), r'\.(?!\d)', '.0')
+        ELSE digits END"""
+    signed = f"""IF(digits RLIKE '^0(x.{{17}}|o.{{22}}|b.{{65}})', '"' || digits || '"',
+        IF(startswith({token}, '-'), '-', '') || {unsigned})"""
+    return let("digits", rf"lower(regexp_replace({token}, r'^[-+]\s*|_', ''))", signed)
+
+
+def _json_tokens(tokens: str) -> str:
+    """Respell a literal's tokens. One that Python would refuse stays as it is, for the JSON reader to refuse."""
+    is_key, scalar = f"get({tokens}, i + 1) <=> ':'", r"""r'\A[-+.\w\x27"]'"""
+    respelt = rf"""CASE
+        WHEN token RLIKE r'\A[uUbB]?[\x27"].' THEN regexp_replace(token, r'\A\w', '')
+        WHEN token RLIKE r'\A[-+.\s]*+\d' THEN format_string(IF({is_key}, '"%s"', '%s'), {_json_number("token")})
+        WHEN token = 'None' AND NOT {is_key} THEN 'null'
+        WHEN token IN ('None', 'True', 'False') THEN concat('"', token, '"')
+        WHEN length(token) > 1 THEN IF(startswith(token, '('), btrim(to_json(array(token)), '[]'), '[]')
+        WHEN token = '(' THEN IF(get({tokens}, i + 2) = ')' AND get({tokens}, i + 1) RLIKE {scalar}, '', '{{"tuple":[')
+        WHEN token = ')' THEN IF(get({tokens}, i - 2) = '(' AND {tokens}[i - 1] RLIKE {scalar}, '', ']}}')
+        WHEN token = ',' AND get({tokens}, i + 1) IN ('}}', ']', ')') AND {tokens}[i - 1] NOT IN ('{{', '[', '(') THEN ''
+        WHEN token IN (chr(39), '"') THEN '?'
+        ELSE token END"""
+    paired = " = ".join(f"size(array_remove({tokens}, '{bracket}'))" for bracket in "()")
+    json = f"array_join(transform({tokens}, (token, i) -> {respelt}), ' ')"
+    return f"IF(get({tokens}, 0) = '{{' AND {paired}, {json}, NULL)"
+
+
 def _as_json(text: str) -> str:
-    json = _json_escapes(text)
-    for word, spelling in _WORDS_IN_JSON.items():
-        json = _outside_strings(json, word[0], word, spelling)
-    json = _outside_strings(json, ",", r",(?=\s*+[}\]])", "")
-    return f"""CASE WHEN {text} RLIKE r'{_PLAIN}' THEN replace({text}, 'None', 'null')
-        WHEN {text} RLIKE r'{_ONLY_LITERALS}' THEN {json} END"""
+    tokens = f"regexp_extract_all({_json_escapes(text)}, r'{_TOKEN}', 0)"
+    respelt = let("tokens", tokens, _json_tokens("tokens"))
+    return f"IF({text} RLIKE r'{_PLAIN}', replace({text}, 'None', 'null'), {respelt})"
 
 
 def _parse(json: str, shape: str) -> Column:
@@ -73,7 +101,7 @@ def decode_dict_columns(rows: DataFrame, **columns: Mapping[str, str]) -> DataFr
     parsed, decoded = {}, {}
     for column, defaults in columns.items():
         opening = "".join(f'"{key}": "{default}", ' for key, default in defaults.items())
-        json = rf"concat('{{{opening}', substr(trim(LEADING ' \t\r\n' FROM {_as_json(column)}), 2))"
+        json = f"concat('{{{opening}', substr({_as_json(column)}, 2))"
         parsed[column] = _parse(json, f"STRUCT<{', '.join(f'{key}: STRING' for key in defaults)}>")
         fallback = ", ".join(f"'{default}' AS {key}" for key, default in defaults.items())
         decoded[column] = F.expr(f"coalesce({whole_value(column)}, struct({fallback}))")

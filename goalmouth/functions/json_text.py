@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
+# The envelope's two keys. No text can know them, so none can close the envelope and open one that looks the same.
+_OPENING, _CLOSING = (f"{word}{uuid.uuid4().hex[:12]}" for word in ("from", "to"))
+
 
 def parse_json(text: str, shape: str, **options: str) -> str:
     """Parse text with a declared shape. Select this as a column of its own, then call `whole_value` on it.
@@ -16,10 +21,11 @@ def parse_json(text: str, shape: str, **options: str) -> str:
         **options,
     }
     pairs = ", ".join(f"'{name}', '{value}'" for name, value in settings.items())
-    envelope = f"""concat('{{"found":[', {text}, '],"closed":true}}')"""
-    return f"from_json({envelope}, 'found ARRAY<{shape}>, closed BOOLEAN, damaged STRING', map({pairs}))"
+    envelope = f"""concat('{{"found":{{"{_OPENING}":[', {text}, '],"{_CLOSING}":[]}}}}')"""
+    return f"from_json({envelope}, 'found MAP<STRING, ARRAY<{shape}>>, damaged STRING', map({pairs}))"
 
 
 def whole_value(parsed: str) -> str:
     """Take the value out of a `parse_json` column; null unless the text was exactly one sound value."""
-    return f"IF({parsed}.closed AND {parsed}.damaged IS NULL AND size({parsed}.found) = 1, {parsed}.found[0], NULL)"
+    sealed, values = f"map_keys({parsed}.found) = array('{_OPENING}', '{_CLOSING}')", f"{parsed}.found['{_OPENING}']"
+    return f"IF({sealed} AND {parsed}.damaged IS NULL AND size({values}) = 1, {values}[0], NULL)"

@@ -102,6 +102,13 @@ def test_dicts_written_by_hand(spark):
     assert look_up(spark, cells, "a") == [ast.literal_eval(cell)["a"] for cell in cells]
 
 
+def test_every_spelling_of_a_number_and_any_extra_entry_is_read_as_python_does(spark):
+    numbers = [".5", "1.", "+1", "- 2.5", "1_000", "01.50", "00", "1.e2", "1E-2", "0x1F", "0o17", "-0b11", "(3)", "u'4'"]
+    extras = ["1: 2", "-.5: None", "None: True", "'t': (1, ('x', [2]), )", "'t': ()", "(1, 'a'): 2", "'s': {1, 'a'}"]
+    cells = [f"{{'h': {number}, 'a': 1.25}}" for number in numbers] + [f"{{{extra}, 'h': 7}}" for extra in extras]
+    assert list(map(float, look_up(spark, cells, "h"))) == [float(ast.literal_eval(cell)["h"]) for cell in cells]
+
+
 def test_a_very_long_title_is_decoded_whole(spark):
     title = "King's \\ \xa0None " * 20_000
     assert look_up(spark, [repr({"title": title})], "title") == [title]
@@ -112,6 +119,8 @@ def test_anything_but_one_whole_dict_is_unreadable(spark):
     cells = ["", "junk", "{'a': 1", "{'a': 1} x", "{'a': 1}{}", "{'a': 1}, {}", "{'a': 1}]", "[{'a': 1}]"]
     cells += ["{'a'}", "{,}", "{ ,}", "{'a': null}", "{'a': nan}", "{a: 1}"]
     cells += [r"{'a': '\xZZ'}", "{'a': 'line\nbreak'}", "{'a': 01}", None]
+    cells += ["{'a': 1}], 'x': [1", "{'a': 1}], 'x': [{}", "{'a': 1}]}, 'found': {'x': [{}", "{'a': (1, 2]}}", "{'a': 1 2}"]
+    cells += ["{'a': --1}", "{'a': 1__0}", "{'a': .}", "{'a': (,)}", "{'a': 1'b': 2}", "{'a': Nonesuch}"]
     assert decode(spark, cells) == [None] * len(cells)
     assert look_up(spark, cells, "a") == ["default"] * len(cells)
 
@@ -125,7 +134,8 @@ def test_json_counts_only_if_it_is_whole_and_of_its_shape(spark):
     # All but the first two are corrupted on purpose for this test.
     cells = ['[{"n": 1}]', " []\n", '[{"n": 1}, {"n": "x"}]', '[{"n": 1}', '[{"n": 1}] x', "[], []", "[]]}", '{"n": 1}']
     cells += ["[{'n': 1}]", '[{"n": 1, "other": NaN}]', "[7]", "null", "", None]
+    cells += ['[{"n": 1}]],"x":[1', '[{"n": 1}]],"x":[[]', '[]]},"found":{"x":[[{"n": 1}]']
     parsed = literal_table(spark, [[cell] for cell in cells], cell="string").selectExpr(
         f"{parse_json('cell', 'ARRAY<STRUCT<n: INT>>')} AS parsed"
     )
-    assert [row[0] for row in parsed.selectExpr(whole_value("parsed")).collect()] == [[(1,)], [], *[None] * 12]
+    assert [row[0] for row in parsed.selectExpr(whole_value("parsed")).collect()] == [[(1,)], [], *[None] * 15]
