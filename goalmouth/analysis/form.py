@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +9,13 @@ from goalmouth.analysis.totals import both_sides, shot_totals, with_team_name
 from goalmouth.functions import named
 from goalmouth.functions.football import points
 from goalmouth.functions.numbers import rounded
+from goalmouth.operators.frames import Timelines
+from goalmouth.operators.groups import group_limit
 from goalmouth.operators.joins import keep_keys
 from goalmouth.operators.merge import first_per_key
-from goalmouth.operators.ordered import Windows, over_ordered_groups
+from goalmouth.operators.ordered import over_ordered_groups
+from goalmouth.operators.sizes import stored_bytes
+from goalmouth.session import materialize
 from goalmouth.sources.source import Source, open_tables
 from goalmouth.sources.tables import Tables
 
@@ -26,25 +28,31 @@ def with_match_details(team_matches: DataFrame, tables: Tables) -> DataFrame:
     return with_team_name(team_matches.join(tables.match_lookup("match_date"), "match_id"), tables)
 
 
-def with_frames(
-    team_matches: DataFrame,
-    census: DataFrame,
-    frame: int = FRAME,
-    then: Callable[[DataFrame, Windows], DataFrame] = lambda rows, windows: rows,
-) -> DataFrame:
-    """Add sums over each match and the `frame - 1` before it, and its number in the season.
+def busy_teams(team_matches: DataFrame, tables: Tables) -> DataFrame | None:
+    """List the teams with more matches than one task should hold; None if the match table is too small for that."""
+    limit = group_limit(team_matches.sparkSession)
+    if stored_bytes(tables["league_matches"]) <= limit:
+        return None
+    # Naming all totals keeps them in this branch too, so Spark reuses their shuffle and reads no shot twice.
+    counted = team_matches.groupBy("team_id").agg(*named(matches="count(shots + goals + xg)"))
+    return counted.where(f"matches > {limit}").select("team_id")
+
+
+def with_frames(team_matches: DataFrame, busy: DataFrame | None, frame: int = FRAME) -> DataFrame:
+    """Add sums over each match and the `frame - 1` before it, the previous match's xG, and its number in the season.
 
     Frames run on across seasons and leagues while `match_num` starts again, so `match_num >= frame` marks
-    the full frames within one season. Match xG is rounded to three places before it is summed. `then` may
-    add further windows in the same pass.
+    the full frames within one season. Match xG is rounded to three places before it is summed. The matches of
+    `busy` teams are spread over tasks.
     """
 
-    def calculate(rows: DataFrame, windows: Windows) -> DataFrame:
-        rows = windows.trailing_sum(rows, frame, frame_xg="match_xg", frame_goals="goals", frame_shots="shots")
-        return then(windows.running_sum(rows, within=["season_name"], match_num="1"), windows)
+    def looking_back(in_order: str) -> dict[str, str]:
+        summed = {"frame_xg": "match_xg", "frame_goals": "goals", "frame_shots": "shots"}
+        sums = {name: f"sum({value}) OVER ({in_order} ROWS {frame - 1:d} PRECEDING)" for name, value in summed.items()}
+        return sums | {"prev_match_xg": f"CAST(lag(match_xg) OVER ({in_order}) AS DOUBLE)"}
 
-    matches = team_matches.withColumn("match_xg", F.expr("round(xg, 3)"))
-    return over_ordered_groups(matches, ["team_id"], ["match_date", "match_id"], calculate, census)
+    timelines = Timelines("team_id", "match_date", "match_id", "season_name", "match_num", frame, looking_back)
+    return timelines.frame(team_matches.withColumn("match_xg", F.expr("round(xg, 3)")), busy)
 
 
 def form_measures(framed: DataFrame, frame: int = FRAME) -> DataFrame:
@@ -66,13 +74,14 @@ def _rolling(frame: int, *measures: str) -> list[str]:
     return [f"rolling_{frame}_{measure}" for measure in measures]
 
 
-def _team_matches(tables: Tables, shots: DataFrame) -> DataFrame:
-    return with_match_details(shot_totals(shots, "team_id", "match_id"), tables)
+def _frames_of(shots: DataFrame, tables: Tables, frame: int) -> DataFrame:
+    team_matches = with_match_details(shot_totals(shots, "team_id", "match_id"), tables)
+    return with_frames(team_matches, busy_teams(team_matches, tables), frame)
 
 
-def _all_frames(spark: SparkSession, source: Source, frame: int, **options) -> DataFrame:
+def _all_frames(spark: SparkSession, source: Source, frame: int) -> DataFrame:
     tables = open_tables(spark, source)
-    return with_frames(_team_matches(tables, tables["shots"]), tables["shots"].select("team_id"), frame, **options)
+    return _frames_of(tables["shots"], tables, frame)
 
 
 def rolling_form(spark: SparkSession, source: Source, frame: int = FRAME) -> DataFrame:
@@ -95,13 +104,7 @@ def team_timeline(spark: SparkSession, source: Source, team: str, frame: int = F
     """Show the form of the clubs named `team` match by match, with the previous match's xG."""
     tables = open_tables(spark, source)
     shots = keep_keys(tables["shots"], tables["teams"].where(F.col("team_name") == team), "team_id")
-    framed = with_frames(
-        _team_matches(tables, shots),
-        shots.select("team_id"),
-        frame,
-        then=lambda rows, windows: windows.previous(rows, prev_match_xg="CAST(match_xg AS DOUBLE)"),
-    )
-    in_order = framed.orderBy("team_id", F.asc_nulls_last("match_date"), "match_id")
+    in_order = _frames_of(shots, tables, frame).orderBy("team_id", F.asc_nulls_last("match_date"), "match_id")
     return form_measures(in_order, frame).select(
         "team_id",
         "match_id",
@@ -149,11 +152,17 @@ def form_volatility(spark: SparkSession, source: Source, k: int = 15, frame: int
 
 def form_collapse(spark: SparkSession, source: Source, frame: int = FRAME) -> DataFrame:
     """Measure each team season's greatest fall in frame xG from an earlier peak; the first such fall counts."""
-
-    def with_peaks(rows: DataFrame, windows: Windows) -> DataFrame:
-        return windows.running_max(rows.where(f"match_num >= {frame:d}"), within=["season_name"], peak="frame_xg")
-
-    falls = _all_frames(spark, source, frame, then=with_peaks).selectExpr(
+    team_season = ["team_id", "season_name"]
+    full = _all_frames(spark, source, frame).where(f"match_num >= {frame:d}")
+    full = materialize(full.select(*team_season, "match_num", "match_id", "frame_xg"))
+    with_peaks = over_ordered_groups(
+        full,
+        keys=team_season,
+        order=["match_num"],
+        calculate=lambda rows, windows: windows.running_max(rows, peak="frame_xg"),
+        census=full.select(*team_season),
+    )
+    falls = with_peaks.selectExpr(
         "team_id",
         "season_name",
         "match_num",
@@ -165,8 +174,8 @@ def form_collapse(spark: SparkSession, source: Source, frame: int = FRAME) -> Da
     return first_per_key(falls, ["team_id", "season_name"], ["-xg_fall", "match_num"]).drop("match_num")
 
 
-def prior_form(sides: DataFrame, days: int, **more_sums: str) -> DataFrame:
-    """Sum, for each team and `day` on which it has a fixture, its results of the `days` days before.
+def prior_form(sides: DataFrame, days: int | None, **more_sums: str) -> DataFrame:
+    """Sum, for each team and `day` on which it has a fixture, its results of the `days` days before, or of all.
 
     `sides` are rows of `both_sides` with a `day`. They are first summed per day, so a team's window is as
     long as the calendar however many matches it plays.
@@ -176,7 +185,7 @@ def prior_form(sides: DataFrame, days: int, **more_sums: str) -> DataFrame:
     figures |= {"xg_against": "xg_against", **more_sums}
     per_day = {name: f"sum({figure}) {known}" for name, figure in figures.items()}
     by_day = "PARTITION BY team_id ORDER BY day"
-    before = f"{by_day} RANGE BETWEEN {days:d} PRECEDING AND 1 PRECEDING"
+    before = f"{by_day} RANGE BETWEEN {'UNBOUNDED' if days is None else int(days)} PRECEDING AND 1 PRECEDING"
     windowed = {name: f"coalesce(sum({name}) OVER ({before}), 0)" for name in per_day}
     return (
         sides.groupBy("team_id", "day")

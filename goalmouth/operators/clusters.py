@@ -9,36 +9,48 @@ from pyspark.sql import DataFrame
 from goalmouth.functions import named
 
 
+class NotSettled(RuntimeError):
+    """Too many points still changed their cluster in the last pass allowed."""
+
+
 def _assigned(points: DataFrame, coordinates: Sequence[str], centres: list[list[float]], name: str) -> DataFrame:
     """Add the number of each point's nearest centre, and the squared distance to it as `_gap`."""
     gaps = ", ".join(
         " + ".join(f"pow({axis} - {value}D, 2)" for axis, value in zip(coordinates, centre)) for centre in centres
     )
     nearest = f"CAST(array_position(_gaps, array_min(_gaps)) - 1 AS INT) AS {name}"
-    return points.selectExpr("*", f"array({gaps}) AS _gaps").selectExpr("*", nearest, "array_min(_gaps) AS _gap")
+    measured = points.selectExpr("*", f"array({gaps}) AS _gaps")
+    return measured.selectExpr("*", nearest, "array_min(_gaps) AS _gap").drop("_gaps")
 
 
 def k_means(
-    points: DataFrame, coordinates: Sequence[str], k: int, name: str, tolerance: float = 0.005, max_passes: int = 50
+    points: DataFrame, coordinates: Sequence[str], k: int, name: str, tolerance: float = 0.02, max_passes: int = 100
 ) -> DataFrame:
     """Add a cluster number from 0 to `k - 1`. `points` is read once per pass, so it should be materialized.
 
-    Lloyd's algorithm starts from `k` equal slices along the first coordinate and can only improve on
-    them. It stops when a pass lowers the sum of squared distances by less than the share `tolerance`.
+    Lloyd's algorithm starts from `k` equal slices along the first coordinate and can only improve on them.
+    It returns clusters in which at most the share `tolerance` of the points is nearer to another centre than
+    to its own, and raises `NotSettled` if `max_passes` do not get there.
     """
     cuts = points.approxQuantile(coordinates[0], [part / k for part in range(1, k + 1)], 1e-4)
     slices = " + ".join(["0", *(f"IF({coordinates[0]} > {cut}D, 1, 0)" for cut in cuts[:-1])])
-    clustered = points.selectExpr("*", f"{slices} AS {name}", "CAST('Infinity' AS DOUBLE) AS _gap")
-    summary = named(centre=f"array({', '.join(f'avg({axis})' for axis in coordinates)})", spread="sum(_gap)")
+    clustered = points.selectExpr("*", f"{slices} AS {name}")
+    centre = f"array({', '.join(f'avg({axis})' for axis in coordinates)})"
+    centres = [cluster.centre for cluster in sorted(clustered.groupBy(name).agg(*named(centre=centre)).collect())]
+    if not centres:
+        return clustered
 
-    spread_before = float("inf")
+    summary = named(centre=centre, size="count(*)", moved=f"count_if({name} <> _nearest)", spread="sum(_gap)")
     for passes in range(max_passes):
-        clusters = sorted(clustered.groupBy(name).agg(*summary).collect())
-        centres, spread = [cluster.centre for cluster in clusters], sum(cluster.spread for cluster in clusters)
-        if spread < 1e-18 or (passes and len(centres) == k and spread >= (1 - tolerance) * spread_before):
-            break
-        clustered, spread_before = _assigned(points, coordinates, centres, name), spread
         if len(centres) < k:
-            farthest = clustered.selectExpr(f"max(array(_gap, {', '.join(coordinates)}))").first()[0][1:]
-            clustered = _assigned(points, coordinates, [*centres, farthest], name)
-    return clustered.select(*points.columns, name)
+            farthest = f"max(array(_gap, {', '.join(coordinates)}))"
+            centres.append(_assigned(points, coordinates, centres, name).selectExpr(farthest).first()[0][1:])
+        compared = _assigned(clustered, coordinates, centres, "_nearest")
+        _, means, sizes, moved, spreads = zip(*sorted(compared.groupBy("_nearest").agg(*summary).collect()))
+        all_in_use = len(sizes) == k and all(arrived < size for arrived, size in zip(moved, sizes))
+        if passes and all_in_use and sum(moved) <= tolerance * sum(sizes):
+            return clustered
+        clustered, centres = _assigned(points, coordinates, centres, name).drop("_gap"), list(means)
+        if sum(spreads) < 1e-18:
+            return clustered
+    raise NotSettled(f"{sum(moved)} of {sum(sizes)} points still changed their cluster in pass {max_passes}")

@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame
 from goalmouth.functions import named
 from goalmouth.operators.groups import group_limit
 from goalmouth.operators.joins import join_grouped
+from goalmouth.operators.numbering import with_position
 from goalmouth.session import materialize
 
 EDGES = "high bigint, low bigint"
 
+# A link with more nodes than this is never expanded for each of them.
+_WIDE_LINK = 64
+
 
 def to_stars(edges: pd.DataFrame) -> pd.DataFrame:
     """Replace some edges by as few as connect the same nodes: one from each node to its lowest relative."""
@@ -77,25 +81,34 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 def count_partners(memberships: DataFrame) -> DataFrame:
     """Count for every `node` the distinct other nodes that share a link with it, as `partners`.
 
-    The nodes of its widest link are counted by that link's size alone. Its other links are merged as bit
-    masks of 64 nodes each, and only the bits outside the widest link are added.
+    Nodes are numbered densely, so that a link's members are bit masks of 64 nodes each. Nodes with the same
+    wide links form a circle, for which the union of those links is made once. Only narrow links are expanded
+    node by node, to add the members outside that union. So the work is linear while the circles are few.
     """
-    sizes = memberships.groupBy("link").agg(*named(size="count(*)"))
-    sized = materialize(join_grouped(memberships, sizes, ["link"]))
-    widest = sized.groupBy("node").agg(*named(widest="max(struct(size, link))"))
-    widest = widest.selectExpr("node", "widest.link AS widest_link", "widest.size AS widest_size")
-    shared = sized.where("size > 1").drop("size")
-    masks = shared.groupBy("link", *named(word="shiftright(node, 6)")).agg(
-        *named(bits="bit_or(shiftleft(1L, CAST(node & 63 AS INT)))")
+    places = with_position(memberships.select("node").distinct(), ["node"], "place")
+    sizes = memberships.groupBy("link").agg(*named(size="count(*)")).where("size > 1")
+    shared = materialize(join_grouped(memberships, sizes, ["link"]).join(places, "node"))
+    masks = shared.groupBy("link", *named(word="shiftright(place, 6)")).agg(
+        *named(bits="bit_or(shiftleft(1L, CAST(place & 63 AS INT)))")
     )
-    others = (
-        join_grouped(shared, widest, ["node"])
-        .where("link <> widest_link")
-        .join(masks, "link")
-        .groupBy("node", "widest_link", "word")
-        .agg(*named(bits="bit_or(bits)"))
+
+    def united(members: DataFrame, *keys: str) -> DataFrame:
+        return join_grouped(members, masks, ["link"]).groupBy(*keys, "word").agg(*named(bits="bit_or(bits)"))
+
+    wide, narrow = shared.where(f"size > {_WIDE_LINK}"), shared.where(f"size <= {_WIDE_LINK}")
+    signed = wide.groupBy("node").agg(*named(links="sort_array(collect_list(link))"))
+    circles = join_grouped(signed, signed.groupBy("links").agg(*named(circle="min(node)")), ["links"])
+    circles = materialize(circles.select("node", "circle"))
+    unions = united(wide.join(circles.where("node = circle"), "node"), "circle").withColumnRenamed("bits", "counted")
+    within = join_grouped(circles, unions.groupBy("circle").agg(*named(reached="sum(bit_count(counted))")), ["circle"])
+
+    # A node without wide links is a circle of its own, with an empty union.
+    others = united(narrow, "node").join(circles, "node", "left")
+    others = others.selectExpr("node", "word", "bits", "coalesce(circle, node) AS circle")
+    beyond = join_grouped(others, unions, ["circle", "word"], "left")
+    reached = (
+        within.select("node", "reached")
+        .union(beyond.selectExpr("node", "bit_count(bits & ~coalesce(counted, 0))"))
+        .union(places.selectExpr("node", "0"))
     )
-    compared = join_grouped(others, masks.toDF("widest_link", "word", "counted"), ["widest_link", "word"], "left")
-    beyond = compared.selectExpr("node", "bit_count(bits & ~coalesce(counted, 0)) AS partners")
-    within = widest.selectExpr("node", "widest_size - 1 AS partners")
-    return within.unionByName(beyond).groupBy("node").agg(*named(partners="sum(partners)"))
+    return reached.groupBy("node").agg(*named(partners="greatest(sum(reached) - 1, 0)"))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from goalmouth.operators.sizes import measured_lookup
 from goalmouth.session import materialize
 
 GROUP_LIMIT_SETTING = "spark.goalmouth.maxGroupRows"
@@ -18,30 +19,30 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def _large_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).count().where(f"count > {group_limit(rows.sparkSession)}").drop("count")
+def _large_keys(rows: DataFrame, keys: Sequence[str], weight: int) -> DataFrame:
+    return rows.groupBy(*keys).count().where(f"count * {weight} > {group_limit(rows.sparkSession)}").drop("count")
 
 
-def has_large_group(keys: DataFrame) -> bool:
-    """Tell whether any row of `keys` occurs more often than the limit."""
-    return not _large_keys(keys, keys.columns).isEmpty()
+def has_large_group(keys: DataFrame, weight: int = 1) -> bool:
+    """Tell whether any row of `keys`, counted `weight` times, occurs more often than the limit."""
+    return not _large_keys(keys, keys.columns, weight).isEmpty()
 
 
-def split_by_group_size(rows: DataFrame, keys: Sequence[str], census: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], census: DataFrame, weight: int = 1
+) -> tuple[DataFrame, DataFrame | None]:
     """Return the rows of groups within the limit, and those of larger groups (None if there are none).
 
     `census` is a cheap upper bound, so that the usual case costs one narrow scan: it has some or all of
     the key columns, and for each of their values at least as many rows as `rows` has. Keys are not null.
+    Each row counts `weight` times.
     """
-    if not has_large_group(census):
+    if not has_large_group(census, weight):
         return rows, None
     rows = materialize(rows)
-    large = materialize(_large_keys(rows, keys))
-    count = large.count()
-    if count == 0:
+    large = measured_lookup(_large_keys(rows, keys, weight))
+    if large.isEmpty():
         return rows, None
-    if count <= DEFAULT_GROUP_LIMIT:
-        large = large.hint("broadcast")
     return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
 
 
@@ -51,11 +52,13 @@ def map_whole_groups(
     solve: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
     order: Sequence[str] = (),
+    spread: bool = False,
 ) -> DataFrame:
     """Call `solve` on frames that each hold many whole groups, sorted by `keys` and `order`.
 
     Unlike `applyInPandas`, this lets one numpy call serve thousands of small groups. A task holds one
-    Arrow batch and one group at a time, so pass only groups of a checked size.
+    Arrow batch and one group at a time, so pass only groups of a checked size. Spark sizes tasks by their
+    bytes; `spread` keeps all cores busy where few bytes mean much work.
     """
     keys = list(keys)
 
@@ -70,4 +73,5 @@ def map_whole_groups(
         if waiting:
             yield solve(pd.concat(waiting, ignore_index=True))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(solve_batches, schema)
+    tasks = [2 * rows.sparkSession.sparkContext.defaultParallelism] if spread else []
+    return rows.repartition(*tasks, *keys).sortWithinPartitions(*keys, *order).mapInPandas(solve_batches, schema)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 _MAX_LISTED_KEYS = 1000
+_MAX_RANGES = 32
 
 
 def join_grouped(rows: DataFrame, grouped: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,3 +30,25 @@ def keep_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     if len(listed) > _MAX_LISTED_KEYS:
         return rows.join(wanted, key, "left_semi")
     return rows.where(F.col(key).isin(listed))
+
+
+def covering_filter(wanted: DataFrame, key: str) -> Column:
+    """Return a condition that every `key` of `wanted` meets, and by which a scan of sorted files skips the rest.
+
+    Integers give a few ranges, parted at the widest gaps, so that some old ids among many new ones stay cheap.
+    Other keys give a list, if they are few.
+    """
+    column = F.col(key)
+    if not isinstance(wanted.schema[key].dataType, IntegralType):
+        listed = [row[0] for row in wanted.select(key).distinct().take(_MAX_LISTED_KEYS + 1)]
+        return F.lit(True) if len(listed) > _MAX_LISTED_KEYS or None in listed else column.isin(listed)
+    for shift in (8, 16, 24, 63):
+        cells = wanted.groupBy(F.shiftright(column.cast("bigint"), shift)).agg(F.min(key), F.max(key))
+        spans = [row[1:] for row in cells.take(_MAX_LISTED_KEYS + 1)]
+        if len(spans) <= _MAX_LISTED_KEYS:
+            break
+    nulls = column.isNull() if (None, None) in spans else F.lit(False)
+    spans = sorted(set(spans) - {(None, None)})
+    by_gap = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])
+    parts = pairwise(sorted({0, *by_gap[: _MAX_RANGES - 1], len(spans)}))
+    return reduce(operator.or_, (column.between(spans[first][0], spans[stop - 1][1]) for first, stop in parts), nulls)

@@ -13,13 +13,14 @@ LOOKUP_LIMIT_SETTING = "spark.goalmouth.maxLookupBytes"
 DEFAULT_LOOKUP_LIMIT = 16 << 20
 
 
-def _stored_bytes(table: DataFrame) -> int:
+def stored_bytes(table: DataFrame) -> int:
+    """Return the size of a stored table, which Spark knows without reading it."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether a table's files are within the session's broadcast threshold."""
-    return _stored_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return stored_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup_limit(spark: SparkSession) -> int:
@@ -42,7 +43,13 @@ def spread_if_compact(table: DataFrame, key: str) -> DataFrame:
 
     This is for work that is costly per row. Larger tables are left as they are.
     """
-    spark, size = table.sparkSession, _stored_bytes(table)
+    spark, size = table.sparkSession, stored_bytes(table)
     wanted = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
     scan_tasks = size // spark._jconf.filesOpenCostInBytes() + 1
     return table.repartition(wanted, key) if wanted >= 2 * scan_tasks else table
+
+
+def spread_large_files(table: DataFrame, key: str) -> DataFrame:
+    """Spread the rows of files that cannot be split, if on average they exceed twice what a scan task should read."""
+    wanted = stored_bytes(table) // table.sparkSession._jconf.filesMaxPartitionBytes()
+    return table.repartition(wanted, key) if wanted > 2 * len(table.inputFiles()) > 0 else table

@@ -3,6 +3,8 @@
 import math
 import re
 from contextlib import contextmanager
+from datetime import datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -118,3 +120,65 @@ def small_delivery(spark, match_id=1, shooter=7, name="Ada"):
         dataset: table(spark, dataset, *(origin | {"row_no": number} | row for number, row in enumerate(records)))
         for dataset, records in rows.items()
     }
+
+
+class League:
+    """Builds the stored tables match by match. Teams and players are numbers, named T1, P1 and so on."""
+
+    def __init__(self, spark):
+        self.spark = spark
+        self.matches, self.shots, self.stats, self.names, self.raw = [], [], [], {}, {}
+
+    def match(self, score=(0, 0), season=1, **figures):
+        number = len(self.matches) + 1
+        fixture = {"match_id": number, "season_id": season, "home_team_id": 1, "away_team_id": 2}
+        kick_off = datetime(2023, 8, 1) + timedelta(number)
+        result = {"match_date": kick_off, "home_goals": score[0], "away_goals": score[1]}
+        self.matches.append(fixture | result | figures)
+        return self
+
+    def shoot(self, xg, goals=0, shots=1, team=1, player=1, **details):
+        """Add shots to the latest match. The first has all the xG."""
+        for index in range(shots):
+            ids = {"shot_id": len(self.shots), "match_id": len(self.matches), "team_id": team, "player_id": player}
+            attempt = {"xg_value": Decimal(0 if index else xg), "is_goal": index < goals, "situation": "Penalty"}
+            self.shots.append(ids | attempt | details)
+        return self
+
+    def figures(self, **figures):
+        """Add a row of team figures to the latest match."""
+        self.stats.append({"stat_id": len(self.stats), "match_id": len(self.matches), "team_id": 1} | figures)
+        return self
+
+    def run(self, job, *columns, **arguments):
+        rows = {
+            "seasons": [{"season_id": n, "season_name": f"202{n + 2}/2{n + 3}", "league": "L"} for n in (1, 2, 3)],
+            "teams": [{"team_id": n, "team_name": f"T{n}"} for n in (1, 2)],
+            "players": [{"player_id": n, "full_name": self.names.get(n, f"P{n}")} for n in (1, 2, 3, 4)],
+            "league_matches": self.matches,
+            "shots": self.shots,
+            "team_match_stats": self.stats,
+            **self.raw,
+        }
+        tables = {name: table(self.spark, name, *records) for name, records in rows.items()}
+        return values(job(self.spark, tables, **arguments), *columns)
+
+
+def jobs_started(spark):
+    """Return how many jobs the application has started so far."""
+    return spark._jsc.sc().dagScheduler().numTotalJobs()
+
+
+def rows_scanned(frame):
+    """Run a query, and count the rows that its Parquet scans produced."""
+    frame.collect()
+
+    def scanned(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return scanned(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        if name.startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(scanned(node.children().apply(place)) for place in range(node.children().size()))
+
+    return scanned(frame._jdf.queryExecution().executedPlan())

@@ -1,47 +1,11 @@
 """The analyses on hand-made rows whose answers can be worked out on paper."""
 
-from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
 from goalmouth.analysis import form, matches, players, reports, situations, teams
-from tests.support import duckdb_over, table, values
-
-
-class League:
-    """Builds the stored tables match by match. Teams and players are numbers, named T1, P1 and so on."""
-
-    def __init__(self, spark):
-        self.spark = spark
-        self.matches, self.shots, self.names = [], [], {}
-
-    def match(self, score=(0, 0), season=1, **figures):
-        number = len(self.matches) + 1
-        fixture = {"match_id": number, "season_id": season, "home_team_id": 1, "away_team_id": 2}
-        kick_off = datetime(2023, 8, 1) + timedelta(number)
-        result = {"match_date": kick_off, "home_goals": score[0], "away_goals": score[1]}
-        self.matches.append(fixture | result | figures)
-        return self
-
-    def shoot(self, xg, goals=0, shots=1, team=1, player=1):
-        """Add shots to the latest match. The first has all the xG."""
-        for index in range(shots):
-            ids = {"shot_id": len(self.shots), "match_id": len(self.matches), "team_id": team, "player_id": player}
-            attempt = {"xg_value": Decimal(0 if index else xg), "is_goal": index < goals, "situation": "Penalty"}
-            self.shots.append(ids | attempt)
-        return self
-
-    def run(self, job, *columns, **arguments):
-        rows = {
-            "seasons": [{"season_id": n, "season_name": f"202{n + 2}/2{n + 3}", "league": "L"} for n in (1, 2, 3)],
-            "teams": [{"team_id": n, "team_name": f"T{n}"} for n in (1, 2)],
-            "players": [{"player_id": n, "full_name": self.names.get(n, f"P{n}")} for n in (1, 2, 3, 4)],
-            "league_matches": self.matches,
-            "shots": self.shots,
-        }
-        tables = {name: table(self.spark, name, *records) for name, records in rows.items()}
-        return values(job(self.spark, tables, **arguments), *columns)
+from tests.support import League, duckdb_over, values
 
 
 @pytest.fixture

@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from goalmouth.operators.clusters import k_means
+from goalmouth.operators.clusters import NotSettled, k_means
+from goalmouth.operators.frames import Timelines
 from goalmouth.operators.graphs import connected_components, count_partners
 from goalmouth.operators.groups import map_whole_groups, split_by_group_size
 from goalmouth.operators.joins import join_grouped, keep_keys
@@ -163,3 +164,29 @@ def test_k_means_fills_every_cluster_even_if_the_first_coordinate_is_constant(sp
     points = spark.range(90).selectExpr("id % 3 AS blob", "0D AS x", "id % 3 * 100D + id / 90 AS y")
     clusters = set(values(k_means(points, ["x", "y"], 3, "cluster"), "blob", "cluster"))
     assert len(clusters) == 3 and {cluster for _, cluster in clusters} == {0, 1, 2}
+
+
+def test_k_means_says_so_if_it_does_not_settle(spark):
+    points = spark.range(300).selectExpr("pow(id / 100, 6) AS x")
+    with pytest.raises(NotSettled):
+        k_means(points, ["x"], 5, "cluster", max_passes=2)
+
+
+def test_links_that_hold_every_node_are_never_expanded_into_pairs(spark):
+    nodes = spark.range(200_000).selectExpr("id * 1000 AS node", "id")
+    everywhere = nodes.selectExpr("explode(array(-1L, -2L, IF(id % 2 = 0, -3L, -4L), id DIV 2)) AS link", "node")
+    assert values(count_partners(everywhere).groupBy("partners").count()) == [(199_999, 200_000)]
+
+
+@pytest.mark.parametrize("limit", [1, 7, 100])
+def test_frames_over_blocks_are_those_of_one_window(spark, limit_groups, limit):
+    limit_groups(limit)
+    columns = ("IF(id % 3 = 0, -1, id % 50) AS key", "nullif(id * id % 11, 0) AS at", "id % 13 DIV 5 AS period")
+    rows = spark.range(3000).selectExpr("xxhash64(id) AS serial", "id % 7 AS value", *columns)
+
+    def looking_back(in_order):
+        return {"recent": f"sum(value) OVER ({in_order} ROWS 2 PRECEDING)", "before": f"lag(value) OVER ({in_order})"}
+
+    timelines = Timelines("key", "at", "serial", "period", "number", 2, looking_back)
+    in_blocks = timelines.frame(rows, long_keys=spark.range(-1, 5).toDF("key"))
+    assert_same_rows(values(in_blocks, *rows.columns, "recent", "before", "number"), values(timelines.frame(rows, None)))
