@@ -22,9 +22,6 @@ from goalmouth.sources.source import Source, open_tables
 log = logging.getLogger(__name__)
 
 _OUTCOMES = ("home", "draw", "away")
-_FORM_DAYS = 1100
-# Form counts as if this many average matches came before it, which steadies short histories.
-_PRIOR_MATCHES = 6
 _AVERAGE_POINTS = 1.375
 _LEAST_CHANCE = 1e-6
 
@@ -36,7 +33,7 @@ _FEATURES = {
 }
 
 
-def _with_form(matches: DataFrame, shots: DataFrame) -> DataFrame:
+def _with_form(matches: DataFrame, shots: DataFrame, prior_matches: float) -> DataFrame:
     """Give each match its outcome as `label`, and how far the home team's form exceeds the away team's."""
     matches = matches.selectExpr("*", "to_date(match_date) AS day")
     attempts = shots.groupBy("match_id", "team_id").count()
@@ -45,8 +42,8 @@ def _with_form(matches: DataFrame, shots: DataFrame) -> DataFrame:
         .join(attempts.toDF("match_id", "team_id", "taken"), ["match_id", "team_id"], "left")
         .join(attempts.toDF("match_id", "opponent_id", "faced"), ["match_id", "opponent_id"], "left")
     )
-    totals = prior_form(sides, _FORM_DAYS, shot_margin="coalesce(taken, 0) - coalesce(faced, 0)")
-    per_match = ", ".join(f"({total}) / (matches + {_PRIOR_MATCHES}) AS {name}" for name, total in _FEATURES.items())
+    totals = prior_form(sides, days=None, shot_margin="coalesce(taken, 0) - coalesce(faced, 0)")
+    per_match = ", ".join(f"({total}) / (matches + {prior_matches}D) AS {name}" for name, total in _FEATURES.items())
     form = materialize(totals.selectExpr("team_id", "day", f"struct({per_match})"))
     for side in ("home", "away"):
         matches = matches.join(form.toDF(f"{side}_team_id", "day", side), [f"{side}_team_id", "day"])
@@ -55,16 +52,23 @@ def _with_form(matches: DataFrame, shots: DataFrame) -> DataFrame:
     return matches.select("match_id", "season_name", *named(label=label, **edges))
 
 
-def predict_match_results(spark: SparkSession, source: Source, model_folder: str | None = None) -> DataFrame:
+def predict_match_results(
+    spark: SparkSession,
+    source: Source,
+    model_folder: str | None = None,
+    prior_matches: float = 6,
+    regularisation: float = 1e-2,
+) -> DataFrame:
     """Learn from the earlier seasons to forecast home win, draw and away win, and forecast the latest one.
 
-    A multinomial logistic model sees only the two teams' form up to the day before a match. It is saved,
-    with its log loss beside that of always forecasting the usual shares, in `evaluation.json`. Without a
-    played match of an earlier season there are no rows.
+    A multinomial logistic model with an L2 `regularisation` sees only the two teams' whole history up to the
+    day before a match, as if `prior_matches` average matches had come first, which steadies short histories.
+    It is saved, with its log loss beside that of always forecasting the usual shares in `evaluation.json`.
+    Without a played match of an earlier season there are no rows.
     """
     tables = open_tables(spark, source)
     dated = tables.with_season("league_matches").where("match_date IS NOT NULL")
-    fixtures = materialize(_with_form(dated, tables["shots"]))
+    fixtures = materialize(_with_form(dated, tables["shots"], float(prior_matches)))
     tally = fixtures.groupBy("season_name", "label").count().collect()
     latest = max((row.season_name for row in tally), default=None)
     seen = [sum(n for season, outcome, n in tally if season != latest and outcome == label) for label in range(3)]
@@ -75,7 +79,7 @@ def predict_match_results(spark: SparkSession, source: Source, model_folder: str
     smoothing = literal_table(spark, [[0.0], [1.0], [2.0]], label="double")
     played = fixtures.where(fixtures["season_name"] != latest).where("label IS NOT NULL")
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    learner = LogisticRegression(family="multinomial", regParam=1e-2, tol=1e-5)
+    learner = LogisticRegression(family="multinomial", regParam=regularisation, tol=1e-5)
     with replacing(spark, model_folder or scratch_folder(spark, "match-result-model")) as run:
         learner.fit(assembler.transform(stack([played, smoothing]).fillna(0.0))).save(f"{run}/model")
 

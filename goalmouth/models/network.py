@@ -68,14 +68,14 @@ def assist_network_rank(spark: SparkSession, source: Source, iterations: int = 2
     Passers are known only by name, so namesakes merge. The scores of a team season sum to 1.
     """
     tables = open_tables(spark, source)
-    links = (
+    links = materialize(
         season_totals(tables, "team_id", "player_id", "player_assisted")
         .where("player_assisted <> ''")
         .join(tables["players"], "player_id")
         .where("player_assisted <> full_name")
         .select(*_NETWORK, *named(shooter="full_name", passer="player_assisted", weight="shots"))
     )
-    small, large = split_by_group_size(links, _NETWORK, census=tables["shots"].select("team_id"))
+    small, large = split_by_group_size(links, _NETWORK, census=links.select(*_NETWORK))
     solve = partial(_solve_networks, iterations=iterations, damping=damping)
     scores = map_whole_groups(small, _NETWORK, solve, _SCORES)
     return scores if large is None else scores.unionByName(_join_networks(large, iterations, damping))

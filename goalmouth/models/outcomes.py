@@ -1,27 +1,76 @@
-"""How likely each result of a match was, given its shots."""
+"""How likely each result of a match was, given its shots.
+
+A side's goal distribution is the convolution of its shots'. Nothing is subtracted or cut off, so an impossible
+result is exactly 0 and a remote one keeps its digits, whatever the size of the match. That size decides only in
+which order the factors are multiplied.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from goalmouth.functions import named
-from goalmouth.operators.groups import has_large_group, map_whole_groups
+from goalmouth.operators.groups import map_whole_groups, split_by_group_size
 from goalmouth.sources.source import Source, open_tables
 
-# Matches with up to this many shots are followed shot by shot, which takes quadratic time.
-_STEPWISE_SHOTS = 4096
-# The characteristic function of the goal margin is below 1e-70 beyond this many frequencies.
-_FREQUENCIES = 160
+_RESULTS = "match_id bigint, p_home double, p_draw double, p_away double"
 
+# Matches with up to this many shots are followed shot by shot, thousands at a time.
+_STEPWISE_SHOTS = 512
+# A side of a match that exceeds the group limit is shared by this many tasks.
+_CHUNKS = 32
 
-def _solve_stepwise(shots: pd.DataFrame) -> pd.DataFrame:
-    """Build both sides' goal distributions one shot at a time, for many matches at once.
 
-    Nothing is subtracted, so an impossible result is exactly 0 and a remote one keeps its digits.
-    """
-    shots = shots.iloc[np.repeat(np.arange(len(shots)), shots["shots"])]
+class _Goals(NamedTuple):
+    """The chances of `fewest` goals, one more, and so on. Those beyond both ends are too small for a double."""
+
+    fewest: int
+    chances: np.ndarray
+
+    def trimmed(self) -> _Goals:
+        first, last = np.flatnonzero(self.chances)[[0, -1]]
+        return _Goals(self.fewest + first, self.chances[first : last + 1])
+
+
+def _binomial(shots: int, chance: float) -> _Goals:
+    """Give the goals of equal shots, stepping outward from the likeliest number by the ratio of neighbours."""
+    if chance in (0, 1):
+        return _Goals(int(shots * chance), np.ones(1))
+    likeliest, odds = int((shots + 1) * chance), chance / (1 - chance)
+    # By Bernstein's inequality, everything further out underflows to 0.
+    reach = int(39 * np.sqrt(shots * chance * (1 - chance))) + 510
+    up = np.arange(likeliest, min(likeliest + reach, shots))
+    down = np.arange(likeliest, max(likeliest - reach, 0), -1)
+    fewer, more = np.cumprod(down / (shots - down + 1) / odds), np.cumprod((shots - up) / (up + 1) * odds)
+    weights = np.concatenate([fewer[::-1], [1], more])
+    return _Goals(likeliest - len(down), weights / weights.sum()).trimmed()
+
+
+def _add_up(parts: Iterable[_Goals]) -> _Goals:
+    """Convolve independent goal counts in pairs, which keeps the factors short."""
+    parts = list(parts) or [_Goals(0, np.ones(1))]
+    if len(parts) == 1:
+        return parts[0]
+    left, right = _add_up(parts[::2]), _add_up(parts[1::2])
+    return _Goals(left.fewest + right.fewest, np.convolve(left.chances, right.chances)).trimmed()
+
+
+def _results(match_ids: Iterable[int], home: np.ndarray, away: np.ndarray) -> pd.DataFrame:
+    """Compare goal distributions that are given over the same numbers of goals, one column per match."""
+
+    def more(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return (own[1:] * other.cumsum(axis=0)[:-1]).sum(axis=0).clip(max=1)
+
+    chances = {"p_home": more(home, away), "p_draw": (home * away).sum(axis=0), "p_away": more(away, home)}
+    return pd.DataFrame({"match_id": match_ids, **chances})
+
+
+def _solve_stepwise(shots: pd.DataFrame) -> pd.DataFrame:
     match, match_ids = pd.factorize(shots["match_id"])
     side = 2 * match + shots["away"].to_numpy()
     turn = np.arange(len(side)) - np.searchsorted(side, side)
@@ -34,45 +83,36 @@ def _solve_stepwise(shots: pd.DataFrame) -> pd.DataFrame:
         scored = goals[:taken] * chance
         goals[:taken] *= 1 - chance
         goals[1 : taken + 1] += scored
-
-    def more(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-        return (own[1:] * other.cumsum(axis=0)[:-1]).sum(axis=0).clip(max=1)
-
-    home, away = goals[:, ::2], goals[:, 1::2]
-    results = {"p_home": more(home, away), "p_draw": (home * away).sum(axis=0), "p_away": more(away, home)}
-    return pd.DataFrame({"match_id": match_ids, **results})
+    return _results(match_ids, goals[:, ::2], goals[:, 1::2])
 
 
-def _solve_by_transform(shots: pd.DataFrame) -> pd.DataFrame:
-    """Get one huge match's distribution of the goal margin from its characteristic function.
-
-    The work depends on the number of distinct xG values, not of shots. Chances are right to about 1e-12.
-    """
-    shots = shots.groupby(["match_id", "away", "chance"], as_index=False)["shots"].sum()
-    sign, chance, count = np.where(shots["away"], -1, 1), shots["chance"].to_numpy(), shots["shots"].to_numpy()
-    reach = int(10 * np.sqrt((count * chance * (1 - chance)).sum())) + 40
-    margins = round((sign * count * chance).sum()) + np.arange(-reach, reach + 1)
+def _solve_chunk(counted: pd.DataFrame) -> pd.DataFrame:
+    """Turn some counts of one side's equal shots into one row with their goal distribution."""
+    counted = counted.sort_values("chance")
+    goals = _add_up(map(_binomial, counted["count"], counted["chance"]))
+    return counted[["match_id", "away"]].head(1).assign(fewest=goals.fewest, chances=[goals.chances])
 
-    angle = 2 * np.pi * np.arange(min(reach, _FREQUENCIES) + 1)[:, None] / len(margins)
-    haversine = np.sin(angle / 2) ** 2
-    log_size = (count / 2 * np.log1p(-4 * chance * (1 - chance) * haversine)).sum(axis=1)
-    phase = (sign * count * np.arctan2(chance * np.sin(angle), 1 - 2 * chance * haversine)).sum(axis=1)
-    likelihood = np.fft.irfft(np.exp(log_size - 1j * (phase - angle[:, 0] * margins[0])), len(margins)).clip(0)
 
-    certain, possible = sign * count * (chance == 1), sign * count * (chance > 0)
-    likelihood[(margins < np.fmin(certain, possible).sum()) | (margins > np.fmax(certain, possible).sum())] = 0
-    away, draw, home = np.bincount(np.sign(margins) + 1, likelihood, 3)
-    results = {"p_home": home, "p_draw": draw, "p_away": away}
-    return shots[["match_id"]].head(1).assign(**{name: part / (home + draw + away) for name, part in results.items()})
+def _combine_chunks(chunks: pd.DataFrame) -> pd.DataFrame:
+    by_side = (chunks[chunks["away"] == away] for away in (False, True))
+    sides = [_add_up(map(_Goals, own["fewest"], own["chances"])) for own in by_side]
+    numbers = np.union1d(*(side.fewest + np.arange(len(side.chances)) for side in sides))
+    aligned = np.zeros((2, len(numbers), 1))
+    for column, side in zip(aligned, sides):
+        column[np.searchsorted(numbers, side.fewest) :][: len(side.chances), 0] = side.chances
+    return _results(chunks["match_id"].head(1), *aligned)
 
 
 def _solve_matches(shots: pd.DataFrame) -> pd.DataFrame:
-    size = shots.groupby("match_id")["shots"].transform("sum").to_numpy()
-    huge = size > _STEPWISE_SHOTS
+    size = shots.groupby("match_id")["chance"].transform("size").to_numpy()
+    long = size > _STEPWISE_SHOTS
     # Matches of similar length share a matrix, so that short ones are not padded to the longest.
-    by_length = shots[~huge].groupby(np.log2(size[~huge].clip(64)).astype(int))
+    by_length = shots[~long].groupby(np.log2(size[~long].clip(64)).astype(int))
     solved = [_solve_stepwise(matches) for _, matches in by_length]
-    return pd.concat([*solved, *(_solve_by_transform(match) for _, match in shots[huge].groupby("match_id"))])
+    for _, match in shots[long].groupby("match_id"):
+        sides = match.value_counts().reset_index().groupby("away")
+        solved.append(_combine_chunks(pd.concat(_solve_chunk(side) for _, side in sides)))
+    return pd.concat(solved)
 
 
 def match_outcome_probabilities(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,17 +121,19 @@ def match_outcome_probabilities(spark: SparkSession, source: Source) -> DataFram
     Every shot of the two teams is taken to score independently with the chance that its xG gives.
     """
     tables = open_tables(spark, source)
-    shots = tables["shots"].selectExpr(
-        "match_id", "team_id", "least(greatest(CAST(xg_value AS DOUBLE), 0), 1) AS chance", "1L AS shots"
-    )
-    if has_large_group(shots.select("match_id")):
-        # xG has four places, so counting equal shots leaves at most 10,001 rows per side.
-        shots = shots.groupBy("match_id", "team_id", "chance").agg(*named(shots="count(*)"))
     shots = (
-        shots.join(tables["league_matches"].where("home_team_id <> away_team_id"), "match_id")
+        tables["shots"]
+        .join(tables["league_matches"].where("home_team_id <> away_team_id"), "match_id")
         .where("team_id IN (home_team_id, away_team_id)")
-        .selectExpr("match_id", "team_id = away_team_id AS away", "chance", "shots")
+        .select("match_id", *named(away="team_id = away_team_id", chance="least(greatest(double(xg_value), 0), 1)"))
     )
-    schema = "match_id bigint, p_home double, p_draw double, p_away double"
-    chances = map_whole_groups(shots, ["match_id"], _solve_matches, schema, order=["away", "chance"])
+    small, large = split_by_group_size(shots, ["match_id"], census=tables["shots"].select("match_id"))
+    chances = map_whole_groups(small, ["match_id"], _solve_matches, _RESULTS, order=["away", "chance"])
+    if large is not None:
+        # xG has four places, so counting equal shots leaves at most 10,001 rows per side.
+        counted = large.groupBy("match_id", "away", "chance").count()
+        chunks = counted.groupBy("match_id", "away", *named(chunk=f"pmod(xxhash64(chance), {_CHUNKS})")).applyInPandas(
+            _solve_chunk, "match_id bigint, away boolean, fewest bigint, chances array<double>"
+        )
+        chances = chances.unionByName(chunks.groupBy("match_id").applyInPandas(_combine_chunks, _RESULTS))
     return chances.select("*", *named(home_xpts="3 * p_home + p_draw", away_xpts="3 * p_away + p_draw"))

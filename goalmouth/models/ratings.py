@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -10,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goalmouth.analysis.totals import both_sides
 from goalmouth.functions import named
-from goalmouth.operators.groups import group_limit, map_whole_groups, split_by_group_size
+from goalmouth.operators.groups import map_whole_groups, split_by_group_size
 from goalmouth.operators.joins import join_grouped
-from goalmouth.operators.ordered import over_ordered_groups
-from goalmouth.session import materialize, scratch_folder
+from goalmouth.session import materialize
 from goalmouth.sources.source import Source, open_tables
 
 _STRENGTHS = "season_id bigint, team_id bigint, matches bigint, attack double, defence double"
@@ -73,61 +74,38 @@ def team_strength_ratings(spark: SparkSession, source: Source, iterations: int =
     return ratings if large is None else ratings.unionByName(_join_strengths(large, iterations))
 
 
-def _play_through(matches: pd.DataFrame, k_factor: float) -> pd.DataFrame:
-    rating, peak, played = {}, {}, {}
-    for match in matches.itertuples(index=False):
-        home, away = (match.league, match.home_team_id), (match.league, match.away_team_id)
-        gap = rating.setdefault(away, match.away_start) - rating.setdefault(home, match.home_start)
-        gain = k_factor * (match.score - 1 / (1 + 10 ** (gap / 400)))
-        for team, change in ((home, gain), (away, -gain)):
-            peak[team] = max(peak.get(team, rating[team]), rating[team] + change)
-            rating[team] += change
-            played[team] = played.get(team, 0) + 1
-    teams = [(*team, played[team], rating[team], peak[team]) for team in rating]
-    return pd.DataFrame(teams, columns=["league", "team_id", "matches", "rating", "peak_rating"])
-
-
-def _elo_after(matches: DataFrame, k_factor: float, before: DataFrame | None = None) -> DataFrame:
-    """Apply matches in order to the ratings `before`, and return the ratings of all teams seen so far."""
-    for side in ("home", "away"):
-        if before is None:
-            matches = matches.selectExpr("*", f"{ELO_START}D AS {side}_start")
-        else:
-            known = before.selectExpr("league", f"team_id AS {side}_team_id", f"rating AS {side}_start")
-            matches = matches.join(known, ["league", f"{side}_team_id"], "left").fillna(ELO_START, [f"{side}_start"])
-    play = partial(_play_through, k_factor=k_factor)
-    after = map_whole_groups(matches, ["league"], play, _ELO_RATINGS, order=["kick_off", "match_id"])
-    if before is None:
-        return after
-    both = before.selectExpr("*", "0 AS step").unionByName(after.selectExpr("*", "1 AS step"))
-    combined = named(matches="sum(matches)", rating="max_by(rating, step)", peak_rating="max(peak_rating)")
-    return both.groupBy("league", "team_id").agg(*combined)
-
-
-def _elo_in_stretches(matches: DataFrame, k_factor: float) -> DataFrame:
-    """Rate very long histories one task-sized stretch after another, storing the ratings in between."""
-    spark = matches.sparkSession
-    numbered = over_ordered_groups(
-        matches,
-        keys=["league"],
-        order=["kick_off", "match_id"],
-        calculate=lambda rows, windows: windows.running_sum(rows, match_no="1"),
-        census=matches.select("league"),
-    )
-    stretches = numbered.selectExpr(*matches.columns, f"(match_no - 1) DIV {group_limit(spark)} AS stretch")
-    folder = scratch_folder(spark, "elo-stretches")
-    stretches.write.partitionBy("stretch").parquet(folder)
-    stored = spark.read.schema(stretches.schema).parquet(folder)
-    ratings = None
-    for stretch in range(stored.selectExpr("max(stretch)").first()[0] + 1):
-        ratings = materialize(_elo_after(stored.where(f"stretch = {stretch}"), k_factor, ratings))
-    return ratings
+def _play_through(stretches: Iterator[pd.DataFrame], k_factor: float) -> pd.DataFrame:
+    """Rate one league, whose matches come in order, a stretch at a time. Only its teams' figures are held."""
+    places: dict[int, int] = {}
+    rating, peak, played = [], [], []
+    for matches in stretches:
+        codes, teams = pd.factorize(matches[["home_team_id", "away_team_id"]].to_numpy().ravel())
+        sides = np.array([places.setdefault(team, len(places)) for team in teams.tolist()])[codes]
+        for figures, start in ((rating, ELO_START), (peak, ELO_START), (played, 0)):
+            figures += [start] * (len(places) - len(figures))
+        for home, away, score in zip(sides[::2].tolist(), sides[1::2].tolist(), matches["score"].tolist()):
+            gain = k_factor * (score - 1 / (1 + 10 ** ((rating[away] - rating[home]) / 400)))
+            rating[home] += gain
+            rating[away] -= gain
+            played[home] += 1
+            played[away] += 1
+            risen = home if gain > 0 else away
+            if rating[risen] > peak[risen]:
+                peak[risen] = rating[risen]
+    return pd.DataFrame({"team_id": list(places), "matches": played, "rating": rating, "peak_rating": peak})
+
+
+def _rate_leagues(batches: Iterator[pd.DataFrame], k_factor: float) -> Iterator[pd.DataFrame]:
+    stretches = (stretch for batch in batches for stretch in batch.groupby("league", sort=False))
+    for league, own in groupby(stretches, lambda stretch: stretch[0]):
+        yield _play_through((matches for _, matches in own), k_factor).assign(league=league)
 
 
 def team_elo_ratings(spark: SparkSession, source: Source, k_factor: float = 20) -> DataFrame:
     """Rate the teams of each league by their results, match after match across seasons.
 
-    Every match needs the ratings that the one before left, so leagues run in parallel and each in order.
+    Every match needs the ratings that the one before left, so leagues run in parallel and each streams
+    through its task in one sorted pass.
     """
     tables = open_tables(spark, source)
     played = tables["league_matches"].dropna(subset=["match_date", "home_goals", "away_goals"])
@@ -140,6 +118,5 @@ def team_elo_ratings(spark: SparkSession, source: Source, k_factor: float = 20)
         .join(tables["seasons"], "season_id")
         .select("league", "match_id", "home_team_id", "away_team_id", *figures)
     )
-    small, large = split_by_group_size(matches, ["league"], census=matches.select("league"))
-    ratings = _elo_after(small, k_factor)
-    return ratings if large is None else ratings.unionByName(_elo_in_stretches(large, k_factor))
+    in_order = matches.repartition("league").sortWithinPartitions("league", "kick_off", "match_id")
+    return in_order.mapInPandas(partial(_rate_leagues, k_factor=k_factor), _ELO_RATINGS)

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from goalmouth.functions import named
 from goalmouth.schema import XG
@@ -25,7 +25,6 @@ log = logging.getLogger(__name__)
 _PITCH_LENGTH, _PITCH_WIDTH, _GOAL_WIDTH = 105, 68, 7.32
 
 _CATEGORIES = ("situation", "body_part", "last_action")
-_CATEGORY_SLOTS = 1024
 _LEAST_CHANCE = 1e-6
 
 # A shot's distance from the goal line and from the middle of the pitch.
@@ -33,7 +32,13 @@ _AHEAD = f"(1 - CAST(x_coord AS DOUBLE)) * {_PITCH_LENGTH}"
 _ASIDE = f"abs(CAST(y_coord AS DOUBLE) - 0.5D) * {_PITCH_WIDTH}"
 
 
-def _with_features(shots: DataFrame) -> DataFrame:
+def _on_grid(cell_metres: float) -> list[Column]:
+    """Give `ahead` and `aside` of the nearest point of a grid, which is all that training and scoring see."""
+    cell = f"{float(cell_metres)}D"
+    return named(ahead=f"rint({_AHEAD} / {cell}) * {cell}", aside=f"rint({_ASIDE} / {cell}) * {cell}")
+
+
+def _with_features(shots: DataFrame, category_slots: int) -> DataFrame:
     """Build `features` from `ahead`, `aside` and the categories. Hashing gives unseen values no weight."""
     geometry = {
         "distance": "hypot(ahead, aside)",
@@ -43,7 +48,7 @@ def _with_features(shots: DataFrame) -> DataFrame:
     }
     on_pitch = f"ahead BETWEEN 0 AND {_PITCH_LENGTH} AND aside <= {_PITCH_WIDTH / 2}"
     measured = shots.select("*", *named(**{name: f"IF({on_pitch}, {value}, 0)" for name, value in geometry.items()}))
-    hasher = FeatureHasher(inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=_CATEGORY_SLOTS)
+    hasher = FeatureHasher(inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=category_slots)
     assembler = VectorAssembler(inputCols=[*geometry, "categories"], outputCol="features")
     return assembler.transform(hasher.transform(measured))
 
@@ -58,29 +63,41 @@ def _log_loss(chance: str) -> str:
 
 def score_shots(shots: DataFrame, model_folder: str) -> DataFrame:
     """Add `model_xg` to shots, from the model that `learn_shot_xg` last saved in a folder."""
-    model = LogisticRegressionModel.load(f"{current_output(shots.sparkSession, model_folder)}/model")
-    predicted = model.transform(_with_features(shots.select("*", *named(ahead=_AHEAD, aside=_ASIDE))))
+    run = Folder(shots.sparkSession, current_output(shots.sparkSession, model_folder))
+    model, settings = LogisticRegressionModel.load(f"{run.path}/model"), json.loads(run.read("features.json"))
+    placed = shots.select("*", *_on_grid(settings["cell_metres"]))
+    predicted = model.transform(_with_features(placed, settings["category_slots"]))
     chances = predicted.withColumn("chances", vector_to_array("probability"))
     return chances.select(*shots.columns, *named(model_xg=_bounded("chances[1]")))
 
 
-def learn_shot_xg(spark: SparkSession, source: Source, model_folder: str | None = None) -> DataFrame:
+def learn_shot_xg(
+    spark: SparkSession,
+    source: Source,
+    model_folder: str | None = None,
+    cell_metres: float = 1.0,
+    category_slots: int = 1024,
+    regularisation: float = 1e-4,
+) -> DataFrame:
     """Train a logistic xG model on the earlier seasons, save it and score the latest season's shots.
 
-    It sees where and how a shot was taken, never the provider's xG. Shots are first counted per square
-    metre and category, so they are read once however long the fit takes. Both models' log loss on the
-    scored shots is logged and saved as `evaluation.json`. Without an earlier season there are no rows.
+    It sees where a shot was taken, on a grid of `cell_metres`, and how, hashed into `category_slots` weights;
+    never the provider's xG. All shots are first counted per cell and category, so they are read once however
+    long the fit takes. Both models' log loss on the scored shots is logged and saved as `evaluation.json`.
+    Without an earlier season there are no rows.
     """
     tables, model_folder = open_tables(spark, source), model_folder or scratch_folder(spark, "shot-xg-model")
-    square = named(ahead=f"rint({_AHEAD})", aside=f"rint({_ASIDE})", label="CAST(is_goal AS DOUBLE)")
+    square = [*_on_grid(cell_metres), *named(label="CAST(is_goal AS DOUBLE)")]
     counts = materialize(tables.with_season("shots").groupBy("season_name", *_CATEGORIES, *square).count())
     first, latest = counts.selectExpr("min(season_name)", "max(season_name)").first()
     if first == latest:
         return empty_table(spark, "shot_id bigint, is_goal boolean, model_xg double")
 
-    learner = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-5)
+    learner = LogisticRegression(family="binomial", weightCol="count", regParam=regularisation, tol=1e-5)
     with replacing(spark, model_folder) as run:
-        learner.fit(_with_features(counts.where(counts["season_name"] != latest))).save(f"{run}/model")
+        learner.fit(_with_features(counts.where(counts["season_name"] != latest), category_slots)).save(f"{run}/model")
+        settings = {"cell_metres": cell_metres, "category_slots": category_slots}
+        Folder(spark, run).create("features.json", json.dumps(settings))
 
     scored = score_shots(tables.of_season(latest).with_season("shots"), model_folder)
     scored = materialize(scored.select("shot_id", "is_goal", "model_xg", "xg_value"))

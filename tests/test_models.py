@@ -4,6 +4,7 @@ import json
 import math
 from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from goalmouth.models import finishing, finishing_sql, match_results, network, outcomes, ratings, shot_xg, styles
+from goalmouth.models.title_odds import season_title_odds
 from goalmouth.sources.commits import current_output
 from goalmouth.sources.source import open_tables
 from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, table, values
@@ -71,6 +73,46 @@ def test_outcomes_of_certain_one_sided_and_enormous_matches(spark, limit_groups,
     assert found[0].p_away == found[1].p_home == found[2].p_draw == found[2].p_away == found[4].p_away == 0
 
 
+@pytest.mark.parametrize("limit", [100_000, 1000])
+def test_remote_results_keep_their_digits_and_a_hopeless_shot_changes_nothing(spark, limit_groups, limit):
+    limit_groups(limit)
+    sizes = [(256, 0.9), (2048, 0.3), (2048, 0.2), (8000, 0.3)]
+    matches = [[(True, home)] * count + [(False, 0.1)] * count + [(True, 0)] * more for count, home in sizes for more in (0, 1)]
+    fixtures = [{"match_id": number, "home_team_id": 1, "away_team_id": 0} for number in range(len(matches))]
+    shots = [
+        {"match_id": number, "team_id": int(at_home), "xg_value": Decimal(str(chance))}
+        for number, attempts in enumerate(matches)
+        for at_home, chance in attempts
+    ]
+    tables = {"league_matches": table(spark, "league_matches", *fixtures), "shots": table(spark, "shots", *shots)}
+    for found, attempts in zip(sorted(outcomes.match_outcome_probabilities(spark, tables).collect()), matches, strict=True):
+        assert 0 < found.p_away < 1e-19 and found[1:] == pytest.approx(result_chances(attempts), rel=1e-10, abs=0)
+
+
+def test_title_odds_are_close_to_those_of_all_possible_seasons_however_they_are_spread(spark, limit_groups):
+    played = [(1, 2, "0.5 0.3 0.2"), (2, 3, "0.2 0.2 0.1"), (3, 1, "0 1 0"), (4, 1, "0.4 0 0.6"), (3, 4, "1 1 1")]
+    ignored = [(1, 1, "1 0 0"), (1, 5, "0 0 0"), (1, 5, "-0.1 1 1"), (1, 5, "0.5 0.5")]
+    names = ("match_id", "season_id", "home_team_id", "away_team_id", "forecast_w", "forecast_d", "forecast_l")
+    rows = [(-n, 9, home, away, *map(Decimal, odds.split())) for n, (home, away, odds) in enumerate(played + ignored)]
+    tables = {"league_matches": table(spark, "league_matches", *(dict(zip(names, row)) for row in rows))}
+    exact = defaultdict(lambda: np.zeros(4))
+    for results in product(range(3), repeat=len(played)):
+        points, chance = Counter(), 1
+        for (home, away, odds), result in zip(played, results):
+            points.update({home: (3, 1, 0)[result], away: (0, 1, 3)[result]})
+            chance *= float(odds.split()[result]) / sum(map(float, odds.split()))
+        for team, own in points.items():
+            places = [place for place, held in enumerate(sorted(points.values(), reverse=True), 1) if held == own]
+            exact[team] += chance * np.array([own, (1 in places) / len(places), (4 in places) / len(places), np.mean(places)])
+
+    found = values(season_title_odds(spark, tables).orderBy("team_id"))
+    assert [row[:3] for row in found] == [(9, 1, 3), (9, 2, 2), (9, 3, 3), (9, 4, 2)]
+    assert all(row[3] == pytest.approx(exact[row[1]][0]) and row[4:] == pytest.approx(exact[row[1]][1:], abs=0.04) for row in found)
+    assert np.sum([row[4:] for row in found], axis=0) == pytest.approx([1, 1, 10])
+    limit_groups(1)
+    assert_same_rows(values(season_title_odds(spark, tables)), found)
+
+
 @pytest.mark.parametrize(("limit", "iterations"), [(10_000, 20), (40, 3)])
 def test_strength_ratings(spark, unruly_data, limit_groups, limit, iterations):
     limit_groups(limit)
@@ -242,6 +284,7 @@ def test_learned_chances_stay_strictly_inside_their_bounds_on_unruly_rows(spark,
         ratings.team_elo_ratings,
         ratings.team_strength_ratings,
         network.assist_network_rank,
+        season_title_odds,
     ],
 )
 def test_nothing_to_learn_from_gives_no_rows(spark, no_data, job):
