@@ -7,9 +7,9 @@ gives no rows, rather than the part that could be read.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalmouth.functions import named
@@ -17,9 +17,10 @@ from goalmouth.functions.dict_text import encode_dict
 from goalmouth.functions.football import season_label
 from goalmouth.functions.json_text import parse_json, whole_value
 from goalmouth.functions.numbers import parse_number
+from goalmouth.ingest.extra_fields import extra_columns, last_value
 from goalmouth.operators.numbering import in_reading_order
-from goalmouth.schema import RAW_DATASETS
-from goalmouth.session import scratch_folder
+from goalmouth.schema import CLEAN_DATASETS, RAW_DATASETS
+from goalmouth.session import materialize, scratch_folder
 from goalmouth.sources.commits import replacing
 from goalmouth.sources.csv_files import csv_writer
 from goalmouth.sources.source import Source, open_tables
@@ -55,27 +56,42 @@ _SHAPES = {
     "shots": _struct({"h": _SHOT_LIST, "a": _SHOT_LIST}),
 }
 
-_BODY = whole_value("body")
+# The same bodies with every record as a map, which also has the fields that are not declared.
+_OPEN_SHAPES = {
+    **dict.fromkeys(["matches", "players"], f"ARRAY<{_DICT}>"),
+    "teams": f"MAP<STRING, STRUCT<history: ARRAY<{_DICT}>>>",
+    "shots": _struct(dict.fromkeys("ha", f"ARRAY<{_DICT}>")),
+}
+
 _LABEL = season_label("season")
 
 
-def _parsed(responses: DataFrame, kind: str) -> DataFrame:
-    return responses.withColumn("body", F.expr(parse_json("body", _SHAPES[kind])))
+def _parsed(responses: DataFrame, **shapes: str) -> DataFrame:
+    """Replace `body` by a column for each shape it is read with; null if it is unreadable."""
+    parsed = responses.withColumns({name: F.expr(parse_json("body", shape)) for name, shape in shapes.items()})
+    return parsed.withColumns({name: F.expr(whole_value(name)) for name in shapes}).drop("body")
 
 
 def _league_bodies(feed_leagues: DataFrame, dataset: str) -> DataFrame:
-    return _parsed(feed_leagues.where(F.col("dataset") == dataset).distinct(), dataset)
+    responses = feed_leagues.where(F.col("dataset") == dataset).dropDuplicates(["league", "season"])
+    return _parsed(responses, declared=_SHAPES[dataset], open=_OPEN_SHAPES[dataset])
+
+
+def _records(lists: DataFrame, *columns: str) -> DataFrame:
+    """Return one row per `record`, with its `place` in the list and all its `fields`, which are parsed only if used."""
+    # An inner explode would make Spark add a filter that parses the body again.
+    records = lists.selectExpr("*", "posexplode_outer(declared) AS (place, record)").where("place IS NOT NULL")
+    return records.selectExpr("league", "season", *columns, "place", "record", "open[place] AS fields")
 
 
 def _listed(feed_leagues: DataFrame, dataset: str) -> DataFrame:
-    """Return one row per `record` of a list body, with its `place` in the list."""
-    records = f"posexplode({_BODY}) AS (place, record)"
-    return _league_bodies(feed_leagues, dataset).selectExpr("league", "country", "season", records)
+    return _records(_league_bodies(feed_leagues, dataset), "country")
 
 
 def _history(feed_leagues: DataFrame) -> DataFrame:
-    teams = _league_bodies(feed_leagues, "teams").selectExpr("*", f"explode({_BODY}) AS (team_name, team)")
-    return teams.selectExpr("league", "season", "team_name", "posexplode(team.history) AS (place, record)")
+    teams = _league_bodies(feed_leagues, "teams").selectExpr("*", "posexplode_outer(declared) AS (turn, team_name, team)")
+    lists = ("team.history AS declared", "map_values(open)[turn].history AS open")
+    return _records(teams.selectExpr("league", "season", "team_name", *lists), "team_name")
 
 
 def _typed_fields(fields: list[str], dataset: str) -> dict[str, str]:
@@ -136,85 +152,104 @@ def finished_matches(feed_leagues: DataFrame) -> DataFrame:
     return _listed(feed_leagues, "matches").where("record.isResult").select("league", "season", "place", *details)
 
 
-def unnest_shots(answered: DataFrame) -> DataFrame:
-    """Turn finished matches with the `body` of their shot response into raw shots, home list first."""
-    lists = f"inline(array(struct('h' AS h_a, {_BODY}.h AS shots), struct('a' AS h_a, {_BODY}.a AS shots)))"
-    records = _parsed(answered, "shots").selectExpr("*", lists).selectExpr("*", "explode(shots) AS record")
-    derived = {"match_id": parse_number("match_id", "bigint"), **_typed_fields(_SHOT_FIELDS, "shots")}
-    columns = [column for column in RAW_DATASETS["shots"] if column not in ("row_no", "season_label")]
-    return records.select(*named(**{column: derived.get(column, column) for column in ["league", "season", *columns]}))
+def parse_shot_responses(feed_shots: DataFrame, all_fields: bool = False) -> DataFrame:
+    """Read each response's body as `lists` of shots, null if it is unreadable. With `all_fields` a shot is a map."""
+    return _parsed(feed_shots, lists=(_OPEN_SHAPES if all_fields else _SHAPES)["shots"])
+
+
+def shot_responses(feeds: Tables, all_fields: bool = False) -> DataFrame:
+    """Give every finished match its parsed response, if it was `answered`. The bodies are parsed once, here."""
+    responses = feeds["feed_shots"].dropDuplicates(["match_id"]).withColumn("answered", F.lit(True))
+    matches = finished_matches(feeds["feed_leagues"]).join(responses, "match_id", "left")
+    return materialize(parse_shot_responses(matches, all_fields))
+
+
+def _shot_records(responses: DataFrame, name: str) -> DataFrame:
+    sides = "inline(array(struct('h' AS h_a, lists.h AS shots), struct('a' AS h_a, lists.a AS shots)))"
+    return responses.selectExpr("*", sides).selectExpr("*", f"explode(shots) AS {name}").drop("lists", "shots")
 
 
-def unreadable_responses(feed_shots: DataFrame) -> DataFrame:
-    """Return the `match_id` of every shot response that cannot be read."""
-    # A filter on the parsed body would be moved below the parsing and repeat it for each of its terms.
-    return _parsed(feed_shots, "shots").selectExpr(f"explode(IF({_BODY} IS NULL, array(match_id), NULL)) AS match_id")
+def _shot_columns() -> dict[str, str]:
+    return {"match_id": parse_number("match_id", "bigint"), **_typed_fields(_SHOT_FIELDS, "shots")}
+
+
+def unnest_shots(responses: DataFrame) -> DataFrame:
+    """Turn finished matches with their parsed `lists` into raw shots, home list first."""
+    derived = _shot_columns()
+    names = ["league", "season", *(name for name in RAW_DATASETS["shots"] if name not in ("row_no", "season_label"))]
+    return _shot_records(responses, "record").select(*named(**{name: derived.get(name, name) for name in names}))
+
+
+def _unanswered(responses: DataFrame) -> DataFrame:
+    reason = "IF(answered, 'unreadable', 'no_response') AS reason"
+    return responses.where("lists IS NULL").selectExpr("league", "season", "match_id", reason)
 
 
 def find_unanswered_matches(spark: SparkSession, source: Source) -> DataFrame:
     """List the finished matches that give no shots, with the reason: no_response or unreadable."""
-    feeds = open_tables(spark, source)
-    readable = _parsed(feeds["feed_shots"], "shots").selectExpr("match_id", f"{_BODY} IS NOT NULL AS readable")
-    return (
-        finished_matches(feeds["feed_leagues"])
-        .join(readable.distinct(), "match_id", "left")
-        .where("readable IS NOT TRUE")
-        .select("league", "season", "match_id", *named(reason="IF(readable IS NULL, 'no_response', 'unreadable')"))
-    )
+    return _unanswered(shot_responses(open_tables(spark, source)))
 
 
-def report_unanswered_matches(spark: SparkSession, feeds: Tables, folder: str) -> None:
-    """Write the unanswered matches as CSV into a folder, so that they can be fetched again."""
-    csv_writer(find_unanswered_matches(spark, feeds)).save(f"{folder}/unanswered_matches")
+def report_unanswered_matches(responses: DataFrame, folder: str) -> None:
+    """Write the unanswered among `shot_responses` as CSV into a folder, so that they can be fetched again."""
+    csv_writer(_unanswered(responses)).save(f"{folder}/unanswered_matches")
     log.info("finished matches without a readable shot response are listed in %s/unanswered_matches", folder)
 
 
-def _answered_matches(feeds: Tables) -> DataFrame:
-    return finished_matches(feeds["feed_leagues"]).join(feeds["feed_shots"].dropDuplicates(["match_id"]), "match_id")
-
-
 def flatten_match_shots(spark: SparkSession, source: Source, report: str | None = None) -> DataFrame:
     """Unnest both sides' shots of every finished match, each stamped with the match's own details.
 
     Matches without a readable response do not stop the job; they are listed in the folder `report`.
     """
-    feeds = open_tables(spark, source)
+    responses = shot_responses(open_tables(spark, source))
     with replacing(spark, report or scratch_folder(spark, "feed-report")) as folder:
-        report_unanswered_matches(spark, feeds, folder)
-    return unnest_shots(_answered_matches(feeds))
+        report_unanswered_matches(responses, folder)
+    return unnest_shots(responses)
 
 
-def raw_datasets(feeds: Tables) -> dict[str, DataFrame]:
-    """Turn the feeds into the four raw datasets, with nested values as dict text.
+def _raw_columns(records: DataFrame, dataset: str, declared: Sequence[str], derived: Mapping[str, str]) -> list[Column]:
+    """Give a raw dataset's columns after `row_no`, and then one for each of the `fields` that is not `declared`."""
+    columns = {name: derived.get(name, name) for name in RAW_DATASETS[dataset] if name != "row_no"}
+    taken = RAW_DATASETS[dataset].keys() | CLEAN_DATASETS[f"{dataset}_clean"].keys()
+    return [*named(**columns | {"season_label": _LABEL}), *extra_columns(records, "fields", declared, taken)]
 
-    `row_no` decides which of two repeated records is loaded. Matches are numbered by season and id, and
-    shots by match, side and place in the list, so the outcome does not depend on how the feeds are stored.
-    """
-    leagues = feeds["feed_leagues"]
-    match_fields = {
-        "id": parse_number("record.id", "bigint"),
-        "isresult": "record.isResult",
-        "datetime": "record.datetime",
-        **{name.lower(): encode_dict(f"record.{name}") for name in _MATCH_DICTS},
-    }
-    history_fields = {field.lower(): f"record.{field}" for field in _HISTORY_FIELDS}
-    history_fields |= {name: encode_dict(f"record.{name}") for name in _HISTORY_DICTS}
-
-    def numbered(records: DataFrame, fields: Mapping[str, str], order: list[str]) -> DataFrame:
-        return in_reading_order(records.select("*", *named(**fields)).drop("record"), order, "row_no")
-
-    # The responses are sorted before they are parsed, since a sort reads its input twice.
-    match_order = [F.expr(parse_number("match_id", "bigint")), "season", "league", "place"]
-    shots = unnest_shots(_answered_matches(feeds).orderBy(*match_order))
-    datasets = {
-        "matches": numbered(_listed(leagues, "matches"), match_fields, ["season", "id", "league", "place"]),
-        "shots": shots.withColumn("row_no", F.monotonically_increasing_id()),
-        "players": numbered(
-            _listed(leagues, "players"), _typed_fields(_PLAYER_FIELDS, "players"), ["season", "league", "place"]
-        ),
-        "team_stats": numbered(_history(leagues), history_fields, ["season", "league", "team_name", "place"]),
-    }
-    return {
-        name: rows.withColumn("season_label", F.expr(_LABEL)).select(*RAW_DATASETS[name])
-        for name, rows in datasets.items()
-    }
+
+def _raw_dataset(
+    records: DataFrame, dataset: str, declared: Sequence[str], derived: Mapping[str, str], order: Sequence[str]
+) -> DataFrame:
+    """Number records by `order`, so that which of two repeated ones is loaded does not depend on how they landed."""
+    records = materialize(records)
+    numbered = in_reading_order(records, [F.expr(derived.get(name, name)) for name in order], "row_no")
+    return numbered.select("row_no", *_raw_columns(records, dataset, declared, derived))
+
+
+def raw_matches(feed_leagues: DataFrame) -> DataFrame:
+    """Turn the match lists into the raw dataset, with nested values as dict text, in order of season and id."""
+    derived = {"id": parse_number("record.id", "bigint"), "isresult": "record.isResult", "datetime": "record.datetime"}
+    derived |= {name.lower(): encode_dict(f"record.{name}") for name in _MATCH_DICTS}
+    declared, order = ["id", "isResult", "datetime", *_MATCH_DICTS], ["season", "id", "league", "place"]
+    return _raw_dataset(_listed(feed_leagues, "matches"), "matches", declared, derived, order)
+
+
+def raw_players(feed_leagues: DataFrame, as_text: Sequence[str] = ()) -> DataFrame:
+    """Turn the player lists into the raw dataset. Declared fields named in `as_text` also come as extra ones."""
+    declared, derived = [name for name in _PLAYER_FIELDS if name not in as_text], _typed_fields(_PLAYER_FIELDS, "players")
+    return _raw_dataset(_listed(feed_leagues, "players"), "players", declared, derived, ["season", "league", "place"])
+
+
+def raw_team_stats(feed_leagues: DataFrame) -> DataFrame:
+    """Turn the team histories into the raw dataset, with nested values as dict text."""
+    derived = {field.lower(): f"record.{field}" for field in _HISTORY_FIELDS}
+    derived |= {name: encode_dict(f"record.{name}") for name in _HISTORY_DICTS}
+    declared, order = [*_HISTORY_FIELDS, *_HISTORY_DICTS], ["season", "league", "team_name", "place"]
+    return _raw_dataset(_history(feed_leagues), "team_stats", declared, derived, order)
+
+
+def raw_shots(responses: DataFrame) -> DataFrame:
+    """Turn `shot_responses` with all their fields into the raw dataset, in order of match, side and place."""
+    in_order = responses.orderBy(F.expr(parse_number("match_id", "bigint")), "season", "league", "place")
+    record = F.struct([last_value("fields", name).alias(name) for name in _SHOT_FIELDS])
+    stamped = ["match_id", "h_a", "h_team", "a_team", "h_goals", "a_goals", "date", "season"]
+    columns = _raw_columns(_shot_records(responses, "fields"), "shots", [*_SHOT_FIELDS, *stamped], _shot_columns())
+    numbered = _shot_records(in_order, "fields").withColumns({"row_no": F.monotonically_increasing_id(), "record": record})
+    return numbered.select("row_no", *columns)

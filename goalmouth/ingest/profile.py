@@ -1,16 +1,20 @@
-"""Profiles of a raw delivery, taken before anything is cleaned."""
+"""Profiles of a raw delivery, and of what cleaning makes of its values."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalmouth.functions import named, quoted
 from goalmouth.functions.dict_text import decode_dict_maps
 from goalmouth.functions.text import without_marker
+from goalmouth.ingest.clean import clean_datasets, clean_players, clean_shots
 from goalmouth.operators.merge import stack
 from goalmouth.operators.sizes import spread_if_compact
-from goalmouth.schema import RAW_DATASETS
+from goalmouth.schema import CLEAN_DATASETS, RAW_DATASETS
+from goalmouth.session import materialize
 from goalmouth.sources.source import Source, open_tables
 
 CATEGORY_COLUMNS = {
@@ -46,28 +50,57 @@ def profile_columns(spark: SparkSession, source: Source) -> DataFrame:
     return stack(_describe_columns(tables[f"raw_{dataset}"], dataset) for dataset in RAW_DATASETS)
 
 
-def _cells(spark: SparkSession, source: Source, columns: dict[str, tuple[str, ...]]) -> DataFrame:
+def _cells(spark: SparkSession, source: Source, columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """List the chosen columns' cells as text in `value`, with missing markers as null."""
     tables = open_tables(spark, source)
 
     def unpivoted(dataset: str) -> DataFrame:
-        text = tables[f"raw_{dataset}"].selectExpr(*(f"CAST({column} AS STRING)" for column in columns[dataset]))
+        rows = clean_datasets(spark, tables)[dataset] if dataset in CLEAN_DATASETS else tables[f"raw_{dataset}"]
+        text = rows.selectExpr(*(f"CAST({quoted(column)} AS STRING)" for column in columns[dataset]))
         cells = text.unpivot([], None, "column_name", "value")
         return cells.selectExpr(f"'{dataset}' AS dataset", "column_name", f"{without_marker('value')} AS value")
 
     return stack(map(unpivoted, columns))
 
 
-def profile_value_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """List the values of the raw category columns, null included, with how often each occurs."""
+def profile_value_counts(
+    spark: SparkSession, source: Source, columns: Mapping[str, Sequence[str]] = CATEGORY_COLUMNS
+) -> DataFrame:
+    """List the values of the raw category columns, null included, with how often each occurs.
+
+    `columns` may name others by dataset, also cleaned ones, like `{"shots_clean": ["is_goal"]}`.
+    """
     return (
-        _cells(spark, source, CATEGORY_COLUMNS)
+        _cells(spark, source, columns)
         .groupBy("dataset", "column_name", "value")
         .agg(*named(row_count="count(*)"))
         .orderBy("dataset", "column_name", F.desc("row_count"), F.asc_nulls_last("value"))
     )
 
 
+def reconcile_cleaned_values(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the goal flags and player roles after cleaning, and trace each to the raw values it came from.
+
+    Each distinct raw value is put through the cleaning itself, in a row that is otherwise empty. A result whose
+    row does not come out is `dropped`.
+    """
+    tables = open_tables(spark, source)
+
+    def traced(dataset: str, column: str, clean, clean_column: str) -> DataFrame:
+        counts = tables[f"raw_{dataset}"].groupBy(*named(raw_value=without_marker(column))).count()
+        counts = materialize(counts.withColumn("row_no", F.monotonically_increasing_id()))
+        cells = {name: f"CAST(NULL AS {kind})" for name, kind in RAW_DATASETS[dataset].items()}
+        specimens = counts.select(*named(**cells | {"row_no": "row_no", column: "raw_value"}))
+        cleaned = counts.join(clean(spark, {f"raw_{dataset}": specimens}), "row_no", "left")
+        value = f"coalesce(string({clean_column}), 'dropped') AS clean_value"
+        return cleaned.selectExpr(f"'{dataset}' AS dataset", "raw_value", value, "count AS row_count")
+
+    rows = traced("shots", "result", clean_shots, "is_goal").union(traced("players", "position", clean_players, "position"))
+    # There are three clean values for shots and five for players.
+    totals = rows.groupBy("dataset", "clean_value").agg(*named(clean_count="sum(row_count)")).hint("broadcast")
+    return rows.join(totals, ["dataset", "clean_value"]).select(*rows.columns, "clean_count")
+
+
 def multi_club_rows(raw_players: DataFrame) -> DataFrame:
     """Keep the raw player seasons whose list of clubs has a comma."""
     return raw_players.where("contains(team_title, ',')")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from goalmouth.functions import named
 from goalmouth.operators.merge import stack
@@ -58,18 +58,34 @@ class RuleReport:
         )
 
 
-def _cell_counts(rows: DataFrame, table: Table) -> Row:
-    """Count a table's rows and, per column with a rule, its filled and its over-long cells."""
-    counts = ["count(*) AS row_count"]
-    for field in table.fields:
-        if field.required or field.max_length:
-            counts.append(f"count({field.name}) AS filled_{field.name}")
-        if field.max_length:
-            counts.append(f"count_if(length({field.name}) > {field.max_length}) AS too_long_{field.name}")
-            counts.append(f"max(length({field.name})) AS longest_{field.name}")
-    if table.unique:
-        counts.append(f"count(DISTINCT struct({', '.join(table.unique)})) AS unique_count")
-    return rows.selectExpr(*counts).first()
+def _cell_counts(tables: Tables) -> dict[str, dict[str, int | None]]:
+    """Count per table its rows and, for each column with a rule, its filled and its over-long cells.
+
+    The tables are stacked by the position of those columns, each cell standing as its length.
+    """
+    ruled = {
+        name: [field for field in table.fields if field.required or field.max_length]
+        for name, table in WAREHOUSE_TABLES.items()
+    }
+
+    def lengths(name: str) -> DataFrame:
+        cells = [f"'{name}' AS owner"]
+        for place, field in enumerate(ruled[name]):
+            length = f"length({field.name})" if field.max_length else f"IF({field.name} IS NULL, NULL, 0)"
+            cells += [f"{length} AS length_{place}", f"{length} > {field.max_length or 0} AS over_{place}"]
+        return tables[name].selectExpr(*cells)
+
+    figures = {"filled": "count(length_{})", "too_long": "count_if(over_{})", "longest": "max(length_{})"}
+    places = range(max(map(len, ruled.values())))
+    counts = {f"{kind}_{place}": figure.format(place) for place in places for kind, figure in figures.items()}
+    counted = stack(map(lengths, ruled)).groupBy("owner").agg(*named(row_count="count(*)", **counts))
+    empty = {name: None if name.startswith("longest") else 0 for name in counted.columns}
+    found = dict.fromkeys(ruled, empty) | {row.owner: row.asDict() for row in counted.collect()}
+    return {
+        name: {"row_count": found[name]["row_count"]}
+        | {f"{kind}_{field.name}": found[name][f"{kind}_{place}"] for place, field in enumerate(own) for kind in figures}
+        for name, own in ruled.items()
+    }
 
 
 def _keys(tables: Tables, names: Iterable[str]) -> DataFrame:
@@ -77,8 +93,14 @@ def _keys(tables: Tables, names: Iterable[str]) -> DataFrame:
 
 
 def _repeated_keys(tables: Tables) -> dict[str, int]:
-    """Count per table the rows that repeat an earlier row's primary key."""
-    repeated = _keys(tables, WAREHOUSE_TABLES).groupBy("owner", "key").count().where("count > 1")
+    """Count per table the rows that repeat an earlier row's primary key, and per `table.unique` its natural key."""
+    natural = [
+        tables[name].selectExpr(f"'{name}.unique' AS owner", f"to_json(array({', '.join(table.unique)})) AS natural_key")
+        for name, table in WAREHOUSE_TABLES.items()
+        if table.unique
+    ]
+    keys = stack([_keys(tables, WAREHOUSE_TABLES), *natural])
+    repeated = keys.groupBy(*keys.columns).count().where("count > 1")
     return dict(repeated.groupBy("owner").agg(*named(repeats="sum(count - 1)")).collect())
 
 
@@ -96,15 +118,15 @@ def _orphans(tables: Tables, parents: Tables) -> dict[str, int]:
     return dict(used.join(known, ["owner", "key"], "left_anti").groupBy("link").sum("count").collect())
 
 
-def _findings(table: Table, cells: Row, repeats: dict[str, int], orphans: dict[str, int]) -> Iterator[Finding]:
-    found = partial(Finding, table.name)
-    yield found("primary_key", table.key, cells.row_count, repeats.get(table.name, 0))
+def _findings(table: Table, cells: dict, repeats: dict[str, int], orphans: dict[str, int]) -> Iterator[Finding]:
+    found, rows = partial(Finding, table.name), cells["row_count"]
+    yield found("primary_key", table.key, rows, repeats.get(table.name, 0))
     if table.unique:
-        yield found("unique", ",".join(table.unique), cells.row_count, cells.row_count - cells.unique_count)
+        yield found("unique", ",".join(table.unique), rows, repeats.get(f"{table.name}.unique", 0))
     for field in table.fields:
         column = field.name
         if field.required:
-            yield found("not_null", column, cells.row_count, cells.row_count - cells[f"filled_{column}"])
+            yield found("not_null", column, rows, rows - cells[f"filled_{column}"])
         if field.parent:
             yield found("foreign_key", column, cells[f"filled_{column}"], orphans.get(f"{table.name}.{column}", 0))
         if field.max_length:
@@ -114,11 +136,10 @@ def _findings(table: Table, cells: Row, repeats: dict[str, int], orphans: dict[s
 
 def check_rules(spark: SparkSession, tables: Tables, parents: Tables | None = None) -> RuleReport:
     """Check all six tables. With `parents`, foreign keys are looked up there, so `tables` may be only new rows."""
-    key_checks = [partial(_repeated_keys, tables), partial(_orphans, tables, parents or tables)]
-    cell_checks = [partial(_cell_counts, tables[name], table) for name, table in WAREHOUSE_TABLES.items()]
-    repeats, orphans, *cell_counts = run_together(spark, [*key_checks, *cell_checks])
-    per_table = zip(WAREHOUSE_TABLES.values(), cell_counts)
-    report = RuleReport([item for table, cells in per_table for item in _findings(table, cells, repeats, orphans)])
+    checks = [partial(_cell_counts, tables), partial(_repeated_keys, tables), partial(_orphans, tables, parents or tables)]
+    cells, repeats, orphans = run_together(spark, checks)
+    per_table = (_findings(table, cells[name], repeats, orphans) for name, table in WAREHOUSE_TABLES.items())
+    report = RuleReport([finding for findings in per_table for finding in findings])
     if report.holds:
         log.info("all %d warehouse rules hold", len(report.findings))
     else:

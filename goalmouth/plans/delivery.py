@@ -7,12 +7,21 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from goalmouth.functions import named
+from goalmouth.functions import named, quoted
 from goalmouth.functions.football import season_label
 from goalmouth.ingest import profile
-from goalmouth.ingest.clean import SEASON_CALENDAR, Calendar, build_season_master, clean_datasets
-from goalmouth.ingest.feeds import raw_datasets, report_unanswered_matches
+from goalmouth.ingest.clean import SEASON_CALENDAR, Calendar, build_season_master, clean_datasets, clean_players
+from goalmouth.ingest.extra_fields import field_of
+from goalmouth.ingest.feeds import (
+    raw_matches,
+    raw_players,
+    raw_shots,
+    raw_team_stats,
+    report_unanswered_matches,
+    shot_responses,
+)
 from goalmouth.operators.merge import stack
 from goalmouth.schema import CLEAN_DATASETS, RAW_DATASETS
 from goalmouth.session import literal_table, run_together, scratch_folder
@@ -25,16 +34,49 @@ from goalmouth.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 
+def _season_labels(feed_leagues: DataFrame) -> list[str]:
+    return sorted(label for (label,) in feed_leagues.selectExpr(season_label("season")).distinct().collect())
+
+
 def land(spark: SparkSession, feeds: Tables, output: str) -> list[str]:
-    """Write the feeds as season files, in place of the folder's earlier ones, and return the season labels."""
-    years = feeds["feed_leagues"].selectExpr(f"{season_label('season')} AS label").distinct()
-    labels = sorted(year.label for year in years.collect())
+    """Write the feeds as season files, in place of the folder's earlier ones, and return the season labels.
+
+    Fields that the provider has added get columns of their own; see `ingest.extra_fields`.
+    """
+    labels = _season_labels(feeds["feed_leagues"])
+    listed = {"matches": raw_matches, "players": raw_players, "team_stats": raw_team_stats}
+
+    def write_list(name: str) -> None:
+        write_season_files(listed[name](feeds["feed_leagues"]), run, name, labels)
+
+    def write_shots() -> None:
+        responses = shot_responses(feeds, all_fields=True)
+        write_season_files(raw_shots(responses), run, "shots", labels)
+        report_unanswered_matches(responses, run)
+
     with replacing(spark, output) as run:
-        writes = [partial(write_season_files, rows, run, name, labels) for name, rows in raw_datasets(feeds).items()]
-        run_together(spark, [*writes, partial(report_unanswered_matches, spark, feeds, run)])
+        run_together(spark, [write_shots, *(partial(write_list, name) for name in listed)])
     return labels
 
 
+def carry_player_fields(feed_leagues: DataFrame, output: str) -> DataFrame:
+    """Land and clean the player lists under `output`, and list from the clean files the fields that pass through.
+
+    Those are all that cleaning does not work on, games and goals among them, with their text as it was sent:
+    one row per record and `field` that has a `value`.
+    """
+    spark = feed_leagues.sparkSession
+    with replacing(spark, f"{output}/raw") as raw:
+        write_season_files(raw_players(feed_leagues, ["games", "goals"]), raw, "players", _season_labels(feed_leagues))
+    with replacing(spark, f"{output}/clean") as clean:
+        csv_writer(clean_players(spark, read_delivery(spark, raw))).save(f"{clean}/players_clean")
+    players = read_clean_files(spark, clean)["players_clean"]
+    extras = [column for column in players.columns if column not in CLEAN_DATASETS["players_clean"]]
+    fields = F.create_map([part for column in extras for part in (F.lit(field_of(column)), F.col(quoted(column)))])
+    cells = F.explode(fields.cast("map<string, string>")).alias("field", "value")
+    return players.select("league", "season_name", "player_id", cells).where("value IS NOT NULL")
+
+
 def land_feeds(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Turn landed feed responses into the four raw datasets as CSV per season, and count the rows read back.
 
@@ -116,12 +158,13 @@ def clean_season_files(
     seasons: Iterable[str] | None = None,
     defaults: Mapping[str, str] | None = None,
     calendar: Calendar = SEASON_CALENDAR,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Clean a folder of season files into six CSV datasets, and describe them as read back.
 
-    `seasons` and `defaults` are described at `read_season_files`. Only seasons in `calendar` can be loaded.
+    Only seasons in `calendar` can be loaded. The other options are described at `read_season_files`.
     """
-    raw = read_delivery(spark, folder, seasons, defaults)
+    raw = read_delivery(spark, folder, seasons, defaults, line_breaks)
     write_clean_files(spark, clean_datasets(spark, raw, build_season_master(spark, raw, calendar)), output)
     return describe_clean_files(spark, output)
 

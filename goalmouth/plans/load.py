@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalmouth.ingest.clean import clean_datasets
-from goalmouth.ingest.resolve import CHANGES, LOAD_STEPS, player_changes
+from goalmouth.ingest.resolve import CHANGES, LOAD_STEPS
 from goalmouth.ingest.rules import RuleReport, check_rules
+from goalmouth.operators.merge import stack
 from goalmouth.plans.delivery import read_clean_files
 from goalmouth.plans.views import follow_commit
 from goalmouth.schema import WAREHOUSE_TABLES
@@ -52,14 +53,16 @@ def merge_tables(draft: Warehouse, clean: Tables, names: Sequence[str]) -> tuple
 
     def merge(name: str) -> tuple[list[Segment], dict[str, int]]:
         change = CHANGES[name](clean, draft)
-        count = change.delivered.groupBy("outcome").count().collect
-        segment, counts = run_together(draft.spark, [partial(draft.write_segment, name, change.rows), count])
-        for outcome, rows in sorted(counts):
+        for outcome, rows in sorted(change.outcomes.items()):
             if outcome == "accepted":
                 log.info("%s: %d rows accepted", name, rows)
             else:
                 log.warning("%s: %d rows skipped as %s", name, rows, outcome)
-        return [segment] if change.replaces else [*draft.segments[name], segment], dict(counts)
+        if change.updates is None:
+            return [*draft.segments[name], draft.write_segment(name, change.rows)], change.outcomes
+        write = partial(draft.write_segment, name, change.rows.unionByName(change.updates))
+        kept, written = run_together(draft.spark, [partial(draft.without_rows, name, change.updates), write])
+        return [*kept, written], change.outcomes
 
     segments, outcomes = zip(*run_together(draft.spark, [partial(merge, name) for name in names]))
     return draft.with_segments(dict(zip(names, segments))), dict(zip(names, outcomes))
@@ -102,10 +105,12 @@ def load_clean_files(spark: SparkSession, folder: str, root: str) -> LoadResult:
     return load(Warehouse.open(spark, root), read_clean_files(spark, f"{folder}/{run}" if run else folder), run)
 
 
-def count_rows(warehouse: Warehouse) -> dict[str, int]:
-    """Count the rows of each table."""
-    counts = run_together(warehouse.spark, [warehouse[name].count for name in WAREHOUSE_TABLES])
-    return dict(zip(WAREHOUSE_TABLES, counts))
+def count_rows(*states: Warehouse) -> list[dict[str, int]]:
+    """Count the rows of each table in some states of a warehouse, with one query."""
+    tables = [(number, name) for number in range(len(states)) for name in WAREHOUSE_TABLES]
+    rows = stack(states[number][name].selectExpr(f"{place} AS place") for place, (number, name) in enumerate(tables))
+    counts = {tables[place]: count for place, count in rows.groupBy("place").count().collect()}
+    return [{name: counts.get((number, name), 0) for name in WAREHOUSE_TABLES} for number in range(len(states))]
 
 
 def working_copy(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
@@ -117,8 +122,8 @@ def load_warehouse(spark: SparkSession, folder: str, root: str | None = None) ->
     """Clean a delivery and load it, all or nothing; tell per table what it had, would gain and has now."""
     before = working_copy(spark, folder, root)
     result = load(before, clean_datasets(spark, folder))
-    states = (before, result.merged, Warehouse.open(spark, before.root))
-    had, merged, has = run_together(spark, [partial(count_rows, state) for state in states])
+    had, merged = count_rows(before, Warehouse.open(spark, before.root) if result.committed else result.merged)
+    has = merged if result.committed else had
     return literal_table(
         spark,
         [(name, had[name], merged[name] - had[name], result.committed, has[name]) for name in WAREHOUSE_TABLES],
@@ -171,5 +176,8 @@ def load_team_match_stats(spark: SparkSession, folder: str, root: str | None = N
 def load_players(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Upsert each delivered player's latest name and position; return the table and what happened to each row."""
     before, clean = working_copy(spark, folder, root), clean_datasets(spark, folder)
-    actions = player_changes(clean, before).rows.select("player_id", "action")
-    return _load_alone(before, clean, "players")["players"].join(actions, "player_id")
+    delivered = clean["players_clean"].selectExpr("player_id", "true AS delivered").distinct()
+    known = delivered.join(before["players"].selectExpr("player_id", "true AS stored"), "player_id", "left")
+    players = _load_alone(before, clean, "players")["players"]
+    action = "CASE WHEN stored THEN 'updated' WHEN delivered THEN 'inserted' ELSE 'kept' END AS action"
+    return players.join(known, "player_id", "left").selectExpr(*players.columns, action)

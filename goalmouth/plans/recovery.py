@@ -47,7 +47,7 @@ def count_changed_rows(before: Tables, after: Tables) -> DataFrame:
 def compare_states(before: Warehouse, after: Warehouse) -> DataFrame:
     """Give each table's `row_count` afterwards and its `rows_changed`. Files that both states share cannot differ."""
     changed = count_changed_rows(before.added_since(after), after.added_since(before))
-    sizes = literal_table(after.spark, count_rows(after).items(), table_name="string", row_count="bigint")
+    sizes = literal_table(after.spark, count_rows(after)[0].items(), table_name="string", row_count="bigint")
     return sizes.join(changed, "table_name", "left").fillna(0)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from goalmouth.functions import quoted
 from goalmouth.functions.text import without_marker
 from goalmouth.operators.merge import stack
+from goalmouth.operators.sizes import spread_large_files
 from goalmouth.schema import RAW_DATASETS
 from goalmouth.session import empty_table, run_together
 from goalmouth.sources.commits import current_output, replacing
@@ -64,31 +65,40 @@ def read_season_files(
     dataset: str,
     seasons: Iterable[str] | None = None,
     defaults: Mapping[str, str] | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read one dataset's season files, by default all there are, into one typed table.
 
     Columns are matched by header name, `season_label` comes from the file's name and missing markers
     become null. `defaults` fills columns that the files lack, such as `league` in a delivery for one
     league; without `row_no`, rows are numbered as they are read. A season with no file is an error.
+
+    A file whose cells may hold `line_breaks` is read by one task, and if it is large its rows are then spread
+    for decoding. Otherwise the reading itself is shared.
     """
-    files = Folder(spark, current_output(spark, folder))
+    files, types = Folder(spark, current_output(spark, folder)), RAW_DATASETS[dataset]
     parts = [
-        read_csv_text(spark, files, name).withColumn("season_label", F.lit(label))
+        read_csv_text(spark, files, name, types, line_breaks).withColumn("season_label", F.lit(label))
         for label, name in _find_files(files, dataset, seasons).items()
     ]
     text = stack(parts or [empty_table(spark, "season_label string")])
+    if "row_no" not in text.columns:
+        text = text.withColumn("row_no", F.monotonically_increasing_id().cast("string"))
+    if line_breaks:
+        text = spread_large_files(text, "row_no")
     cells = [quoted(column) for column in text.columns if column != "season_label"]
     text = text.selectExpr("season_label", *(f"{without_marker(cell)} AS {cell}" for cell in cells))
-    fillers = {"row_no": F.monotonically_increasing_id().cast("string")}
-    fillers.update({column: F.lit(value) for column, value in (defaults or {}).items()})
-    types = RAW_DATASETS[dataset]
-    absent = {column: value for column, value in fillers.items() if column in types and column not in text.columns}
+    absent = {column: F.lit(value) for column, value in (defaults or {}).items() if column in types.keys() - text.columns}
     return with_types(text.withColumns(absent), types)
 
 
 def read_delivery(
-    spark: SparkSession, folder: str, seasons: Iterable[str] | None = None, defaults: Mapping[str, str] | None = None
+    spark: SparkSession,
+    folder: str,
+    seasons: Iterable[str] | None = None,
+    defaults: Mapping[str, str] | None = None,
+    line_breaks: bool = True,
 ) -> Tables:
     """Open a folder of season files as the tables `raw_matches`, `raw_shots`, `raw_players` and `raw_team_stats`."""
-    seasons = None if seasons is None else list(seasons)
-    return Tables(lambda name: read_season_files(spark, folder, name.removeprefix("raw_"), seasons, defaults))
+    options = (None if seasons is None else list(seasons), defaults, line_breaks)
+    return Tables(lambda name: read_season_files(spark, folder, name.removeprefix("raw_"), *options))

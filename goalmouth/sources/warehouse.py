@@ -5,13 +5,14 @@
 
 A load adds folders and never touches those of earlier loads, so it writes the delivery rather than the
 warehouse. One commit record lists the folders of all six tables; until it is written, nobody sees them.
+To change stored rows, the files that hold them are written anew, and the record lists the old ones as dropped.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,18 +36,23 @@ _FILE_ORDER = {
     "team_match_stats": ("season_name", "match_id", "team_id", "stat_id"),
 }
 
+# A file goes by its own name and its folder's. Spark applies filters on this to the list of files, before reading.
+_FILE = "substring_index(_metadata.file_path, '/', -2)"
+_LISTED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class Segment:
     """A folder with some rows of one table.
 
     A `linked` segment lies outside the warehouse and has a full path. In a `seasonal` one, every row lies
-    in the subfolder of its season.
+    in the subfolder of its season. Its `dropped` files no longer count.
     """
 
     path: str
     linked: bool = False
     seasonal: bool = False
+    dropped: tuple[str, ...] = ()
 
 
 # The segments of each table in the form that commit records hold.
@@ -54,7 +60,17 @@ Listing = dict[str, list[dict]]
 
 
 def _segments(listing: Listing) -> dict[str, list[Segment]]:
-    return {name: [Segment(**item) for item in items] for name, items in listing.items()}
+    return {
+        name: [Segment(**item | {"dropped": tuple(item.get("dropped", ()))}) for item in items]
+        for name, items in listing.items()
+    }
+
+
+def _live(scan: DataFrame, segments: Sequence[Segment]) -> DataFrame:
+    """Leave the dropped files out of a scan of segments, and add each row's `_file`."""
+    dropped = [file for segment in segments for file in segment.dropped]
+    located = scan.withColumn("_file", F.expr(_FILE))
+    return located.where(~F.col("_file").isin(dropped)) if dropped else located
 
 
 class Warehouse(Tables):
@@ -111,17 +127,18 @@ class Warehouse(Tables):
             raise ValueError(f"{name} is not kept by season")
         if all(segment.linked for segment in self.segments[name]):
             return super().with_season(name, how)
-        own = self._read_own(name)
+        own = self._read_own(name).drop("_file")
         if self.stores_season(name):
             return own
         unplaced = stack([own.where("season_name IS NULL").drop("season_name"), *self._read_linked(name)])
-        return own.where("season_name IS NOT NULL").unionByName(self.join_season(unplaced, how))
+        return own.where("season_name IS NOT NULL").unionByName(self.join_season(unplaced.drop("_file"), how))
 
-    def write_segment(self, name: str, rows: DataFrame, bulk: bool = False) -> Segment:
+    def write_segment(self, name: str, rows: DataFrame, bulk: bool = False, files: int | None = None) -> Segment:
         """Write rows of a table to a new folder, which no reader sees yet.
 
         Matches, shots and team figures without a `season_name` column get it from this state. Every file
-        is sorted; a `bulk` write also pays for the shuffle that sorts across files.
+        is sorted; a `bulk` write also pays for the shuffle that sorts across files, as does one into a given
+        number of `files`.
         """
         table, seasonal = WAREHOUSE_TABLES[name], name in SEASONAL_TABLES
         columns = [f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields]
@@ -129,12 +146,54 @@ class Warehouse(Tables):
             rows = rows if "season_name" in rows.columns else self.join_season(rows, "left")
             columns.append("season_name")
         typed = rows.selectExpr(*columns)
+        if files:
+            typed = typed.repartitionByRange(files, *_FILE_ORDER[name])
         writer = (typed.orderBy if bulk else typed.sortWithinPartitions)(*_FILE_ORDER[name]).write
         path = f"{name}/load={uuid.uuid4().hex}"
         (writer.partitionBy("season_name") if seasonal else writer).parquet(f"{self.root}/{path}")
         all_placed = seasonal and not Folder(self.spark, self.root).exists(f"{path}/season_name={NULL_PARTITION}")
         return Segment(path, seasonal=all_placed)
 
+    def data_files(self, name: str) -> DataFrame:
+        """List a table's files without opening them: `file`, `bytes`, `season_name`, `segment` and `linked`."""
+        parts = [empty_table(self.spark, "file string, bytes bigint, season_name string, segment string, linked boolean")]
+        own = [segment for segment in self.segments[name] if not segment.linked]
+        if own:
+            reader = self.spark.read.format("binaryFile").schema(f"{_LISTED_FILE}, {ddl(self._folders(name))}")
+            scan = reader.load([f"{self.root}/{segment.path}" for segment in own], basePath=f"{self.root}/{name}")
+            parts.append(_live(scan, own).selectExpr("*", f"'{name}/load=' || load AS segment", "false AS linked"))
+        for segment in self.segments[name]:
+            if segment.linked:
+                scan = _live(self.spark.read.format("binaryFile").load(segment.path), [segment])
+                parts.append(scan.withColumns({"segment": F.lit(segment.path), "linked": F.lit(True)}))
+        named = (part.withColumnsRenamed({"_file": "file", "length": "bytes"}) for part in parts)
+        return stack(named).select(parts[0].columns)
+
+    def read_files(self, name: str, files: Collection[str]) -> DataFrame:
+        """Read some of a table's files. Rows keep the `season_name` they are stored under, unless some are linked."""
+        rows = self._read_located(name).where(F.col("_file").isin(list(files))).drop("_file")
+        return rows.drop("season_name") if any(segment.linked for segment in self.segments[name]) else rows
+
+    def without_files(self, name: str, files: Collection[str]) -> list[Segment]:
+        """Return a table's segments with some files dropped. A segment that has none left goes too."""
+        if not files:
+            return list(self.segments[name])
+        goes = F.col("file").isin(list(files))
+        found = self.data_files(name).groupBy("segment").agg(F.collect_list(F.when(goes, F.col("file"))), F.bool_and(goes))
+        remaining = {path: sorted(dropped) for path, dropped, all_go in found.collect() if not all_go}
+        kept = (segment for segment in self.segments[name] if segment.path in remaining)
+        return [replace(segment, dropped=(*segment.dropped, *remaining[segment.path])) for segment in kept]
+
+    def without_rows(self, name: str, unwanted: DataFrame) -> list[Segment]:
+        """Return a table's segments less the rows with a key in `unwanted`, rewriting only the files that hold one."""
+        key = WAREHOUSE_TABLES[name].key
+        holders = self._read_located(name).join(unwanted, key, "left_semi").select("_file").distinct()
+        files = [file for (file,) in holders.collect()]
+        if not files:
+            return list(self.segments[name])
+        others = self.read_files(name, files).join(unwanted, key, "left_anti")
+        return [*self.without_files(name, files), self.write_segment(name, others)]
+
     def with_segments(self, segments: Mapping[str, Sequence[Segment]]) -> Warehouse:
         """Return a draft in which the named tables consist of these segments."""
         return Warehouse(self.spark, self.root, self.version, {**self.segments, **segments})
@@ -148,7 +207,7 @@ class Warehouse(Tables):
         return self.with_segments(_segments(listing))
 
     def added_since(self, earlier: Warehouse) -> Warehouse:
-        """Return only the rows that were written after an earlier state."""
+        """Return only the segments that an earlier state did not have in this form. After inserts, those rows."""
         return self.with_segments(
             {
                 name: [segment for segment in segments if segment not in earlier.segments[name]]
@@ -173,20 +232,24 @@ class Warehouse(Tables):
         return [f"{self.root}/{path}" for path in present if path not in used]
 
     def _read_all(self, name: str) -> DataFrame:
-        table = WAREHOUSE_TABLES[name]
+        return self._read_located(name).select(*WAREHOUSE_TABLES[name].columns)
+
+    def _read_located(self, name: str) -> DataFrame:
         parts = self._read_linked(name)
         if len(parts) < len(self.segments[name]):
-            parts.append(self._read_own(name).select(*table.columns))
-        if not parts:
-            return empty_table(self.spark, ddl(table.types))
-        return stack(parts)
+            parts.append(self._read_own(name))
+        return stack(parts or [empty_table(self.spark, ddl(WAREHOUSE_TABLES[name].types | {"_file": "string"}))])
 
     def _read_linked(self, name: str) -> list[DataFrame]:
-        schema = ddl(WAREHOUSE_TABLES[name].types)
-        return [self.spark.read.schema(schema).parquet(item.path) for item in self.segments[name] if item.linked]
+        reader = self.spark.read.schema(ddl(WAREHOUSE_TABLES[name].types))
+        return [_live(reader.parquet(segment.path), [segment]) for segment in self.segments[name] if segment.linked]
+
+    @staticmethod
+    def _folders(name: str) -> dict[str, str]:
+        return {"load": "string", "season_name": "string"} if name in SEASONAL_TABLES else {"load": "string"}
 
     def _read_own(self, name: str) -> DataFrame:
-        folders = {"load": "string", "season_name": "string"} if name in SEASONAL_TABLES else {"load": "string"}
-        reader = self.spark.read.schema(ddl({**WAREHOUSE_TABLES[name].types, **folders}))
-        paths = [f"{self.root}/{segment.path}" for segment in self.segments[name] if not segment.linked]
-        return reader.option("basePath", f"{self.root}/{name}").parquet(*paths).drop("load")
+        reader = self.spark.read.schema(ddl(WAREHOUSE_TABLES[name].types | self._folders(name)))
+        own = [segment for segment in self.segments[name] if not segment.linked]
+        scan = reader.option("basePath", f"{self.root}/{name}").parquet(*(f"{self.root}/{item.path}" for item in own))
+        return _live(scan, own).drop("load")

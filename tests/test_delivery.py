@@ -114,6 +114,35 @@ def test_a_build_keeps_the_first_title_and_the_first_copy_of_a_shot(spark):
     assert_same_rows(values(built), expected)
 
 
+def test_a_copy_under_an_unknown_title_does_not_use_up_the_shots_id(spark):
+    shots = {1: {"h": [shot(1, "0.1")]}, 2: {"h": [shot(5, "0.9")]}, 3: {"h": [shot(5, "0.4")]}}
+    built = build.build_from_feeds(spark, landed(spark, [match(1), match(2, "Renamed"), match(3)], shots))
+    assert values(built, "team_name", "total_shots", "total_xg") == [("North Town", 2, 0.5)]
+
+
+def test_unknown_fields_of_matches_histories_and_shots_are_landed(spark, tmp_path):
+    responses = landed(spark, [match(1) | {"Venue": {"roof": True}}], {1: {"h": [shot(1, "0.1"), {"speed": 3}]}})
+    history = json.dumps({"1": {"history": [{"xG": 1.5}]}, "2": {"history": [{"xG": 2}, {"xG": 3, "corners": 4}]}})
+    teams = table(spark, "feed_leagues", {"league": "North", "season": 2031, "dataset": "teams", "body": history})
+    delivery.land_feeds(spark, responses | {"feed_leagues": responses["feed_leagues"].union(teams)}, str(tmp_path))
+    raw = read_delivery(spark, tmp_path)
+    assert values(raw["raw_matches"], "Venue") == ['{"roof":true}']
+    assert values(raw["raw_shots"].orderBy("row_no"), "xg", "speed") == [(0.1, None), (None, "3")]
+    assert values(raw["raw_team_stats"].orderBy("row_no"), "xg", "corners") == [(1.5, None), (2, None), (3, "4")]
+
+
+def test_player_fields_of_any_name_are_carried_as_they_are_spelt(spark, tmp_path):
+    texts = {"games": "07", "Games": " a\n", "league": "own", "XG": "1", "": "x", "a.b `c`,%41": 'é"', "_metadata": "y"}
+    records = [{"id": "1", "xG": "2", **texts}, *[{"id": "x", "cards": [1, {"a": None}], "gone": None, "marker": "NA"}] * 2]
+    response = {"league": "North", "season": 2031, "dataset": "players", "body": json.dumps(records)}
+    # The last body is cut off on purpose.
+    lists = table(spark, "feed_leagues", response, response, response | {"season": 2030, "body": '[{"lost": "1"}'})
+    expected = [(1, *item) for item in texts.items()] + [(None, "cards", '[1,{"a":null}]')] * 2
+    carried = delivery.carry_player_fields(lists, str(tmp_path))
+    assert_same_rows(values(carried), [("North", "2031/32", *row) for row in expected])
+    assert delivery.carry_player_fields(lists.limit(0), str(tmp_path)).isEmpty()
+
+
 def test_a_build_that_breaks_a_rule_publishes_nothing(spark, tmp_path):
     responses = landed(spark, [match(1)], {1: {"h": [shot(1, "0.1"), shot(2, "0.1", player=8)]}})
     assert build.build_from_feeds(spark, responses, str(tmp_path)).isEmpty()

@@ -11,7 +11,7 @@ from goalmouth.sources.commits import CommitLog, ConcurrentCommit, current_outpu
 from goalmouth.sources.csv_files import csv_writer, read_csv
 from goalmouth.sources.feed_files import read_feed_files
 from goalmouth.sources.season_files import read_season_files, write_season_files
-from tests.support import assert_same_rows, few_examples, table, values
+from tests.support import assert_same_rows, few_examples, settings, table, values
 
 cell_pieces = st.sampled_from(['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "\ufeff", "null", "é🏴"])
 cells = st.none() | st.lists(cell_pieces | st.text(max_size=2), max_size=4).map("".join)
@@ -46,6 +46,22 @@ def test_season_files_are_matched_by_header_and_labelled_by_name(spark, tmp_path
     assert values(read_season_files(spark, tmp_path, "players", ["2024_25"]), "id") == [9]
 
 
+def test_a_header_of_any_length_is_read_whole(spark, tmp_path):
+    names = [f"An extra column with the number {number}" for number in range(700)]
+    (tmp_path / "wide.csv").write_text(f'{",".join(names)},"two\nlines",ID\n{"x," * 701}7\n')
+    row = read_csv(spark, tmp_path, "wide.csv", {"id": "bigint"}).first()
+    assert row.asDict() == {"id": 7, **dict.fromkeys([*names, "two\nlines"], "x")}
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_one_large_file_is_shared_by_many_tasks_and_keeps_its_order(spark, tmp_path, line_breaks):
+    (tmp_path / "players_2023_24.csv").write_text("id\n" + "".join(f"{number}\n" for number in range(20_000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        players = read_season_files(spark, tmp_path, "players", line_breaks=line_breaks)
+        assert players.rdd.getNumPartitions() >= 10
+        assert values(players.orderBy("row_no"), "id") == list(range(20_000))
+
+
 def test_a_missing_season_or_dataset_is_an_error(spark, tmp_path):
     (tmp_path / "players_2023_24.csv").write_text("id\n7\n")
     with pytest.raises(FileNotFoundError, match="2024_25"):
