@@ -8,19 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goalmouth.functions.football import shooting_club
 from goalmouth.ingest.clean import clean_players, clean_shots
-from goalmouth.ingest.feeds import finished_matches, unnest_shots, unreadable_responses
-from goalmouth.ingest.resolve import (
-    ACCEPTED,
-    PLAYER_ORDER,
-    UPDATED_PLAYER_COLUMNS,
-    latest_players,
-    offered_shots,
-    resolve_shots,
-    stored_again,
-)
-from goalmouth.operators.merge import first_per_key, unseen, upsert
-from goalmouth.schema import CLEAN_DATASETS, RAW_DATASETS, SHOTS, ddl
+from goalmouth.ingest.feeds import finished_matches, parse_shot_responses, unnest_shots
+from goalmouth.ingest.resolve import ACCEPTED, PLAYER_ORDER, latest_players, offered_shots, resolve_shots, stored_again
+from goalmouth.operators.joins import covering_filter
+from goalmouth.operators.merge import first_per_key, unseen
+from goalmouth.schema import PLAYERS, RAW_DATASETS, SHOTS, ddl
 from goalmouth.session import materialize, run_together, scratch_folder
+from goalmouth.sources.commits import current_output, has_output, replacing
 from goalmouth.sources.source import open_tables
 from goalmouth.sources.tables import Tables
 from goalmouth.streaming.jobs import StreamJob, replay
@@ -47,12 +41,9 @@ def feed_shots_job(responses: DataFrame, feeds: Tables, folder: str) -> StreamJo
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Spark saves the ids it has seen only if the batch is read to the end, even when nothing is left to write.
-        batch.persist().write.format("noop").mode("append").save()
-        try:
-            new = unnest_shots(matches.join(batch, "match_id"))
-            _write_together({shots: new, unreadable: unreadable_responses(batch)}, batch_id)
-        finally:
-            batch.unpersist()
+        parsed = materialize(parse_shot_responses(batch))
+        new = unnest_shots(matches.join(parsed, "match_id"))
+        _write_together({shots: new, unreadable: parsed.where("lists IS NULL")}, batch_id)
 
     return StreamJob(responses.dropDuplicates(["match_id"]), folder, apply_batch, shots.read)
 
@@ -76,25 +67,36 @@ def skipped_shots_table(spark: SparkSession, folder: str) -> AppendTable:
     return AppendTable(spark, f"{folder}/skipped", "row_no bigint, shot_id bigint, team_name string")
 
 
+def _initial_shots(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(ddl(SHOTS.types)).parquet(current_output(spark, f"{folder}/initial"))
+
+
+def live_shots(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the whole shot table that `load_shots_job` keeps in a folder."""
+    return _initial_shots(spark, folder).unionByName(inserted_shots_table(spark, folder).read().drop("row_no"))
+
+
 def load_shots_job(raw_shots: DataFrame, stored: Tables, folder: str) -> StreamJob:
-    """Clean arriving shots and add each unseen one to the shot table, whose stored rows never change.
+    """Clean arriving shots and add each unseen one to a copy of the shot table, whose first rows never change.
 
     As in a batch load the lowest `row_no` of a shot wins, even if it arrives after a higher one. Rows of
-    unknown clubs go to `skipped_shots_table`.
+    unknown clubs go to `skipped_shots_table`. The copy is sorted by id, so a batch reads only its own range.
     """
     spark = raw_shots.sparkSession
     inserted, skipped = inserted_shots_table(spark, folder), skipped_shots_table(spark, folder)
+    if not has_output(spark, f"{folder}/initial"):
+        with replacing(spark, f"{folder}/initial") as copy:
+            stored["shots"].orderBy("shot_id").write.parquet(copy)
+    initial = _initial_shots(spark, folder)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        resolved = resolve_shots(batch, stored)
-        first = first_per_key(offered_shots(resolved), ["shot_id"], ["row_no"])
-        new = unseen(stored_again(stored["shots"], batch), first, ["shot_id"])
+        resolved = materialize(resolve_shots(batch, stored))
+        known = stored_again(initial.where(covering_filter(resolved, "shot_id")), resolved)
+        new = unseen(known, first_per_key(offered_shots(resolved), ["shot_id"], ["row_no"]), ["shot_id"])
         _write_together({inserted: new, skipped: resolved.where(f"NOT {ACCEPTED}")}, batch_id)
 
-    def shot_table() -> DataFrame:
-        return stored["shots"].unionByName(inserted.read().drop("row_no"))
-
-    return StreamJob(clean_shots(spark, {"raw_shots": raw_shots}), folder, apply_batch, shot_table)
+    cleaned = clean_shots(spark, {"raw_shots": raw_shots})
+    return StreamJob(cleaned, folder, apply_batch, partial(live_shots, spark, folder))
 
 
 def stream_load_shots(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,19 +106,30 @@ def stream_load_shots(spark: SparkSession, folder: str) -> DataFrame:
     return inserted_shots_table(spark, output).read().drop("row_no")
 
 
+def _player_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """Open the players, each with the season and row that last described them; null for those never delivered."""
+    schema = ddl(PLAYERS.types | {"season_name": "string", "row_no": "bigint"})
+    return KeyedTable(spark, f"{folder}/players", schema, keys=["player_id"])
+
+
+def live_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the whole player table that `upsert_players_job` keeps in a folder."""
+    return _player_table(spark, folder).read().select(*PLAYERS.columns)
+
+
 def upsert_players_job(raw_players: DataFrame, stored: Tables, folder: str) -> StreamJob:
-    """Keep the player table current from arriving player seasons; an old season that comes late does not win."""
-    spark, types = raw_players.sparkSession, CLEAN_DATASETS["players_clean"]
-    schema = ddl({column: types[column] for column in ("player_id", *UPDATED_PLAYER_COLUMNS, *PLAYER_ORDER)})
-    latest = KeyedTable(spark, f"{folder}/players", schema, keys=["player_id"], precedence=PLAYER_ORDER)
+    """Keep a copy of the player table current from arriving seasons; an old season that comes late does not win."""
+    spark, order = raw_players.sparkSession, f"struct({', '.join(PLAYER_ORDER)})"
+    players = _player_table(spark, folder)
+    players.write(stored["players"].selectExpr("*", *(f"NULL AS {column}" for column in PLAYER_ORDER)), batch_id=-1)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        latest.write(latest_players(batch), batch_id)
-
-    def player_table() -> DataFrame:
-        return upsert(stored["players"], latest.read(), ["player_id"], UPDATED_PLAYER_COLUMNS).drop("action")
+        known = players.read(only=batch.select("player_id")).selectExpr("player_id", "nationality", f"{order} AS before")
+        compared = latest_players(batch).join(known, "player_id", "left")
+        players.write(compared.where(f"before IS NULL OR {order} > before"), batch_id)
 
-    return StreamJob(clean_players(spark, {"raw_players": raw_players}), folder, apply_batch, player_table)
+    cleaned = clean_players(spark, {"raw_players": raw_players})
+    return StreamJob(cleaned, folder, apply_batch, partial(live_players, spark, folder))
 
 
 def stream_upsert_players(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalmouth.functions import named
+from goalmouth.operators.joins import covering_filter
 from goalmouth.operators.merge import last_per_key
-from goalmouth.session import empty_table
+from goalmouth.session import empty_table, materialize
 from goalmouth.sources.commits import CommitLog
 from goalmouth.sources.files import Folder
 
@@ -44,10 +45,11 @@ class AppendTable:
 
 
 class KeyedTable:
-    """A table with one row per key, in which a batch writes only the rows that it changes.
+    """A table with one row per key, in which a batch reads and writes only the rows that it touches.
 
-    Readers get, per key, the greatest row by `precedence`, which by default is the latest written. Once
-    there are `max_parts` such writes, the next folds them into one.
+    Readers get, per key, the greatest row by `precedence`, which by default is the latest written. Files are
+    sorted by key, so a read of some keys skips the others. Every `fold_size` writes are folded into one part, and
+    so are as many such parts, which means that a row is rewritten a logarithmic number of times.
     """
 
     def __init__(
@@ -57,30 +59,36 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         precedence: Sequence[str] = ("_batch",),
-        max_parts: int = 16,
+        fold_size: int = 8,
     ):
         self._folder = folder
         self._empty = empty_table(spark, schema)
         self._keys = list(keys)
         self._precedence = precedence
-        self._max_parts = max_parts
+        self._fold_size = fold_size
         self._log = CommitLog(spark, folder)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Publish a batch's rows, at most one per key."""
+        """Publish a batch's rows, at most one per key. Batch -1 holds what the table starts with."""
         version, content = self._log.latest()
-        if batch_id <= content.get("batch", -1):
+        if batch_id <= content.get("batch", -2):
             return
         rows, parts = _shaped_like(self._empty, rows, f"{batch_id}L AS _batch"), content.get("parts", [])
-        if len(parts) >= self._max_parts:
-            rows, parts = last_per_key(self._scan(parts).unionByName(rows), self._keys, self._precedence), []
+        # The parts are like the digits of the number of batches: each carry folds those of one size.
+        batches, kept = batch_id + 1, len(parts)
+        while batches and batches % self._fold_size == 0:
+            batches, kept = batches // self._fold_size, max(kept - self._fold_size + 1, 0)
+        if kept < len(parts):
+            rows = last_per_key(self._scan(parts[kept:]).unionByName(rows), self._keys, self._precedence)
+        in_order = rows.orderBy if kept < len(parts) or batch_id < 0 else rows.sortWithinPartitions
         part = f"part-{batch_id}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self._folder}/{part}")
-        self._log.publish({"batch": batch_id, "parts": [*parts, part]}, after=version)
+        in_order(*self._keys).write.parquet(f"{self._folder}/{part}")
+        self._log.publish({"batch": batch_id, "parts": [*parts[:kept], part]}, after=version)
 
     def accumulate(self, gains: DataFrame, batch_id: int, **combined: str) -> None:
         """Add a batch's figures to the stored rows of their keys, by summing unless `combined` says otherwise."""
         figures = {column: f"sum({column})" for column in self._empty.columns if column not in self._keys} | combined
+        gains = materialize(gains)
         both = gains.unionByName(self.read(only=gains.select(*self._keys)))
         self.write(both.groupBy(*self._keys).agg(*named(**figures)), batch_id)
 
@@ -90,12 +98,13 @@ class KeyedTable:
         return self._scan(latest_part).where(f"_batch = {batch_id}").drop("_batch")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """Read the current rows; with `only`, those that agree with one of its rows on some key columns."""
+        """Read the current rows; with `only`, those that agree with one of its rows on the leading keys."""
         parts = self._log.latest().content.get("parts", [])
         if not parts:
             return self._empty
         rows = self._scan(parts)
         if only is not None:
+            rows = rows.where(covering_filter(only, self._keys[0]))
             wanted = only.distinct().toDF(*(f"_{column}" for column in only.columns))
             rows = rows.join(wanted, F.expr(" AND ".join(f"{key} <=> _{key}" for key in only.columns)), "left_semi")
         if len(parts) > 1:

@@ -1,7 +1,7 @@
 """Totals that follow a stream of shots: team seasons, match scoreboards, form and weekly situations.
 
-The written table is the only state. A batch is summed before it meets any stored table, and then changes
-just the rows that it touches.
+The written table is the only state. A batch is summed before it meets any stored table, and then reads
+and changes just the rows that it touches.
 """
 
 from __future__ import annotations
@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalmouth.analysis.form import form_measures, with_frames, with_match_details
+from goalmouth.analysis.form import busy_teams, form_measures, with_frames, with_match_details
 from goalmouth.analysis.teams import team_season_measures
 from goalmouth.analysis.totals import ADDED_TOTALS, EXACT_XG, SHOT_TOTALS, add_up, shot_totals, with_team_name
 from goalmouth.functions import named
 from goalmouth.functions.football import IS_GOAL, IS_OWN_GOAL
 from goalmouth.functions.text import parse_time, without_marker
+from goalmouth.operators.joins import covering_filter
 from goalmouth.operators.merge import first_per_key, stack
-from goalmouth.session import scratch_folder
+from goalmouth.session import materialize, scratch_folder
 from goalmouth.sources.source import open_tables
 from goalmouth.sources.tables import Tables
 from goalmouth.streaming.jobs import StreamJob, replay
@@ -27,13 +28,22 @@ _XG_SUM = "decimal(18,4)"
 _TOTALS = f"shots bigint, goals bigint, xg {_XG_SUM}"
 
 
+def _for_matches_of(rows: DataFrame, stored: Tables) -> Tables:
+    """Narrow a large match table to the ranges of ids that occur in a batch."""
+    if stored.has_few_matches():
+        return stored
+    matches = stored["league_matches"].where(covering_filter(rows, "match_id"))
+    return Tables(lambda name: matches if name == "league_matches" else stored[name])
+
+
 def team_season_xg_job(shots: DataFrame, stored: Tables, folder: str) -> StreamJob:
     """Keep each team season's goals and xG current as shots arrive."""
     schema = f"team_name string, season_name string, {_TOTALS}"
     totals = KeyedTable(shots.sparkSession, f"{folder}/totals", schema, keys=["team_name", "season_name"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        per_season = add_up(stored.join_season(shot_totals(batch, "match_id", "team_id")), "team_id", "season_name")
+        per_match = _for_matches_of(batch, stored).join_season(shot_totals(batch, "match_id", "team_id"))
+        per_season = add_up(per_match, "team_id", "season_name")
         totals.accumulate(with_team_name(per_season, stored).drop("team_id"), batch_id)
 
     def result() -> DataFrame:
@@ -60,7 +70,7 @@ def match_scoreboard_job(shots: DataFrame, stored: Tables, folder: str) -> Strea
         gains = (
             batch.groupBy("match_id", "team_id")
             .agg(*named(**SHOT_TOTALS, last_minute="max(minute)"))
-            .join(stored["league_matches"], "match_id")
+            .join(_for_matches_of(batch, stored)["league_matches"], "match_id")
             .where("team_id IN (home_team_id, away_team_id)")
             .select("match_id", *named(**by_side), "last_minute")
         )
@@ -93,10 +103,10 @@ def rolling_form_job(shots: DataFrame, stored: Tables, folder: str) -> StreamJob
     form = KeyedTable(shots.sparkSession, f"{folder}/form", schema, keys=["team_id", "match_id"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        gains = with_match_details(shot_totals(batch, "team_id", "match_id"), stored)
+        gains = with_match_details(shot_totals(batch, "team_id", "match_id"), _for_matches_of(batch, stored))
         earlier = form.read(only=batch.select("team_id")).selectExpr(*match, *ADDED_TOTALS, f"{derived} AS before")
         totals = stack([gains, earlier]).groupBy(*match).agg(*named(**ADDED_TOTALS, before="max(before)"))
-        framed = with_frames(totals, census=batch.select("team_id").union(earlier.select("team_id")))
+        framed = with_frames(totals, busy_teams(totals, stored))
         form.write(framed.where(f"before IS DISTINCT FROM {derived}"), batch_id)
 
     def result() -> DataFrame:
@@ -120,7 +130,7 @@ def weekly_situations_job(raw_shots: DataFrame, folder: str) -> StreamJob:
     """
     spark, week = raw_shots.sparkSession, ("league", "week_start", "situation")
     share = "league string, week_start date, situation string, shots bigint, goals bigint, xg decimal(38,20)"
-    weekly = KeyedTable(spark, f"{folder}/weekly", share, keys=week)
+    weekly = KeyedTable(spark, f"{folder}/weekly", share, keys=["week_start", "league", "situation"])
     schema = f"id bigint, row_no bigint, share struct<{share}>, displaced struct<{share}>"
     counted = KeyedTable(spark, f"{folder}/counted", schema, keys=["id"])
 

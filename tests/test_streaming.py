@@ -16,7 +16,7 @@ from goalmouth.sources.source import open_tables
 from goalmouth.streaming import loads, loads_sql, totals, totals_sql
 from goalmouth.streaming.jobs import StreamJob, read_arrivals, replay
 from goalmouth.streaming.sinks import AppendTable, KeyedTable
-from tests.support import assert_matches_sql, assert_same_rows, small_delivery, table, values
+from tests.support import assert_matches_sql, assert_same_rows, rows_scanned, small_delivery, table, values
 
 REPLAYS = {
     loads.stream_feed_shots: loads_sql.STREAMED_FEED_SHOTS,
@@ -73,6 +73,8 @@ def test_shuffled_arrivals_and_a_crash_right_after_a_write(spark, unruly_data, t
     writes_left = threading.Semaphore(1)
 
     def write_and_crash(sink, write, batch, batch_id):
+        if batch_id < 0:
+            return write(sink, batch, batch_id)
         if writes_left.acquire(blocking=False):
             write(sink, batch, batch_id)
         raise OSError("crashed")
@@ -107,10 +109,31 @@ def test_shots_of_unknown_clubs_are_listed(spark, tmp_path):
     stream, folder = read_arrivals(spark, tmp_path / "arrivals", "raw_shots"), f"{tmp_path}/live"
     assert values(loads.load_shots_job(stream, open_tables(spark, stored), folder).catch_up(), "shot_id") == [10]
     assert values(loads.skipped_shots_table(spark, folder).read()) == [(1, 11, "Nowhere")]
+    assert values(loads.live_shots(spark.newSession(), folder), "shot_id") == [10]
+
+
+def test_the_whole_player_table_can_be_read_from_the_streams_folder_alone(spark, tmp_path):
+    small_delivery(spark)["raw_players"].write.parquet(f"{tmp_path}/arrivals")
+    known = [{"player_id": number, "full_name": "Before", "nationality": "Inland"} for number in (7, 8)]
+    stream, folder = read_arrivals(spark, tmp_path / "arrivals", "raw_players"), f"{tmp_path}/live"
+    loads.upsert_players_job(stream, open_tables(spark, {"players": table(spark, "players", *known)}), folder).catch_up()
+    found = sorted(values(loads.live_players(spark.newSession(), folder)))
+    assert found == [(7, "Ada", "FW", "Inland"), (8, "Before", None, "Inland")]
+
+
+def test_a_small_batch_reads_and_folds_only_a_small_part_of_a_large_table(spark, tmp_path):
+    live = KeyedTable(spark, str(tmp_path), "key bigint, value int", keys=["key"], fold_size=2)
+    live.write(spark.range(2_000_000).selectExpr("id * 7 % 2000000 AS key", "1 AS value"), batch_id=-1)
+    touched = spark.range(1_995_000, 2_005_000).union(spark.range(3)).toDF("key")
+    assert rows_scanned(live.read(only=touched)) < 100_000
+    for batch_id in range(4):
+        live.accumulate(touched.selectExpr("key", "1 AS value"), batch_id)
+    assert dict(values(live.read(only=touched).groupBy("value").count())) == {5: 5003, 4: 5000}
+    assert {path.split("/")[-2].rpartition("-")[0] for path in live.read().inputFiles()} == {"part--1", "part-3"}
 
 
 def test_a_keyed_table_folds_its_parts_and_takes_each_batch_once(spark, tmp_path):
-    live = KeyedTable(spark, str(tmp_path), "key string, value int", keys=["key"], max_parts=2)
+    live = KeyedTable(spark, str(tmp_path), "key string, value int", keys=["key"], fold_size=3)
     assert live.read().isEmpty()
     for batch_id, rows in [(0, [("a", 1), (None, 1)]), (1, [("b", 2), (None, 2)]), (1, [("b", 9)]), (2, [("a", 3)])]:
         live.write(literal_table(spark, rows, key="string", value="int"), batch_id)
