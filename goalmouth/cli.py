@@ -9,6 +9,7 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import islice
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -18,10 +19,11 @@ from goalmouth.analysis import careers, form, matches, players, reports, situati
 from goalmouth.ingest import checks, profile
 from goalmouth.ingest.clean import SEASON_CALENDAR
 from goalmouth.ingest.rules import check_rules
-from goalmouth.models import finishing, match_results, network, outcomes, ratings, shot_xg, styles
-from goalmouth.plans import build, create, delivery, views
+from goalmouth.models import finishing, match_results, network, outcomes, ratings, shot_xg, styles, title_odds
+from goalmouth.plans import build, compaction, create, delivery, repairs, views
 from goalmouth.plans.load import load_clean_files
 from goalmouth.plans.load_database import load_database
+from goalmouth.schema import WAREHOUSE_TABLES
 from goalmouth.session import build_session, literal_table
 from goalmouth.sources.commits import ConcurrentCommit, has_output
 from goalmouth.sources.csv_files import csv_writer
@@ -36,7 +38,9 @@ from goalmouth.sources.warehouse import Warehouse
 Pairs = Sequence[tuple[str, str]]
 
 _ANALYSIS_MODULES = (teams, players, careers, matches, situations, form, reports, checks, profile)
-_MODEL_MODULES = (outcomes, ratings, network, finishing, shot_xg, match_results, styles)
+_MODEL_MODULES = (outcomes, ratings, network, finishing, shot_xg, match_results, styles, title_odds)
+
+_ROWS_PER_PAGE = 5000
 
 _JOBS = {
     name: job
@@ -59,16 +63,17 @@ def _build(spark: SparkSession, feeds: str, output: str, json_files: bool) -> Da
     return report
 
 
-def _audit(spark: SparkSession, raw: str, output: str, seasons: list[str] | None, default: Pairs) -> DataFrame:
+def _audit(
+    spark: SparkSession, raw: str, output: str, seasons: list[str] | None, default: Pairs, line_breaks: bool
+) -> DataFrame:
     """Audit a folder of season files and write the report."""
-    return delivery.audit_delivery(spark, read_delivery(spark, raw, seasons, dict(default)), output)
+    return delivery.audit_delivery(spark, read_delivery(spark, raw, seasons, dict(default), line_breaks), output)
 
 
-def _clean(
-    spark: SparkSession, raw: str, output: str, seasons: list[str] | None, default: Pairs, calendar: Sequence[tuple]
-) -> DataFrame:
+def _clean(spark: SparkSession, raw: str, output: str, default: Pairs, calendar: Sequence[tuple], **options) -> DataFrame:
     """Clean a folder of season files into six CSV datasets."""
-    return delivery.clean_season_files(spark, raw, output, seasons, dict(default), SEASON_CALENDAR | dict(calendar))
+    options |= {"defaults": dict(default), "calendar": SEASON_CALENDAR | dict(calendar)}
+    return delivery.clean_season_files(spark, raw, output, **options)
 
 
 def _load(spark: SparkSession, clean: str, root: str) -> DataFrame:
@@ -82,9 +87,11 @@ def _load(spark: SparkSession, clean: str, root: str) -> DataFrame:
     return literal_table(spark, counts, table_name="string", outcome="string", row_count="bigint")
 
 
-def _load_database(spark: SparkSession, clean: str, url: str, properties: str | None) -> DataFrame:
+def _load_database(spark: SparkSession, clean: str, url: str, properties: str | None, table: Pairs) -> DataFrame:
     """Load a cleaned delivery into a relational database, creating the tables that it lacks."""
-    database = Database(spark, url, json.loads(Path(properties).read_text()) if properties else None)
+    if unknown := dict(table).keys() - WAREHOUSE_TABLES.keys():
+        raise SystemExit(f"there is no table {min(unknown)}; they are {', '.join(WAREHOUSE_TABLES)}")
+    database = Database(spark, url, json.loads(Path(properties).read_text()) if properties else None, names=dict(table))
     database.create_tables()
     summary = load_database(database, delivery.read_clean_files(spark, clean))
     if error := summary.first().error:
@@ -92,12 +99,30 @@ def _load_database(spark: SparkSession, clean: str, url: str, properties: str |
     return summary
 
 
-def _compact(spark: SparkSession, root: str) -> DataFrame:
-    """Rewrite the warehouse as one sorted set of files per table, and list the folders it no longer uses."""
-    unused = create.compact(Warehouse.open(spark, root)).unused_folders()
+def _existing(spark: SparkSession, root: str) -> Warehouse:
+    warehouse = Warehouse.open(spark, root)
+    if not warehouse.version:
+        raise FileNotFoundError(f"no warehouse at {root}")
+    return warehouse
+
+
+def _compact(spark: SparkSession, root: str, file_mb: int) -> DataFrame:
+    """Merge the warehouse's small files, and list the folders it no longer uses."""
+    unused = compaction.compact(_existing(spark, root), file_mb << 20).unused_folders()
     return literal_table(spark, [[folder] for folder in unused], unused_folder="string")
 
 
+def _correct(spark: SparkSession, raw: str, root: str) -> list[DataFrame]:
+    """Write a delivery's revisions into the stored shots; show their earlier values, and the rejected revisions."""
+    repair = repairs.correct_shots(_existing(spark, root), read_delivery(spark, raw)["raw_shots"])
+    return list(repair.set_aside.values())
+
+
+def _deduplicate(spark: SparkSession, root: str) -> DataFrame:
+    """Remove shots and team figures that were entered twice, and list them."""
+    return repairs.describe_removed(repairs.remove_repeats(_existing(spark, root)))
+
+
 def _check(spark: SparkSession, source: str) -> None:
     """Check the warehouse rules, and fail if one is broken."""
     rules = check_rules(spark, open_tables(spark, source))
@@ -125,13 +150,15 @@ def _run(spark: SparkSession, name: str, source: str, option: Pairs) -> DataFram
 # Each command's job, and the arguments that are passed to it by name.
 _COMMANDS: dict[str, tuple[Callable, str]] = {
     "land": (_land, "feeds output --json-files"),
-    "audit": (_audit, "raw output --seasons --default"),
-    "clean": (_clean, "raw output --seasons --default --calendar"),
+    "audit": (_audit, "raw output --seasons --default --no-line-breaks"),
+    "clean": (_clean, "raw output --seasons --default --calendar --no-line-breaks"),
     "create": (create.create_warehouse, "source root"),
     "load": (_load, "clean root"),
-    "load-database": (_load_database, "clean url --properties"),
+    "load-database": (_load_database, "clean url --properties --table"),
     "build": (_build, "feeds output --json-files"),
-    "compact": (_compact, "root"),
+    "compact": (_compact, "root --file-mb"),
+    "correct": (_correct, "raw root"),
+    "deduplicate": (_deduplicate, "root"),
     "check": (_check, "source"),
     "sql": (_sql, "source file --arg"),
     "run": (_run, "name source --option"),
@@ -177,6 +204,13 @@ _ARGUMENTS = {
         "type": _season_and_days,
         "metavar": "SEASON=FIRST:LAST",
     },
+    "--no-line-breaks": {
+        "help": "no cell holds a line break, so that several tasks can read one file",
+        "action": "store_false",
+        "dest": "line_breaks",
+    },
+    "--file-mb": {"help": "the size to merge files up to", "type": int, "default": compaction.TARGET_FILE_BYTES >> 20},
+    "--table": {"help": "the name that a table has in the database, like league_matches=matches", **_PAIRS},
     "--properties": {"help": "a JSON file of connection properties, such as user and password"},
     "--json-files": {"help": "the feeds are one JSON file per response", "action": "store_true"},
     "--option": {"help": "an argument of the function, like k=5", **_PAIRS},
@@ -193,11 +227,22 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
-        command.add_argument("--rows", type=int, default=200, help="how many rows of a result to show")
+        command.add_argument("--rows", type=int, help="show only so many rows of a result")
         command.add_argument("--save", metavar="FOLDER", help="write whole results as CSV instead of showing them")
     return parser
 
 
+def _print_table(result: DataFrame) -> None:
+    """Print every row, fetching one partition at a time. Columns are as wide as their widest cell so far."""
+    rows = (["NULL" if cell is None else str(cell) for cell in row] for row in result.toLocalIterator())
+    page = [result.columns, ["-" * len(name) for name in result.columns], *islice(rows, _ROWS_PER_PAGE)]
+    widths = [0] * len(result.columns)
+    while page:
+        widths = [max(width, *map(len, cells)) for width, cells in zip(widths, zip(*page))]
+        print("\n".join("  ".join(map(str.ljust, row, widths)).rstrip() for row in page))
+        page = list(islice(rows, _ROWS_PER_PAGE))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A rejected load or a broken rule ends with a non-zero status."""
     arguments = vars(_parser().parse_args(argv))
@@ -212,4 +257,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         if folder:
             csv_writer(result).save(f"{folder}/result-{number}")
         else:
-            result.show(rows, truncate=False)
+            _print_table(result if rows is None else result.limit(rows))

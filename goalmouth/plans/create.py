@@ -1,4 +1,4 @@
-"""Creating a warehouse from whole tables, and tidying its files after many loads."""
+"""Creating a warehouse from whole tables."""
 
 from __future__ import annotations
 
@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goalmouth.functions import named
 from goalmouth.operators.merge import stack
-from goalmouth.plans.views import follow_commit
 from goalmouth.schema import WAREHOUSE_TABLES
 from goalmouth.session import run_together, scratch_folder
 from goalmouth.sources.source import Source, open_tables
 from goalmouth.sources.tables import SEASONAL_TABLES, Tables
 from goalmouth.sources.warehouse import Segment, Warehouse
 
-_XG_COLUMNS = {"league_matches": "home_xg", "shots": "xg_value", "team_match_stats": "xg_for"}
+XG_COLUMNS = {"league_matches": "home_xg", "shots": "xg_value", "team_match_stats": "xg_for"}
 
 
-def _rewritten(warehouse: Warehouse, tables: Tables) -> Warehouse:
+def _filled(warehouse: Warehouse, tables: Tables) -> Warehouse:
     def write(name: str) -> list[Segment]:
         rows = tables.with_season(name, "left") if name in SEASONAL_TABLES else tables[name]
         return [warehouse.write_segment(name, rows, bulk=True)]
@@ -32,7 +31,7 @@ def describe_warehouse(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     parts = [
         tables.with_season(name, "left").selectExpr(f"'{name}' AS table_name", "season_name", f"{xg} AS xg")
-        for name, xg in _XG_COLUMNS.items()
+        for name, xg in XG_COLUMNS.items()
     ]
     parts.append(tables["seasons"].selectExpr("'seasons' AS table_name", "season_name"))
     parts += [tables[name].selectExpr(f"'{name}' AS table_name") for name in ("teams", "players")]
@@ -47,12 +46,5 @@ def create_warehouse(spark: SparkSession, source: Source, root: str | None = Non
     """
     warehouse = Warehouse.open(spark, root or scratch_folder(spark, "warehouse"))
     if not warehouse.version:
-        _rewritten(warehouse, open_tables(spark, source)).commit()
+        _filled(warehouse, open_tables(spark, source)).commit()
     return describe_warehouse(spark, warehouse.root)
-
-
-def compact(warehouse: Warehouse) -> Warehouse:
-    """Publish the same rows as one sorted set of files per table, so that reads skip more and list less."""
-    if not warehouse.version:
-        raise FileNotFoundError(f"no warehouse at {warehouse.root}")
-    return follow_commit(_rewritten(warehouse, warehouse).commit(warehouse.checked))

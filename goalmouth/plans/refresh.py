@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,11 @@ from goalmouth.functions.numbers import four_places
 from goalmouth.ingest.resolve import stored_again
 from goalmouth.operators.merge import first_per_key, stack, unseen
 from goalmouth.schema import XG, ddl
-from goalmouth.session import materialize, run_together, scratch_folder
+from goalmouth.session import empty_table, materialize, run_together, scratch_folder
 from goalmouth.sources.commits import Commit, CommitLog
 from goalmouth.sources.source import Source, open_tables
 from goalmouth.sources.tables import Tables
+from goalmouth.sources.warehouse import Warehouse
 
 _TEAM_SEASON = ("team_name", "season_name")
 
@@ -32,13 +34,19 @@ _TYPES = {
         "goals": "bigint",
         "xg": "decimal(18,4)",
     },
-    "added_shots": {"shot_id": "bigint"},
+    "pending_shots": {
+        "shot_id": "bigint",
+        "team_name": "string",
+        "season_name": "string",
+        "xg_value": XG,
+        "is_goal": "boolean",
+    },
 }
 
 
-def _delivered_shots(tables: Tables) -> DataFrame:
+def _delivered_shots(raw_shots: DataFrame, tables: Tables) -> DataFrame:
     """Take the first usable delivered row of each shot: an attempt by a known club, with xG from 0 to 1."""
-    attempts = tables["raw_shots"].where(f"NOT {IS_OWN_GOAL} AND xg BETWEEN 0 AND 1")
+    attempts = raw_shots.where(f"NOT {IS_OWN_GOAL} AND xg BETWEEN 0 AND 1")
     columns = named(
         shot_id="id",
         team_name=shooting_club("h_team", "a_team"),
@@ -50,32 +58,65 @@ def _delivered_shots(tables: Tables) -> DataFrame:
     return first_per_key(usable, ["shot_id"], ["row_no"])
 
 
+def _stored_state(tables: Tables) -> dict:
+    """Describe the stored shots, so that a change shows: a warehouse's by its files, others by a checksum of ids."""
+    if isinstance(tables, Warehouse):
+        return {"root": tables.root, "tables": json.loads(json.dumps({"shots": tables.listing()["shots"]}))}
+    return {"ids": list(tables["shots"].selectExpr("count(*)", "bit_xor(xxhash64(shot_id))").first())}
+
+
+def _loaded_since(tables: Tables, state: dict) -> Tables | None:
+    """Narrow a warehouse to the shots loaded since a state; None if that cannot be told from its files."""
+    if not isinstance(tables, Warehouse) or state.get("root") != tables.root:
+        return None
+    earlier = tables.with_listing(state["tables"])
+    if earlier.added_since(tables).segments["shots"]:
+        return None
+    return tables.with_segments({"shots": tables.added_since(earlier).segments["shots"]})
+
+
 class TeamSeasonTotals:
-    """The exact totals in a folder, published together with the ids of the shots that deliveries added."""
+    """The exact totals in a folder.
+
+    They are published together with the state of the stored shots that they cover, and with the pending shots:
+    those that deliveries added and that are not stored yet.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
         self._log = CommitLog(spark, folder)
 
-    def start(self, tables: Tables) -> None:
-        """Sum the stored shots, unless that has been done."""
-        state = self._log.latest()
-        if not state.version:
-            self._publish(state, {"totals": team_season_totals(tables).selectExpr("*", "0 AS new_shots")})
-
-    def add_delivery(self, tables: Tables) -> None:
-        """Add the `raw_shots` that are neither stored nor added before. Call it before they are loaded."""
+    def catch_up(self, tables: Tables) -> None:
+        """Make the totals cover the stored shots.
+
+        After loads into a warehouse, only the loaded shots are summed. All are summed the first time, and after
+        any other change, such as a repair or a compaction.
+        """
+        state, stored = self._log.latest(), _stored_state(tables)
+        if stored == state.content.get("stored"):
+            return
+        totals, pending = self._read(state, "totals"), self._read(state, "pending_shots")
+        loaded = _loaded_since(tables, state.content.get("stored", {}))
+        arrived = stored_again((loaded or tables)["shots"], pending)
+        waiting = pending.join(arrived, "shot_id", "left_anti")
+        if loaded:
+            counted = shot_totals(pending.join(arrived, "shot_id", "left_semi"), *_TEAM_SEASON)
+            parts = [totals, counted.select(*_TEAM_SEASON, *named(shots="-shots", goals="-goals", xg="-xg"))]
+        else:
+            parts = [totals.select(*_TEAM_SEASON, "new_shots"), shot_totals(waiting, *_TEAM_SEASON)]
+        self._publish(state, stored, [*parts, team_season_totals(loaded or tables)], waiting)
+
+    def add_delivery(self, raw_shots: DataFrame, tables: Tables) -> None:
+        """Add the `raw_shots` that are neither stored nor added before, whether or not they were loaded first."""
+        self.catch_up(tables)
         state = self._log.latest()
-        counted = [tables["shots"].select("shot_id")]
-        if "added_shots" in state.content:
-            counted.append(self._read(state, "added_shots"))
-        known = stored_again(stack(counted), tables["raw_shots"].selectExpr("id AS shot_id"))
-        new = materialize(unseen(known, _delivered_shots(tables), ["shot_id"]))
+        pending = self._read(state, "pending_shots")
+        counted = tables["shots"].select("shot_id").union(pending.select("shot_id"))
+        known = stored_again(counted, raw_shots.selectExpr("id AS shot_id"))
+        new = materialize(unseen(known, _delivered_shots(raw_shots, tables), ["shot_id"]).drop("row_no"))
         gains = shot_totals(new, *_TEAM_SEASON).selectExpr("*", "shots AS new_shots")
-        sums = named(**ADDED_TOTALS, new_shots="sum(new_shots)")
-        totals = stack([self._read(state, "totals"), gains]).groupBy(*_TEAM_SEASON).agg(*sums)
-        self._publish(state, {"totals": totals, "added_shots": new})
+        self._publish(state, state.content["stored"], [self._read(state, "totals"), gains], stack([pending, new]))
 
     def read(self) -> DataFrame:
         """Return the current figures; `new_shots` counts those that deliveries added."""
@@ -85,24 +126,33 @@ class TeamSeasonTotals:
         return self._read(self._log.latest(), "totals").select(*_TEAM_SEASON, *figures)
 
     def _read(self, state: Commit, part: str) -> DataFrame:
-        paths = [f"{self._folder}/{path}" for path in state.content[part]]
-        return self._spark.read.schema(ddl(_TYPES[part])).parquet(*paths)
+        if part not in state.content:
+            return empty_table(self._spark, ddl(_TYPES[part]))
+        return self._spark.read.schema(ddl(_TYPES[part])).parquet(f"{self._folder}/{state.content[part]}")
+
+    def _publish(self, state: Commit, stored: dict, subtotals: Sequence[DataFrame], pending: DataFrame) -> None:
+        sums = named(**ADDED_TOTALS, new_shots="coalesce(sum(new_shots), 0)")
+        totals = stack(subtotals).groupBy(*_TEAM_SEASON).agg(*sums).where("shots > 0")
+        parts = {"totals": totals, "pending_shots": pending}
 
-    def _publish(self, state: Commit, parts: Mapping[str, DataFrame]) -> None:
-        def write(part: str) -> list[str]:
+        def write(part: str) -> str:
             path = f"{part}/{uuid.uuid4().hex}"
             typed = parts[part].selectExpr(*(f"CAST({name} AS {kind})" for name, kind in _TYPES[part].items()))
             typed.write.parquet(f"{self._folder}/{path}")
-            return [path] if part == "totals" else [*state.content.get(part, []), path]
+            return path
 
         paths = run_together(self._spark, [partial(write, part) for part in parts])
-        self._log.publish(dict(zip(parts, paths)), after=state.version)
+        self._log.publish({"stored": stored, **dict(zip(parts, paths))}, after=state.version)
+
 
+def refresh_team_season_xg(
+    spark: SparkSession, source: Source, output: str | None = None, delivery: Source | None = None
+) -> DataFrame:
+    """Bring the team season totals in `output` up to date with the stored shots and a delivery's, and return them.
 
-def refresh_team_season_xg(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Bring the team season totals in `output` up to date with a delivery's new shots, and return them."""
+    The delivered shots are those of `source` unless a `delivery` is given.
+    """
     tables = open_tables(spark, source)
     totals = TeamSeasonTotals(spark, output or scratch_folder(spark, "team-season-totals"))
-    totals.start(tables)
-    totals.add_delivery(tables)
+    totals.add_delivery(open_tables(spark, delivery or tables)["raw_shots"], tables)
     return totals.read()

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from goalmouth.schema import WAREHOUSE_TABLES
 from goalmouth.session import run_together
 from goalmouth.sources.files import Folder
 from goalmouth.sources.source import Source, open_tables
+from goalmouth.sources.tables import Tables
 from goalmouth.sources.warehouse import Warehouse
 
 VIEWS = {
@@ -28,32 +31,53 @@ VIEWS = {
     "v_rolling_form": rolling_form,
 }
 
-_PUBLISHED_ROOT_SETTING = "spark.goalmouth.publishedWarehouse"
+_REPOINTING = Lock()
 
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _STATEMENT = re.compile(rf"""(?:{_COMMENT}|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|[^;])+""", re.DOTALL)
 _NOTHING_TO_RUN = re.compile(rf"(?>{_COMMENT}|\s)*", re.DOTALL)
 
 
-def publish(spark: SparkSession, source: Source, views: Collection[str] = tuple(VIEWS)) -> None:
-    """Register the six tables and the given views in the session, and redefine views that it already has.
+def _definitions(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
+    """Define the tables, parents first, and the views. That reads no rows."""
+    frames = {name: tables[name] for name in WAREHOUSE_TABLES} | {"matches": tables["league_matches"]}
+    return frames | dict(zip(VIEWS, run_together(spark, [partial(view, spark, tables) for view in VIEWS.values()])))
+
+
+def _stable_name(warehouse: Warehouse, name: str) -> str:
+    """Name a warehouse's table or view in the catalog that all sessions of the application share."""
+    database = warehouse.spark.conf.get("spark.sql.globalTempDatabase")
+    return f"{database}.goalmouth_{hashlib.sha256(warehouse.root.encode()).hexdigest()[:16]}_{name}"
+
 
-    `matches` is a second name for `league_matches`. Loads in this session keep a published warehouse
-    current; to see a load made elsewhere, publish again.
+def _repoint(warehouse: Warehouse) -> list[str]:
+    """Point the stable names at the latest commit, and list what they stand for."""
+    with _REPOINTING:
+        definitions = _definitions(warehouse.spark, Warehouse.open(warehouse.spark, warehouse.root))
+        for name, frame in definitions.items():
+            frame.createOrReplaceGlobalTempView(_stable_name(warehouse, name).partition(".")[2])
+    return list(definitions)
+
+
+def publish(spark: SparkSession, source: Source) -> None:
+    """Register the six tables and the five views in the session. `matches` is a second name for `league_matches`.
+
+    For a warehouse they are views of stable names, which every commit repoints, so they show the latest load of
+    any session of this Spark application. To see a load made by another application, publish again.
     """
     tables = open_tables(spark, source)
-    names = [name for name in VIEWS if name in views or spark.catalog.tableExists(name)]
-    frames = {name: tables[name] for name in WAREHOUSE_TABLES} | {"matches": tables["league_matches"]}
-    frames.update(zip(names, run_together(spark, [partial(VIEWS[name], spark, tables) for name in names])))
-    for name, frame in frames.items():
-        frame.createOrReplaceTempView(name)
-    spark.conf.set(_PUBLISHED_ROOT_SETTING, tables.root if isinstance(tables, Warehouse) else "")
+    if isinstance(tables, Warehouse):
+        for name in _repoint(tables):
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {_stable_name(tables, name)}")
+    else:
+        for name, frame in _definitions(spark, tables).items():
+            frame.createOrReplaceTempView(name)
 
 
 def follow_commit(warehouse: Warehouse) -> Warehouse:
-    """Point the session's views at a newly committed version, if they show that warehouse."""
-    if warehouse.spark.conf.get(_PUBLISHED_ROOT_SETTING, "") == warehouse.root:
-        publish(warehouse.spark, warehouse, views=())
+    """Show a newly committed version to all sessions that have published this warehouse."""
+    if warehouse.spark.catalog.tableExists(_stable_name(warehouse, "shots")):
+        _repoint(warehouse)
     return warehouse
 
 
@@ -61,8 +85,7 @@ def run_sql(
     spark: SparkSession, source: Source, text: str, args: Mapping[str, Any] | None = None
 ) -> Iterator[DataFrame]:
     """Run statements separated by semicolons over the latest state of `source`, binding `:name` to `args`."""
-    # Defining the form view counts every team's shots, so views that the text does not name are left out.
-    publish(spark, source, [name for name in VIEWS if name in text.lower()])
+    publish(spark, source)
     for statement in _STATEMENT.findall(text):
         if not _NOTHING_TO_RUN.fullmatch(statement):
             yield spark.sql(statement, args=dict(args or {}))

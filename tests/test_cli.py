@@ -5,6 +5,7 @@ import csv
 import pytest
 
 from goalmouth.cli import main
+from goalmouth.sources.database import Database
 
 KICK_OFF = "2030-08-11 20:00:00"
 
@@ -32,13 +33,20 @@ def test_from_season_files_to_reports(spark, tmp_path, capsys):
         with open(tmp_path / f"{dataset}_2030_31.csv", "w", newline="") as file:
             csv.writer(file).writerows(rows)
     clean, root, script = tmp_path / "clean", tmp_path / "warehouse", tmp_path / "pressing.sql"
-    assert "shottype" in run("audit", tmp_path, tmp_path / "audit", "--seasons", "2030_31")
+    assert "shottype" in run("audit", tmp_path, tmp_path / "audit", "--seasons", "2030_31", "--no-line-breaks")
     origin = ("--default", "league=North", "--default", "country=Inland")
     run("clean", tmp_path, clean, *origin, "--calendar", "2030_31=2030-08-01:2031-05-31")
     assert "team_match_stats" in run("load", clean, root)
     assert "home_lucky_win" in run("match-shadow", root, "2030/31")
     assert "Owls" not in run("run", "team_overperformers", root, "--option", "k=1")
-    assert run("compact", root).count("load=") == 6
+    assert run("compact", root).count("load=") == 0
+    run("load", clean, root)
+    assert run("compact", root).count("load=") >= 6
+    assert "removed_id" in run("deduplicate", root) and "reason" in run("correct", tmp_path, root)
+
+    url = "jdbc:derby:memory:named;create=true"
+    run("load-database", clean, url, "--table", "league_matches=matches")
+    assert Database(spark, url, names={"league_matches": "matches"})["league_matches"].count() == 1
 
     script.write_text("SELECT ppda_att / ppda_def AS ppda FROM team_match_stats WHERE h_a = :side")
     assert "10.0" in run("sql", root, script, "--arg", "side=h")
@@ -72,3 +80,10 @@ def test_the_check_fails_on_a_broken_rule(spark, small_data, unruly_data):
     main(["check", small_data])
     with pytest.raises(SystemExit, match="shots.match_id breaks foreign_key"):
         main(["check", unruly_data])
+
+
+def test_all_rows_are_printed_unless_fewer_are_asked_for(spark, no_data, tmp_path, capsys):
+    (tmp_path / "many.sql").write_text("SELECT id FROM range(12000)")
+    for options, rows in (([], 12_000), (["--rows", "7"], 7)):
+        main(["sql", no_data, str(tmp_path / "many.sql"), *options])
+        assert capsys.readouterr().out.split() == ["id", "--", *map(str, range(rows))]

@@ -1,17 +1,29 @@
 """Creating, loading, publishing and refreshing the warehouse."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
-from goalmouth.analysis import players, players_sql, reports, reports_sql
+from goalmouth.analysis import form_sql, players, players_sql, reports, reports_sql
 from goalmouth.ingest.clean import clean_datasets
 from goalmouth.ingest.resolve import LOAD_STEPS
 from goalmouth.plans import create, create_sql, load, load_sql, recovery, refresh, refresh_sql, views, views_sql
+from goalmouth.plans.compaction import compact
 from goalmouth.schema import WAREHOUSE_TABLES
 from goalmouth.sources.source import open_tables
 from goalmouth.sources.tables import Tables
 from goalmouth.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, settings, small_delivery, table, values
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    jobs_started,
+    physical_plan,
+    settings,
+    small_delivery,
+    table,
+    values,
+)
 
 
 def changed_rows(before, after):
@@ -109,7 +121,7 @@ def test_a_warehouse_through_a_stop_a_rejection_and_a_correction(spark, tmp_path
 
     second = attempt(small_delivery(spark, match_id=2, name="Renamed"))
     assert second.committed and published_shots() == 2
-    compacted = create.compact(second.merged)
+    compacted = compact(second.merged)
     assert all(len(segments) == 1 for segments in compacted.segments.values())
     changes = {"players": 1, "league_matches": 1, "shots": 1, "team_match_stats": 1}
     assert changed_rows(first.merged, compacted) == changes
@@ -148,3 +160,45 @@ def test_refreshing_twice_adds_a_delivery_once_and_never_sums_stored_shots_again
     tables = open_tables(spark, any_data)
     ids_only = {"shots": tables["shots"].select("shot_id"), "teams": tables["teams"], "raw_shots": tables["raw_shots"]}
     assert_same_rows(values(refresh.refresh_team_season_xg(spark, ids_only, str(tmp_path))), values(refreshed))
+
+
+def test_totals_count_a_shot_once_whether_it_is_loaded_before_or_after_its_refresh(spark, tmp_path):
+    def loaded(match_id):
+        return load.load(Warehouse.open(spark, tmp_path), clean_datasets(spark, small_delivery(spark, match_id))).merged
+
+    def refreshed(warehouse, match_id):
+        delivery = small_delivery(spark, match_id)
+        plain = {name: warehouse[name] for name in WAREHOUSE_TABLES} | delivery
+        by_files = refresh.refresh_team_season_xg(spark, warehouse, f"{tmp_path}/by-files", delivery)
+        by_checksum = refresh.refresh_team_season_xg(spark, plain, f"{tmp_path}/by-checksum")
+        assert values(by_files) == values(by_checksum)
+        return values(by_files, "total_shots", "new_shots", "total_xg")
+
+    assert refreshed(loaded(1), 2) == [(2, 1, 0.5)]
+    assert refreshed(loaded(3), 3) == [(3, 1, 0.75)]
+    assert refreshed(loaded(2), 2) == [(3, 1, 0.75)]
+
+
+def test_views_show_a_load_made_in_another_session(spark, tmp_path):
+    views.publish(spark, Warehouse.open(spark, tmp_path))
+    assert spark.table("v_team_season_xg").isEmpty()
+    other = spark.newSession()
+    load.load(Warehouse.open(other, tmp_path), clean_datasets(other, small_delivery(other)))
+    assert values(spark.table("v_team_season_xg"), "total_shots") == [1] and spark.table("matches").count() == 1
+
+
+def test_publishing_starts_no_job_and_a_team_filter_reaches_the_shots(spark, large_data, limit_groups):
+    limit_groups(10_000)
+    before = jobs_started(spark)
+    views.publish(spark, large_data)
+    assert jobs_started(spark) == before
+    (team,) = spark.table("shots").select("team_id").first()
+    one_team = spark.table("v_rolling_form").where(f"team_id = {team}")
+    scans = re.findall(r"FileScan parquet \[[^]]*xg_value.*", physical_plan(one_team))
+    assert scans and all(re.search(rf"\(team_id#\w+ = {team}\)|EqualTo\(team_id,{team}\)", scan) for scan in scans)
+    assert_matches_sql(one_team, large_data, f"FROM ({form_sql.ROLLING_FORM}) WHERE team_id = {team}")
+
+
+def test_new_serial_ids_leave_no_gaps_between_tasks(spark, data):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_matches_sql(load.load_team_match_stats(spark, data), data, load_sql.LOADED_TEAM_MATCH_STATS)
