@@ -61,7 +61,8 @@ def _edited(words: np.ndarray, edits: int, random: np.random.Generator) -> np.nd
     """Replace, drop or put a new word before `edits` words of each row, and let other words follow the result."""
     trials, length = words.shape
     chosen = random.permuted(np.tile(np.arange(length) < edits, (trials, 1)), axis=1)
-    replaced, dropped, preceded = (chosen & kind for kind in np.arange(3)[:, None, None] == random.integers(0, 3, words.shape))
+    kinds = random.integers(0, 3, words.shape)
+    replaced, dropped, preceded = (chosen & (kinds == kind) for kind in range(3))
     cells = _random_words(random, trials, 3 * length)
     present = np.ones(cells.shape, bool)
     cells[:, 1 : 2 * length : 2][~replaced] = words[~replaced]

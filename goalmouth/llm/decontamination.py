@@ -33,7 +33,7 @@ from goalmouth.session import materialize
 from goalmouth.sources.source import Source, open_tables
 
 # Japanese and Chinese are written without spaces, so each of their characters counts as a word.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\u3040-\u30FF\u3400-\u9FFF"
 _WORD = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 
 _GRAM_SIZES = (2, 3)
@@ -133,7 +133,8 @@ def _item_keys(parts: DataFrame, sizes: list[_Size]) -> DataFrame:
             for size in sizes:
                 own = np.flatnonzero((np.diff(bounds) >= size.hasher.width) & (np.diff(bounds) <= size.longest))
                 for some, keys in size.keys(words, bounds[own], bounds[own + 1]):
-                    yield pa.record_batch({"key": keys.ravel(), "part": batch["part"].take(np.tile(own[some], len(keys)))})
+                    owners = batch["part"].take(np.tile(own[some], len(keys)))
+                    yield pa.record_batch({"key": keys.ravel(), "part": owners})
 
     return parts.mapInArrow(hash_items, "key bigint, part bigint")
 
@@ -215,7 +216,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: Search = Search()) ->
     # A passage that many documents share is verified once.
     probes = passages.select("content", F.explode("keys").alias("key"))
     candidates = probes.join(item_keys, "key").select("content", "part").distinct()
-    compared = candidates.join(measured_lookup(parts), "part").join(passages.select("content", "passage").distinct(), "content")
+    contents = passages.select("content", "passage").distinct()
+    compared = candidates.join(measured_lookup(parts), "part").join(contents, "content")
     compared = compared.select("content", "part", "passage", "words")
     verified = map_rows(compared, verify, "content bigint, part bigint, edit_distance int, end int")
     verified = measured_lookup(verified.join(measured_lookup(owners.select("part", "item_id")), "part"))

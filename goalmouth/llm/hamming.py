@@ -74,7 +74,8 @@ def _entries(fingerprints: DataFrame, segments: list[Segment]) -> DataFrame:
         for index, segment in enumerate(segments)
     ]
     values = fingerprints.select("fingerprint", F.inline(F.array(tables)))
-    probes = values.selectExpr("fingerprint", "table", "value", "explode(ball) AS flips").where("value ^ flips <= value")
+    flipped = values.selectExpr("fingerprint", "table", "value", "explode(ball) AS flips")
+    probes = flipped.where("value ^ flips <= value")
     return probes.selectExpr("table + (value ^ flips) AS bucket", "fingerprint", "flips = 0 AS stored")
 
 

@@ -44,7 +44,7 @@ _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
 def _decode(text: str) -> str:
-    return html.unescape(_ENDLESS_NUMBER.sub("�", text)) if "&" in text else text
+    return html.unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -123,7 +123,7 @@ class _Builder:
 
 def parse(page: str) -> tuple[Element, list[str]]:
     """Return a page's tree and its style sheets. Any text gives a tree, in time proportional to its length."""
-    page = page.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    page = page.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, sheets, position = _Builder(), [], 0
     while markup := _MARKUP.search(page, position):
         if markup.start() > position:

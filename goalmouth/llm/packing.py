@@ -166,12 +166,13 @@ def assemble_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame
     return grouped.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
 
 
-def packing_layout(docs: DataFrame, tokenizer_path: str | None = None, length: int = 1024, end_id: int = 0) -> DataFrame:
-    """Pack documents and describe each piece, with a checksum in place of its ids."""
+def packed_pieces(docs: DataFrame, tokenizer_path: str | None = None, length: int = 1024, end_id: int = 0) -> DataFrame:
+    """Pack documents with the byte-level vocabulary, and add each piece's `ids_crc32` to verify it by."""
     pieces = pack_documents(docs, tokenizer_path or tokenizer_file("byte_bpe_50k.json"), length, end_id)
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    checksum = "crc32(ids) AS ids_crc32"
+    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def document_packing(spark: SparkSession, source: Source) -> DataFrame:
     """Show where every piece of every document lies when the corpus is packed into sequences of 1,024 tokens."""
-    return packing_layout(read_corpus(spark, source, "documents"))
+    return packed_pieces(read_corpus(spark, source, "documents")).drop("ids")

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goalmouth.functions import let
 from goalmouth.llm.corpus import read_corpus, row_key, without
 from goalmouth.llm.quantiles import build_sketches, read_quantiles
 from goalmouth.operators.sizes import measured_lookup
@@ -44,20 +45,15 @@ RULES = {
 _WORD = r"r'[^\x20\x09-\x0D]+'"
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """Evaluate `value` once for `body`. Spark would otherwise compute it again for each element of an array."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def _repeated_words(words: str) -> str:
     """Count the words in three-word windows that occur twice or more. Sorting puts equal windows side by side."""
     phrase = f"concat_ws(' ', word, {words}[i + 1], {words}[i + 2])"
     openers = f"slice({words}, 1, greatest(size({words}) - 2, 0))"
     windows = f"sort_array(transform({openers}, (word, i) -> struct({phrase} AS phrase, i AS start)))"
     has_twin = "one.phrase = get(windows, i - 1).phrase OR one.phrase = get(windows, i + 1).phrase"
-    starts = _let("windows", windows, f"sort_array(filter(windows, (one, i) -> {has_twin}).start)")
+    starts = let("windows", windows, f"sort_array(filter(windows, (one, i) -> {has_twin}).start)")
     newly_covered = "transform(starts, (start, i) -> least(3, start - get(starts, i - 1)))"
-    return _let("starts", starts, f"aggregate({newly_covered}, 0L, (total, more) -> total + more)")
+    return let("starts", starts, f"aggregate({newly_covered}, 0L, (total, more) -> total + more)")
 
 
 def measure_documents(docs: DataFrame, min_words: int = 50, max_repeated_percent: int = 50) -> DataFrame:
@@ -76,8 +72,8 @@ def measure_documents(docs: DataFrame, min_words: int = 50, max_repeated_percent
         'n_dup_lines', bigint(size(lines) - size(array_distinct(lines))),
         'n_repeat_words', {_repeated_words("words")}
     )"""
-    counts = _let("lines", rf"filter(split(body, '\n'), line -> line RLIKE {_WORD})", counts)
-    counts = _let("body", "coalesce(text, '')", _let("words", f"regexp_extract_all(body, {_WORD}, 0)", counts))
+    counts = let("lines", rf"filter(split(body, '\n'), line -> line RLIKE {_WORD})", counts)
+    counts = let("body", "coalesce(text, '')", let("words", f"regexp_extract_all(body, {_WORD}, 0)", counts))
     measured = docs.select("doc_id", "lang", "source", "text").selectExpr("*", f"inline(array({counts}))").drop("text")
     repetitive = 100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
@@ -102,7 +98,8 @@ def fit_thresholds(
 
     def quartiles(scope: str, *keys: str) -> DataFrame:
         found = read_quantiles(sketches, [*keys, "rule"], lower=0.25, upper=0.75)
-        return found.select(*keys, "rule", F.struct(F.lit(scope).alias("scope"), "n", "lower", "upper").alias(f"of_{scope}"))
+        figures = F.struct(F.lit(scope).alias("scope"), "n", "lower", "upper")
+        return found.select(*keys, "rule", figures.alias(f"of_{scope}"))
 
     scopes = (
         quartiles("source", "language", "source")
@@ -157,4 +154,4 @@ def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
 def document_quality(spark: SparkSession, source: Source) -> DataFrame:
     """Give every document's counts, whether it is kept, and the adaptive rules that it fails."""
     judged = judge_quality(read_corpus(spark, source, "documents"))
-    return judged.select("doc_id", *COUNTS, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    return judged.selectExpr("doc_id", *COUNTS, "base_failed", "kept", "array_join(failed_rules, ',') AS failed_rules")

@@ -38,5 +38,5 @@ def read_quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) ->
     ranked = merge_sketches(sketches, keys).withColumns(
         {"reached": F.sum("n").over(group.orderBy("bucket")) / F.sum("n").over(group), "middle": middle}
     )
-    quantiles = [F.min(F.when(F.col("reached") >= share, F.col("middle"))).alias(name) for name, share in shares.items()]
+    quantiles = [F.min(F.when(ranked.reached >= share, ranked.middle)).alias(name) for name, share in shares.items()]
     return ranked.groupBy(*keys).agg(F.sum("n").alias("n"), *quantiles)

@@ -180,7 +180,8 @@ class TokenFiles:
 
     def fetch(self, doc_id: int) -> np.ndarray:
         """Return one document's ids, reading one index and one frame. Of rows that share the id, the first."""
-        holder = self.manifest.where(F.lit(doc_id).between(F.col("first_id"), F.col("last_id"))).orderBy("shard").first()
+        in_range = F.lit(doc_id).between(F.col("first_id"), F.col("last_id"))
+        holder = self.manifest.where(in_range).orderBy("shard").first()
         if holder:
             shard = _Shard(self.root, holder.name)
             for _, ids in shard.read(shard.entries[shard.entries["has_id"] & (shard.entries["doc_id"] == doc_id)][:1]):

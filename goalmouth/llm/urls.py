@@ -88,7 +88,8 @@ def mine_url_rules(
     telling = "collect_list(IF(holders IS NULL, NULL, struct(bad_holders / holders AS share, token)))"
     baskets = occurrences.join(frequent, "token", "left").groupBy("example", "bad").agg(*named(telling=telling))
     items = F.slice(F.sort_array("telling", asc=False)["token"], 1, tokens_per_url)
-    baskets = materialize(baskets.select(F.when(F.col("bad"), F.array_append(items, _BAD)).otherwise(items).alias("items")))
+    with_label = F.when(F.col("bad"), F.array_append(items, _BAD)).otherwise(items)
+    baskets = materialize(baskets.select(with_label.alias("items")))
 
     model = FPGrowth(minSupport=(needed - 0.5) / total, minConfidence=min_confidence).fit(baskets)
     found = model.associationRules.where(F.col("consequent")[0] == _BAD)

@@ -13,7 +13,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import chain, count
+from itertools import chain
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -43,6 +43,7 @@ from goalmouth.sources.source import Source
 
 # Values that the WARC standard prescribes.
 _HTTP_RESPONSE = "application/http; msgtype=response"
+_FIELD_LIST = "application/warc-fields"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _PAGE_ID = "Goalmouth-Page-ID"
@@ -91,11 +92,11 @@ def _page_records(page: tuple, date: str, layout: Layout) -> Iterator[bytes]:
 
 def _write_files(records: Iterable[bytes], root: str, date: str, file_bytes: int) -> Iterator[tuple[str, int]]:
     records = iter(records)
-    for serial, first in zip(count(), records):
+    for serial, first in enumerate(records):
         name = attempt_name(f"pages-{TaskContext.get().partitionId():05d}-{serial:05d}") + ".warc.gz"
         about = {"WARC-Type": "warcinfo", "WARC-Record-ID": _record_id(name), "WARC-Date": date, "WARC-Filename": name}
         with create_file(f"{root}/{name}") as file:
-            file.write(compressed_record(about | {"Content-Type": "application/warc-fields"}, b"software: goalmouth\r\n"))
+            file.write(compressed_record(about | {"Content-Type": _FIELD_LIST}, b"software: goalmouth\r\n"))
             for record in chain([first], records):
                 file.write(record)
                 if (size := file.tell()) >= file_bytes:
@@ -215,11 +216,13 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Damage drops no record silently. Its `fault` is missing_segments, conflicting_segments, wrong_length,
     wrong_digest, bad_chunks, bad_http, bad_header, truncated, bad_compression or missing_original.
     """
-    parsed = store(map_rows(_archive_files(spark, folder), _parse_files, f"{_HEAD}, {_BODY}, {_SEGMENT}"), "warc-records")
+    files = _archive_files(spark, folder)
+    parsed = store(map_rows(files, _parse_files, f"{_HEAD}, {_BODY}, {_SEGMENT}"), "warc-records")
     reassembled = store(_reassemble(parsed.where("origin IS NOT NULL")), "warc-reassembled")
     records = parsed.where("origin IS NULL").select(reassembled.columns).unionByName(reassembled)
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    captures, revisits = records.where(~is_revisit), materialize(records.where(is_revisit).select(*_HEAD_NAMES, "fault"))
+    captures = records.where(~is_revisit)
+    revisits = materialize(records.where(is_revisit).select(*_HEAD_NAMES, "fault"))
 
     wanted = measured_lookup(revisits.selectExpr("refers_to_record AS record_id").distinct())
     referred = captures.join(wanted, "record_id", "left_semi").groupBy(F.col("record_id").alias("refers_to_record"))

@@ -13,8 +13,8 @@ from goalmouth.session import literal_table
 CLASHING = ("key", "row", "copy", "words", "shard", "part", "fingerprint", "origin", "rule", "digest", "rejected_key")
 
 _FRAGMENTS = [
-    *(" ", "  ", "\n", "\n\n", "\t", "\r", "\xa0", " ", "\x85", "\0"),
-    *("a", "Word", "É", "é", "ß", "İ", "Σ", "ς", "привет", "漢", "😀", "1", "23"),
+    *(" ", "  ", "\n", "\n\n", "\t", "\r", "\xa0", "\u2003", "\x85", "\0"),
+    *("a", "Word", "É", "e\u0301", "ß", "İ", "Σ", "ς", "привет", "漢", "😀", "1", "23"),
     *("'s", "'", "ll", ".", ",", "!", "?", "<", "|", "<|endoftext|>"),
 ]
 

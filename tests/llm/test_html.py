@@ -50,7 +50,8 @@ def test_endless_nesting_is_no_problem(opening):
 
 def test_every_row_gives_a_row(spark):
     rows = [(1, None), (2, ""), (3, "<p>a"), (3, "<p>a"), (4, "<p>" + "long " * 500_000), (None, "<body hidden>b")]
-    pages = with_clashing_columns(literal_table(spark, rows, page_id="bigint", html="string")).selectExpr("*", "1 AS text")
+    pages = literal_table(spark, rows, page_id="bigint", html="string")
+    pages = with_clashing_columns(pages).selectExpr("*", "1 AS text")
     expected = [(None, ""), (1, ""), (2, ""), (3, "a"), (3, "a"), (4, ("long " * 500_000).strip())]
     assert values(extract_text(pages).orderBy("page_id")) == expected
     assert values(extract_text(pages.limit(0))) == []

@@ -33,7 +33,9 @@ def all_links(prints, distance):
     return [(left, right) for left, right in pairs if ((prints[left] ^ prints[right]) % 2**64).bit_count() <= distance]
 
 
-@pytest.mark.parametrize(("distance", "segments", "tile_rows"), [(4, 2, 1024), (4, 3, 16), (4, 5, 16), (7, 4, 64), (0, 2, 8)])
+@pytest.mark.parametrize(
+    ("distance", "segments", "tile_rows"), [(4, 2, 1024), (4, 3, 16), (4, 5, 16), (7, 4, 64), (0, 2, 8)]
+)
 def test_the_index_finds_the_components_that_all_pairs_give(spark, distance, segments, tile_rows):
     chance = random.Random(distance)
     numbers = [chance.getrandbits(64) for _ in range(40)] + [chance.getrandbits(14) for _ in range(150)]

@@ -18,7 +18,8 @@ PAYLOAD = b"abc0\r\n\r\nWARC/"
 
 
 def pages(spark, rows):
-    return with_clashing_columns(literal_table(spark, rows, page_id="bigint", url="string", html="string")).repartition(2)
+    table = literal_table(spark, rows, page_id="bigint", url="string", html="string")
+    return with_clashing_columns(table).repartition(2)
 
 
 def record(kind, name, block=b"", **fields):
