@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from goalmouth.llm.decontamination import drop_contaminated
-from goalmouth.llm.packing import packing_layout
+from goalmouth.llm.packing import packed_pieces
 from goalmouth.llm.quality import drop_low_quality
 from goalmouth.llm.simhash import drop_near_duplicates
 from goalmouth.operators.sizes import spread_if_compact
@@ -34,8 +34,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 1,024 tokens, giving one row per piece."""
-    return packing_layout(docs)
+    """Pack the documents into sequences of 1,024 tokens, giving one row per piece, with its token ids."""
+    return packed_pieces(docs)
 
 
 STAGES = [
