@@ -70,7 +70,9 @@ def _audit(
     return delivery.audit_delivery(spark, read_delivery(spark, raw, seasons, dict(default), line_breaks), output)
 
 
-def _clean(spark: SparkSession, raw: str, output: str, default: Pairs, calendar: Sequence[tuple], **options) -> DataFrame:
+def _clean(
+    spark: SparkSession, raw: str, output: str, default: Pairs, calendar: Sequence[tuple], **options
+) -> DataFrame:
     """Clean a folder of season files into six CSV datasets."""
     options |= {"defaults": dict(default), "calendar": SEASON_CALENDAR | dict(calendar)}
     return delivery.clean_season_files(spark, raw, output, **options)

@@ -68,7 +68,8 @@ def _json_tokens(tokens: str) -> str:
         WHEN length(token) > 1 THEN IF(startswith(token, '('), btrim(to_json(array(token)), '[]'), '[]')
         WHEN token = '(' THEN IF(get({tokens}, i + 2) = ')' AND get({tokens}, i + 1) RLIKE {scalar}, '', '{{"tuple":[')
         WHEN token = ')' THEN IF(get({tokens}, i - 2) = '(' AND {tokens}[i - 1] RLIKE {scalar}, '', ']}}')
-        WHEN token = ',' AND get({tokens}, i + 1) IN ('}}', ']', ')') AND {tokens}[i - 1] NOT IN ('{{', '[', '(') THEN ''
+        WHEN token = ',' AND get({tokens}, i + 1) IN ('}}', ']', ')')
+            AND {tokens}[i - 1] NOT IN ('{{', '[', '(') THEN ''
         WHEN token IN (chr(39), '"') THEN '?'
         ELSE token END"""
     paired = " = ".join(f"size(array_remove({tokens}, '{bracket}'))" for bracket in "()")

@@ -89,7 +89,8 @@ def _listed(feed_leagues: DataFrame, dataset: str) -> DataFrame:
 
 
 def _history(feed_leagues: DataFrame) -> DataFrame:
-    teams = _league_bodies(feed_leagues, "teams").selectExpr("*", "posexplode_outer(declared) AS (turn, team_name, team)")
+    bodies = _league_bodies(feed_leagues, "teams")
+    teams = bodies.selectExpr("*", "posexplode_outer(declared) AS (turn, team_name, team)")
     lists = ("team.history AS declared", "map_values(open)[turn].history AS open")
     return _records(teams.selectExpr("league", "season", "team_name", *lists), "team_name")
 
@@ -233,7 +234,8 @@ def raw_matches(feed_leagues: DataFrame) -> DataFrame:
 
 def raw_players(feed_leagues: DataFrame, as_text: Sequence[str] = ()) -> DataFrame:
     """Turn the player lists into the raw dataset. Declared fields named in `as_text` also come as extra ones."""
-    declared, derived = [name for name in _PLAYER_FIELDS if name not in as_text], _typed_fields(_PLAYER_FIELDS, "players")
+    declared = [name for name in _PLAYER_FIELDS if name not in as_text]
+    derived = _typed_fields(_PLAYER_FIELDS, "players")
     return _raw_dataset(_listed(feed_leagues, "players"), "players", declared, derived, ["season", "league", "place"])
 
 
@@ -251,5 +253,6 @@ def raw_shots(responses: DataFrame) -> DataFrame:
     record = F.struct([last_value("fields", name).alias(name) for name in _SHOT_FIELDS])
     stamped = ["match_id", "h_a", "h_team", "a_team", "h_goals", "a_goals", "date", "season"]
     columns = _raw_columns(_shot_records(responses, "fields"), "shots", [*_SHOT_FIELDS, *stamped], _shot_columns())
-    numbered = _shot_records(in_order, "fields").withColumns({"row_no": F.monotonically_increasing_id(), "record": record})
+    added = {"row_no": F.monotonically_increasing_id(), "record": record}
+    numbered = _shot_records(in_order, "fields").withColumns(added)
     return numbered.select("row_no", *columns)

@@ -95,7 +95,8 @@ def reconcile_cleaned_values(spark: SparkSession, source: Source) -> DataFrame:
         value = f"coalesce(string({clean_column}), 'dropped') AS clean_value"
         return cleaned.selectExpr(f"'{dataset}' AS dataset", "raw_value", value, "count AS row_count")
 
-    rows = traced("shots", "result", clean_shots, "is_goal").union(traced("players", "position", clean_players, "position"))
+    goal_flags = traced("shots", "result", clean_shots, "is_goal")
+    rows = goal_flags.union(traced("players", "position", clean_players, "position"))
     # There are three clean values for shots and five for players.
     totals = rows.groupBy("dataset", "clean_value").agg(*named(clean_count="sum(row_count)")).hint("broadcast")
     return rows.join(totals, ["dataset", "clean_value"]).select(*rows.columns, "clean_count")

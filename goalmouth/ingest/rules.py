@@ -82,9 +82,9 @@ def _cell_counts(tables: Tables) -> dict[str, dict[str, int | None]]:
     empty = {name: None if name.startswith("longest") else 0 for name in counted.columns}
     found = dict.fromkeys(ruled, empty) | {row.owner: row.asDict() for row in counted.collect()}
     return {
-        name: {"row_count": found[name]["row_count"]}
-        | {f"{kind}_{field.name}": found[name][f"{kind}_{place}"] for place, field in enumerate(own) for kind in figures}
-        for name, own in ruled.items()
+        name: {"row_count": row["row_count"]}
+        | {f"{kind}_{field.name}": row[f"{kind}_{at}"] for at, field in enumerate(ruled[name]) for kind in figures}
+        for name, row in found.items()
     }
 
 
@@ -95,7 +95,7 @@ def _keys(tables: Tables, names: Iterable[str]) -> DataFrame:
 def _repeated_keys(tables: Tables) -> dict[str, int]:
     """Count per table the rows that repeat an earlier row's primary key, and per `table.unique` its natural key."""
     natural = [
-        tables[name].selectExpr(f"'{name}.unique' AS owner", f"to_json(array({', '.join(table.unique)})) AS natural_key")
+        tables[name].select(*named(owner=f"'{name}.unique'", natural_key=f"to_json(array({', '.join(table.unique)}))"))
         for name, table in WAREHOUSE_TABLES.items()
         if table.unique
     ]
@@ -136,7 +136,8 @@ def _findings(table: Table, cells: dict, repeats: dict[str, int], orphans: dict[
 
 def check_rules(spark: SparkSession, tables: Tables, parents: Tables | None = None) -> RuleReport:
     """Check all six tables. With `parents`, foreign keys are looked up there, so `tables` may be only new rows."""
-    checks = [partial(_cell_counts, tables), partial(_repeated_keys, tables), partial(_orphans, tables, parents or tables)]
+    checks = [partial(_cell_counts, tables), partial(_repeated_keys, tables)]
+    checks.append(partial(_orphans, tables, parents or tables))
     cells, repeats, orphans = run_together(spark, checks)
     per_table = (_findings(table, cells[name], repeats, orphans) for name, table in WAREHOUSE_TABLES.items())
     report = RuleReport([finding for findings in per_table for finding in findings])

@@ -68,9 +68,12 @@ def _join_seasons(matches: DataFrame, runs: int) -> DataFrame:
     by_run = played.selectExpr(*_TEAM, "posexplode(points) AS (run, points)").groupBy(*_TEAM, "run")
     totals, score = materialize(by_run.agg(*named(points="sum(points)"))), ["season_id", "run", "points"]
     beyond = "sum(count(*)) OVER (PARTITION BY season_id, run ORDER BY points {}) - count(*)"
-    places = totals.groupBy(*score).agg(*named(level="count(*)", above=beyond.format("DESC"), below=beyond.format("ASC")))
+    rivals = named(level="count(*)", above=beyond.format("DESC"), below=beyond.format("ASC"))
+    places = totals.groupBy(*score).agg(*rivals)
     odds = named(
-        p_first="avg(int(above = 0) / level)", p_last="avg(int(below = 0) / level)", mean_place="avg(above + (level + 1) / 2)"
+        p_first="avg(int(above = 0) / level)",
+        p_last="avg(int(below = 0) / level)",
+        mean_place="avg(above + (level + 1) / 2)",
     )
     return join_grouped(totals, places, score).groupBy(*_TEAM).agg(*odds)
 

@@ -75,6 +75,7 @@ class Timelines:
         edges = marked.withColumn("_inside", F.expr("IF(_opens OR _closes OR _period_rows > 0, NULL, _block)"))
         across = self.looking_back(self._ordered(self.key, "_inside"))
         mended = {name: f"IF(_opens, {value}, {name})" for name, value in across.items()}
-        mended["_earlier"] = f"sum(_period_rows) OVER ({self._ordered(self.key, '_inside', self.period)}) - _period_rows"
+        by_period = self._ordered(self.key, "_inside", self.period)
+        mended["_earlier"] = f"sum(_period_rows) OVER ({by_period}) - _period_rows"
         framed = edges.withColumns({name: F.expr(value) for name, value in mended.items()})
         return framed.withColumn(self.number, F.expr(f"{self.number} + max(_earlier) OVER ({period})"))

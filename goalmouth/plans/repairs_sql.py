@@ -38,4 +38,5 @@ def _removed(table: Table, keys: list[str]) -> str:
     QUALIFY removed_id <> kept_id"""
 
 
-REMOVED_REPEATS = f"{_removed(SHOTS, SHOTS.columns[1:])} UNION ALL {_removed(TEAM_MATCH_STATS, ['match_id', 'team_id'])}"
+REMOVED_REPEATS = f"""{_removed(SHOTS, SHOTS.columns[1:])}
+UNION ALL {_removed(TEAM_MATCH_STATS, ["match_id", "team_id"])}"""

@@ -88,7 +88,8 @@ def read_season_files(
         text = spread_large_files(text, "row_no")
     cells = [quoted(column) for column in text.columns if column != "season_label"]
     text = text.selectExpr("season_label", *(f"{without_marker(cell)} AS {cell}" for cell in cells))
-    absent = {column: F.lit(value) for column, value in (defaults or {}).items() if column in types.keys() - text.columns}
+    lacking = types.keys() - text.columns
+    absent = {column: F.lit(value) for column, value in (defaults or {}).items() if column in lacking}
     return with_types(text.withColumns(absent), types)
 
 

@@ -156,7 +156,8 @@ class Warehouse(Tables):
 
     def data_files(self, name: str) -> DataFrame:
         """List a table's files without opening them: `file`, `bytes`, `season_name`, `segment` and `linked`."""
-        parts = [empty_table(self.spark, "file string, bytes bigint, season_name string, segment string, linked boolean")]
+        columns = "file string, bytes bigint, season_name string, segment string, linked boolean"
+        parts = [empty_table(self.spark, columns)]
         own = [segment for segment in self.segments[name] if not segment.linked]
         if own:
             reader = self.spark.read.format("binaryFile").schema(f"{_LISTED_FILE}, {ddl(self._folders(name))}")
@@ -179,7 +180,8 @@ class Warehouse(Tables):
         if not files:
             return list(self.segments[name])
         goes = F.col("file").isin(list(files))
-        found = self.data_files(name).groupBy("segment").agg(F.collect_list(F.when(goes, F.col("file"))), F.bool_and(goes))
+        going = F.collect_list(F.when(goes, F.col("file")))
+        found = self.data_files(name).groupBy("segment").agg(going, F.bool_and(goes))
         remaining = {path: sorted(dropped) for path, dropped, all_go in found.collect() if not all_go}
         kept = (segment for segment in self.segments[name] if segment.path in remaining)
         return [replace(segment, dropped=(*segment.dropped, *remaining[segment.path])) for segment in kept]

@@ -124,7 +124,8 @@ def upsert_players_job(raw_players: DataFrame, stored: Tables, folder: str) -> S
     players.write(stored["players"].selectExpr("*", *(f"NULL AS {column}" for column in PLAYER_ORDER)), batch_id=-1)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        known = players.read(only=batch.select("player_id")).selectExpr("player_id", "nationality", f"{order} AS before")
+        touched = players.read(only=batch.select("player_id"))
+        known = touched.selectExpr("player_id", "nationality", f"{order} AS before")
         compared = latest_players(batch).join(known, "player_id", "left")
         players.write(compared.where(f"before IS NULL OR {order} > before"), batch_id)
 

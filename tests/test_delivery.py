@@ -133,7 +133,8 @@ def test_unknown_fields_of_matches_histories_and_shots_are_landed(spark, tmp_pat
 
 def test_player_fields_of_any_name_are_carried_as_they_are_spelt(spark, tmp_path):
     texts = {"games": "07", "Games": " a\n", "league": "own", "XG": "1", "": "x", "a.b `c`,%41": 'é"', "_metadata": "y"}
-    records = [{"id": "1", "xG": "2", **texts}, *[{"id": "x", "cards": [1, {"a": None}], "gone": None, "marker": "NA"}] * 2]
+    twice = {"id": "x", "cards": [1, {"a": None}], "gone": None, "marker": "NA"}
+    records = [{"id": "1", "xG": "2", **texts}, twice, twice]
     response = {"league": "North", "season": 2031, "dataset": "players", "body": json.dumps(records)}
     # The last body is cut off on purpose.
     lists = table(spark, "feed_leagues", response, response, response | {"season": 2030, "body": '[{"lost": "1"}'})

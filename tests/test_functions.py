@@ -103,7 +103,8 @@ def test_dicts_written_by_hand(spark):
 
 
 def test_every_spelling_of_a_number_and_any_extra_entry_is_read_as_python_does(spark):
-    numbers = [".5", "1.", "+1", "- 2.5", "1_000", "01.50", "00", "1.e2", "1E-2", "0x1F", "0o17", "-0b11", "(3)", "u'4'"]
+    numbers = [".5", "1.", "+1", "- 2.5", "1_000", "01.50", "00", "1.e2", "1E-2"]
+    numbers += ["0x1F", "0o17", "-0b11", "(3)", "u'4'"]
     extras = ["1: 2", "-.5: None", "None: True", "'t': (1, ('x', [2]), )", "'t': ()", "(1, 'a'): 2", "'s': {1, 'a'}"]
     cells = [f"{{'h': {number}, 'a': 1.25}}" for number in numbers] + [f"{{{extra}, 'h': 7}}" for extra in extras]
     assert list(map(float, look_up(spark, cells, "h"))) == [float(ast.literal_eval(cell)["h"]) for cell in cells]
@@ -119,7 +120,8 @@ def test_anything_but_one_whole_dict_is_unreadable(spark):
     cells = ["", "junk", "{'a': 1", "{'a': 1} x", "{'a': 1}{}", "{'a': 1}, {}", "{'a': 1}]", "[{'a': 1}]"]
     cells += ["{'a'}", "{,}", "{ ,}", "{'a': null}", "{'a': nan}", "{a: 1}"]
     cells += [r"{'a': '\xZZ'}", "{'a': 'line\nbreak'}", "{'a': 01}", None]
-    cells += ["{'a': 1}], 'x': [1", "{'a': 1}], 'x': [{}", "{'a': 1}]}, 'found': {'x': [{}", "{'a': (1, 2]}}", "{'a': 1 2}"]
+    cells += ["{'a': 1}], 'x': [1", "{'a': 1}], 'x': [{}", "{'a': 1}]}, 'found': {'x': [{}"]
+    cells += ["{'a': (1, 2]}}", "{'a': 1 2}"]
     cells += ["{'a': --1}", "{'a': 1__0}", "{'a': .}", "{'a': (,)}", "{'a': 1'b': 2}", "{'a': Nonesuch}"]
     assert decode(spark, cells) == [None] * len(cells)
     assert look_up(spark, cells, "a") == ["default"] * len(cells)

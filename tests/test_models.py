@@ -77,7 +77,7 @@ def test_outcomes_of_certain_one_sided_and_enormous_matches(spark, limit_groups,
 def test_remote_results_keep_their_digits_and_a_hopeless_shot_changes_nothing(spark, limit_groups, limit):
     limit_groups(limit)
     sizes = [(256, 0.9), (2048, 0.3), (2048, 0.2), (8000, 0.3)]
-    matches = [[(True, home)] * count + [(False, 0.1)] * count + [(True, 0)] * more for count, home in sizes for more in (0, 1)]
+    matches = [[(True, home), (False, 0.1)] * count + [(True, 0)] * more for count, home in sizes for more in (0, 1)]
     fixtures = [{"match_id": number, "home_team_id": 1, "away_team_id": 0} for number in range(len(matches))]
     shots = [
         {"match_id": number, "team_id": int(at_home), "xg_value": Decimal(str(chance))}
@@ -85,7 +85,8 @@ def test_remote_results_keep_their_digits_and_a_hopeless_shot_changes_nothing(sp
         for at_home, chance in attempts
     ]
     tables = {"league_matches": table(spark, "league_matches", *fixtures), "shots": table(spark, "shots", *shots)}
-    for found, attempts in zip(sorted(outcomes.match_outcome_probabilities(spark, tables).collect()), matches, strict=True):
+    solved = sorted(outcomes.match_outcome_probabilities(spark, tables).collect())
+    for found, attempts in zip(solved, matches, strict=True):
         assert 0 < found.p_away < 1e-19 and found[1:] == pytest.approx(result_chances(attempts), rel=1e-10, abs=0)
 
 
@@ -103,11 +104,12 @@ def test_title_odds_are_close_to_those_of_all_possible_seasons_however_they_are_
             chance *= float(odds.split()[result]) / sum(map(float, odds.split()))
         for team, own in points.items():
             places = [place for place, held in enumerate(sorted(points.values(), reverse=True), 1) if held == own]
-            exact[team] += chance * np.array([own, (1 in places) / len(places), (4 in places) / len(places), np.mean(places)])
+            exact[team] += chance * np.mean([(own, place == 1, place == 4, place) for place in places], axis=0)
 
     found = values(season_title_odds(spark, tables).orderBy("team_id"))
     assert [row[:3] for row in found] == [(9, 1, 3), (9, 2, 2), (9, 3, 3), (9, 4, 2)]
-    assert all(row[3] == pytest.approx(exact[row[1]][0]) and row[4:] == pytest.approx(exact[row[1]][1:], abs=0.04) for row in found)
+    for _, team, _, expected_points, *odds in found:
+        assert expected_points == pytest.approx(exact[team][0]) and odds == pytest.approx(exact[team][1:], abs=0.04)
     assert np.sum([row[4:] for row in found], axis=0) == pytest.approx([1, 1, 10])
     limit_groups(1)
     assert_same_rows(values(season_title_odds(spark, tables)), found)

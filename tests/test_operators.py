@@ -189,4 +189,5 @@ def test_frames_over_blocks_are_those_of_one_window(spark, limit_groups, limit):
 
     timelines = Timelines("key", "at", "serial", "period", "number", 2, looking_back)
     in_blocks = timelines.frame(rows, long_keys=spark.range(-1, 5).toDF("key"))
-    assert_same_rows(values(in_blocks, *rows.columns, "recent", "before", "number"), values(timelines.frame(rows, None)))
+    in_one_window = timelines.frame(rows, long_keys=None)
+    assert_same_rows(values(in_blocks, *in_one_window.columns), values(in_one_window))

@@ -13,7 +13,8 @@ from tests.support import assert_matches_sql, assert_same_rows, small_delivery,
 
 
 def stored(spark, root, **rows):
-    create.create_warehouse(spark, {name: table(spark, name, *rows.get(name, ())) for name in WAREHOUSE_TABLES}, str(root))
+    tables = {name: table(spark, name, *rows.get(name, ())) for name in WAREHOUSE_TABLES}
+    create.create_warehouse(spark, tables, str(root))
     return Warehouse.open(spark, root)
 
 
@@ -35,7 +36,7 @@ def test_each_kind_of_revision(spark, tmp_path):
     shot = {"xg_value": Decimal("0.5"), "is_goal": True, "result": "Goal", "minute": 9, "body_part": "Head"}
     revised = [(1, 0.9, "Goal"), (1, 0.50004, "Goal"), (2, 0.25, "NA"), (3, math.nan, "OwnGoal")]
     revised += [(4, 1.00001, "Goal"), (5, None, "Goal"), (6, 0.5, "x" * 21), (7, 0.1, "Goal")]
-    raw = [{"row_no": n, "id": id_, "xg": xg, "result": result, "minute": 9} for n, (id_, xg, result) in enumerate(revised)]
+    raw = [dict(zip(("row_no", "id", "xg", "result", "minute"), (n, *row, 9))) for n, row in enumerate(revised)]
     before = stored(spark, tmp_path, shots=[shot | {"shot_id": number} for number in range(1, 7)])
     after, set_aside = repairs.correct_shots(before, table(spark, "raw_shots", *raw))
 
@@ -44,7 +45,8 @@ def test_each_kind_of_revision(spark, tmp_path):
     assert sorted(found) == sorted([*unchanged, (2, Decimal("0.25"), False, None, "Head")])
     earlier = sorted(values(set_aside["earlier"], "shot_id", "result", "action"))
     assert earlier == [(2, "Goal", "updated"), (3, "Goal", "removed")]
-    assert dict(values(set_aside["rejected"], "shot_id", "reason")) == {4: "out_of_range", 5: "missing_xg", 6: "too_long"}
+    reasons = {4: "out_of_range", 5: "missing_xg", 6: "too_long"}
+    assert dict(values(set_aside["rejected"], "shot_id", "reason")) == reasons
 
 
 def test_removed_repeats_agree_with_sql_and_a_second_run_finds_none(spark, any_data, tmp_path):
@@ -56,7 +58,7 @@ def test_removed_repeats_agree_with_sql_and_a_second_run_finds_none(spark, any_d
 
 def test_nulls_are_equal_only_in_the_same_column(spark, tmp_path):
     texts = [{"result": "a"}, {"situation": "a"}, {"result": "a"}, {"result": "a "}]
-    figures = [{"stat_id": number, "match_id": 1, "team_id": 1, "deep": deep} for number, deep in enumerate([None, None, 3])]
+    figures = [{"stat_id": n, "match_id": 1, "team_id": 1, "deep": deep} for n, deep in enumerate([None, None, 3])]
     shots = [text | {"shot_id": number} for number, text in enumerate(texts)]
     repair = repairs.remove_repeats(stored(spark, tmp_path, shots=shots, team_match_stats=figures))
     expected = [("shots", 2, 0, False, 3), ("team_match_stats", 1, 0, False, 1), ("team_match_stats", 2, 0, True, 1)]

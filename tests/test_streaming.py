@@ -116,7 +116,8 @@ def test_the_whole_player_table_can_be_read_from_the_streams_folder_alone(spark,
     small_delivery(spark)["raw_players"].write.parquet(f"{tmp_path}/arrivals")
     known = [{"player_id": number, "full_name": "Before", "nationality": "Inland"} for number in (7, 8)]
     stream, folder = read_arrivals(spark, tmp_path / "arrivals", "raw_players"), f"{tmp_path}/live"
-    loads.upsert_players_job(stream, open_tables(spark, {"players": table(spark, "players", *known)}), folder).catch_up()
+    stored = open_tables(spark, {"players": table(spark, "players", *known)})
+    loads.upsert_players_job(stream, stored, folder).catch_up()
     found = sorted(values(loads.live_players(spark.newSession(), folder)))
     assert found == [(7, "Ada", "FW", "Inland"), (8, "Before", None, "Inland")]
 

@@ -36,7 +36,8 @@ def test_pressing_divides_sums_of_complete_pairs(league):
     league.figures(h_a="h", ppda_att=1, ppda_def=1)
     league.match().figures(h_a="a", ppda_att=100, ppda_def=30, deep=7, ppda_allowed_att=9, ppda_allowed_def=0)
     league.match().figures(h_a="H", ppda_att=900, npxg_for=Decimal(9))
-    expected = [("home", 1, 10.0, None, 4.0, 1.5), ("away", 1, 10 / 3, None, 7.0, None), ("all", 3, 6.0, None, 5.5, 1.5)]
+    expected = [("home", 1, 10.0, None, 4.0, 1.5), ("away", 1, 10 / 3, None, 7.0, None)]
+    expected.append(("all", 3, 6.0, None, 5.5, 1.5))
     assert_same_rows(league.run(teams.team_pressing_by_venue), [(1, SEASON, *row) for row in expected])
 
 
@@ -131,7 +132,8 @@ def test_skill_is_shrunk_by_the_spread_among_all_players(league):
     # Both have X = 1 and B = 0.5 and miss X by one goal, so the spread is 0.5 and each weight 0.5.
     league.match().shoot("0.5", goals=1).shoot("0.5", goals=1).shoot("0.5", player=2).shoot("0.5", player=2)
     league.shoot("1", goals=1, player=3)
-    assert_same_rows(league.run(finishing.estimate_finishing_skill), [(1, 2, 2, 1.0, 0.5, 1.5), (2, 2, 0, 1.0, 0.5, 0.5)])
+    expected = [(1, 2, 2, 1.0, 0.5, 1.5), (2, 2, 0, 1.0, 0.5, 0.5)]
+    assert_same_rows(league.run(finishing.estimate_finishing_skill), expected)
 
 
 def test_only_sides_that_disagree_are_reconciled(league):
@@ -155,14 +157,15 @@ def test_each_fault_of_a_delivered_shot_is_named(league):
     }
     changes = [{"player_id": 50, "match_id": 50}, *faults.values()]
     league.match().raw = {"raw_players": [{"id": 50}], "raw_matches": [{"id": 50}]}
-    league.raw["raw_shots"] = [sound | {"row_no": number, "id": number} | change for number, change in enumerate(changes)]
+    league.raw["raw_shots"] = [sound | {"row_no": n, "id": n} | change for n, change in enumerate(changes)]
     assert sorted(league.run(checks.validate_delivered_shots, "row_no", "rule")) == list(enumerate(faults, start=1))
 
 
 def test_only_the_latest_delivered_row_is_compared_with_the_stored_shot(league):
     league.match().shoot("0.25").shoot("0.25", minute=3)
     delivered = [(0, 0.9, "Goal"), (0, 0.25004, "None"), (1, 0.25, None), (2, 0.9, "Goal")]
-    league.raw = {"raw_shots": [dict(zip(("row_no", "id", "xg", "result"), (n, *row))) for n, row in enumerate(delivered)]}
+    columns = ("row_no", "id", "xg", "result")
+    league.raw = {"raw_shots": [dict(zip(columns, (number, *row))) for number, row in enumerate(delivered)]}
     assert league.run(checks.delivery_corrections) == [(1, 1, 0.25, 0.25, None, None, 3, None)]
 
 
