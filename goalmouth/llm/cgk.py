@@ -15,7 +15,7 @@ import numpy as np
 
 _SAMPLES_PER_KEY = 3
 _KEYS_PER_WALK = 12
-_TRIALS = 1000
+_TRIALS = 2000
 _MAX_WALKS = 256
 
 
@@ -71,7 +71,11 @@ def _edited(words: np.ndarray, edits: int, random: np.random.Generator) -> np.nd
 
 
 def calibrate(width: int, length: int, edits: int, recall: float, seed: int) -> Hasher:
-    """Add walks until items of `length` words share a key with `recall` of their copies at `edits` random edits."""
+    """Add walks until items of `length` words share a key with `recall` of their copies at `edits` random edits.
+
+    The share found in the trials must exceed the target by two standard errors.
+    """
+    needed = min(recall + 2 * np.sqrt(recall * (1 - recall) / _TRIALS), 1)
     random = np.random.default_rng([seed, width])
     hasher, items = Hasher.draw(width, _MAX_WALKS, random), _random_words(random, _TRIALS, length)
     both = np.concatenate([items, _edited(items, edits, random)]).ravel()
@@ -79,7 +83,7 @@ def calibrate(width: int, length: int, edits: int, recall: float, seed: int) ->
     for walk in range(_MAX_WALKS):
         keys = hasher.walks(slice(walk, walk + 1)).keys(both, starts, starts + length)
         found |= (keys[:, :_TRIALS] == keys[:, _TRIALS:]).any(axis=0)
-        if found.mean() >= recall:
+        if found.mean() >= needed:
             return hasher.walks(slice(walk + 1))
     raise ValueError(f"{_MAX_WALKS} walks do not reach a recall of {recall} at {edits} edits in {length} words")
 

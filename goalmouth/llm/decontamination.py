@@ -52,7 +52,7 @@ class Search(NamedTuple):
     """
 
     max_edit_share: float = 0.2
-    recall: float = 0.95
+    recall: float = 0.99
     min_item_words: int = 5
     max_item_words: int = 128
     seed: int = 0
@@ -236,8 +236,9 @@ def document_contamination(spark: SparkSession, source: Source) -> DataFrame:
     """Tell for every document whether it holds benchmark items, how many, and which one most closely."""
     tables = open_tables(spark, source)
     leaks = find_leaks(read_corpus(spark, tables, "documents"), tables["benchmark"])
-    found = leaks.groupBy("doc_id").agg(*named(n_items="count(*)", closest="min(struct(edit_distance, item_id))"))
-    every = tables["documents"].select("doc_id").join(found, "doc_id", "left")
+    summary = named(n_items="count(*)", closest="min(struct(edit_distance, item_id))")
+    found = leaks.groupBy(F.col("doc_id").alias("leaking_id")).agg(*summary)
+    every = tables["documents"].select("doc_id").join(found, F.expr("doc_id <=> leaking_id"), "left")
     return every.selectExpr(
         "doc_id",
         "n_items IS NOT NULL AS contaminated",

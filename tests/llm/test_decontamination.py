@@ -71,6 +71,12 @@ def test_odd_documents_and_items(spark, limit_lookups, broadcast_bytes):
     assert kept.columns == docs.columns and sorted(values(kept, "doc_id", "text")) == clean
 
 
+def test_the_report_has_a_row_for_every_row_also_without_an_id(spark):
+    tables = {"documents": documents(spark, [(None, prose(30, 1)), (1, None), (1, None)])}
+    report = document_contamination(spark, tables | {"benchmark": benchmark(spark, [(5, prose(30, 1))])})
+    assert values(report.orderBy("doc_id")) == [(None, True, 1, 5, 0), *[(1, False, 0, None, None)] * 2]
+
+
 def test_empty_tables_give_no_leaks(spark):
     assert values(find_leaks(documents(spark, []), benchmark(spark, [(1, prose(30, 1))]))) == []
     assert values(find_leaks(documents(spark, [(1, prose(30, 1)), (2, None)]), benchmark(spark, []))) == []
