@@ -16,8 +16,8 @@ def read_corpus(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Narrow documents to `doc_id` and `text`, a null text becoming empty."""
-    return docs.selectExpr("doc_id", "coalesce(text, '') AS text")
+    """Narrow documents to `doc_id` and `text`. A null text becomes empty, and bytes that are not UTF-8 U+FFFD."""
+    return docs.selectExpr("doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
 
 
 def id_field(docs: DataFrame, name: str = "doc_id") -> str:

@@ -160,7 +160,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def render(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((page_id, visible_text(page or "")) for page_id, page in rows)
 
-    return map_rows(pages.select("page_id", "html"), render, f"{id_field(pages, 'page_id')}, text string")
+    readable = pages.selectExpr("page_id", "make_valid_utf8(html) AS html")
+    return map_rows(readable, render, f"{id_field(pages, 'page_id')}, text string")
 
 
 def page_texts(spark: SparkSession, source: Source) -> DataFrame:

@@ -69,6 +69,13 @@ def test_counts_of_rows_that_share_an_id_add_up(spark):
     assert values(count_tokens(documents(spark, []), tokenizer_file(BYTES))) == []
 
 
+def test_bytes_that_are_not_utf_8_count_as_replacement_characters(spark):
+    # Corrupted on purpose for this test.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF' AS STRING) AS text")
+    (ids,) = library_ids(BYTES, ["a\N{REPLACEMENT CHARACTER}"])
+    assert values(count_tokens(docs, tokenizer_file(BYTES))) == [(1, 4, len(ids))]
+
+
 def test_token_files_give_back_every_row_in_order_of_id(spark, tmp_path):
     rows = [(-(2**63), "lowest"), *((7 * n - 50, text) for n, text in enumerate(ODD_TEXTS))]
     rows += [(9000, "twice"), (9000, "twice"), (2**63 - 1, "highest"), (None, "no id")]
