@@ -18,6 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from goalmouth.operators.numbering import with_position
+from goalmouth.operators.sizes import measured_lookup
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
 # A role ends at the first line break, so one inside it is spelt out.
@@ -79,30 +82,44 @@ def _loss_spans(pieces: Column) -> Column:
     return F.aggregate(pieces, nothing, advance, lambda state: state["spans"])
 
 
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's `part` and its conversation's number of `parts`. Only long conversations are sorted for this."""
+    turns = turns.withColumn("conversation", F.struct("conv_id"))
+    long = measured_lookup(turns.groupBy("conversation").count().where(F.col("count") > turns_per_part))
+    whole = ("conv_id", "turn", "0L AS part", "1L AS parts")
+    if long.isEmpty():
+        return turns.selectExpr(*whole)
+    placed = with_position(turns.join(long, "conversation"), ["conv_id", "turn"], "position")
+    starts = measured_lookup(placed.groupBy("conversation").agg(F.min("position").alias("start")))
+    divided = placed.join(starts, "conversation").selectExpr(
+        "conv_id", "turn", f"(position - start) DIV {turns_per_part:d}", f"ceil(count / {turns_per_part:d})"
+    )
+    return turns.join(long, "conversation", "left_anti").selectExpr(*whole).union(divided)
+
+
 def format_conversations(
     turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), turns_per_part: int = 1024
 ) -> DataFrame:
-    """Format rows of (`conv_id`, `turn`, `role`, `text`) as `conv_id`, `part`, `formatted` and `loss_spans`.
+    """Format rows of (`conv_id`, `turn`, `role`, `text`) as `conv_id`, `part`, `parts`, `formatted` and `loss_spans`.
 
     A span is the (start, end) of one text of a trained role, in code points from 0, without any marker.
 
-    A conversation is one row, part 0, while its turn numbers stay below `turns_per_part`. A longer one goes on
-    in further parts, each well-formed, so that no task collects a runaway conversation whole. Turns without a
-    number form a last part, whose `part` is null.
+    A conversation of up to `turns_per_part` turns is one row, part 0 of 1. A longer one goes on in further parts,
+    each well-formed, so that no task collects a runaway conversation whole.
 
-    A null role or text is empty, and a null `conv_id` is one conversation. Turns with equal numbers follow
-    their roles, then their texts; repeated rows are all kept.
+    A null role or text is empty, a null `conv_id` is one conversation, and turns without a number come last.
+    Turns with equal numbers follow their roles, then their texts; repeated rows are all kept.
     """
     said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    part = F.expr(f"greatest(turn, turn * 0) DIV {int(turns_per_part)}").alias("part")
-    rows = turns.select("conv_id", part, F.struct("turn", *said).alias("turn"))
-    collected = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    rows = turns.select("conv_id", F.struct(F.isnull("turn").alias("unnumbered"), "turn", *said).alias("turn"))
+    part = ("conv_id", "part", "parts")
+    collected = _with_parts(rows, turns_per_part).groupBy(*part).agg(F.expr("sort_array(collect_list(turn)) AS turns"))
     laid_out = F.flatten(F.transform(_merge_roles(F.col("turns")), lambda block: _lay_out(block, trained_roles)))
     # Taking the pieces out of a one-element array computes them once for both columns.
-    pieces = collected.select("conv_id", "part", F.explode(F.array(laid_out)).alias("pieces"))
+    pieces = collected.select(*part, F.explode(F.array(laid_out)).alias("pieces"))
     texts = F.transform("pieces", lambda piece: F.concat(piece["opening"], piece["body"], piece["closing"]))
     formatted, spans = F.array_join(texts, ""), _loss_spans(F.col("pieces"))
-    return pieces.select("conv_id", "part", formatted.alias("formatted"), spans.alias("loss_spans"))
+    return pieces.select(*part, formatted.alias("formatted"), spans.alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -141,7 +158,7 @@ def digest_conversations(parts: DataFrame) -> DataFrame:
             F.sum(F.size("turns")).alias("n_turns"),
             F.sum(F.length("masked")).alias("loss_chars"),
             F.sum("chars").alias("formatted_chars"),
-            F.expr(f"sort_array(collect_list(struct(part IS NULL, part, {lines} AS lines, masked))) AS parts"),
+            F.expr(f"sort_array(collect_list(struct(part, {lines} AS lines, masked))) AS parts"),
         )
     )
     turns_digest, loss_digest = (F.sha2(F.array_join(f"parts.{name}", ""), 256) for name in ("lines", "masked"))

@@ -47,17 +47,20 @@ def test_hostile_roles_and_texts_are_read_back_exactly(spark):
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 1, "user", "a")]
-    parts = format_conversations(turns(spark, [*rows, (None, -5, None, None)])).orderBy(F.asc_nulls_last("part"))
-    assert values(parts.select("conv_id", "part", read_turns(F.col("formatted")))) == [
-        (None, 0, [("", ""), ("user", "a"), ("user", "a"), ("user", "b")]),
-        (None, None, [("user", "last")]),
-    ]
+    formatted = format_conversations(turns(spark, [*rows, (None, -5, None, None)]))
+    in_order = [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
+    assert values(formatted.select("conv_id", read_turns(F.col("formatted")))) == [(None, in_order)]
     assert values(digest_conversations(format_conversations(turns(spark, [])))) == []
 
 
 def test_a_long_conversation_goes_on_in_parts_with_the_same_digests(spark):
-    rows = [(1, turn, ["user", "assistant", "assistant"][turn % 3], f"é{turn}") for turn in range(100)]
-    parts = format_conversations(turns(spark, rows), turns_per_part=8)
+    rows = [(1, turn**5, ["user", "assistant", "assistant"][turn % 3], f"é{turn}") for turn in range(100)]
+    others = [(None, 0, "user", "tied")] * 17 + [(2, 10**turn, "user", "sparse") for turn in range(8)]
+    formatted = format_conversations(turns(spark, rows + others), turns_per_part=8)
+    sizes = formatted.select("conv_id", "parts", F.size(read_turns(F.col("formatted")))).orderBy("conv_id", "part")
+    assert values(sizes.where("NOT conv_id <=> 1")) == [(None, 3, 8), (None, 3, 8), (None, 3, 1), (2, 1, 8)]
+
+    parts = formatted.where("conv_id = 1")
     everything = "".join(f"{role}\n{text}\n" for _, _, role, text in rows)
     masked = "".join(text for _, _, role, text in rows if role == "assistant")
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in (everything, masked)]
