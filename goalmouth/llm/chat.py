@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from goalmouth.functions import named
 from goalmouth.operators.numbering import with_position
 from goalmouth.operators.sizes import measured_lookup
 
@@ -145,22 +146,22 @@ def digest_conversations(parts: DataFrame) -> DataFrame:
 
     Per `conv_id`: `n_turns`; `turns_sha256` of each turn's role and text, both followed by a line break;
     `loss_chars` and `loss_sha256` of the texts under the mask; and `formatted_chars`. SHA-256 cannot be computed
-    in pieces, so this audit, unlike the formatting, brings all parts of a conversation together.
+    in pieces, so the texts of a conversation in several parts are brought together; all others are digested in place.
     """
     formatted = F.col("formatted")
     masked = F.array_join(read_masked(formatted, F.col("loss_spans")), "")
     read = F.struct(read_turns(formatted).alias("turns"), masked.alias("masked"), F.length(formatted).alias("chars"))
     lines = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
-    summed = (
-        parts.select("conv_id", "part", F.inline(F.array(read)))
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length("masked")).alias("loss_chars"),
-            F.sum("chars").alias("formatted_chars"),
-            F.expr(f"sort_array(collect_list(struct(part, {lines} AS lines, masked))) AS parts"),
-        )
+
+    def digest(text: str) -> str:
+        shares = f"sort_array(collect_list(struct(part, IF(parts = 1, sha2({text}, 256), {text}) AS share))).share"
+        return f"IF(max(parts) = 1, {shares}[0], sha2(array_join({shares}, ''), 256))"
+
+    figures = named(
+        n_turns="sum(size(turns))",
+        turns_sha256=digest(lines),
+        loss_chars="sum(length(masked))",
+        loss_sha256=digest("masked"),
+        formatted_chars="sum(chars)",
     )
-    turns_digest, loss_digest = (F.sha2(F.array_join(f"parts.{name}", ""), 256) for name in ("lines", "masked"))
-    digests = turns_digest.alias("turns_sha256"), "loss_chars", loss_digest.alias("loss_sha256")
-    return summed.select("conv_id", "n_turns", *digests, "formatted_chars")
+    return parts.select("conv_id", "part", "parts", F.inline(F.array(read))).groupBy("conv_id").agg(*figures)
