@@ -8,6 +8,7 @@ it finds there is verified on all 64 bits. No link is missed.
 from __future__ import annotations
 
 import math
+from functools import partial
 from itertools import combinations, pairwise
 from typing import NamedTuple
 
@@ -19,13 +20,13 @@ from pyspark.sql import functions as F
 from goalmouth.functions import named
 from goalmouth.llm.batches import bounds_of
 from goalmouth.operators.graphs import EDGES, to_stars
-from goalmouth.operators.groups import map_whole_groups
+from goalmouth.operators.groups import group_limit, map_whole_groups
 from goalmouth.operators.sizes import measured_lookup
 
-_PAIRS_AT_ONCE = 1 << 20
-
 # Shuffling one probe takes about as long as verifying this many candidates.
 _PROBE_COST = 100
+# A tile with more pairs than this for each of its rows is searched instead of being compared pair by pair.
+_SEARCH_FROM = 32
 
 
 class Segment(NamedTuple):
@@ -82,10 +83,12 @@ def _entries(fingerprints: DataFrame, segments: list[Segment]) -> DataFrame:
 def _tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
     """Spread a crowded bucket over a grid of tiles, in which each stored fingerprint meets each probe once.
 
-    A bucket that is not crowded is a single tile. `probes` and `stored` give a row's roles in its tile.
+    A bucket of up to `tile_rows` is a single tile. Beyond that the tiles grow with the root of the bucket's size,
+    up to the group limit, and so does the number of copies of a row. `probes` and `stored` are its roles in a tile.
     """
+    side = f"greatest(least(sqrt(count(*) * {tile_rows:d}), {group_limit(entries.sparkSession) // 4}), {tile_rows:d})"
     sizes = entries.groupBy("bucket").agg(
-        *named(across=f"ceil(count(*) / {tile_rows})", down=f"ceil(count_if(stored) / {tile_rows})")
+        *named(across=f"ceil(count(*) / {side})", down=f"ceil(count_if(stored) / {side})")
     )
     sized = entries.join(measured_lookup(sizes.where("across > 1")), "bucket", "left")
     as_probe = "struct(line * across + pmod(xxhash64(fingerprint), across) AS tile, true AS probes, false AS stored)"
@@ -98,6 +101,45 @@ def _tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
     return sized.selectExpr("bucket", "fingerprint", f"inline({tiles})")
 
 
+def _within(left: np.ndarray, right: np.ndarray | int, max_distance: int) -> np.ndarray:
+    return np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
+
+
+def _search(probes: np.ndarray, table: np.ndarray, max_distance: int) -> np.ndarray:
+    """Span the components of one large tile. What has been reached is never compared again."""
+    unreached, edges = [probes, table], []
+    while len(unreached[0]) and len(unreached[1]):
+        root, unreached[0] = int(unreached[0][0]), unreached[0][1:]
+        reached = [(root, 1)]
+        while reached:
+            value, side = reached.pop()
+            if (near := _within(unreached[side], value, max_distance)).any():
+                found, unreached[side] = unreached[side][near].tolist(), unreached[side][~near]
+                reached += [(other, 1 - side) for other in found]
+                edges += [(other, root) for other in found]
+    return np.array(edges, np.int64).reshape(-1, 2)
+
+
+def _verify(tiles: pd.DataFrame, max_distance: int) -> pd.DataFrame:
+    """Hold the probes of whole tiles against their stored fingerprints, and span the links with a forest."""
+    keys, values = tiles[["bucket", "tile"]].to_numpy(), tiles["fingerprint"].to_numpy()
+    tile = bounds_of((keys[1:] != keys[:-1]).any(axis=1))
+    probing, stored = tiles["probes"].to_numpy(), tiles["stored"].to_numpy()
+    n_probes, n_stored = (np.bincount(tile[role], minlength=tile[-1] + 1) for role in (probing, stored))
+    probes, table, first_probe, first_stored = values[probing], values[stored], bounds_of(n_probes), bounds_of(n_stored)
+
+    large = n_probes * n_stored > _SEARCH_FROM * (n_probes + n_stored)
+    edges = [
+        _search(probes[first_probe[at] :][: n_probes[at]], table[first_stored[at] :][: n_stored[at]], max_distance)
+        for at in np.flatnonzero(large)
+    ]
+    matches = np.where(large, 0, n_stored)[tile[probing]]
+    matched = np.repeat(first_stored[tile[probing]] - bounds_of(matches)[:-1], matches) + np.arange(matches.sum())
+    pairs = np.column_stack([np.repeat(probes, matches), table[matched]])
+    near = _within(pairs[:, 0], pairs[:, 1], max_distance) & (pairs[:, 0] != pairs[:, 1])
+    return to_stars(pd.DataFrame(np.concatenate([*edges, pairs[near]]), columns=["high", "low"]))
+
+
 def hamming_links(
     fingerprints: DataFrame, max_distance: int, segments: int | None = None, tile_rows: int = 1024
 ) -> DataFrame:
@@ -107,25 +149,8 @@ def hamming_links(
     it verified to a spanning forest, so a large group of near copies never becomes all its pairs. Neither the
     number of `segments`, chosen from the size of the input by default, nor `tile_rows` affects the components.
     """
-
-    def verify(tiles: pd.DataFrame) -> pd.DataFrame:
-        keys, values = tiles[["bucket", "tile"]].to_numpy(), tiles["fingerprint"].to_numpy()
-        tile = bounds_of((keys[1:] != keys[:-1]).any(axis=1))
-        stored, probing = tiles["stored"].to_numpy(), tiles["probes"].to_numpy()
-        first, stop = (np.searchsorted(tile[stored], tile[probing], side) for side in ("left", "right"))
-        probes, table, before = values[probing], values[stored], bounds_of(stop - first)
-        forest = pd.DataFrame({"high": values[:0], "low": values[:0]})
-        for start in range(0, before[-1], _PAIRS_AT_ONCE):
-            pair = np.arange(start, min(start + _PAIRS_AT_ONCE, before[-1]))
-            probe = np.searchsorted(before, pair, "right") - 1
-            left, right = probes[probe], table[first[probe] + pair - before[probe]]
-            near = (np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance) & (left != right)
-            links = pd.DataFrame({"high": left[near], "low": right[near]})
-            forest = to_stars(pd.concat([forest, links]))
-        return forest
-
     count = segments or best_segment_count(fingerprints.count(), max_distance)
     if count < 2 or max_distance < 0:
         raise ValueError("there must be two segments or more, and the distance must not be negative")
     tiles = _tiles(_entries(fingerprints, cut_segments(count, max_distance)), tile_rows)
-    return map_whole_groups(tiles, ["bucket", "tile"], verify, EDGES)
+    return map_whole_groups(tiles, ["bucket", "tile"], partial(_verify, max_distance=max_distance), EDGES)

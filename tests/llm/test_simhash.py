@@ -52,6 +52,15 @@ def test_a_dense_group_gives_few_edges_and_large_inputs_get_wide_segments(spark)
     assert [best_segment_count(count, 4) for count in (10**3, 10**7, 10**11)] == [5, 3, 2]
 
 
+def test_a_crowded_bucket_with_many_separate_groups_is_searched_exactly(spark):
+    chance = random.Random(0)
+    numbers = {number: number for number in (chance.getrandbits(24) << 39 for _ in range(1500))}
+    table = literal_table(spark, [[number] for number in numbers], fingerprint="bigint")
+    found = values(hamming_links(table, max_distance=4, segments=3, tile_rows=256))
+    expected = components(numbers, all_links(numbers, 4))
+    assert 100 < len(set(expected.values())) < 1400 and components(numbers, found) == expected
+
+
 def test_documents_are_grouped_as_by_hand(spark, limit_groups, limit_lookups):
     limit_groups(10)
     limit_lookups(0)
