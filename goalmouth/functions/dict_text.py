@@ -24,7 +24,7 @@ _SCALARS = rf"(?:\s*+{_SCALAR}\s*+(?:,|(?=[)}}])))++\s*+"
 # A flat set, and a flat tuple that is a key, are taken as one token.
 _TOKEN = rf"{_SCALAR}|\{{{_SCALARS}\}}|\({_SCALARS}\)(?=\s*+:)|\S"
 # Nearly every cell: flat, without escapes, and with None only as a value. It needs no further patterns.
-_PLAIN_STRING = r"\x27(?:[^\x27\\\r\nN]++|N(?!one))*+\x27"
+_PLAIN_STRING = r'(?:\x27(?:[^\x27\\\r\nN]++|N(?!one))*+\x27|"(?:[^"\\\r\nN]++|N(?!one))*+")'
 _PLAIN = rf"\A\{{(?:{_PLAIN_STRING}: (?:{_PLAIN_STRING}|None|-?(?:0|[1-9]\d*+)(?:\.\d++)?)(?:, (?=\x27))?)*+\}}\z"
 _ESCAPE_OR_REST = r"\\(?:x\p{XDigit}{2}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}|(?s:.))|[^\\]++"
 
@@ -99,14 +99,16 @@ def decode_dict_columns(rows: DataFrame, **columns: Mapping[str, str]) -> DataFr
     An absent key or an unreadable cell gives the default, and None gives null. The defaults are put at the
     start of each dict, where a later value of the same key overrides them.
     """
+    # One expression respells all the cells of a row, since a copy for each column would be slow to plan.
+    respelt = rows.selectExpr("*", f"transform(array({', '.join(columns)}), _cell -> {_as_json('_cell')}) AS _json")
     parsed, decoded = {}, {}
-    for column, defaults in columns.items():
+    for place, (column, defaults) in enumerate(columns.items()):
         opening = "".join(f'"{key}": "{default}", ' for key, default in defaults.items())
-        json = f"concat('{{{opening}', substr({_as_json(column)}, 2))"
+        json = f"concat('{{{opening}', substr(_json[{place}], 2))"
         parsed[column] = _parse(json, f"STRUCT<{', '.join(f'{key}: STRING' for key in defaults)}>")
         fallback = ", ".join(f"'{default}' AS {key}" for key, default in defaults.items())
         decoded[column] = F.expr(f"coalesce({whole_value(column)}, struct({fallback}))")
-    return rows.withColumns(parsed).withColumns(decoded)
+    return respelt.withColumns(parsed).withColumns(decoded).drop("_json")
 
 
 def _literal(text: str) -> str:

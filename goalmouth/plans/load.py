@@ -10,8 +10,10 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +25,10 @@ from goalmouth.operators.merge import stack
 from goalmouth.plans.delivery import read_clean_files
 from goalmouth.plans.views import follow_commit
 from goalmouth.schema import WAREHOUSE_TABLES
-from goalmouth.session import literal_table, run_together, scratch_folder
+from goalmouth.session import in_background, literal_table, run_together, scratch_folder
 from goalmouth.sources.commits import CommitLog, current_run
-from goalmouth.sources.tables import Tables
-from goalmouth.sources.warehouse import Segment, Warehouse
+from goalmouth.sources.tables import SEASONAL_TABLES, Tables
+from goalmouth.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +42,7 @@ class LoadResult:
     """`merged` is the warehouse with the delivery in it, which readers see only if the rules hold."""
 
     merged: Warehouse
+    row_counts: dict[str, int]
     outcomes: Outcomes
     rules: RuleReport
 
@@ -48,38 +51,47 @@ class LoadResult:
         return self.rules.holds
 
 
-def merge_tables(draft: Warehouse, clean: Tables, names: Sequence[str]) -> tuple[Warehouse, Outcomes]:
-    """Merge a cleaned delivery into tables that do not depend on each other. Nothing is published."""
-
-    def merge(name: str) -> tuple[list[Segment], dict[str, int]]:
-        change = CHANGES[name](clean, draft)
-        for outcome, rows in sorted(change.outcomes.items()):
-            if outcome == "accepted":
-                log.info("%s: %d rows accepted", name, rows)
-            else:
-                log.warning("%s: %d rows skipped as %s", name, rows, outcome)
-        if change.updates is None:
-            return [*draft.segments[name], draft.write_segment(name, change.rows)], change.outcomes
+def _merge(name: str, draft: Warehouse, clean: Tables, lookups: Tables) -> tuple[Warehouse, dict[str, int]]:
+    """Merge a cleaned delivery into one table of a draft, and count the outcomes. Nothing is published."""
+    change = CHANGES[name](clean, lookups)
+    for outcome, rows in sorted(change.outcomes.items()):
+        if outcome == "accepted":
+            log.info("%s: %d rows accepted", name, rows)
+        else:
+            log.warning("%s: %d rows skipped as %s", name, rows, outcome)
+    if change.updates is None:
+        rows = lookups.join_season(change.rows, "left") if name in SEASONAL_TABLES else change.rows
+        kept, written = draft.segments[name], draft.write_segment(name, rows)
+    else:
         write = partial(draft.write_segment, name, change.rows.unionByName(change.updates))
         kept, written = run_together(draft.spark, [partial(draft.without_rows, name, change.updates), write])
-        return [*kept, written], change.outcomes
-
-    segments, outcomes = zip(*run_together(draft.spark, [partial(merge, name) for name in names]))
-    return draft.with_segments(dict(zip(names, segments))), dict(zip(names, outcomes))
+    return draft.with_segments({name: [*kept, written]}), change.outcomes
 
 
 def _merge_all(
     warehouse: Warehouse, clean: Tables, delivery_name: str, after_step: AfterStep
 ) -> tuple[Warehouse, Outcomes]:
-    """Merge step by step, saving each, and skip the steps that an earlier try on this version has saved."""
+    """Merge all tables, saving each finished step, and skip the steps that an earlier try on this version has saved.
+
+    The merges start together, and each waits only when it needs a parent table that is not merged yet.
+    """
     progress = CommitLog(warehouse.spark, f"{warehouse.root}/_progress/{delivery_name}/{warehouse.version}")
     steps_saved, saved = progress.latest()
-    draft, outcomes = warehouse.with_listing(saved.get("tables", {})), saved.get("outcomes", {})
-    for step in range(steps_saved, len(LOAD_STEPS)):
-        draft, counted = merge_tables(draft, clean, LOAD_STEPS[step])
-        outcomes |= counted
-        progress.publish({"tables": draft.listing(), "outcomes": outcomes}, after=step)
-        after_step(LOAD_STEPS[step])
+    draft = resumed = warehouse.with_listing(saved.get("tables", {}))
+    outcomes, merges = saved.get("outcomes", {}), {}
+
+    def look_up(earlier: dict[str, Future], name: str) -> DataFrame:
+        return (earlier[name].result()[0] if name in earlier else resumed)[name]
+
+    with in_background(warehouse.spark, len(WAREHOUSE_TABLES)) as start:
+        for name in chain(*LOAD_STEPS[steps_saved:]):
+            merges[name] = start(partial(_merge, name, resumed, clean, Tables(partial(look_up, dict(merges)))))
+        for step in range(steps_saved, len(LOAD_STEPS)):
+            for name in LOAD_STEPS[step]:
+                merged, outcomes[name] = merges[name].result()
+                draft = draft.with_segments({name: merged.segments[name]})
+            progress.publish({"tables": draft.listing(), "outcomes": outcomes}, after=step)
+            after_step(LOAD_STEPS[step])
     return draft, outcomes
 
 
@@ -92,11 +104,18 @@ def load(
     `delivery_name`, which must stand for exactly this delivery, it then skips the steps it had finished.
     `after_step` is told which tables were just merged.
     """
-    draft, outcomes = _merge_all(warehouse, clean, delivery_name or uuid.uuid4().hex, after_step)
-    # New rows have unseen keys and nothing is removed, so rows that passed before cannot fail now.
-    rules = check_rules(warehouse.spark, draft.added_since(warehouse) if warehouse.checked else draft, parents=draft)
+    spark = warehouse.spark
+
+    def stored_rows_are_sound() -> bool:
+        return warehouse.checked or not any(warehouse.segments.values()) or check_rules(spark, warehouse).holds
+
+    merging = partial(_merge_all, warehouse, clean, delivery_name or uuid.uuid4().hex, after_step)
+    (draft, outcomes), sound = run_together(spark, [merging, stored_rows_are_sound])
+    # New rows have unseen keys and no key is removed, so rows that pass by themselves cannot fail now.
+    checking = partial(check_rules, spark, draft.added_since(warehouse) if sound else draft, parents=draft)
+    rules, row_counts = run_together(spark, [checking, partial(count_rows, draft)])
     merged = follow_commit(draft.commit(checked=True, report=outcomes)) if rules.holds else draft
-    return LoadResult(merged, outcomes, rules)
+    return LoadResult(merged, row_counts, outcomes, rules)
 
 
 def load_clean_files(spark: SparkSession, folder: str, root: str) -> LoadResult:
@@ -105,12 +124,10 @@ def load_clean_files(spark: SparkSession, folder: str, root: str) -> LoadResult:
     return load(Warehouse.open(spark, root), read_clean_files(spark, f"{folder}/{run}" if run else folder), run)
 
 
-def count_rows(*states: Warehouse) -> list[dict[str, int]]:
-    """Count the rows of each table in some states of a warehouse, with one query."""
-    tables = [(number, name) for number in range(len(states)) for name in WAREHOUSE_TABLES]
-    rows = stack(states[number][name].selectExpr(f"{place} AS place") for place, (number, name) in enumerate(tables))
-    counts = {tables[place]: count for place, count in rows.groupBy("place").count().collect()}
-    return [{name: counts.get((number, name), 0) for name in WAREHOUSE_TABLES} for number in range(len(states))]
+def count_rows(warehouse: Warehouse) -> dict[str, int]:
+    """Count the rows of each table, with one query."""
+    rows = stack(warehouse[name].selectExpr(f"'{name}' AS table_name") for name in WAREHOUSE_TABLES)
+    return dict.fromkeys(WAREHOUSE_TABLES, 0) | dict(rows.groupBy("table_name").count().collect())
 
 
 def working_copy(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
@@ -121,8 +138,9 @@ def working_copy(spark: SparkSession, folder: str, root: str | None = None) -> W
 def load_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Clean a delivery and load it, all or nothing; tell per table what it had, would gain and has now."""
     before = working_copy(spark, folder, root)
-    result = load(before, clean_datasets(spark, folder))
-    had, merged = count_rows(before, Warehouse.open(spark, before.root) if result.committed else result.merged)
+    loading = partial(load, before, clean_datasets(spark, folder))
+    result, had = run_together(spark, [loading, partial(count_rows, before)])
+    merged = result.row_counts
     has = merged if result.committed else had
     return literal_table(
         spark,
@@ -136,8 +154,8 @@ def load_warehouse(spark: SparkSession, folder: str, root: str | None = None) ->
 
 
 def _load_alone(before: Warehouse, clean: Tables, name: str) -> Warehouse:
-    draft, outcomes = merge_tables(before, clean, [name])
-    follow_commit(draft.commit(report=outcomes))
+    draft, outcomes = _merge(name, before, clean, before)
+    follow_commit(draft.commit(report={name: outcomes}))
     return Warehouse.open(before.spark, before.root)
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -91,9 +92,16 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
 
+@contextmanager
+def in_background(spark: SparkSession, threads: int) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
+    """Give a function that starts a Spark action in a thread of its own. The block ends when they all have."""
+    with ThreadPoolExecutor(max_workers=max(threads, 1)) as pool:
+        yield lambda action: pool.submit(inheritable_thread_target(spark)(action))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
-    actions = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(action) for action in actions]
+    actions = list(actions)
+    with in_background(spark, len(actions)) as start:
+        running = [start(action) for action in actions]
         return [action.result() for action in running]

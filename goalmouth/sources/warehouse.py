@@ -13,13 +13,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalmouth.operators.merge import stack
 from goalmouth.schema import WAREHOUSE_TABLES, ddl
-from goalmouth.session import empty_table
+from goalmouth.session import empty_table, run_together
 from goalmouth.sources.commits import CommitLog
 from goalmouth.sources.files import NULL_PARTITION, Folder
 from goalmouth.sources.tables import SEASONAL_TABLES, Tables, parquet_path
@@ -66,11 +67,11 @@ def _segments(listing: Listing) -> dict[str, list[Segment]]:
     }
 
 
-def _live(scan: DataFrame, segments: Sequence[Segment]) -> DataFrame:
-    """Leave the dropped files out of a scan of segments, and add each row's `_file`."""
-    dropped = [file for segment in segments for file in segment.dropped]
-    located = scan.withColumn("_file", F.expr(_FILE))
-    return located.where(~F.col("_file").isin(dropped)) if dropped else located
+def _live(scan: DataFrame, segments: Sequence[Segment], located: bool = True) -> DataFrame:
+    """Leave the dropped files out of a scan of segments and, if `located`, add each row's `_file`."""
+    if dropped := [file for segment in segments for file in segment.dropped]:
+        scan = scan.where(~F.expr(_FILE).isin(dropped))
+    return scan.withColumn("_file", F.expr(_FILE)) if located else scan
 
 
 class Warehouse(Tables):
@@ -127,11 +128,11 @@ class Warehouse(Tables):
             raise ValueError(f"{name} is not kept by season")
         if all(segment.linked for segment in self.segments[name]):
             return super().with_season(name, how)
-        own = self._read_own(name).drop("_file")
+        own = self._read_own(name)
         if self.stores_season(name):
             return own
         unplaced = stack([own.where("season_name IS NULL").drop("season_name"), *self._read_linked(name)])
-        return own.where("season_name IS NOT NULL").unionByName(self.join_season(unplaced.drop("_file"), how))
+        return own.where("season_name IS NOT NULL").unionByName(self.join_season(unplaced, how))
 
     def write_segment(self, name: str, rows: DataFrame, bulk: bool = False, files: int | None = None) -> Segment:
         """Write rows of a table to a new folder, which no reader sees yet.
@@ -172,8 +173,7 @@ class Warehouse(Tables):
 
     def read_files(self, name: str, files: Collection[str]) -> DataFrame:
         """Read some of a table's files. Rows keep the `season_name` they are stored under, unless some are linked."""
-        rows = self._read_located(name).where(F.col("_file").isin(list(files))).drop("_file")
-        return rows.drop("season_name") if any(segment.linked for segment in self.segments[name]) else rows
+        return self._scan(name, located=True).where(F.col("_file").isin(list(files))).drop("_file")
 
     def without_files(self, name: str, files: Collection[str]) -> list[Segment]:
         """Return a table's segments with some files dropped. A segment that has none left goes too."""
@@ -189,16 +189,18 @@ class Warehouse(Tables):
     def without_rows(self, name: str, unwanted: DataFrame) -> list[Segment]:
         """Return a table's segments less the rows with a key in `unwanted`, rewriting only the files that hold one."""
         key = WAREHOUSE_TABLES[name].key
-        holders = self._read_located(name).join(unwanted, key, "left_semi").select("_file").distinct()
+        holders = self._scan(name, located=True).join(unwanted, key, "left_semi").select("_file").distinct()
         files = [file for (file,) in holders.collect()]
         if not files:
             return list(self.segments[name])
         others = self.read_files(name, files).join(unwanted, key, "left_anti")
-        return [*self.without_files(name, files), self.write_segment(name, others)]
+        steps = [partial(self.without_files, name, files), partial(self.write_segment, name, others)]
+        kept, rewritten = run_together(self.spark, steps)
+        return [*kept, rewritten]
 
     def with_segments(self, segments: Mapping[str, Sequence[Segment]]) -> Warehouse:
         """Return a draft in which the named tables consist of these segments."""
-        return Warehouse(self.spark, self.root, self.version, {**self.segments, **segments})
+        return self._passing_on(Warehouse(self.spark, self.root, self.version, {**self.segments, **segments}))
 
     def listing(self) -> Listing:
         """List this state's segments, so that it can be saved."""
@@ -221,7 +223,7 @@ class Warehouse(Tables):
         """Publish this state as the next version, all six tables at once. `report` is kept in the record."""
         content = {"tables": self.listing(), "checked": checked, "report": report}
         commit = CommitLog(self.spark, self.root).publish(content, after=self.version)
-        return Warehouse(self.spark, self.root, commit.version, self.segments, checked)
+        return self._passing_on(Warehouse(self.spark, self.root, commit.version, self.segments, checked))
 
     def unused_folders(self) -> list[str]:
         """List the folders that this state does not use: those of failed or running loads, and replaced ones.
@@ -233,25 +235,35 @@ class Warehouse(Tables):
         used = {segment.path for segments in self.segments.values() for segment in segments}
         return [f"{self.root}/{path}" for path in present if path not in used]
 
+    def _passing_on(self, later: Warehouse) -> Warehouse:
+        """Give a later state the opened tables that it shares with this one, so that their files are listed once."""
+        opened = self._opened.copy()
+        later._opened |= {name: opened[name] for name in opened if later.segments[name] == self.segments[name]}
+        return later
+
     def _read_all(self, name: str) -> DataFrame:
-        return self._read_located(name).select(*WAREHOUSE_TABLES[name].columns)
+        return self._scan(name).drop("season_name") if name in SEASONAL_TABLES else self._scan(name)
 
-    def _read_located(self, name: str) -> DataFrame:
-        parts = self._read_linked(name)
+    def _scan(self, name: str, located: bool = False) -> DataFrame:
+        """Read all segments of a table. Rows have the `season_name` they are stored under, unless some are linked."""
+        parts = self._read_linked(name, located)
         if len(parts) < len(self.segments[name]):
-            parts.append(self._read_own(name))
-        return stack(parts or [empty_table(self.spark, ddl(WAREHOUSE_TABLES[name].types | {"_file": "string"}))])
+            own = self._read_own(name, located)
+            parts.append(own.drop("season_name") if parts and name in SEASONAL_TABLES else own)
+        if not parts:
+            return empty_table(self.spark, ddl(WAREHOUSE_TABLES[name].types | ({"_file": "string"} if located else {})))
+        return stack(parts)
 
-    def _read_linked(self, name: str) -> list[DataFrame]:
-        reader = self.spark.read.schema(ddl(WAREHOUSE_TABLES[name].types))
-        return [_live(reader.parquet(segment.path), [segment]) for segment in self.segments[name] if segment.linked]
+    def _read_linked(self, name: str, located: bool = False) -> list[DataFrame]:
+        schema, links = ddl(WAREHOUSE_TABLES[name].types), [item for item in self.segments[name] if item.linked]
+        return [_live(self.spark.read.schema(schema).parquet(link.path), [link], located) for link in links]
 
     @staticmethod
     def _folders(name: str) -> dict[str, str]:
         return {"load": "string", "season_name": "string"} if name in SEASONAL_TABLES else {"load": "string"}
 
-    def _read_own(self, name: str) -> DataFrame:
+    def _read_own(self, name: str, located: bool = False) -> DataFrame:
         reader = self.spark.read.schema(ddl(WAREHOUSE_TABLES[name].types | self._folders(name)))
         own = [segment for segment in self.segments[name] if not segment.linked]
         scan = reader.option("basePath", f"{self.root}/{name}").parquet(*(f"{self.root}/{item.path}" for item in own))
-        return _live(scan, own).drop("load")
+        return _live(scan, own, located).drop("load")
