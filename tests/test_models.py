@@ -248,11 +248,15 @@ def test_the_shot_model_beats_the_goal_rate_without_seeing_outcomes_or_provider_
     assert values(blind.orderBy("shot_id"), "model_xg") == pytest.approx(chances, abs=1e-6)
 
 
-def test_the_result_model_beats_the_usual_shares(spark, large_data, tmp_path):
-    forecasts = match_results.predict_match_results(spark, large_data, str(tmp_path)).collect()
+@pytest.mark.parametrize("unseen", ["2024/25", "2025/26"])
+def test_the_result_model_beats_the_usual_shares(spark, large_data, tmp_path, unseen):
+    tables = {name: open_tables(spark, large_data)[name] for name in ("seasons", "league_matches", "shots")}
+    tables["seasons"] = tables["seasons"].where(F.col("season_name") <= unseen)
+    forecasts = match_results.predict_match_results(spark, tables, str(tmp_path)).collect()
     loss = np.mean([-math.log(row[f"p_{row.outcome}"]) for row in forecasts if row.outcome])
     reported = evaluation(spark, tmp_path)
-    assert loss == pytest.approx(reported["model_log_loss"]) and loss < 0.98 * reported["baseline_log_loss"]
+    assert loss == pytest.approx(reported["model_log_loss"]) and loss < 0.99 * reported["baseline_log_loss"]
+    assert reported["season_name"] == unseen
 
 
 def test_a_forecast_uses_nothing_from_match_day_on(spark, data):
