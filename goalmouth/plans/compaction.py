@@ -28,7 +28,7 @@ def _checksum(rows: DataFrame, name: str) -> Row:
 
 def _merge_small_files(warehouse: Warehouse, name: str, target_bytes: int) -> list[Segment]:
     small = warehouse.data_files(name).where((F.col("bytes") < target_bytes) & ~F.col("linked"))
-    seasons = small.groupBy("season_name").agg(
+    seasons = small.groupBy("season_folder").agg(
         *named(files="collect_list(file)", needed=f"ceil(sum(bytes) / {target_bytes:d})")
     )
     plan = seasons.where("needed < size(files)").collect()

@@ -13,9 +13,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalmouth.operators.merge import stack
@@ -39,7 +39,6 @@ _FILE_ORDER = {
 
 # A file goes by its own name and its folder's. Spark applies filters on this to the list of files, before reading.
 _FILE = "substring_index(_metadata.file_path, '/', -2)"
-_LISTED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -156,20 +155,19 @@ class Warehouse(Tables):
         return Segment(path, seasonal=all_placed)
 
     def data_files(self, name: str) -> DataFrame:
-        """List a table's files without opening them: `file`, `bytes`, `season_name`, `segment` and `linked`."""
-        columns = "file string, bytes bigint, season_name string, segment string, linked boolean"
-        parts = [empty_table(self.spark, columns)]
-        own = [segment for segment in self.segments[name] if not segment.linked]
-        if own:
-            reader = self.spark.read.format("binaryFile").schema(f"{_LISTED_FILE}, {ddl(self._folders(name))}")
-            scan = reader.load([f"{self.root}/{segment.path}" for segment in own], basePath=f"{self.root}/{name}")
-            parts.append(_live(scan, own).selectExpr("*", f"'{name}/load=' || load AS segment", "false AS linked"))
-        for segment in self.segments[name]:
-            if segment.linked:
-                scan = _live(self.spark.read.format("binaryFile").load(segment.path), [segment])
-                parts.append(scan.withColumns({"segment": F.lit(segment.path), "linked": F.lit(True)}))
-        named = (part.withColumnsRenamed({"_file": "file", "length": "bytes"}) for part in parts)
-        return stack(named).select(parts[0].columns)
+        """List a table's files without opening them: `file`, `bytes`, `season_folder`, `segment` and `linked`."""
+
+        def listed(segments: list[Segment], paths: list[str], segment: Column) -> DataFrame:
+            scan = _live(self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True), segments)
+            season = F.regexp_extract("_file", "^season_name=[^/]*", 0)
+            return scan.select("_file", "length", season, segment, F.lit(segments[0].linked))
+
+        parts = [listed([link], [link.path], F.lit(link.path)) for link in self.segments[name] if link.linked]
+        if own := [segment for segment in self.segments[name] if not segment.linked]:
+            folder = F.regexp_extract("path", f".*/({name}/load=[^/]+)/", 1)
+            parts.append(listed(own, [f"{self.root}/{segment.path}" for segment in own], folder))
+        columns = "file string, bytes bigint, season_folder string, segment string, linked boolean"
+        return reduce(lambda upper, lower: upper.union(lower), parts, empty_table(self.spark, columns))
 
     def read_files(self, name: str, files: Collection[str]) -> DataFrame:
         """Read some of a table's files. Rows keep the `season_name` they are stored under, unless some are linked."""

@@ -93,3 +93,8 @@ def test_compaction_between_loads_and_refreshes(spark, tmp_path, monkeypatch):
     assert recovery.count_changed_rows(before, after).isEmpty() and compaction.compact(after) is after
     totals.catch_up(after_loads(spark, root, 2, 3))
     assert values(totals.read(), "total_shots", "new_shots") == [(3, 0)]
+
+
+def test_a_warehouse_without_rows_has_nothing_to_compact(spark, tmp_path):
+    empty = stored(spark, tmp_path)
+    assert compaction.compact(empty) is empty and empty.data_files("shots").isEmpty()
