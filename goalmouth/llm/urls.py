@@ -28,10 +28,8 @@ DEFAULT_LIST = (
 )
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-_MINED_RULES = "tokens array<string>, confidence double, support double, rarest_token string"
-
-# The item that marks a bad example. Every token holds a colon, so none can equal it.
-_BAD = "bad"
+_COMBINATIONS = "tokens array<string>"
+_MINED_RULES = f"{_COMBINATIONS}, confidence double, support double, rarest_token string"
 
 
 def _part(url: str, group: int) -> Column:
@@ -58,48 +56,99 @@ def url_tokens(url: str) -> Column:
     return F.array_distinct(F.concat(words("host", 1), words("path", 2), words("query", 3)))
 
 
+def _grow_trees(baskets: DataFrame, total: int, needed: int) -> DataFrame:
+    """List by FP-growth the combinations of `tokens` that `needed` of the `total` baskets hold."""
+    if needed > total:
+        return empty_table(baskets.sparkSession, _COMBINATIONS)
+    model = FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets)
+    return model.freqItemsets.selectExpr("sort_array(items) AS tokens")
+
+
+def _grow_levels(baskets: DataFrame, total: int, needed: int, max_tokens: int) -> DataFrame:
+    """List the same, up to `max_tokens`, by extending the frequent combinations one token at a time."""
+    found = empty_table(baskets.sparkSession, _COMBINATIONS)
+    if needed > total:
+        return found
+    held = baskets.groupBy("items").count().withColumn("tokens", F.array().cast("array<string>"))
+    for _ in range(max_tokens):
+        held = held.selectExpr("*", "posexplode(items) AS (place, token)").selectExpr(
+            "slice(items, place + 2, size(items)) AS items", "count", "array_append(tokens, token) AS tokens"
+        )
+        counted = held.groupBy("tokens").agg(*named(holders="sum(count)"))
+        frequent = materialize(counted.where(F.col("holders") >= needed).select("tokens"))
+        found, held = found.union(frequent), held.join(measured_lookup(frequent), "tokens", "left_semi")
+    return found
+
+
+def _candidates(baskets: DataFrame, needed: int, max_tokens: int, tree_tokens: int) -> DataFrame:
+    """List combinations of 2 to `max_tokens` tokens, among them all that `needed` baskets hold.
+
+    FP-growth lists all 2^n combinations of n tokens that go together, so it takes the baskets of up to
+    `tree_tokens`, and the wider ones are mined by levels. The two kinds share the support between them such that
+    a combination that misses its share in both cannot be frequent (Savasere, Omiecinski and Navathe, 1995).
+    """
+    is_wide = F.size("items") > tree_tokens
+    n_narrow, n_wide = baskets.select(F.count_if(~is_wide), F.count_if(is_wide)).first()
+    spared = min(n_wide, needed // 2)
+    narrow = _grow_trees(baskets.where(~is_wide), n_narrow, needed - spared)
+    wide = _grow_levels(baskets.where(is_wide), n_wide, spared + 1, max_tokens)
+    return narrow.union(wide).where(F.size("tokens").between(2, max_tokens))
+
+
+def _holding(baskets: DataFrame, combinations: DataFrame) -> DataFrame:
+    """Add to baskets of `items` each combination of `tokens` that they hold, from an index of its `rarest_token`."""
+    index = measured_lookup(combinations.select("tokens", "rarest_token"))
+    probes = baskets.withColumn("rarest_token", F.explode("items"))
+    return probes.join(index, "rarest_token").where("forall(tokens, wanted -> array_contains(items, wanted))")
+
+
 def mine_url_rules(
     examples: DataFrame,
     min_support: float = 0.001,
     min_confidence: float = 0.8,
     min_examples: int = 10,
-    tokens_per_url: int = 10,
+    max_tokens: int = 4,
+    tree_tokens: int = 10,
 ) -> DataFrame:
-    """Learn from rows of (`url`, `bad`) which combinations of tokens mark bad pages, with FP-growth.
+    """Learn from rows of (`url`, `bad`) which combinations of up to `max_tokens` tokens mark bad pages.
 
     A rule has its `tokens`, its `support` (the share of all examples that hold them and are bad) and its
     `confidence` (the share of bad ones among those that hold them). It needs `min_support`, as well as
-    `min_examples` bad examples, and `min_confidence`; and it is dropped if a rule with one token less exists.
+    `min_examples` bad examples, and `min_confidence`. FP-growth finds the combinations that are frequent in bad
+    URLs, and both figures are then counted on all tokens of all examples. `tree_tokens` affects only the speed.
 
-    The combinations of n tokens number 2^n, so a longer URL is represented in training by the `tokens_per_url`
-    tokens that most often go with bad pages. Examples without a label are ignored, and repeated ones all count.
+    Rules that add nothing are left out: those that contain another rule, and, of tokens that occur in just the
+    same examples, the combinations of all but the first. Examples without a label are ignored, and repeated
+    ones all count.
     """
-    spark = examples.sparkSession
     labelled = examples.where("bad IS NOT NULL").select(url_tokens("url").alias("tokens"), "bad")
     labelled = materialize(labelled.withColumn("example", F.monotonically_increasing_id()))
     total = labelled.count()
     needed = max(math.ceil(min_support * total), min_examples, 1)
     if needed > total:
-        return empty_table(spark, _MINED_RULES)
-
-    occurrences = labelled.select("example", "bad", F.explode_outer("tokens").alias("token"))
-    counted = occurrences.groupBy("token").agg(*named(holders="count(*)", bad_holders="count_if(bad)"))
-    frequent = measured_lookup(counted.where(F.col("bad_holders") >= needed))
-    telling = "collect_list(IF(holders IS NULL, NULL, struct(bad_holders / holders AS share, token)))"
-    baskets = occurrences.join(frequent, "token", "left").groupBy("example", "bad").agg(*named(telling=telling))
-    items = F.slice(F.sort_array("telling", asc=False)["token"], 1, tokens_per_url)
-    with_label = F.when(F.col("bad"), F.array_append(items, _BAD)).otherwise(items)
-    baskets = materialize(baskets.select(with_label.alias("items")))
-
-    model = FPGrowth(minSupport=(needed - 0.5) / total, minConfidence=min_confidence).fit(baskets)
-    found = model.associationRules.where(F.col("consequent")[0] == _BAD)
-    found = materialize(found.selectExpr("sort_array(antecedent) AS tokens", "confidence", "support"))
-    by_token = found.select("*", F.explode("tokens").alias("token"))
-    shorter = found.selectExpr("tokens AS shorter")
-    implied = by_token.join(shorter, F.expr("array_remove(tokens, token) = shorter"), "left_semi").select("tokens")
-    minimal = by_token.join(implied, "tokens", "left_anti").join(frequent, "token")
-    rarest = named(rarest_token="min(struct(holders, token)).token")
-    return minimal.groupBy("tokens", "confidence", "support").agg(*rarest)
+        return empty_table(examples.sparkSession, _MINED_RULES)
+    confidence, supported = F.col("bad_holders") / F.col("holders"), F.col("bad_holders") >= needed
+    figures = ("tokens", confidence.alias("confidence"), (F.col("bad_holders") / total).alias("support"), "rarest_token")
+
+    occurrences = labelled.select("example", "bad", F.explode("tokens").alias("token"))
+    counts = named(holders="count(*)", bad_holders="count_if(bad)", holders_hash="bit_xor(xxhash64(example))")
+    frequent = materialize(occurrences.groupBy("token").agg(*counts).where(supported))
+    alone = frequent.where(confidence >= min_confidence).selectExpr("*", "array(token) tokens", "token rarest_token")
+
+    undecided = frequent.where(confidence < min_confidence).groupBy("holders", "holders_hash")
+    undecided = measured_lookup(undecided.agg(*named(token="min(token)")))
+    baskets = occurrences.join(undecided, "token").groupBy("example", "bad")
+    baskets = materialize(baskets.agg(*named(items="sort_array(collect_list(token))")).where("size(items) > 1"))
+    candidates = _candidates(baskets.where("bad").select("items"), needed, max_tokens, tree_tokens)
+    by_token = candidates.withColumn("token", F.explode("tokens")).join(undecided, "token")
+    indexed = by_token.groupBy("tokens").agg(*named(rarest_token="min(struct(holders, token)).token"))
+
+    distinct = baskets.groupBy("items").agg(*named(copies="count(*)", bad_copies="count_if(bad)"))
+    counted = _holding(distinct, indexed).groupBy("tokens", "rarest_token")
+    counted = counted.agg(*named(holders="sum(copies)", bad_holders="sum(bad_copies)"))
+    combined = materialize(counted.where(supported & (confidence >= min_confidence)).select(*figures))
+    implied = _holding(combined.selectExpr("tokens AS items"), combined).where("size(tokens) < size(items)")
+    return alone.select(*figures).union(combined.join(implied.selectExpr("items AS tokens"), "tokens", "left_anti"))
 
 
 def _longest_entries(urls: DataFrame, listed: DataFrame) -> DataFrame:

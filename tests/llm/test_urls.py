@@ -1,5 +1,9 @@
 """All addresses here are made up for the tests."""
 
+import random
+from collections import defaultdict
+from itertools import combinations
+
 import pytest
 
 from goalmouth.llm import urls
@@ -54,8 +58,43 @@ def test_rules_need_support_and_confidence_and_copies_of_a_long_url_stay_cheap(s
     rows = [(long_url, True)] * 12 + [("http://rare", True)] * 9 + [("http://mixed", n < 14) for n in range(20)]
     rows += [("http://mostly", n < 16) for n in range(20)] + [(None, True)] * 19
     rules = urls.mine_url_rules(literal_table(spark, rows, url="string", bad="boolean"))
-    assert values(rules.where("rarest_token LIKE 'host:%'")) == [(["host:mostly"], 0.8, 0.2, "host:mostly")]
-    assert rules.count() == 11
+    of_hosts = [(["host:long"], 1.0, 0.15, "host:long"), (["host:mostly"], 0.8, 0.2, "host:mostly")]
+    assert sorted(values(rules.where("rarest_token LIKE 'host:%'"))) == of_hosts
+    assert rules.count() == 62
+
+
+def mined(spark, examples, **options):
+    rows = [("http:///" + "/".join(words), bad) for words, bad in examples]
+    rules = urls.mine_url_rules(literal_table(spark, rows, url="string", bad="boolean").repartition(3), **options)
+    found = values(rules, "tokens", "confidence", "support")
+    return sorted((tuple(token.removeprefix("path:") for token in tokens), *figures) for tokens, *figures in found)
+
+
+@pytest.mark.parametrize("tree_tokens", [0, 6, 16])
+def test_mined_rules_are_those_of_brute_force_however_wide_the_urls(spark, tree_tokens):
+    chance = random.Random(0)
+    baskets = [sorted(chance.sample("abcdefghijklmnop", chance.randint(1, 12))) for _ in range(400)]
+    examples = [(words, {*"ab"} <= {*words} or {*"cde"} <= {*words} or chance.random() < 0.1) for words in baskets]
+    labels = defaultdict(list)
+    for words, bad in examples:
+        for tokens in (tokens for size in range(1, 5) for tokens in combinations(words, size)):
+            labels[tokens].append(bad)
+    sure = {tokens: bad for tokens, bad in labels.items() if sum(bad) >= 10 and sum(bad) / len(bad) >= 0.8}
+    expected = [
+        (tokens, sum(bad) / len(bad), sum(bad) / len(examples))
+        for tokens, bad in sorted(sure.items())
+        if not any(set(other) < set(tokens) for other in sure)
+    ]
+    assert {len(tokens) for tokens, _, _ in expected} == {2, 3, 4}
+    assert mined(spark, examples, tree_tokens=tree_tokens) == expected
+
+
+def test_a_rule_may_owe_half_its_support_to_copies_of_a_very_long_url(spark):
+    filler = [f"w{n}" for n in range(3000)]
+    examples = [(["x", "y"], True), (["x", "y", *filler], True)] * 10
+    examples += [(["x", *filler], False), (["y", *filler], False)] * 9
+    assert mined(spark, examples, min_examples=20) == [(("x", "y"), 1.0, 20 / 38)]
+    assert mined(spark, examples, min_examples=10) == [(("x", "y"), 1.0, 20 / 38)]
 
 
 def test_the_sample_pages_agree_with_sql(spark, data):
