@@ -18,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalmouth.functions import named
 from goalmouth.operators.numbering import with_position
 from goalmouth.operators.sizes import measured_lookup
 
@@ -139,29 +138,3 @@ def read_turns(formatted: Column) -> Column:
 def read_masked(formatted: Column, loss_spans: Column) -> Column:
     """Return the array of the texts under the loss mask, unescaped."""
     return F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span.start + 1, span.end - span.start)))
-
-
-def digest_conversations(parts: DataFrame) -> DataFrame:
-    """Read the output of `format_conversations` back, as figures that can be held against the source.
-
-    Per `conv_id`: `n_turns`; `turns_sha256` of each turn's role and text, both followed by a line break;
-    `loss_chars` and `loss_sha256` of the texts under the mask; and `formatted_chars`. SHA-256 cannot be computed
-    in pieces, so the texts of a conversation in several parts are brought together; all others are digested in place.
-    """
-    formatted = F.col("formatted")
-    masked = F.array_join(read_masked(formatted, F.col("loss_spans")), "")
-    read = F.struct(read_turns(formatted).alias("turns"), masked.alias("masked"), F.length(formatted).alias("chars"))
-    lines = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
-
-    def digest(text: str) -> str:
-        shares = f"sort_array(collect_list(struct(part, IF(parts = 1, sha2({text}, 256), {text}) AS share))).share"
-        return f"IF(max(parts) = 1, {shares}[0], sha2(array_join({shares}, ''), 256))"
-
-    figures = named(
-        n_turns="sum(size(turns))",
-        turns_sha256=digest(lines),
-        loss_chars="sum(length(masked))",
-        loss_sha256=digest("masked"),
-        formatted_chars="sum(chars)",
-    )
-    return parts.select("conv_id", "part", "parts", F.inline(F.array(read))).groupBy("conv_id").agg(*figures)

@@ -5,7 +5,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from goalmouth.llm.chat import digest_conversations, format_conversations, read_masked, read_turns
+from goalmouth.llm.chat import format_conversations, read_masked, read_turns
+from goalmouth.llm.chat_digests import digest_conversations
 from goalmouth.session import literal_table
 from tests.llm.support import with_clashing_columns
 from tests.support import physical_plan, values
@@ -67,3 +68,12 @@ def test_a_long_conversation_goes_on_in_parts_with_the_same_digests(spark):
     sizes = [len(text) for text in values(parts, "formatted")]
     assert len(sizes) == 13
     assert values(digest_conversations(parts)) == [(1, 100, digests[0], len(masked), digests[1], sum(sizes))]
+
+
+def test_digests_do_not_depend_on_the_size_of_parts(spark):
+    sizes = {None: 9, 1: 1, 2: 4, 3: 5, 4: 30}
+    roles = ["assistant", "user", "assistant"]
+    rows = [(conv_id, turn, roles[turn % 3], f"<|😀{turn}") for conv_id, size in sizes.items() for turn in range(size)]
+    divided, whole = (digest_conversations(format_conversations(turns(spark, rows), turns_per_part=n)) for n in (4, 30))
+    assert dict(values(divided, "conv_id", "n_turns")) == sizes
+    assert set(values(divided.drop("formatted_chars"))) == set(values(whole.drop("formatted_chars")))
