@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from goalmouth.llm.batches import map_rows
 from goalmouth.llm.corpus import id_field, read_corpus
 from goalmouth.llm.html_layout import Cell, Flow, lay_out_table
+from goalmouth.llm.html_style import Cascade
 from goalmouth.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, parse
 from goalmouth.sources.source import Source
 
@@ -26,31 +27,9 @@ _WITH_MARGINS = HEADINGS | LISTS | frozenset("blockquote dl figure hr listing p
 _OWN_LINES = BLOCKS | {"caption", "option", "textarea"}
 _BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-cell table-row".split())
 
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([\w-]+)", re.IGNORECASE)
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_SIMPLE_SELECTOR = re.compile(r"[.#]?[\w-]+")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
-def _declarations(source: str) -> dict[str, str]:
-    return {name.lower(): value.lower() for name, value in _DECLARATION.findall(source)}
-
-
-def _simple_rules(sheets: list[str]) -> dict[str, dict[str, str]]:
-    """Collect what style sheets declare for a lone tag, class or id, outside media queries and other at-rules."""
-    rules: dict[str, dict[str, str]] = {}
-    for sheet in filter(_DECLARATION.search, sheets):
-        parts, depth, selectors = re.split("([{}])", _CSS_COMMENT.sub("", sheet)), 0, ""
-        for text, brace in zip(parts[::2], parts[1::2]):
-            if brace == "{":
-                selectors = "" if depth else text.rpartition(";")[2]
-            elif declared := _declarations(text):
-                for selector in filter(_SIMPLE_SELECTOR.fullmatch, map(str.strip, selectors.split(","))):
-                    rules.setdefault(selector, {}).update(declared)
-            depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-    return rules
-
-
 def _number(element: Element, attribute: str, default: int) -> int:
     found = _NUMBER.match(element.attributes.get(attribute, ""))
     return int(found[1]) if found else default
@@ -59,24 +38,15 @@ def _number(element: Element, attribute: str, default: int) -> int:
 class _Renderer:
     def __init__(self, sheets: list[str]):
         self.flow = Flow()
-        self._rules = _simple_rules(sheets)
+        self._cascade = Cascade(sheets)
         self._next_numbers: list[int | None] = [None]
         self._tables: list[list[list[Cell]]] = []
 
-    def _style(self, element: Element) -> dict[str, str]:
-        attributes, style = element.attributes, {}
-        if "hidden" in attributes or (element.tag == "dialog" and "open" not in attributes):
-            style["display"] = "none"
-        if self._rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            for selector in (element.tag, *classes, f"#{attributes.get('id', '')}"):
-                style |= self._rules.get(selector, {})
-        return style | _declarations(attributes["style"]) if "style" in attributes else style
-
     def visit(self, element: Element, visible: bool, exact: bool) -> Iterator[tuple[Element, bool, bool]]:
         """Render an element, handing each child element back to the caller, so that nesting needs no recursion."""
-        tag, style = element.tag, self._style(element)
+        tag, style = element.tag, self._cascade.enter(element)
         if tag in _NEVER_SHOWN or style.get("display") == "none":
+            self._cascade.leave()
             return
         visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), visible)
         exact = style["white-space"].startswith("pre") if "white-space" in style else exact or tag in _PREFORMATTED
@@ -94,6 +64,7 @@ class _Renderer:
             else:
                 # Invisible text still takes up room.
                 self.flow.write(child if visible else " ")
+        self._cascade.leave()
         self._close(element, is_block, outer)
         if is_block:
             outer.separate(has_margins)
@@ -137,7 +108,7 @@ def visible_text(page: str) -> str:
     """Render one page.
 
     Left out are comments, scripts, styles, the title, templates, fallback content, closed dialogs, and what
-    `hidden`, `display: none` or `visibility: hidden` hides, inline or by a lone tag, class or id in a style sheet.
+    `hidden`, `display: none` or `visibility: hidden` hides, inline or by the page's own style sheets.
     """
     root, sheets = parse(page)
     renderer = _Renderer(sheets)

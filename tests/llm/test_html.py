@@ -33,6 +33,27 @@ def test_pages_are_laid_out_as_a_reader_sees_them(page, text):
     assert visible_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("sheet", "body", "shown"),
+    [
+        (".tab.active{display:block} .tab{display:none}", "<p class=tab>a<p class='active tab'>b", "b"),
+        (".off{display:none} .on{display:block}", "<p class='on off'>a<p class='off on'>b<p class=off>c", "a b"),
+        ("#x{display:block} P.y{display:none}", "<p id=x class=y>a<p class=y>b</p><div class=y>c", "a c"),
+        ("p{display:none !important}", "<p style=display:block>a<p style='display:block!important'>b", "b"),
+        ("nav b{display:none}", "<nav><p>a <b>b</b></nav><b>c</b>", "a c"),
+        ("nav>*{visibility:hidden} nav > p > i{visibility:visible}", "<nav>a<p>b<i>c</i><b><i>d</nav>e", "a c e"),
+        ("div div{display:none}", "<div>a<div>b</div></div><div>c</div>", "a c"),
+        ("p:empty, p[x], h1 + p, > p, p >, {display:none}", "<p>a", "a"),
+    ],
+)
+def test_the_cascade_decides_what_is_shown(sheet, body, shown):
+    assert visible_text(f"<style>{sheet}</style>{body}").split() == shown.split()
+
+
+def test_selectors_stay_cheap_under_endless_nesting():
+    assert visible_text("<style>nav div, div div p{display:none}</style>" + "<div>" * 30_000 + "a<p>b") == "a"
+
+
 def test_no_jumble_of_tags_loses_or_repeats_a_word():
     chance = random.Random(0)
     names = "p div b a ul ol li dl dt dd table tr td th tbody caption colgroup h1 h2 pre br button option svg".split()
