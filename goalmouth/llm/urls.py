@@ -128,7 +128,8 @@ def mine_url_rules(
     if needed > total:
         return empty_table(examples.sparkSession, _MINED_RULES)
     confidence, supported = F.col("bad_holders") / F.col("holders"), F.col("bad_holders") >= needed
-    figures = ("tokens", confidence.alias("confidence"), (F.col("bad_holders") / total).alias("support"), "rarest_token")
+    support = F.col("bad_holders") / total
+    figures = ("tokens", confidence.alias("confidence"), support.alias("support"), "rarest_token")
 
     occurrences = labelled.select("example", "bad", F.explode("tokens").alias("token"))
     counts = named(holders="count(*)", bad_holders="count_if(bad)", holders_hash="bit_xor(xxhash64(example))")

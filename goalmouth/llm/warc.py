@@ -28,6 +28,7 @@ from goalmouth.llm.task_files import MANIFEST, attempt_name, create_file, open_f
 from goalmouth.llm.warc_format import (
     FramingError,
     compressed_record,
+    contradicts,
     http_headers,
     http_payload,
     in_chunks,
@@ -147,15 +148,16 @@ def _archive_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _body(block: bytes, content_type: str | None, stated_digest: str | None, fault: str | None) -> tuple:
-    """Take the payload out of a whole block, and hold it against the stated digest if that is a hexadecimal SHA-256."""
+    """Take the payload out of a whole block, and hold it against the stated digest."""
     if fault:
         return None, None, None, fault
     try:
         payload = http_payload(block) if (content_type or "").startswith("application/http") else block
     except FramingError as error:
         return None, None, None, str(error)
-    digest, stated = hashlib.sha256(payload).hexdigest(), (stated_digest or "").lower().removeprefix("sha256:")
-    return payload, len(payload), digest, "wrong_digest" if len(stated) == 64 and stated != digest else None
+    digest = hashlib.sha256(payload).hexdigest()
+    wrong = stated_digest != f"sha256:{digest}" and contradicts(stated_digest, payload, block)
+    return payload, len(payload), digest, "wrong_digest" if wrong else None
 
 
 def _parse_files(paths: Iterator[tuple]) -> Iterator[tuple]:

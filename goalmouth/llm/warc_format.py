@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 _MAX_LINE_BYTES = 1 << 24
+_DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:[^\n]*\bchunked[ \t\r]*$", re.IGNORECASE | re.MULTILINE)
@@ -48,6 +51,23 @@ def http_payload(block: bytes) -> bytes:
     raise FramingError("bad_chunks")
 
 
+def contradicts(stated_digest: str | None, payload: bytes, block: bytes) -> bool:
+    """Tell whether a digest, as "algorithm:value" in hexadecimal or base 32, shows that a payload is not as written.
+
+    Some crawlers digest the body with its chunked framing, so that counts too. Other forms of digest show nothing.
+    """
+    algorithm, _, stated = (stated_digest or "").lower().replace("-", "").rstrip("=").partition(":")
+    if algorithm not in _DIGEST_ALGORITHMS:
+        return False
+
+    def differs(content: bytes) -> bool:
+        digest = hashlib.new(algorithm, content, usedforsecurity=False).digest()
+        spellings = (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+        return any(len(spelling) == len(stated) and spelling != stated for spelling in spellings)
+
+    return differs(payload) and differs(_END_OF_HEADERS.split(block, maxsplit=1)[-1])
+
+
 def compressed_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """Frame one record as a gzip member of its own. Fields that are None are left out."""
     header = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)

@@ -1,5 +1,6 @@
 """The archives here, and the damage to them, are made up for the tests."""
 
+import base64
 import gzip
 import hashlib
 from collections import Counter
@@ -7,7 +8,7 @@ from collections import Counter
 import pytest
 
 from goalmouth.llm.warc import Layout, page_archives, read_archives, write_archives
-from goalmouth.llm.warc_format import FramingError, http_payload
+from goalmouth.llm.warc_format import FramingError, contradicts, http_payload
 from goalmouth.session import literal_table
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import values
@@ -46,6 +47,17 @@ def test_chunked_framing_is_removed_only_where_it_is_declared():
             http_payload(CHUNKED + body)
 
 
+@pytest.mark.parametrize("label", ["md5", "sha1", "SHA-1", "sha256", "sha512"])
+@pytest.mark.parametrize("spell", [base64.b16encode, base64.b32encode])
+def test_the_digests_of_other_crawlers_are_verified(label, spell):
+    def stated(content):
+        return f"{label}:{spell(hashlib.new(label.replace('-', ''), content).digest()).decode()}"
+
+    assert contradicts(stated(b"other"), PAYLOAD, BLOCK)
+    for sound in (stated(PAYLOAD), stated(BLOCK.removeprefix(CHUNKED)), f"{label}:?", "unknown:00", None):
+        assert not contradicts(sound, PAYLOAD, BLOCK)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 24])
 def test_pages_survive_segments_that_lie_in_many_files(spark, tmp_path, limit_lookups, broadcast_bytes):
     limit_lookups(broadcast_bytes)
@@ -82,6 +94,7 @@ def test_damage_in_foreign_archives_is_named(spark, tmp_path):
     records += [*segments("short", len(BLOCK) + 1), *segments("rivals"), rival, record("request", "passed over")]
     records += [record("response", "chunks", CHUNKED + b"9\r\nabc"), record("revisit", "again", Refers_To="whole")]
     records += [record("response", "digest", BLOCK, Payload_Digest="sha256:" + "0" * 64)]
+    records += [record("response", "base 32", BLOCK, Payload_Digest="sha1:" + "A" * 32)]
     records += [record("revisit", "orphan", Refers_To="nothing"), record("response", "cut", BLOCK)[:-9]]
     (tmp_path / "first one.warc").write_bytes(b"".join(records))
     (tmp_path / "second.warc.gz").write_bytes(b"".join(map(gzip.compress, whole[:7])) + b"not gzip")
@@ -92,9 +105,9 @@ def test_damage_in_foreign_archives_is_named(spark, tmp_path):
         "short": "wrong_length",
         "rivals": "conflicting_segments",
         "chunks": "bad_chunks",
-        "digest": "wrong_digest",
+        **dict.fromkeys(["digest", "base 32"], "wrong_digest"),
         "orphan": "missing_original",
         "cut": "truncated",
         None: "bad_compression",
     }
-    assert len(found) == 12
+    assert len(found) == 13
