@@ -11,7 +11,7 @@ import hashlib
 import io
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain
 from typing import NamedTuple
@@ -160,6 +160,14 @@ def _body(block: bytes, content_type: str | None, stated_digest: str | None, fau
     return payload, len(payload), digest, "wrong_digest" if wrong else None
 
 
+def _map_records(rows: DataFrame, convert: Callable, schema: str, keep_payloads: bool) -> DataFrame:
+    """Turn rows into records, whose payloads leave the task only if they are to be kept."""
+    if keep_payloads:
+        return map_rows(rows, convert, schema)
+    place = len(_HEAD_NAMES) + _BODY_NAMES.index("payload")
+    return map_rows(rows, lambda some: ((*row[:place], None, *row[place + 1 :]) for row in convert(some)), schema)
+
+
 def _parse_files(paths: Iterator[tuple]) -> Iterator[tuple]:
     for (path,) in paths:
         with io.BufferedReader(open_file(path), 1 << 20) as file:
@@ -180,7 +188,7 @@ def _parse_files(paths: Iterator[tuple]) -> Iterator[tuple]:
                     yield *head, *body, *[None] * 6
 
 
-def _reassemble(segments: DataFrame) -> DataFrame:
+def _reassemble(segments: DataFrame, keep_payloads: bool) -> DataFrame:
     """Group segments by origin, put them in order, and check their numbers and total length before decoding."""
     first = f"struct({', '.join(_HEAD_NAMES[1:])}, content_type, stated_digest)"
     grouped = segments.groupBy("origin").agg(
@@ -205,22 +213,25 @@ def _reassemble(segments: DataFrame) -> DataFrame:
             yield from (record for _ in range(copies))
 
     checked = grouped.selectExpr("origin", "first.*", "parts.block AS blocks", "copies", f"{fault} AS fault")
-    return map_rows(checked, decode, f"{_HEAD}, {_BODY}")
+    return _map_records(checked, decode, f"{_HEAD}, {_BODY}", keep_payloads)
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, keep_payloads: bool = True) -> DataFrame:
     """Read the responses, resources and revisits of the .warc and .warc.gz files in a folder.
 
     A row has `record_id`, `record_type`, `page_id`, `url`, the `payload` without transfer framing, its
     `payload_bytes` and `payload_digest` (SHA-256). A revisit gets the payload of the record it `refers_to_record`,
     and that record's page id as `refers_to`. A record that is stored twice comes twice.
 
+    Without `keep_payloads`, each payload is decoded, measured and verified all the same, but the column is null.
+    That spares an index or an audit of the archives an intermediate copy of them.
+
     Damage drops no record silently. Its `fault` is missing_segments, conflicting_segments, wrong_length,
     wrong_digest, bad_chunks, bad_http, bad_header, truncated, bad_compression or missing_original.
     """
     files = _archive_files(spark, folder)
-    parsed = store(map_rows(files, _parse_files, f"{_HEAD}, {_BODY}, {_SEGMENT}"), "warc-records")
-    reassembled = store(_reassemble(parsed.where("origin IS NOT NULL")), "warc-reassembled")
+    parsed = store(_map_records(files, _parse_files, f"{_HEAD}, {_BODY}, {_SEGMENT}", keep_payloads), "warc-records")
+    reassembled = store(_reassemble(parsed.where("origin IS NOT NULL"), keep_payloads), "warc-reassembled")
     records = parsed.where("origin IS NULL").select(reassembled.columns).unionByName(reassembled)
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     captures = records.where(~is_revisit)
@@ -239,5 +250,5 @@ def page_archives(spark: SparkSession, source: Source, folder: str | None = None
     """Archive all pages, read the archives back, and say how each page is stored and what its payload is."""
     folder = folder or scratch_folder(spark, "archives")
     write_archives(read_corpus(spark, source, "pages"), folder)
-    records = read_archives(spark, folder)
+    records = read_archives(spark, folder, keep_payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "fault")

@@ -65,7 +65,10 @@ def test_pages_survive_segments_that_lie_in_many_files(spark, tmp_path, limit_lo
     rows = [(5, "u", long), (3, "u", long), (3, "u", long), (None, "u", long), (6, None, None), (7, "a b\r\n", forged)]
     folder = str(tmp_path / "an archive")
     write_archives(pages(spark, rows), folder, Layout(file_bytes=9000, segment_bytes=501, chunk_bytes=77))
-    found = values(read_archives(spark, folder), "page_id", "url", "payload", "record_type", "refers_to", "fault")
+    records, index = read_archives(spark, folder), read_archives(spark, folder, keep_payloads=False)
+    assert Counter(values(index.drop("payload"))) == Counter(values(records.drop("payload")))
+    assert set(values(index, "payload")) == {None}
+    found = values(records, "page_id", "url", "payload", "record_type", "refers_to", "fault")
     assert Counter(found) == {
         (3, "u", long.encode(), "response", None, None): 2,
         (5, "u", long.encode(), "revisit", 3, None): 1,
