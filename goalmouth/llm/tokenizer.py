@@ -1,17 +1,16 @@
 """Tokenizing by distinct pre-token.
 
 A BPE tokenizer first splits a text into pre-tokens, such as " goal" or ".", and never merges across them. Most
-pre-tokens of a corpus repeat, so the tokenizer library is asked once for each distinct one.
+pre-tokens of a corpus repeat, so each distinct one is encoded once: plain words by the vocabulary's merges, all
+at once, and the rest by the tokenizer library.
 """
 
 from __future__ import annotations
 
-import codecs
 import json
 import os
 import re
 import string
-from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from goalmouth.llm.batches import bounds_of, pack, positions_in, unpack
+from goalmouth.llm.merges import MAX_WORD_BYTES, Merges
 
 _REMEMBERED_PRE_TOKENS = 1_000_000
 _TEXTS_PER_CALL = 256
@@ -41,29 +41,26 @@ _FOLDS_WORDS = (
 # Latin, Greek and Cyrillic letters that every Unicode version composes and lower-cases alike.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-įı-žά-ώЀ-џ]+$"
 
+# Marks that end a word or a number. Those that special tokens are commonly spelt with are left out.
+_MARKS = '.,;:!?"#$%&()*+@{}'
+
 _GAP, _LINE_BREAK, _SOLID, _ALPHANUMERIC, _PUNCTUATION = 1, 2, 4, 8, 16
 
 
 def _byte_classes() -> bytes:
     # Solid bytes start neither a special token nor white space, whose wider forms start with C2, E1, E2 or E3.
     solid = set(range(0x21, 0x7F)).union(range(0xC3, 0xF5)) - set(b"<[\xe1\xe2\xe3")
-    alphanumeric = (string.ascii_letters + string.digits).encode()
-    members = {_GAP: b" \n", _LINE_BREAK: b"\n", _SOLID: solid, _ALPHANUMERIC: alphanumeric, _PUNCTUATION: b".,;:!?"}
+    alphanumeric, marks = (string.ascii_letters + string.digits).encode(), _MARKS.encode()
+    members = {_GAP: b" \n", _LINE_BREAK: b"\n", _SOLID: solid, _ALPHANUMERIC: alphanumeric, _PUNCTUATION: marks}
     return bytes(sum(flag for flag, values in members.items() if byte in values) for byte in range(256))
 
 
-def _byte_alphabet() -> str:
-    """Return the characters that byte-level vocabularies write the bytes as; unprintable ones follow U+00FF."""
-    unprintable = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-    return "".join(chr(256 + unprintable.index(byte) if byte in unprintable else byte) for byte in range(256))
-
-
-_BYTE_CLASSES, _BYTE_ALPHABET = _byte_classes(), _byte_alphabet()
+_BYTE_CLASSES = _byte_classes()
 
 
 def _holds_no_border(token: dict) -> bool:
     has_options = token["lstrip"] or token["rstrip"] or token["single_word"] or token["normalized"]
-    return not has_options and re.fullmatch(r"[<\[][^\s.,;:!?]*", token["content"]) is not None
+    return not has_options and re.fullmatch(rf"[<\[][^\s{re.escape(_MARKS)}]*", token["content"]) is not None
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -84,7 +81,7 @@ class Encoder:
     """
 
     def __init__(self, definition: bytes):
-        self._steps = None
+        self._steps = self._merges = None
         if definition.lstrip().startswith(b"{"):
             # Spark already runs a task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -94,7 +91,7 @@ class Encoder:
             config = json.loads(definition)
             steps = (config["normalizer"], config["pre_tokenizer"])
             if steps in (_KEEPS_BYTES, _FOLDS_WORDS) and all(map(_holds_no_border, config["added_tokens"])):
-                self._steps = steps
+                self._steps, self._merges = steps, Merges.of(config["model"])
             self.size = max(self._library.get_vocab().values()) + 1
         else:
             self._library = SentencePieceProcessor(model_proto=definition)
@@ -123,16 +120,16 @@ class Encoder:
         return pack(data, borders).view(pa.string()).dictionary_encode(), np.searchsorted(borders, bounds)
 
     def pieces(self, pre_tokens: pa.Array) -> pa.Array:
-        """Return each pre-token's ids, as bytes of `dtype`. A plain word goes straight to the BPE model."""
-        plain = np.zeros(len(pre_tokens), bool)
-        if self._steps:
-            plain = pc.match_substring_regex(pre_tokens, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        ids, sizes = [], []
-        for found in chain(self._merge_words(pre_tokens.filter(plain)), self._encode_all(pre_tokens.filter(~plain))):
-            ids += found
-            sizes.append(len(found))
-        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
-        return pack(np.array(ids, self.dtype), bounds_of(sizes)).take(places)
+        """Return each pre-token's ids, as bytes of `dtype`. A plain word needs nothing but the merges."""
+        if not self._merges:
+            return self._encode_all(pre_tokens)
+        plain = pc.match_substring_regex(pre_tokens, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain &= pc.binary_length(pre_tokens).to_numpy() <= MAX_WORD_BYTES
+        words = pre_tokens.filter(plain)
+        if self._steps == _FOLDS_WORDS:
+            words = pc.utf8_lower(pc.ascii_ltrim(words, " "))
+        ids = pa.concat_arrays([self._merges.apply(words, self.dtype), self._encode_all(pre_tokens.filter(~plain))])
+        return ids.take(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
         """Return each text's ids, and then `end_id` if one is given, as bytes of `dtype`."""
@@ -157,20 +154,15 @@ class Encoder:
         pieces = self._library.id_to_piece(list(range(self.size)))
         return [piece.replace("▁", " ").replace("<0x0A>", "\n") for piece in pieces]
 
-    def _merge_words(self, words: pa.Array):
-        if not len(words):
-            return
-        if self._steps == _FOLDS_WORDS:
-            words = pc.utf8_lower(pc.ascii_ltrim(words, " "))
-        data, bounds = unpack(words)
-        spelt, merge = codecs.charmap_decode(data, "strict", _BYTE_ALPHABET)[0], self._library.model.tokenize
-        for start, stop in pairwise(bounds.tolist()):
-            yield [token.id for token in merge(spelt[start:stop])]
-
-    def _encode_all(self, texts: pa.Array):
+    def _encode_all(self, texts: pa.Array) -> pa.Array:
+        ids, sizes = [], []
         for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts.slice(start, _TEXTS_PER_CALL).to_pylist()
-            if isinstance(self._library, Tokenizer):
-                yield from (found.ids for found in self._library.encode_batch_fast(some, add_special_tokens=False))
-            else:
-                yield from self._library.encode(some, num_threads=1)
+            for found in self._ask_library(texts.slice(start, _TEXTS_PER_CALL).to_pylist()):
+                ids += found
+                sizes.append(len(found))
+        return pack(np.array(ids, self.dtype), bounds_of(sizes))
+
+    def _ask_library(self, texts: list[str]) -> list[list[int]]:
+        if isinstance(self._library, Tokenizer):
+            return [found.ids for found in self._library.encode_batch_fast(texts, add_special_tokens=False)]
+        return self._library.encode(texts, num_threads=1)
