@@ -39,7 +39,8 @@ class Merges:
         vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         if not all(char in vocabulary and char + word_end in vocabulary for char in _byte_alphabet()):
             return None
-        merges = cls(vocabulary, [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]], word_end)
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        merges = cls(vocabulary, pairs, word_end)
         return merges if merges._pairs.is_unique else None
 
     def apply(self, words: pa.Array, dtype: np.dtype) -> pa.Array:
@@ -52,7 +53,8 @@ class Merges:
         lengths = np.diff(bounds)
         longest = lengths.max(initial=1)
         ids, sizes = np.full(len(data), -1, np.int32), np.zeros(len(words), np.int64)
-        owners, symbols, ranks = np.empty(0, np.int64), np.empty((longest, 0), np.int32), np.empty((longest - 1, 0), np.int32)
+        owners = np.empty(0, np.int64)
+        symbols, ranks = np.empty((longest, 0), np.int32), np.empty((longest - 1, 0), np.int32)
         for width in range(longest, 0, -1):
             places, joining = np.arange(width, dtype=np.int32)[:, None], np.flatnonzero(lengths == width)
             spelt = data[bounds[joining] + places]
