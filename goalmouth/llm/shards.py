@@ -6,6 +6,7 @@ corpus gives the same shards on any cluster and after any retry.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -31,10 +32,11 @@ _SORT_KEY = """concat(
 
 
 class Shards(NamedTuple):
-    """Documents with their `sort_key`, their number, and the first key of every shard."""
+    """Documents with their `sort_key`, their number, the size of a shard, and the first key of every shard."""
 
     docs: DataFrame
     documents: int
+    shard_bytes: int
     first_keys: Broadcast
 
     def encode(self, make_encoder: Callable[[], Callable[[pa.Array], dict[str, pa.Array]]], fields: str) -> DataFrame:
@@ -52,7 +54,14 @@ class Shards(NamedTuple):
                 yield pa.record_batch(placed | encoder(batch["text"]))
 
         encoded = self.docs.mapInArrow(encode, f"sort_key string, shard bigint, doc_id bigint, {fields}")
-        return encoded.repartition("shard").sortWithinPartitions("shard", "sort_key").drop("sort_key")
+        return self._by_shard(encoded).sortWithinPartitions("shard", "sort_key").drop("sort_key")
+
+    def _by_shard(self, rows: DataFrame) -> DataFrame:
+        """Give each task a few adjoining shards, so that a larger corpus gets more tasks and not larger ones."""
+        spark, shards = rows.sparkSession, max(len(self.first_keys.value), 1)
+        fitting = spark._jconf.filesMaxPartitionBytes() // self.shard_bytes
+        per_task = max(min(fitting, shards // spark.sparkContext.defaultParallelism), 1)
+        return rows.repartitionById(math.ceil(shards / per_task), F.expr(f"int(shard DIV {per_task})"))
 
 
 def plan_shards(docs: DataFrame, shard_bytes: int) -> Shards:
@@ -65,4 +74,4 @@ def plan_shards(docs: DataFrame, shard_bytes: int) -> Shards:
     shard_bytes = max(shard_bytes, total // MAX_SHARDS + 1)
     firsts = placed.groupBy(F.expr(f"before DIV {shard_bytes}")).agg(F.min("sort_key").alias("first_key"))
     first_keys = np.sort(np.array(firsts.toArrow()["first_key"].to_pylist(), _KEY_TYPE))
-    return Shards(docs, documents, docs.sparkSession.sparkContext.broadcast(first_keys))
+    return Shards(docs, documents, shard_bytes, docs.sparkSession.sparkContext.broadcast(first_keys))
