@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from goalmouth.session import materialize
 
 _BYTES_WORTH_A_TASK = 100_000
-_BYTES_PER_HASHED_ROW = 48
+_STORED_BYTES_PER_ROW = 24
+_SCAN_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+
+BYTES_PER_HASHED_ROW = 48
+LOOKUP_BYTES = f"coalesce(sum(octet_length(CAST(struct(*) AS STRING)) + {BYTES_PER_HASHED_ROW}), 0)"
 
 LOOKUP_LIMIT_SETTING = "spark.goalmouth.maxLookupBytes"
 DEFAULT_LOOKUP_LIMIT = 16 << 20
 
+TASK_ROWS_SETTING = "spark.goalmouth.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
+
 
 def stored_bytes(table: DataFrame) -> int:
     """Return the size of a stored table, which Spark knows without reading it."""
@@ -23,6 +34,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return stored_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def may_broadcast(spark: SparkSession) -> bool:
+    """Tell whether the session allows broadcast joins at all."""
+    return spark._jconf.autoBroadcastJoinThreshold() >= 0
+
+
 def lookup_limit(spark: SparkSession) -> int:
     """Return the most bytes of a computed lookup that may be sent to every task."""
     return int(spark.conf.get(LOOKUP_LIMIT_SETTING, str(DEFAULT_LOOKUP_LIMIT)))
@@ -34,8 +50,36 @@ def measured_lookup(rows: DataFrame) -> DataFrame:
     A larger one enters the join through a shuffle of its own, which lets Spark split the hot keys.
     """
     rows = materialize(rows)
-    size = rows.selectExpr(f"sum(octet_length(CAST(struct(*) AS STRING)) + {_BYTES_PER_HASHED_ROW})").first()[0]
-    return rows.hint("broadcast" if (size or 0) <= lookup_limit(rows.sparkSession) else "merge")
+    size = rows.selectExpr(LOOKUP_BYTES).first()[0]
+    return rows.hint("broadcast" if size <= lookup_limit(rows.sparkSession) else "merge")
+
+
+def task_rows(spark: SparkSession) -> int:
+    """Return about how many rows one task should sort."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def sorting_tasks(rows: DataFrame) -> int:
+    """Count rows, and return how many tasks can sort them in memory.
+
+    Spark sizes tasks by compressed bytes, of which a sort holds ten to twenty times as many.
+    """
+    return max(math.ceil(rows.count() / task_rows(rows.sparkSession)), 1)
+
+
+@contextmanager
+def short_scans(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, give the session's scan tasks no more of a table than they can sort in memory."""
+    wanted = task_rows(spark) * _STORED_BYTES_PER_ROW
+    if spark._jconf.filesMaxPartitionBytes() <= wanted:
+        yield
+        return
+    before = spark.conf.get(_SCAN_BYTES_SETTING)
+    spark.conf.set(_SCAN_BYTES_SETTING, str(wanted))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SCAN_BYTES_SETTING, before)
 
 
 def spread_if_compact(table: DataFrame, key: str) -> DataFrame:

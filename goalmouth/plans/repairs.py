@@ -19,8 +19,9 @@ from goalmouth.functions.football import IS_GOAL, IS_OWN_GOAL
 from goalmouth.functions.numbers import four_places
 from goalmouth.functions.text import without_marker
 from goalmouth.operators.joins import join_grouped
+from goalmouth.operators.lookups import join_few
 from goalmouth.operators.merge import last_per_key, stack
-from goalmouth.operators.sizes import measured_lookup
+from goalmouth.operators.sizes import measured_lookup, short_scans
 from goalmouth.plans.load import working_copy
 from goalmouth.plans.views import follow_commit
 from goalmouth.schema import SHOTS, TEAM_MATCH_STATS, XG, Table
@@ -51,7 +52,10 @@ def _publish(before: Warehouse, draft: Warehouse, set_aside: Mapping[str, DataFr
 
 
 def _revisions(raw_shots: DataFrame, shots: DataFrame) -> DataFrame:
-    """Give the stored shots whose latest delivered row differs, with that row as `revised`."""
+    """Give the stored shots whose latest delivered row differs, with that row as `revised`.
+
+    Only the compared columns of all shots are shuffled. The shots that differ are then fetched whole.
+    """
     fault = f"""CASE WHEN {IS_OWN_GOAL} THEN NULL
         WHEN nanvl(xg, NULL) IS NULL THEN 'missing_xg'
         WHEN xg NOT BETWEEN 0 AND 1 THEN 'out_of_range'
@@ -66,7 +70,10 @@ def _revisions(raw_shots: DataFrame, shots: DataFrame) -> DataFrame:
     )
     delivered = raw_shots.select(F.col("id").alias("shot_id"), "row_no", F.struct(revised).alias("revised"))
     same = "double(xg_value) <=> revised.xg AND result <=> revised.result AND minute <=> revised.minute"
-    return shots.join(last_per_key(delivered, ["shot_id"], ["row_no"]), "shot_id").where(f"NOT ({same})")
+    latest = last_per_key(delivered, ["shot_id"], ["row_no"])
+    compared = shots.selectExpr("shot_id AS stored_id", "xg_value", "result", "minute")
+    differing = materialize(latest.join(compared, F.expr(f"shot_id = stored_id AND NOT ({same})"), "left_semi"))
+    return join_few(shots, differing, "shot_id").where(f"NOT ({same})")
 
 
 def correct_shots(warehouse: Warehouse, raw_shots: DataFrame) -> Repair:
@@ -79,7 +86,8 @@ def correct_shots(warehouse: Warehouse, raw_shots: DataFrame) -> Repair:
     accepted = revisions.where("revised.fault IS NULL")
     values = {name: F.col(f"revised.{name}") for name in ("result", "minute", "is_goal")}
     updated = accepted.where("NOT revised.removes").withColumns(values | {"xg_value": F.col("revised.xg").cast(XG)})
-    segments = warehouse.without_rows("shots", accepted)
+    with short_scans(warehouse.spark):
+        segments = warehouse.without_rows("shots", accepted)
     if not updated.isEmpty():
         segments.append(warehouse.write_segment("shots", updated))
     earlier = accepted.selectExpr(*SHOTS.columns, "IF(revised.removes, 'removed', 'updated') AS action")
@@ -94,7 +102,7 @@ def apply_delivery_corrections(spark: SparkSession, folder: str, root: str | Non
     after, set_aside = correct_shots(working_copy(spark, folder, root), open_tables(spark, folder)["raw_shots"])
     rejected = set_aside["rejected"].selectExpr("shot_id", "'rejected' AS action")
     actions = set_aside["earlier"].select("shot_id", "action").union(rejected)
-    return after["shots"].join(actions, "shot_id", "left").fillna("kept", ["action"])
+    return join_few(after["shots"], actions, "shot_id", "left").fillna("kept", ["action"])
 
 
 def _repeats(rows: DataFrame, table: Table) -> DataFrame:

@@ -40,6 +40,7 @@ _NOTHING_TO_RUN = re.compile(rf"(?>{_COMMENT}|\s)*", re.DOTALL)
 
 def _definitions(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
     """Define the tables, parents first, and the views. That reads no rows."""
+    tables = tables.unpacked()
     frames = {name: tables[name] for name in WAREHOUSE_TABLES} | {"matches": tables["league_matches"]}
     return frames | dict(zip(VIEWS, run_together(spark, [partial(view, spark, tables) for view in VIEWS.values()])))
 

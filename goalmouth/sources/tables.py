@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from copy import copy
 from threading import Lock
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goalmouth.operators.lookups import PackedLookup, pack_lookup
 from goalmouth.operators.sizes import fits_broadcast
 from goalmouth.schema import WAREHOUSE_TABLES, ddl
 
@@ -22,6 +25,9 @@ class Tables:
         self._read = read
         self._opened: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
+        self._packing = Lock()
+        self._may_pack = True
+        self._packed: PackedLookup | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         with self._locks.setdefault(name, Lock()):
@@ -44,8 +50,23 @@ class Tables:
         """Look up the `season_name` of rows that have a `season_id`, or else a `match_id`."""
         if "season_id" in rows.columns:
             return rows.join(self["seasons"].select("season_id", "season_name"), "season_id", how)
+        if packed := self.packed_seasons():
+            return packed.join(rows, how)
         return rows.join(self.match_lookup(), "match_id", how)
 
+    def packed_seasons(self) -> PackedLookup | None:
+        """Give the matches' season names as bitmaps, if only so they can be sent to every task. They are made once."""
+        with self._packing:
+            if self._may_pack and not self.has_few_matches():
+                self._packed, self._may_pack = pack_lookup(self.match_lookup(), "match_id"), False
+            return self._packed
+
+    def unpacked(self) -> Self:
+        """Return the same tables for plans that must be made without starting a job."""
+        tables = copy(self)
+        tables._packed, tables._may_pack = None, False
+        return tables
+
     def has_few_matches(self) -> bool:
         """Tell whether the match table is small enough to be sent to every task."""
         return fits_broadcast(self["league_matches"])

@@ -18,6 +18,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goalmouth.operators.lookups import join_few
 from goalmouth.operators.merge import stack
 from goalmouth.schema import WAREHOUSE_TABLES, ddl
 from goalmouth.session import empty_table, run_together
@@ -187,11 +188,12 @@ class Warehouse(Tables):
     def without_rows(self, name: str, unwanted: DataFrame) -> list[Segment]:
         """Return a table's segments less the rows with a key in `unwanted`, rewriting only the files that hold one."""
         key = WAREHOUSE_TABLES[name].key
-        holders = self._scan(name, located=True).join(unwanted, key, "left_semi").select("_file").distinct()
+        keys = unwanted.select(key)
+        holders = join_few(self._scan(name, located=True), keys, key, "left_semi").select("_file").distinct()
         files = [file for (file,) in holders.collect()]
         if not files:
             return list(self.segments[name])
-        others = self.read_files(name, files).join(unwanted, key, "left_anti")
+        others = join_few(self.read_files(name, files), keys, key, "left_anti")
         steps = [partial(self.without_files, name, files), partial(self.write_segment, name, others)]
         kept, rewritten = run_together(self.spark, steps)
         return [*kept, rewritten]

@@ -42,7 +42,7 @@ def team_season_xg_job(shots: DataFrame, stored: Tables, folder: str) -> StreamJ
     totals = KeyedTable(shots.sparkSession, f"{folder}/totals", schema, keys=["team_name", "season_name"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        per_match = _for_matches_of(batch, stored).join_season(shot_totals(batch, "match_id", "team_id"))
+        per_match = _for_matches_of(batch, stored).unpacked().join_season(shot_totals(batch, "match_id", "team_id"))
         per_season = add_up(per_match, "team_id", "season_name")
         totals.accumulate(with_team_name(per_season, stored).drop("team_id"), batch_id)
 
