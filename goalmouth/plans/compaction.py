@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -29,26 +30,31 @@ def _checksum(rows: DataFrame, name: str) -> Row:
 def _merge_small_files(warehouse: Warehouse, name: str, target_bytes: int) -> list[Segment]:
     small = warehouse.data_files(name).where((F.col("bytes") < target_bytes) & ~F.col("linked"))
     seasons = small.groupBy("season_folder").agg(
-        *named(files="collect_list(file)", needed=f"ceil(sum(bytes) / {target_bytes:d})")
+        *named(
+            files="collect_list(file)",
+            needed=f"ceil(sum(bytes) / {target_bytes:d})",
+            sizes="sort_array(collect_list(bytes))",
+        )
     )
-    plan = seasons.where("needed < size(files)").collect()
+    plan = seasons.where(f"get(sizes, 0) + get(sizes, 1) <= {target_bytes:d}").drop("sizes").collect()
 
-    def merge(files: list[str], needed: int) -> Segment:
+    def merge(season_folder: str, files: list[str], needed: int) -> list[Segment]:
         rows = warehouse.read_files(name, files)
-        merged = warehouse.write_segment(name, rows, files=needed)
-        if _checksum(warehouse.with_segments({name: [merged]})[name], name) != _checksum(rows, name):
-            raise RowsChanged(f"{merged.path} differs from the files it merges")
+        merged = warehouse.write_merged(name, rows, needed, season_folder)
+        if _checksum(warehouse.with_segments({name: merged})[name], name) != _checksum(rows, name):
+            raise RowsChanged(f"{[segment.path for segment in merged]} differ from the files they merge")
         return merged
 
-    written = run_together(warehouse.spark, [partial(merge, season.files, season.needed) for season in plan])
-    return [*warehouse.without_files(name, [file for season in plan for file in season.files]), *written]
+    written = run_together(warehouse.spark, [partial(merge, *season) for season in plan])
+    return [*warehouse.without_files(name, [file for season in plan for file in season.files]), *chain(*written)]
 
 
 def compact(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> Warehouse:
     """Merge each season's files under `target_bytes` into as few as would hold them, and publish all tables at once.
 
     Files that are large enough, or that the warehouse only links to, are left alone, so the cost follows what
-    was loaded since the last time. If nothing can be merged, nothing is written.
+    was loaded since the last time. So is a season of which no two files fit the target together. If nothing can
+    be merged, nothing is written.
     """
     if not warehouse.version:
         raise FileNotFoundError(f"no warehouse at {warehouse.root}")

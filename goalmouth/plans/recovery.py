@@ -16,6 +16,8 @@ from goalmouth.session import literal_table
 from goalmouth.sources.tables import Tables
 from goalmouth.sources.warehouse import Warehouse
 
+_CHECKSUMS_PER_TABLE = 4096
+
 
 class _Stopped(Exception):
     """Ends a load midway, as a lost application would."""
@@ -24,7 +26,8 @@ class _Stopped(Exception):
 def count_changed_rows(before: Tables, after: Tables) -> DataFrame:
     """Count as `rows_changed` the rows added, removed or altered, for each table that has any.
 
-    Only keys and 64-bit fingerprints of the rows are shuffled.
+    The rows' 64-bit fingerprints are first summed in buckets of keys. Only where those sums differ are keys and
+    fingerprints shuffled.
     """
 
     def fingerprints(tables: Tables, name: str, side: str) -> DataFrame:
@@ -34,8 +37,14 @@ def count_changed_rows(before: Tables, after: Tables) -> DataFrame:
         return tables[name].selectExpr(f"'{name}' AS table_name", f"{table.key} AS key", f"xxhash64({cells}) AS {side}")
 
     sides = [(before, "old"), (after, "new")]
+    rows = stack(fingerprints(tables, name, side) for tables, side in sides for name in WAREHOUSE_TABLES)
+    rows = rows.selectExpr("*", f"pmod(xxhash64(key), {_CHECKSUMS_PER_TABLE}) AS bucket")
+    # The halves of the fingerprints are summed apart, so that no sum overflows.
+    checksums = ("count({})", "sum(shiftright({}, 32))", "sum({} & 4294967295)")
+    differs = " OR ".join(f"{checksum.format('old')} <> {checksum.format('new')}" for checksum in checksums)
+    suspect = rows.groupBy("table_name", "bucket").agg(*named(differs=differs)).where("differs")
     return (
-        stack(fingerprints(tables, name, side) for tables, side in sides for name in WAREHOUSE_TABLES)
+        rows.join(suspect.hint("broadcast"), ["table_name", "bucket"], "left_semi")
         .groupBy("table_name", "key")
         .agg(*named(changed="count(old) <> count(new) OR max(old) <> max(new)"))
         .where("changed")

@@ -10,18 +10,21 @@ To change stored rows, the files that hold them are written anew, and the record
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalmouth.operators.lookups import join_few
 from goalmouth.operators.merge import stack
+from goalmouth.operators.sizes import sorting_tasks
 from goalmouth.schema import WAREHOUSE_TABLES, ddl
-from goalmouth.session import empty_table, run_together
+from goalmouth.session import empty_table, run_together, store
 from goalmouth.sources.commits import CommitLog
 from goalmouth.sources.files import NULL_PARTITION, Folder
 from goalmouth.sources.tables import SEASONAL_TABLES, Tables, parquet_path
@@ -155,12 +158,32 @@ class Warehouse(Tables):
         all_placed = seasonal and not Folder(self.spark, self.root).exists(f"{path}/season_name={NULL_PARTITION}")
         return Segment(path, seasonal=all_placed)
 
+    def write_merged(self, name: str, rows: DataFrame, files: int, season_folder: str) -> list[Segment]:
+        """Write the rows of one `season_folder` anew, in sorted `files` that cover separate ranges.
+
+        Where a file has more rows than a task sorts in memory, shorter ranges are sorted, stored and strung together.
+        """
+        ranges_per_file = math.ceil(sorting_tasks(rows) / files)
+        if ranges_per_file == 1:
+            return [self.write_segment(name, rows, files=files)]
+        order = [column for column in _FILE_ORDER[name] if column in WAREHOUSE_TABLES[name].columns]
+        ranges = rows.select(*WAREHOUSE_TABLES[name].columns).repartitionByRange(files * ranges_per_file, *order)
+        parts = sorted(map(unquote, store(ranges.sortWithinPartitions(*order), "sorted-ranges").inputFiles()))
+
+        def write(first: int) -> Segment:
+            scans = map(self.spark.read.schema(ranges.schema).parquet, parts[first : first + ranges_per_file])
+            path = f"{name}/load={uuid.uuid4().hex}"
+            stack(scans).coalesce(1).write.parquet(f"{self.root}/{path}/{season_folder}")
+            return Segment(path, seasonal=season_folder not in ("", f"season_name={NULL_PARTITION}"))
+
+        return run_together(self.spark, [partial(write, first) for first in range(0, len(parts), ranges_per_file)])
+
     def data_files(self, name: str) -> DataFrame:
         """List a table's files without opening them: `file`, `bytes`, `season_folder`, `segment` and `linked`."""
 
         def listed(segments: list[Segment], paths: list[str], segment: Column) -> DataFrame:
             scan = _live(self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True), segments)
-            season = F.regexp_extract("_file", "^season_name=[^/]*", 0)
+            season = F.regexp_extract("path", "/(season_name=[^/]*)/[^/]*$", 1)
             return scan.select("_file", "length", season, segment, F.lit(segments[0].linked))
 
         parts = [listed([link], [link.path], F.lit(link.path)) for link in self.segments[name] if link.linked]

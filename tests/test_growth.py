@@ -2,13 +2,15 @@
 
 from contextlib import contextmanager
 
+import pyarrow.parquet as pq
 import pytest
 
 from goalmouth.operators.lookups import join_few, pack_lookup
 from goalmouth.operators.sizes import LOOKUP_LIMIT_SETTING, TASK_ROWS_SETTING, short_scans
-from goalmouth.plans import repairs, repairs_sql, views
+from goalmouth.plans import compaction, recovery, repairs, repairs_sql, views
 from goalmouth.session import literal_table
 from goalmouth.sources.source import open_tables
+from goalmouth.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_same_rows, jobs_started, settings, values
 
 
@@ -81,3 +83,31 @@ def test_scans_are_short_only_within_the_block(spark):
 def test_corrections_do_not_shuffle_whole_shots(spark, data, shot_count, outgrown):
     with shuffling_at_most(spark, 40 * shot_count):
         assert_matches_sql(repairs.apply_delivery_corrections(spark, data), data, repairs_sql.CORRECTED_SHOTS)
+
+
+def in_loads(spark, data, root, loads):
+    shots = open_tables(spark, data).with_season("shots").where("season_name = '2023/24'")
+    empty = Warehouse.open(spark, root)
+    parts = [shots.where(f"match_id % {loads} = {part}").coalesce(1) for part in range(loads)]
+    return empty.with_segments({"shots": [empty.write_segment("shots", part) for part in parts]}).commit()
+
+
+def test_files_of_which_no_two_fit_together_are_not_rewritten(spark, data, tmp_path):
+    before = in_loads(spark, data, tmp_path, 3)
+    smallest_two = sorted(values(before.data_files("shots"), "bytes"))[:2]
+    assert compaction.compact(before, target_bytes=sum(smallest_two) - 1) is before
+
+
+def test_files_merged_from_many_ranges_are_in_order_and_in_their_season(spark, data, tmp_path, outgrown):
+    before = in_loads(spark, data, tmp_path, 4)
+    after = compaction.compact(before, target_bytes=sum(values(before.data_files("shots"), "bytes")) // 2 + 1)
+    files = [file for segment in after.segments["shots"] for file in (tmp_path / segment.path).glob("*/*.parquet")]
+    match_ids = [match_id for file in files for match_id in pq.ParquetFile(file).read()["match_id"].to_pylist()]
+    assert len(files) == 2 and match_ids == sorted(match_ids)
+    assert after.stores_season("shots") and after.read("shots", season="2023/24").count() == len(match_ids)
+
+
+def test_comparing_equal_tables_shuffles_only_checksums(spark, large_data):
+    tables = open_tables(spark, large_data)
+    with shuffling_at_most(spark, 10 * tables["shots"].count()):
+        assert recovery.count_changed_rows(tables, tables).isEmpty()
