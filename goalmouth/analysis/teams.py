@@ -22,6 +22,7 @@ from goalmouth.functions.football import points
 from goalmouth.operators.groups import has_large_group
 from goalmouth.operators.merge import first_per_key
 from goalmouth.operators.ranking import with_rank
+from goalmouth.operators.sizes import sorting_tasks
 from goalmouth.sources.source import Source, open_tables
 from goalmouth.sources.tables import Tables
 
@@ -156,9 +157,11 @@ def game_state_xg(spark: SparkSession, source: Source) -> DataFrame:
     direction = "IF(team_id = home_team_id, 1, -1)"
     earlier = "PARTITION BY match_id ORDER BY CAST(minute AS BIGINT) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     lead = f"{direction} * sum({direction} * goals) OVER ({earlier})"
+    tasks = max(sorting_tasks(tables["shots"]), spark.sparkContext.defaultParallelism)
     states = (
         totals(timed, "match_id", "team_id", "minute")
-        .join(tables.match_lookup("home_team_id", "away_team_id"), "match_id")
+        .repartition(tasks, "match_id")
+        .join(tables.match_lookup("home_team_id", "away_team_id").repartition(tasks, "match_id"), "match_id")
         .where("team_id IN (home_team_id, away_team_id)")
         .selectExpr("*", f"CASE sign({lead}) WHEN 1 THEN 'leading' WHEN -1 THEN 'trailing' ELSE 'level' END AS state")
     )

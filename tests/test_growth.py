@@ -1,17 +1,19 @@
 """What jobs shuffle and sort once their lookups are too large to be broadcast as they are."""
 
+import re
 from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
 
+from goalmouth.analysis import teams, teams_sql
 from goalmouth.operators.lookups import join_few, pack_lookup
 from goalmouth.operators.sizes import LOOKUP_LIMIT_SETTING, TASK_ROWS_SETTING, short_scans
 from goalmouth.plans import compaction, recovery, repairs, repairs_sql, views
 from goalmouth.session import literal_table
 from goalmouth.sources.source import open_tables
 from goalmouth.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, jobs_started, settings, values
+from tests.support import assert_matches_sql, assert_same_rows, jobs_started, physical_plan, settings, values
 
 
 @pytest.fixture
@@ -111,3 +113,13 @@ def test_comparing_equal_tables_shuffles_only_checksums(spark, large_data):
     tables = open_tables(spark, large_data)
     with shuffling_at_most(spark, 10 * tables["shots"].count()):
         assert recovery.count_changed_rows(tables, tables).isEmpty()
+
+
+def fewest_tasks_by_match(result):
+    return min(map(int, re.findall(r"hashpartitioning\(match_id#\w+, (\d+)\)", physical_plan(result))))
+
+
+def test_game_states_of_more_shots_get_more_tasks(spark, data, shot_count, outgrown):
+    result = teams.game_state_xg(spark, data)
+    assert_matches_sql(result, data, teams_sql.GAME_STATE_XG)
+    assert shot_count / fewest_tasks_by_match(result) <= 2000
