@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goalmouth.functions import named
 from goalmouth.operators.groups import map_whole_groups, split_by_group_size
+from goalmouth.operators.sizes import sorting_tasks
 from goalmouth.sources.source import Source, open_tables
 
 _RESULTS = "match_id bigint, p_home double, p_draw double, p_away double"
@@ -121,14 +122,16 @@ def match_outcome_probabilities(spark: SparkSession, source: Source) -> DataFram
     Every shot of the two teams is taken to score independently with the chance that its xG gives.
     """
     tables = open_tables(spark, source)
+    tasks = max(sorting_tasks(tables["shots"]), spark.sparkContext.defaultParallelism)
     shots = (
         tables["shots"]
-        .join(tables["league_matches"].where("home_team_id <> away_team_id"), "match_id")
+        .repartition(tasks, "match_id")
+        .join(tables["league_matches"].where("home_team_id <> away_team_id").repartition(tasks, "match_id"), "match_id")
         .where("team_id IN (home_team_id, away_team_id)")
         .select("match_id", *named(away="team_id = away_team_id", chance="least(greatest(double(xg_value), 0), 1)"))
     )
     small, large = split_by_group_size(shots, ["match_id"], census=tables["shots"].select("match_id"))
-    chances = map_whole_groups(small, ["match_id"], _solve_matches, _RESULTS, order=["away", "chance"])
+    chances = map_whole_groups(small, ["match_id"], _solve_matches, _RESULTS, order=["away", "chance"], tasks=tasks)
     if large is not None:
         # xG has four places, so counting equal shots leaves at most 10,001 rows per side.
         counted = large.groupBy("match_id", "away", "chance").count()

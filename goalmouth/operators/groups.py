@@ -53,12 +53,13 @@ def map_whole_groups(
     schema: str,
     order: Sequence[str] = (),
     spread: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Call `solve` on frames that each hold many whole groups, sorted by `keys` and `order`.
 
     Unlike `applyInPandas`, this lets one numpy call serve thousands of small groups. A task holds one
     Arrow batch and one group at a time, so pass only groups of a checked size. Spark sizes tasks by their
-    bytes; `spread` keeps all cores busy where few bytes mean much work.
+    bytes; `spread` keeps all cores busy where few bytes mean much work, and `tasks` sets their number.
     """
     keys = list(keys)
 
@@ -73,5 +74,7 @@ def map_whole_groups(
         if waiting:
             yield solve(pd.concat(waiting, ignore_index=True))
 
-    tasks = [2 * rows.sparkSession.sparkContext.defaultParallelism] if spread else []
-    return rows.repartition(*tasks, *keys).sortWithinPartitions(*keys, *order).mapInPandas(solve_batches, schema)
+    if spread and not tasks:
+        tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    grouped = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+    return grouped.sortWithinPartitions(*keys, *order).mapInPandas(solve_batches, schema)

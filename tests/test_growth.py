@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from goalmouth.analysis import teams, teams_sql
+from goalmouth.models import outcomes
 from goalmouth.operators.lookups import join_few, pack_lookup
 from goalmouth.operators.sizes import LOOKUP_LIMIT_SETTING, TASK_ROWS_SETTING, short_scans
 from goalmouth.plans import compaction, recovery, repairs, repairs_sql, views
@@ -123,3 +124,10 @@ def test_game_states_of_more_shots_get_more_tasks(spark, data, shot_count, outgr
     result = teams.game_state_xg(spark, data)
     assert_matches_sql(result, data, teams_sql.GAME_STATE_XG)
     assert shot_count / fewest_tasks_by_match(result) <= 2000
+
+
+def test_result_chances_of_more_shots_get_more_tasks(spark, data, shot_count, outgrown):
+    result = outcomes.match_outcome_probabilities(spark, data)
+    with settings(spark, {TASK_ROWS_SETTING: str(shot_count)}):
+        assert_same_rows(values(result), values(outcomes.match_outcome_probabilities(spark, data)))
+    assert shot_count / fewest_tasks_by_match(result) <= 2000
