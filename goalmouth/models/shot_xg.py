@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from goalmouth.functions import named
 from goalmouth.schema import XG
-from goalmouth.session import empty_table, materialize, scratch_folder
+from goalmouth.session import empty_table, materialize, scratch_folder, store
 from goalmouth.sources.commits import current_output, replacing
 from goalmouth.sources.files import Folder
 from goalmouth.sources.source import Source, open_tables
@@ -100,7 +100,7 @@ def learn_shot_xg(
         Folder(spark, run).create("features.json", json.dumps(settings))
 
     scored = score_shots(tables.of_season(latest).with_season("shots"), model_folder)
-    scored = materialize(scored.select("shot_id", "is_goal", "model_xg", "xg_value"))
+    scored = store(scored.select("shot_id", "is_goal", "model_xg", "xg_value"), "scored-shots")
     losses = named(shots="count(*)", model_log_loss=_log_loss("model_xg"), provider_log_loss=_log_loss("xg_value"))
     evaluation = {"season_name": latest, **scored.select(*losses).first().asDict()}
     Folder(spark, run).create("evaluation.json", json.dumps(evaluation))

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from goalmouth.analysis import teams, teams_sql
-from goalmouth.models import outcomes
+from goalmouth.models import outcomes, shot_xg
 from goalmouth.operators.lookups import join_few, pack_lookup
 from goalmouth.operators.sizes import LOOKUP_LIMIT_SETTING, TASK_ROWS_SETTING, short_scans
 from goalmouth.plans import compaction, recovery, repairs, repairs_sql, views
@@ -131,3 +131,9 @@ def test_result_chances_of_more_shots_get_more_tasks(spark, data, shot_count, ou
     with settings(spark, {TASK_ROWS_SETTING: str(shot_count)}):
         assert_same_rows(values(result), values(outcomes.match_outcome_probabilities(spark, data)))
     assert shot_count / fewest_tasks_by_match(result) <= 2000
+
+
+def test_the_shot_model_shuffles_only_counts_and_keeps_its_scores_as_parquet(spark, data, shot_count, outgrown):
+    with shuffling_at_most(spark, 40 * shot_count):
+        scored = shot_xg.learn_shot_xg(spark, data)
+    assert scored.inputFiles() and not scored.isEmpty()
