@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from goalmouth.functions import named
+from goalmouth.operators.lookups import bit_of
 from goalmouth.operators.merge import stack
 from goalmouth.schema import WAREHOUSE_TABLES, Table
 from goalmouth.session import literal_table, run_together
@@ -93,15 +94,19 @@ def _keys(tables: Tables, names: Iterable[str]) -> DataFrame:
 
 
 def _repeated_keys(tables: Tables) -> dict[str, int]:
-    """Count per table the rows that repeat an earlier row's primary key, and per `table.unique` its natural key."""
+    """Count per table the rows that repeat an earlier row's primary key, and per `table.unique` its natural key.
+
+    Up to 64 neighbouring primary keys share a group, in which each sets a bit of its own.
+    """
     natural = [
         tables[name].select(*named(owner=f"'{name}.unique'", natural_key=f"to_json(array({', '.join(table.unique)}))"))
         for name, table in WAREHOUSE_TABLES.items()
         if table.unique
     ]
     keys = stack([_keys(tables, WAREHOUSE_TABLES), *natural])
-    repeated = keys.groupBy(*keys.columns).count().where("count > 1")
-    return dict(repeated.groupBy("owner").agg(*named(repeats="sum(count - 1)")).collect())
+    groups = keys.groupBy("owner", "natural_key", *named(word="shiftright(key, 6)"))
+    repeated = groups.agg(*named(repeats=f"count(*) - coalesce(bit_count(bit_or({bit_of('key')})), 1)"))
+    return dict(repeated.where("repeats > 0").groupBy("owner").sum("repeats").collect())
 
 
 def _orphans(tables: Tables, parents: Tables) -> dict[str, int]:

@@ -95,6 +95,18 @@ def _merge_all(
     return draft, outcomes
 
 
+def _stored_rows_are_sound(warehouse: Warehouse, delivery_name: str) -> bool:
+    """Tell whether the stored rows keep the rules. The answer is saved for a later try on this version."""
+    if warehouse.checked or not any(warehouse.segments.values()):
+        return True
+    answers = CommitLog(warehouse.spark, f"{warehouse.root}/_progress/{delivery_name}/{warehouse.version}-rules")
+    saved, answer = answers.latest()
+    if not saved:
+        answer = {"holds": check_rules(warehouse.spark, warehouse).holds}
+        answers.publish(answer, after=0)
+    return answer["holds"]
+
+
 def load(
     warehouse: Warehouse, clean: Tables, delivery_name: str | None = None, after_step: AfterStep = lambda tables: None
 ) -> LoadResult:
@@ -104,13 +116,9 @@ def load(
     `delivery_name`, which must stand for exactly this delivery, it then skips the steps it had finished.
     `after_step` is told which tables were just merged.
     """
-    spark = warehouse.spark
-
-    def stored_rows_are_sound() -> bool:
-        return warehouse.checked or not any(warehouse.segments.values()) or check_rules(spark, warehouse).holds
-
-    merging = partial(_merge_all, warehouse, clean, delivery_name or uuid.uuid4().hex, after_step)
-    (draft, outcomes), sound = run_together(spark, [merging, stored_rows_are_sound])
+    spark, delivery_name = warehouse.spark, delivery_name or uuid.uuid4().hex
+    merging = partial(_merge_all, warehouse, clean, delivery_name, after_step)
+    (draft, outcomes), sound = run_together(spark, [merging, partial(_stored_rows_are_sound, warehouse, delivery_name)])
     # New rows have unseen keys and no key is removed, so rows that pass by themselves cannot fail now.
     checking = partial(check_rules, spark, draft.added_since(warehouse) if sound else draft, parents=draft)
     rules, row_counts = run_together(spark, [checking, partial(count_rows, draft)])
