@@ -17,7 +17,9 @@ from goalmouth.analysis.totals import (
 )
 from goalmouth.functions import named
 from goalmouth.functions.numbers import percent, ratio, rounded
+from goalmouth.operators.lookups import pack_lookup
 from goalmouth.operators.ranking import top_ranked, with_rank
+from goalmouth.operators.sizes import fits_broadcast
 from goalmouth.sources.source import Source, open_tables
 from goalmouth.sources.tables import Tables
 
@@ -112,7 +114,11 @@ def assist_partnerships(spark: SparkSession, source: Source, k: int = 3) -> Data
     tables = open_tables(spark, source)
     pairs = season_totals(tables, "team_id", "player_assisted", "player_id").where("player_assisted <> ''")
     shooters = tables["players"].select("player_id", "full_name")
-    best = top_ranked(pairs.join(shooters, "player_id"), ["team_id", "season_name"], ["xg"], k, "rank")
+    # Where the players' ids can be sent to every task but their names cannot, only the best pairs get a name.
+    if not fits_broadcast(shooters) and (known := pack_lookup(shooters.select("player_id"), "player_id")):
+        best = top_ranked(known.join(pairs), ["team_id", "season_name"], ["xg"], k, "rank").join(shooters, "player_id")
+    else:
+        best = top_ranked(pairs.join(shooters, "player_id"), ["team_id", "season_name"], ["xg"], k, "rank")
     pair = ("team_id", "season_name", "player_assisted", "player_id", "full_name")
     return best.select(*pair, "shots", "goals", *named(xg=EXACT_XG), "rank")
 

@@ -41,7 +41,7 @@ def season_subtotals(tables: Tables, *keys: str | Column) -> DataFrame:
 
     Single shots are never shuffled: where finding the season takes a shuffle, they are first summed per match.
     """
-    if tables.stores_season("shots") or tables.has_few_matches():
+    if tables.stores_season("shots") or tables.has_few_matches() or tables.packed_seasons():
         return as_totals(tables.with_season("shots"), *keys, "season_name")
     return tables.join_season(shot_totals(tables["shots"], *keys, "match_id")).drop("match_id")
 
