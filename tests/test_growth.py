@@ -12,7 +12,7 @@ from goalmouth.ingest.rules import check_rules
 from goalmouth.models import outcomes, shot_xg
 from goalmouth.operators.lookups import join_few, pack_lookup
 from goalmouth.operators.sizes import LOOKUP_LIMIT_SETTING, TASK_ROWS_SETTING, short_scans
-from goalmouth.plans import compaction, load, recovery, repairs, repairs_sql, views
+from goalmouth.plans import compaction, create, create_sql, load, recovery, repairs, repairs_sql, views
 from goalmouth.session import literal_table
 from goalmouth.sources.source import open_tables
 from goalmouth.sources.tables import Tables
@@ -177,3 +177,8 @@ def test_repeated_keys_are_told_from_their_neighbours(spark):
 def test_partnerships_are_shuffled_once_before_they_are_ranked(spark, data, shot_count, outgrown):
     with shuffling_at_most(spark, 30 * shot_count):
         assert_matches_sql(players.assist_partnerships(spark, data), data, players_sql.ASSIST_PARTNERSHIPS)
+
+
+def test_a_new_warehouse_shuffles_its_shots_once(spark, data, shot_count, outgrown):
+    with shuffling_at_most(spark, 110 * shot_count):
+        assert_matches_sql(create.create_warehouse(spark, data), data, create_sql.WAREHOUSE_CONTENTS)
