@@ -182,3 +182,9 @@ def test_partnerships_are_shuffled_once_before_they_are_ranked(spark, data, shot
 def test_a_new_warehouse_shuffles_its_shots_once(spark, data, shot_count, outgrown):
     with shuffling_at_most(spark, 110 * shot_count):
         assert_matches_sql(create.create_warehouse(spark, data), data, create_sql.WAREHOUSE_CONTENTS)
+
+
+def test_shot_zones_are_not_summed_per_match(spark, data, outgrown):
+    result = teams.shot_zone_map(spark, data)
+    assert_matches_sql(result, data, teams_sql.SHOT_ZONE_MAP)
+    assert not re.search(r"HashAggregate\(keys=\[[^]]*match_id", physical_plan(result))
