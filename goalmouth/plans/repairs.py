@@ -21,7 +21,7 @@ from goalmouth.functions.text import without_marker
 from goalmouth.operators.joins import join_grouped
 from goalmouth.operators.lookups import join_few
 from goalmouth.operators.merge import last_per_key, stack
-from goalmouth.operators.sizes import measured_lookup, short_scans
+from goalmouth.operators.sizes import short_scans
 from goalmouth.plans.load import working_copy
 from goalmouth.plans.views import follow_commit
 from goalmouth.schema import SHOTS, TEAM_MATCH_STATS, XG, Table
@@ -112,8 +112,8 @@ def _repeats(rows: DataFrame, table: Table) -> DataFrame:
     """
     keys, values = (f"struct({', '.join(columns)})" for columns in (_REPEAT_KEYS[table], table.columns[1:]))
     hashed = rows.selectExpr("*", f"{keys} AS _keys", f"xxhash64({keys}) AS _hash")
-    colliding = measured_lookup(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
-    suspects = materialize(hashed.join(colliding, "_hash", "left_semi"))
+    colliding = materialize(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
+    suspects = materialize(join_few(hashed, colliding, "_hash", "left_semi"))
     kept = suspects.groupBy("_keys").agg(*named(kept_id=f"min({table.key})", _kept=f"min_by({values}, {table.key})"))
     repeats = join_grouped(suspects, kept, ["_keys"]).where(f"{table.key} > kept_id")
     return materialize(repeats.selectExpr(*table.columns, "kept_id", f"{values} <> _kept AS conflicting"))
@@ -130,7 +130,8 @@ def remove_repeats(warehouse: Warehouse) -> Repair:
         return repeats, warehouse.without_rows(table.name, repeats)
 
     names = [table.name for table in _REPEAT_KEYS]
-    removed, segments = zip(*run_together(warehouse.spark, [partial(remove, table) for table in _REPEAT_KEYS]))
+    with short_scans(warehouse.spark):
+        removed, segments = zip(*run_together(warehouse.spark, [partial(remove, table) for table in _REPEAT_KEYS]))
     return _publish(warehouse, warehouse.with_segments(dict(zip(names, segments))), dict(zip(names, removed)))
 
 

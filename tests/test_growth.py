@@ -188,3 +188,8 @@ def test_shot_zones_are_not_summed_per_match(spark, data, outgrown):
     result = teams.shot_zone_map(spark, data)
     assert_matches_sql(result, data, teams_sql.SHOT_ZONE_MAP)
     assert not re.search(r"HashAggregate\(keys=\[[^]]*match_id", physical_plan(result))
+
+
+def test_removing_repeats_does_not_shuffle_whole_shots(spark, data, shot_count, outgrown):
+    with settings(spark, {LOOKUP_LIMIT_SETTING: "4000"}), shuffling_at_most(spark, 40 * shot_count):
+        assert_matches_sql(repairs.deduplicate_warehouse(spark, data), data, repairs_sql.REMOVED_REPEATS)
