@@ -1,4 +1,4 @@
-"""Joins on an integer key that leave a large table where it lies, though the other side is too large to broadcast."""
+"""Joins on an integer key that spare a large table a shuffle, though the other side is too large to broadcast."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from goalmouth.functions import named
 from goalmouth.operators.merge import stack
-from goalmouth.operators.sizes import BYTES_PER_HASHED_ROW, LOOKUP_BYTES, lookup_limit, may_broadcast
+from goalmouth.operators.sizes import BYTES_PER_HASHED_ROW, LOOKUP_BYTES, lookup_limit, may_broadcast, task_rows
 from goalmouth.session import materialize
 
 # A key sets one bit in each 64-bit word of its block of the Bloom filter.
@@ -49,6 +49,34 @@ def join_few(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> D
     return joined if how in ("inner", "left_semi") else stack([joined, rows.join(bloom, passes, "left_anti")])
 
 
+def join_in_ranges(rows: DataFrame, lookup: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Left join rows to a lookup of any size, and leave them in `tasks` ascending ranges of the key.
+
+    A join followed by a range partitioning would shuffle the rows twice. Here both sides go through the one range
+    shuffle and meet in a window. A key with more rows than a task should sort is cut into pieces, which each get
+    its partners; there is at most one such key to a task's worth of rows.
+    """
+    pieces = f"CAST(ceil(count(*) / {task_rows(rows.sparkSession)}) AS INT)"
+    large = materialize(rows.groupBy(*named(_large=key)).agg(*named(_pieces=pieces)).where("_pieces > 1"))
+
+    def with_pieces(side: DataFrame) -> DataFrame:
+        return side.join(large.hint("broadcast"), F.expr(f"{key} <=> _large"), "left").fillna({"_pieces": 1})
+
+    values = [column for column in lookup.columns if column != key]
+    piece = F.when(F.expr("_pieces > 1"), F.pmod(F.hash(*rows.columns), "_pieces")).otherwise(0)
+    own = with_pieces(rows).select(*rows.columns, piece.alias("_piece"))
+    partners = with_pieces(lookup.where(f"{key} IS NOT NULL")).select(
+        key, F.struct(*values).alias("_partner"), *named(_piece="explode(sequence(0, _pieces - 1))")
+    )
+    return (
+        stack([own, partners])
+        .repartitionByRange(tasks, key, "_piece")
+        .selectExpr("*", f"collect_list(_partner) OVER (PARTITION BY {key}, _piece) AS _partners")
+        .where("_partner IS NULL")
+        .select(*rows.columns, F.inline_outer("_partners"))
+    )
+
+
 @dataclass(frozen=True)
 class PackedLookup:
     """A lookup from many keys to few distinct `values`, held as one bitmap per value and range of keys."""
@@ -71,6 +99,10 @@ def pack_lookup(lookup: DataFrame, key: str) -> PackedLookup | None:
     spark, values = lookup.sparkSession, [column for column in lookup.columns if column != key]
     if not may_broadcast(spark):
         return None
+    row_bytes = BYTES_PER_HASHED_ROW + 8 * _RANGE_WORDS
+    ranges = F.approx_count_distinct(F.xxhash64(F.shiftright(key, _RANGE_BITS), *values))
+    if lookup.select(ranges).first()[0] * row_bytes > lookup_limit(spark):
+        return None
     place = f"shiftright({key}, 6) & {_RANGE_WORDS - 1}"
     words = ", ".join(f"bit_or(IF(({place}) = {word}, {bit_of(key)}, 0))" for word in range(_RANGE_WORDS))
     bitmaps = materialize(
@@ -80,7 +112,7 @@ def pack_lookup(lookup: DataFrame, key: str) -> PackedLookup | None:
     )
     label = f"CAST(struct({', '.join(['_range', *values])}) AS STRING)"
     size, repeats = bitmaps.selectExpr(
-        f"coalesce(sum(octet_length({label}) + {BYTES_PER_HASHED_ROW + 8 * _RANGE_WORDS}), 0)",
+        f"coalesce(sum(octet_length({label}) + {row_bytes}), 0)",
         "sum(aggregate(_words, _keys, (unseen, word) -> unseen - bit_count(word)))",
     ).first()
     return None if repeats or size > lookup_limit(spark) else PackedLookup(bitmaps.drop("_keys"), key, values)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goalmouth.functions import named
 from goalmouth.operators.merge import stack
+from goalmouth.operators.sizes import sorting_tasks
 from goalmouth.schema import WAREHOUSE_TABLES
 from goalmouth.session import run_together, scratch_folder
 from goalmouth.sources.source import Source, open_tables
@@ -19,7 +20,13 @@ XG_COLUMNS = {"league_matches": "home_xg", "shots": "xg_value", "team_match_stat
 
 def _filled(warehouse: Warehouse, tables: Tables) -> Warehouse:
     def write(name: str) -> list[Segment]:
+        needed = sorting_tasks(tables[name])
+        tasks = max(needed, warehouse.spark.sparkContext.defaultParallelism)
+        if name in ("shots", "team_match_stats") and tables.shuffles_for_season(name):
+            return [warehouse.write_segment(name, tables.in_match_ranges(name, tasks))]
         rows = tables.with_season(name, "left") if name in SEASONAL_TABLES else tables[name]
+        if needed > 1:
+            return [warehouse.write_segment(name, rows, files=tasks)]
         return [warehouse.write_segment(name, rows, bulk=True)]
 
     segments = run_together(warehouse.spark, [partial(write, name) for name in WAREHOUSE_TABLES])

@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalmouth.operators.lookups import PackedLookup, pack_lookup
+from goalmouth.operators.lookups import PackedLookup, join_in_ranges, pack_lookup
 from goalmouth.operators.sizes import fits_broadcast
 from goalmouth.schema import WAREHOUSE_TABLES, ddl
 
@@ -54,6 +54,15 @@ class Tables:
             return packed.join(rows, how)
         return rows.join(self.match_lookup(), "match_id", how)
 
+    def shuffles_for_season(self, name: str) -> bool:
+        """Tell whether shots or team figures must be shuffled to meet the season of their match."""
+        return not (self.stores_season(name) or self.has_few_matches() or self.packed_seasons())
+
+    def in_match_ranges(self, name: str, tasks: int) -> DataFrame:
+        """Read shots or team figures with their `season_name`, if any, in `tasks` ascending ranges of matches."""
+        rows = self[name].select(*WAREHOUSE_TABLES[name].columns)
+        return join_in_ranges(rows, self.match_lookup(), "match_id", tasks)
+
     def packed_seasons(self) -> PackedLookup | None:
         """Give the matches' season names as bitmaps, if only so they can be sent to every task. They are made once."""
         with self._packing:
@@ -106,6 +115,9 @@ class _OneSeason(Tables):
     def with_season(self, name: str, how: str = "inner") -> DataFrame:
         return self._whole.with_season(name, how).where(self._in_season)
 
+    def in_match_ranges(self, name: str, tasks: int) -> DataFrame:
+        return self._whole.in_match_ranges(name, tasks).where(self._in_season)
+
     def has_few_matches(self) -> bool:
         return self._whole.has_few_matches()
 

@@ -3,6 +3,7 @@
 import re
 from contextlib import contextmanager
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,9 +11,10 @@ from goalmouth.analysis import players, players_sql, teams, teams_sql
 from goalmouth.ingest.clean import clean_datasets
 from goalmouth.ingest.rules import check_rules
 from goalmouth.models import outcomes, shot_xg
-from goalmouth.operators.lookups import join_few, pack_lookup
+from goalmouth.operators.lookups import join_few, join_in_ranges, pack_lookup
 from goalmouth.operators.sizes import LOOKUP_LIMIT_SETTING, TASK_ROWS_SETTING, short_scans
 from goalmouth.plans import compaction, create, create_sql, load, recovery, repairs, repairs_sql, views
+from goalmouth.schema import WAREHOUSE_TABLES
 from goalmouth.session import literal_table
 from goalmouth.sources.source import open_tables
 from goalmouth.sources.tables import Tables
@@ -46,6 +48,18 @@ def shot_count(spark, data):
     return open_tables(spark, data)["shots"].count()
 
 
+@pytest.fixture(scope="module")
+def far_apart(data, tmp_path_factory):
+    """The stored sample tables, with match ids too far apart to be packed."""
+    folder = tmp_path_factory.mktemp("far-apart")
+    for name in WAREHOUSE_TABLES:
+        rows = pq.read_table(f"{data}/{name}.parquet")
+        if "match_id" in rows.column_names:
+            rows = rows.set_column(rows.column_names.index("match_id"), "match_id", pc.multiply(rows["match_id"], 1009))
+        pq.write_table(rows, folder / f"{name}.parquet", row_group_size=1000)
+    return str(folder)
+
+
 @contextmanager
 def shuffling_at_most(spark, limit):
     def shuffled_bytes():
@@ -81,6 +95,25 @@ def test_repeated_or_scattered_keys_are_not_packed(spark, outgrown, keys):
     assert pack_lookup(with_keys(spark, keys, "other"), "key") is None
 
 
+def test_scattered_keys_are_turned_down_before_their_bitmaps_are_made(spark, outgrown):
+    with shuffling_at_most(spark, 10_000):
+        assert pack_lookup(spark.range(0, 10**9, 10**4, 2), "id") is None
+
+
+def test_a_join_in_ranges_is_exact_for_null_repeated_and_large_keys(spark, outgrown):
+    keys = [*[None, 7] * 4500, 2**63 - 1, -(2**63), *range(-3000, 3000)]
+    rows = literal_table(spark, zip(keys, range(len(keys))), key="bigint", own="int")
+    lookup = with_keys(spark, [None, 7, 14, 2**63 - 1, *range(-3500, 3500, 7)], "other")
+    assert_same_rows(values(join_in_ranges(rows, lookup, "key", 8)), values(rows.join(lookup, "key", "left")))
+
+
+@pytest.mark.parametrize("key", ["7", "NULL"])
+def test_a_join_in_ranges_spreads_a_large_key(spark, outgrown, key):
+    rows = spark.range(20_000).selectExpr(f"CAST({key} AS BIGINT) AS key", "id")
+    joined = join_in_ranges(rows, with_keys(spark, [7], "other"), "key", 10)
+    assert max(values(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")) < 5000
+
+
 def test_publishing_many_matches_starts_no_job(spark, data, outgrown):
     before = jobs_started(spark)
     views.publish(spark, data)
@@ -184,6 +217,27 @@ def test_a_new_warehouse_shuffles_its_shots_once(spark, data, shot_count, outgro
         assert_matches_sql(create.create_warehouse(spark, data), data, create_sql.WAREHOUSE_CONTENTS)
 
 
+def test_a_new_warehouse_shuffles_its_shots_once_wherever_the_match_ids_lie(spark, far_apart, shot_count, outgrown):
+    with shuffling_at_most(spark, 110 * shot_count):
+        assert_matches_sql(create.create_warehouse(spark, far_apart), far_apart, create_sql.WAREHOUSE_CONTENTS)
+
+
+@pytest.mark.parametrize("tables", ["data", "far_apart"])
+def test_a_new_warehouse_is_sorted_in_short_ranges(spark, request, tables, tmp_path, outgrown):
+    folder = request.getfixturevalue(tables)
+    create.create_warehouse(spark, folder, str(tmp_path))
+    assert_matches_sql(Warehouse.open(spark, tmp_path)["shots"], folder, "FROM shots")
+    for season in tmp_path.glob("shots/*/season_name=*"):
+        files = [pq.ParquetFile(path).read()["match_id"].to_pylist() for path in sorted(season.glob("*.parquet"))]
+        match_ids = [match_id for file in files for match_id in file]
+        assert max(map(len, files)) <= 4000 and match_ids == sorted(match_ids)
+
+
+def test_a_warehouse_filled_in_ranges_keeps_rows_without_a_season(spark, unruly_data):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(create.create_warehouse(spark, unruly_data), unruly_data, create_sql.WAREHOUSE_CONTENTS)
+
+
 def test_shot_zones_are_not_summed_per_match(spark, data, outgrown):
     result = teams.shot_zone_map(spark, data)
     assert_matches_sql(result, data, teams_sql.SHOT_ZONE_MAP)
