@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 
 from goalmouth.functions import named
 from goalmouth.functions.numbers import ratio, rounded
+from goalmouth.operators.sizes import in_short_tasks
 from goalmouth.sources.tables import Tables
 
 SHOT_TOTALS = {"shots": "count(*)", "goals": "count_if(is_goal)", "xg": "sum(xg_value)"}
@@ -36,20 +37,30 @@ def as_totals(shots: DataFrame, *columns: str | Column) -> DataFrame:
     return shots.select(*columns, *named(shots="1", goals="CAST(is_goal AS INT)", xg="xg_value"))
 
 
+def _added_up(subtotals: DataFrame) -> DataFrame:
+    return add_up(subtotals, *(column for column in subtotals.columns if column not in ADDED_TOTALS))
+
+
+def _totals_by_way_of_matches(tables: Tables, *keys: str | Column) -> DataFrame:
+    per_match = shot_totals(tables["shots"], *keys, "match_id")
+    totals = _added_up(tables.join_season(per_match).drop("match_id"))
+    return in_short_tasks(totals, tables["shots"]) if tables.may_start_jobs else totals
+
+
 def season_subtotals(tables: Tables, *keys: str | Column) -> DataFrame:
     """Give the shots whose match and season exist as `keys`, `season_name` and totals that are still to be added up.
 
     Single shots are never shuffled: where finding the season takes a shuffle, they are first summed per match.
     """
-    if tables.stores_season("shots") or tables.has_few_matches() or tables.packed_seasons():
-        return as_totals(tables.with_season("shots"), *keys, "season_name")
-    return tables.join_season(shot_totals(tables["shots"], *keys, "match_id")).drop("match_id")
+    if tables.shuffles_for_season("shots"):
+        return _totals_by_way_of_matches(tables, *keys)
+    return as_totals(tables.with_season("shots"), *keys, "season_name")
 
 
 def season_totals(tables: Tables, *keys: str | Column) -> DataFrame:
     """Sum the shots whose match and season exist by the given shot columns and `season_name`."""
     subtotals = season_subtotals(tables, *keys)
-    return add_up(subtotals, *(column for column in subtotals.columns if column not in ADDED_TOTALS))
+    return subtotals if tables.shuffles_for_season("shots") else _added_up(subtotals)
 
 
 def with_team_name(rows: DataFrame, tables: Tables, team_id: str = "team_id", name: str = "team_name") -> DataFrame:

@@ -5,14 +5,20 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goalmouth.session import materialize
+from goalmouth.session import materialize, store
 
 _BYTES_WORTH_A_TASK = 100_000
 _STORED_BYTES_PER_ROW = 24
 _SCAN_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+_SHUFFLE_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
+
+# Threads share a session's settings, so one must restore them before the next changes them.
+_RESIZING = Lock()
 
 BYTES_PER_HASHED_ROW = 48
 LOOKUP_BYTES = f"coalesce(sum(octet_length(CAST(struct(*) AS STRING)) + {BYTES_PER_HASHED_ROW}), 0)"
@@ -67,6 +73,19 @@ def sorting_tasks(rows: DataFrame) -> int:
     return max(math.ceil(rows.count() / task_rows(rows.sparkSession)), 1)
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def short_scans(spark: SparkSession) -> Iterator[None]:
     """For the length of a block, give the session's scan tasks no more of a table than they can sort in memory."""
@@ -74,12 +93,26 @@ def short_scans(spark: SparkSession) -> Iterator[None]:
     if spark._jconf.filesMaxPartitionBytes() <= wanted:
         yield
         return
-    before = spark.conf.get(_SCAN_BYTES_SETTING)
-    spark.conf.set(_SCAN_BYTES_SETTING, str(wanted))
-    try:
+    with _setting(spark, _SCAN_BYTES_SETTING, wanted):
         yield
-    finally:
-        spark.conf.set(_SCAN_BYTES_SETTING, before)
+
+
+def in_short_tasks(result: DataFrame, table: DataFrame) -> DataFrame:
+    """Compute a summary of a large table now and store it, with more tasks for more rows instead of larger ones.
+
+    This is for sums that pass through nearly as many groups as the table has rows, all of which a task holds in
+    memory. Only the session's settings size the tasks of a sum. The summary of a small table stays lazy.
+    """
+    spark, tasks = table.sparkSession, sorting_tasks(table)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return result
+    with (
+        _RESIZING,
+        short_scans(spark),
+        _setting(spark, _SHUFFLE_BYTES_SETTING, task_rows(spark) * _STORED_BYTES_PER_ROW),
+        _setting(spark, _SHUFFLE_TASKS_SETTING, max(tasks, int(spark.conf.get(_SHUFFLE_TASKS_SETTING)))),
+    ):
+        return store(result, "summary")
 
 
 def spread_if_compact(table: DataFrame, key: str) -> DataFrame:

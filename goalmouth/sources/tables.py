@@ -28,6 +28,7 @@ class Tables:
         self._packing = Lock()
         self._may_pack = True
         self._packed: PackedLookup | None = None
+        self.may_start_jobs = True
 
     def __getitem__(self, name: str) -> DataFrame:
         with self._locks.setdefault(name, Lock()):
@@ -73,7 +74,7 @@ class Tables:
     def unpacked(self) -> Self:
         """Return the same tables for plans that must be made without starting a job."""
         tables = copy(self)
-        tables._packed, tables._may_pack = None, False
+        tables._packed, tables._may_pack, tables.may_start_jobs = None, False, False
         return tables
 
     def has_few_matches(self) -> bool:

@@ -244,6 +244,30 @@ def test_shot_zones_are_not_summed_per_match(spark, data, outgrown):
     assert not re.search(r"HashAggregate\(keys=\[[^]]*match_id", physical_plan(result))
 
 
+def most_rows_shuffled_to_a_task(spark, first_job):
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, jobs_started(spark)))
+    stages = [context.statusStore().taskList(stage, 0, 1000) for job in jobs for stage in job.stageIds]
+    metrics = [tasks.apply(place).taskMetrics().get() for tasks in stages for place in range(tasks.size())]
+    return max(task.shuffleReadMetrics().recordsRead() for task in metrics)
+
+
+def test_shot_zones_of_more_shots_get_more_tasks_wherever_the_match_ids_lie(spark, far_apart, shot_count, outgrown):
+    # Spark's least task size is more than all the sample's shots, so it is lowered with the other limits.
+    with settings(spark, {TASK_ROWS_SETTING: "500", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        before, first_job = spark.conf.getAll, jobs_started(spark)
+        assert_matches_sql(teams.shot_zone_map(spark, far_apart), far_apart, teams_sql.SHOT_ZONE_MAP)
+        assert spark.conf.getAll == before
+    assert most_rows_shuffled_to_a_task(spark, first_job) <= shot_count / 20
+
+
+def test_season_totals_summed_in_short_tasks_are_exact_on_unruly_tables(spark, unruly_data, outgrown):
+    with settings(spark, {TASK_ROWS_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(teams.shot_zone_map(spark, unruly_data), unruly_data, teams_sql.SHOT_ZONE_MAP)
+        assert_matches_sql(players.player_finishing(spark, unruly_data), unruly_data, players_sql.PLAYER_FINISHING)
+
+
 def test_removing_repeats_does_not_shuffle_whole_shots(spark, data, shot_count, outgrown):
     with settings(spark, {LOOKUP_LIMIT_SETTING: "4000"}), shuffling_at_most(spark, 40 * shot_count):
         assert_matches_sql(repairs.deduplicate_warehouse(spark, data), data, repairs_sql.REMOVED_REPEATS)
