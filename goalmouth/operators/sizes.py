@@ -65,12 +65,13 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
-def sorting_tasks(rows: DataFrame) -> int:
-    """Count rows, and return how many tasks can sort them in memory.
+def sorting_tasks(rows: DataFrame, count: int | None = None) -> int:
+    """Count rows, unless their `count` is known, and return how many tasks can sort them in memory.
 
     Spark sizes tasks by compressed bytes, of which a sort holds ten to twenty times as many.
     """
-    return max(math.ceil(rows.count() / task_rows(rows.sparkSession)), 1)
+    count = rows.count() if count is None else count
+    return max(math.ceil(count / task_rows(rows.sparkSession)), 1)
 
 
 @contextmanager

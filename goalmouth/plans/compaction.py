@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalmouth.functions import named
@@ -21,10 +21,12 @@ class RowsChanged(RuntimeError):
     """Merged files do not hold the rows of those they were to replace."""
 
 
-def _checksum(rows: DataFrame, name: str) -> Row:
+def _checksum(rows: DataFrame, name: str) -> tuple[int, int]:
+    """Return the number of rows and the sum of their hashes. Those of a table's parts add up to the table's."""
     # The hash passes over nulls, so it is told where they are.
     cells = ", ".join(f"{column}, {column} IS NULL" for column in WAREHOUSE_TABLES[name].columns)
-    return rows.selectExpr("count(*)", f"sum(CAST(xxhash64({cells}) AS DECIMAL(28, 0)))").first()
+    count, hashes = rows.selectExpr("count(*)", f"sum(CAST(xxhash64({cells}) AS DECIMAL(28, 0)))").first()
+    return count, int(hashes or 0)
 
 
 def _merge_small_files(warehouse: Warehouse, name: str, target_bytes: int) -> list[Segment]:
@@ -37,16 +39,23 @@ def _merge_small_files(warehouse: Warehouse, name: str, target_bytes: int) -> li
         )
     )
     plan = seasons.where(f"get(sizes, 0) + get(sizes, 1) <= {target_bytes:d}").drop("sizes").collect()
+    if not plan:
+        return warehouse.segments[name]
 
-    def merge(season_folder: str, files: list[str], needed: int) -> list[Segment]:
+    def merge(season_folder: str, files: list[str], needed: int) -> tuple[list[Segment], int, int]:
         rows = warehouse.read_files(name, files)
-        merged = warehouse.write_merged(name, rows, needed, season_folder)
-        if _checksum(warehouse.with_segments({name: merged})[name], name) != _checksum(rows, name):
-            raise RowsChanged(f"{[segment.path for segment in merged]} differ from the files they merge")
-        return merged
-
-    written = run_together(warehouse.spark, [partial(merge, *season) for season in plan])
-    return [*warehouse.without_files(name, [file for season in plan for file in season.files]), *chain(*written)]
+        count, hashes = _checksum(rows, name)
+        return warehouse.write_merged(name, rows, needed, season_folder, count), count, hashes
+
+    written, counts, hashes = zip(*run_together(warehouse.spark, [partial(merge, *season) for season in plan]))
+    merged = list(chain(*written))
+    if _checksum(warehouse.with_segments({name: merged})[name], name) != (sum(counts), sum(hashes)):
+        raise RowsChanged(f"{[segment.path for segment in merged]} differ from the files they merge")
+    segments = [*warehouse.without_files(name, [file for season in plan for file in season.files]), *merged]
+    if all(season.needed == 1 for season in plan):
+        return segments
+    # Rows take less room once merged, so that a season's new files may fit into still fewer.
+    return _merge_small_files(warehouse.with_segments({name: segments}), name, target_bytes)
 
 
 def compact(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> Warehouse:
@@ -58,14 +67,6 @@ def compact(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> Ware
     """
     if not warehouse.version:
         raise FileNotFoundError(f"no warehouse at {warehouse.root}")
-
-    def settle(name: str) -> list[Segment]:
-        # Rows take less room once merged, so that the new files may fit into still fewer.
-        draft = warehouse
-        while (segments := _merge_small_files(draft, name, target_bytes)) != draft.segments[name]:
-            draft = draft.with_segments({name: segments})
-        return segments
-
-    settled = run_together(warehouse.spark, [partial(settle, name) for name in WAREHOUSE_TABLES])
-    draft = warehouse.with_segments(dict(zip(WAREHOUSE_TABLES, settled)))
+    merges = [partial(_merge_small_files, warehouse, name, target_bytes) for name in WAREHOUSE_TABLES]
+    draft = warehouse.with_segments(dict(zip(WAREHOUSE_TABLES, run_together(warehouse.spark, merges))))
     return warehouse if draft.segments == warehouse.segments else follow_commit(draft.commit(warehouse.checked))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,28 +23,43 @@ class _Stopped(Exception):
     """Ends a load midway, as a lost application would."""
 
 
-def count_changed_rows(before: Tables, after: Tables) -> DataFrame:
-    """Count as `rows_changed` the rows added, removed or altered, for each table that has any.
-
-    The rows' 64-bit fingerprints are first summed in buckets of keys. Only where those sums differ are keys and
-    fingerprints shuffled.
-    """
-
-    def fingerprints(tables: Tables, name: str, side: str) -> DataFrame:
+def _fingerprints(before: Tables, after: Tables, summed: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    def side(tables: Tables, name: str, label: str, values: Mapping[str, str]) -> DataFrame:
         table = WAREHOUSE_TABLES[name]
         # The hash passes over nulls, so it is told where they are.
         cells = ", ".join(f"{column}, {column} IS NULL" for column in table.columns)
-        return tables[name].selectExpr(f"'{name}' AS table_name", f"{table.key} AS key", f"xxhash64({cells}) AS {side}")
+        columns = {"table_name": f"'{name}'", "key": table.key, label: f"xxhash64({cells})"}
+        return tables[name].select(*named(**columns, **values))
+
+    old = [side(before, name, "old", {}) for name in WAREHOUSE_TABLES]
+    new = [side(after, name, "new", summed.get(name, {})) for name in WAREHOUSE_TABLES]
+    return stack(old + new).selectExpr("*", f"pmod(xxhash64(key), {_CHECKSUMS_PER_TABLE}) AS bucket")
+
+
+def compare_buckets(before: Tables, after: Tables, **summed: Mapping[str, str]) -> DataFrame:
+    """Sum the rows' 64-bit fingerprints by `table_name` and `bucket` of keys, and tell whether that sum `differs`.
 
-    sides = [(before, "old"), (after, "new")]
-    rows = stack(fingerprints(tables, name, side) for tables, side in sides for name in WAREHOUSE_TABLES)
-    rows = rows.selectExpr("*", f"pmod(xxhash64(key), {_CHECKSUMS_PER_TABLE}) AS bucket")
+    The same scan gives each bucket's `row_count` afterwards, and the sums of any expressions that are named by
+    table, as in `shots={"xg": "xg_value"}`.
+    """
     # The halves of the fingerprints are summed apart, so that no sum overflows.
     checksums = ("count({})", "sum(shiftright({}, 32))", "sum({} & 4294967295)")
     differs = " OR ".join(f"{checksum.format('old')} <> {checksum.format('new')}" for checksum in checksums)
-    suspect = rows.groupBy("table_name", "bucket").agg(*named(differs=differs)).where("differs")
+    sums = {column: f"sum({column})" for values in summed.values() for column in values}
+    buckets = _fingerprints(before, after, summed).groupBy("table_name", "bucket")
+    return buckets.agg(*named(differs=differs, row_count="count(new)", **sums))
+
+
+def count_changed_rows(before: Tables, after: Tables, buckets: DataFrame | None = None) -> DataFrame:
+    """Count as `rows_changed` the rows added, removed or altered, for each table that has any.
+
+    Keys and fingerprints are shuffled only where `compare_buckets` finds a difference. Pass its result as
+    `buckets` if it has been computed already.
+    """
+    buckets = compare_buckets(before, after) if buckets is None else buckets
     return (
-        rows.join(suspect.hint("broadcast"), ["table_name", "bucket"], "left_semi")
+        _fingerprints(before, after, {})
+        .join(buckets.where("differs").hint("broadcast"), ["table_name", "bucket"], "left_semi")
         .groupBy("table_name", "key")
         .agg(*named(changed="count(old) <> count(new) OR max(old) <> max(new)"))
         .where("changed")

@@ -158,12 +158,12 @@ class Warehouse(Tables):
         all_placed = seasonal and not Folder(self.spark, self.root).exists(f"{path}/season_name={NULL_PARTITION}")
         return Segment(path, seasonal=all_placed)
 
-    def write_merged(self, name: str, rows: DataFrame, files: int, season_folder: str) -> list[Segment]:
-        """Write the rows of one `season_folder` anew, in sorted `files` that cover separate ranges.
+    def write_merged(self, name: str, rows: DataFrame, files: int, season_folder: str, count: int) -> list[Segment]:
+        """Write the `count` rows of one `season_folder` anew, in sorted `files` that cover separate ranges.
 
         Where a file has more rows than a task sorts in memory, shorter ranges are sorted, stored and strung together.
         """
-        ranges_per_file = math.ceil(sorting_tasks(rows) / files)
+        ranges_per_file = math.ceil(sorting_tasks(rows, count) / files)
         if ranges_per_file == 1:
             return [self.write_segment(name, rows, files=files)]
         order = [column for column in _FILE_ORDER[name] if column in WAREHOUSE_TABLES[name].columns]

@@ -169,6 +169,15 @@ def jobs_started(spark):
     return spark._jsc.sc().dagScheduler().numTotalJobs()
 
 
+def rows_read_since(spark, first_job):
+    """Count the rows that the jobs from `first_job` on have read from files."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, jobs_started(spark)))
+    stages = {stage for job in jobs if job for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def rows_scanned(frame):
     """Run a query, and count the rows that its Parquet scans produced."""
     frame.collect()

@@ -24,6 +24,7 @@ from tests.support import (
     assert_same_rows,
     jobs_started,
     physical_plan,
+    rows_read_since,
     settings,
     small_delivery,
     table,
@@ -155,6 +156,13 @@ def test_files_merged_from_many_ranges_are_in_order_and_in_their_season(spark, d
     assert after.stores_season("shots") and after.read("shots", season="2023/24").count() == len(match_ids)
 
 
+def test_compaction_reads_rows_only_to_merge_them_and_to_check_both_sides(spark, data, tmp_path):
+    before = in_loads(spark, data, tmp_path, 3)
+    count, first_job = before["shots"].count(), jobs_started(spark)
+    assert compaction.compact(before).data_files("shots").count() == 1
+    assert 3 * count <= rows_read_since(spark, first_job) < 4 * count
+
+
 def test_comparing_equal_tables_shuffles_only_checksums(spark, large_data):
     tables = open_tables(spark, large_data)
     with shuffling_at_most(spark, 10 * tables["shots"].count()):

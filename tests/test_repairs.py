@@ -95,6 +95,27 @@ def test_compaction_between_loads_and_refreshes(spark, tmp_path, monkeypatch):
     assert values(totals.read(), "total_shots", "new_shots") == [(3, 0)]
 
 
+def test_compaction_keeps_null_and_repeated_keys_and_merges_empty_files(spark, tmp_path):
+    empty = Warehouse.open(spark, tmp_path)
+    shots = table(spark, "shots", {"shot_id": 1}, {"shot_id": 1, "result": "a"}, {"result": "b"}, {})
+    parts = {"shots": shots.selectExpr("*", "result AS season_name"), "teams": table(spark, "teams")}
+    segments = {name: [empty.write_segment(name, rows) for _ in range(2)] for name, rows in parts.items()}
+    after = compaction.compact(empty.with_segments(segments).commit())
+    assert_same_rows(values(after["shots"]), 2 * values(shots))
+    assert [after.data_files(name).count() for name in parts] == [3, 1] and after["teams"].isEmpty()
+
+
+def test_one_comparison_gives_both_the_changed_rows_and_sums_of_the_later_state(spark):
+    def state(*shots):
+        rows = [{"shot_id": key, "minute": minute} for key, minute in shots]
+        return {name: table(spark, name, *(rows if name == "shots" else ())) for name in WAREHOUSE_TABLES}
+
+    before, after = state((1, 5), (2, 6), (3, 7), (None, 8)), state((1, 5), (1, 5), (2, None), (None, 8), (4, 1))
+    buckets = recovery.compare_buckets(before, after, shots={"minutes": "minute"})
+    assert values(buckets.groupBy("table_name").sum("row_count", "minutes")) == [("shots", 5, 19)]
+    assert values(recovery.count_changed_rows(before, after, buckets)) == [("shots", 4)]
+
+
 def test_a_warehouse_without_rows_has_nothing_to_compact(spark, tmp_path):
     empty = stored(spark, tmp_path)
     assert compaction.compact(empty) is empty and empty.data_files("shots").isEmpty()
