@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalmouth.functions import named
 from goalmouth.operators.merge import stack
-from goalmouth.operators.sizes import BYTES_PER_HASHED_ROW, LOOKUP_BYTES, lookup_limit, may_broadcast, task_rows
+from goalmouth.operators.sizes import (
+    BYTES_PER_HASHED_ROW,
+    LOOKUP_BYTES,
+    estimated_rows,
+    lookup_limit,
+    may_broadcast,
+    task_rows,
+)
 from goalmouth.session import materialize
 
 # A key sets one bit in each 64-bit word of its block of the Bloom filter.
@@ -26,6 +34,18 @@ def bit_of(number: str) -> str:
     return f"shiftleft(1L, CAST({number} & 63 AS INT))"
 
 
+def _filter_blocks(spark: SparkSession, keys: int) -> int:
+    most = lookup_limit(spark) // (BYTES_PER_HASHED_ROW + 8 * _FILTER_WORDS)
+    return max(min(keys // _KEYS_PER_FILTER_BLOCK, most), 1)
+
+
+def shuffled_share(rows: DataFrame, few: DataFrame) -> float:
+    """Guess from two stored tables' sizes what share of `rows` would pass the Bloom filter of `join_few`."""
+    keys = estimated_rows(few)
+    bits_set = 1 - math.exp(-keys / _filter_blocks(rows.sparkSession, keys) / 64)
+    return min(keys / estimated_rows(rows) + bits_set**_FILTER_WORDS, 1)
+
+
 def join_few(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to a table that has partners for few of them. `how` is inner, left, left_semi or left_anti.
 
@@ -33,12 +53,11 @@ def join_few(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> D
     pass are shuffled for the exact join. The filter keeps to that limit too, by letting more rows pass.
     `few` is read several times, so it should be stored or materialized.
     """
-    limit = lookup_limit(rows.sparkSession)
     count, size = few.selectExpr("count(*)", LOOKUP_BYTES).first()
-    if size <= limit:
+    if size <= lookup_limit(rows.sparkSession):
         return rows.join(few.hint("broadcast"), key, how)
 
-    blocks = max(min(count // _KEYS_PER_FILTER_BLOCK, limit // (BYTES_PER_HASHED_ROW + 8 * _FILTER_WORDS)), 1)
+    blocks = _filter_blocks(rows.sparkSession, count)
     hashed = f"xxhash64(CAST({key} AS BIGINT))"
     block = f"pmod(shiftright({hashed}, {6 * _FILTER_WORDS}), {blocks})"
     bits = {f"_word_{place}": bit_of(f"shiftright({hashed}, {6 * place})") for place in range(_FILTER_WORDS)}

@@ -35,6 +35,11 @@ def stored_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def estimated_rows(table: DataFrame) -> int:
+    """Guess a stored table's rows from its size, without reading it."""
+    return stored_bytes(table) // _STORED_BYTES_PER_ROW + 1
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether a table's files are within the session's broadcast threshold."""
     return stored_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

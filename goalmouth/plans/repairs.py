@@ -19,7 +19,7 @@ from goalmouth.functions.football import IS_GOAL, IS_OWN_GOAL
 from goalmouth.functions.numbers import four_places
 from goalmouth.functions.text import without_marker
 from goalmouth.operators.joins import join_grouped
-from goalmouth.operators.lookups import join_few
+from goalmouth.operators.lookups import join_few, shuffled_share
 from goalmouth.operators.merge import last_per_key, stack
 from goalmouth.operators.sizes import short_scans
 from goalmouth.plans.load import working_copy
@@ -52,9 +52,10 @@ def _publish(before: Warehouse, draft: Warehouse, set_aside: Mapping[str, DataFr
 
 
 def _revisions(raw_shots: DataFrame, shots: DataFrame) -> DataFrame:
-    """Give the stored shots whose latest delivered row differs, with that row as `revised`.
+    """Give the stored shots whose latest delivered row `differs`, with that row as `revised`.
 
-    Only the compared columns of all shots are shuffled. The shots that differ are then fetched whole.
+    If an id is stored more than once, its copies that do not differ come along. One scan finds the delivered shots
+    and compares them. Where that would shuffle too many whole shots, the compared columns first narrow the delivery.
     """
     fault = f"""CASE WHEN {IS_OWN_GOAL} THEN NULL
         WHEN nanvl(xg, NULL) IS NULL THEN 'missing_xg'
@@ -72,8 +73,15 @@ def _revisions(raw_shots: DataFrame, shots: DataFrame) -> DataFrame:
     same = "double(xg_value) <=> revised.xg AND result <=> revised.result AND minute <=> revised.minute"
     latest = last_per_key(delivered, ["shot_id"], ["row_no"])
     compared = shots.selectExpr("shot_id AS stored_id", "xg_value", "result", "minute")
-    differing = materialize(latest.join(compared, F.expr(f"shot_id = stored_id AND NOT ({same})"), "left_semi"))
-    return join_few(shots, differing, "shot_id").where(f"NOT ({same})")
+    if shuffled_share(shots, raw_shots) > len(compared.columns) / len(shots.columns):
+        latest = latest.join(compared, F.expr(f"shot_id = stored_id AND NOT ({same})"), "left_semi")
+    return (
+        join_few(shots, materialize(latest), "shot_id")
+        .selectExpr("*", f"NOT ({same}) AS differs")
+        .selectExpr("*", "bool_or(differs) OVER (PARTITION BY shot_id) AS _any_differs")
+        .where("_any_differs")
+        .drop("_any_differs")
+    )
 
 
 def correct_shots(warehouse: Warehouse, raw_shots: DataFrame) -> Repair:
@@ -82,12 +90,13 @@ def correct_shots(warehouse: Warehouse, raw_shots: DataFrame) -> Repair:
     A revision whose xG or result could not be stored changes nothing. Set aside are the `earlier` values of
     every updated or removed shot, and the `rejected` revisions with their reason.
     """
-    revisions = materialize(_revisions(raw_shots, warehouse["shots"]))
+    found = materialize(_revisions(raw_shots, warehouse.with_file("shots")))
+    revisions = found.where("differs")
     accepted = revisions.where("revised.fault IS NULL")
     values = {name: F.col(f"revised.{name}") for name in ("result", "minute", "is_goal")}
     updated = accepted.where("NOT revised.removes").withColumns(values | {"xg_value": F.col("revised.xg").cast(XG)})
     with short_scans(warehouse.spark):
-        segments = warehouse.without_rows("shots", accepted)
+        segments = warehouse.without_rows("shots", found.where("revised.fault IS NULL"))
     if not updated.isEmpty():
         segments.append(warehouse.write_segment("shots", updated))
     earlier = accepted.selectExpr(*SHOTS.columns, "IF(revised.removes, 'removed', 'updated') AS action")

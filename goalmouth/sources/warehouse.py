@@ -197,6 +197,10 @@ class Warehouse(Tables):
         """Read some of a table's files. Rows keep the `season_name` they are stored under, unless some are linked."""
         return self._scan(name, located=True).where(F.col("_file").isin(list(files))).drop("_file")
 
+    def with_file(self, name: str) -> DataFrame:
+        """Read a table's rows with the `_file` that holds each."""
+        return self._scan(name, located=True).select(*WAREHOUSE_TABLES[name].columns, "_file")
+
     def without_files(self, name: str, files: Collection[str]) -> list[Segment]:
         """Return a table's segments with some files dropped. A segment that has none left goes too."""
         if not files:
@@ -209,11 +213,14 @@ class Warehouse(Tables):
         return [replace(segment, dropped=(*segment.dropped, *remaining[segment.path])) for segment in kept]
 
     def without_rows(self, name: str, unwanted: DataFrame) -> list[Segment]:
-        """Return a table's segments less the rows with a key in `unwanted`, rewriting only the files that hold one."""
+        """Return a table's segments less the rows with a key in `unwanted`, rewriting only the files that hold one.
+
+        The table is searched for those files, unless `unwanted` has the `_file` of every row with such a key.
+        """
         key = WAREHOUSE_TABLES[name].key
         keys = unwanted.select(key)
-        holders = join_few(self._scan(name, located=True), keys, key, "left_semi").select("_file").distinct()
-        files = [file for (file,) in holders.collect()]
+        located = unwanted if "_file" in unwanted.columns else join_few(self.with_file(name), keys, key, "left_semi")
+        files = [file for (file,) in located.select("_file").distinct().collect()]
         if not files:
             return list(self.segments[name])
         others = join_few(self.read_files(name, files), keys, key, "left_anti")

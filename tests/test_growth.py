@@ -73,6 +73,15 @@ def shuffling_at_most(spark, limit):
     assert 0 < shuffled_bytes() - before <= limit
 
 
+@contextmanager
+def lookups_limited(spark, size):
+    spark.conf.set(LOOKUP_LIMIT_SETTING, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.unset(LOOKUP_LIMIT_SETTING)
+
+
 def with_keys(spark, keys, value):
     return literal_table(spark, [(key, "abc"[(key or 0) % 3]) for key in keys], key="bigint", **{value: "string"})
 
@@ -134,6 +143,23 @@ def test_corrections_do_not_shuffle_whole_shots(spark, data, shot_count, outgrow
         assert_matches_sql(repairs.apply_delivery_corrections(spark, data), data, repairs_sql.CORRECTED_SHOTS)
 
 
+def test_corrections_read_the_shots_once_to_compare_and_once_to_rewrite(spark, data, shot_count):
+    stored, delivered = load.working_copy(spark, data), open_tables(spark, data)["raw_shots"]
+    # The delivery exceeds this limit, and its revisions do not.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), lookups_limited(spark, 200_000):
+        first_job = jobs_started(spark)
+        repairs.correct_shots(stored, delivered)
+        assert shot_count < rows_read_since(spark, first_job) < 3 * shot_count
+        assert_matches_sql(repairs.apply_delivery_corrections(spark, data), data, repairs_sql.CORRECTED_SHOTS)
+
+
+def test_a_delivery_of_all_shots_does_not_shuffle_them_whole(spark, data, shot_count):
+    stored = load.working_copy(spark, data)
+    delivered = stored["shots"].selectExpr("*", "shot_id AS id", "shot_id AS row_no", "double(xg_value) AS xg")
+    with lookups_limited(spark, 1_000_000), shuffling_at_most(spark, 70 * shot_count):
+        repairs.correct_shots(stored, delivered)
+
+
 def in_loads(spark, data, root, loads):
     shots = open_tables(spark, data).with_season("shots").where("season_name = '2023/24'")
     empty = Warehouse.open(spark, root)

@@ -49,6 +49,25 @@ def test_each_kind_of_revision(spark, tmp_path):
     assert dict(values(set_aside["rejected"], "shot_id", "reason")) == reasons
 
 
+@pytest.mark.parametrize("bystanders", [0, 5000], ids=["large delivery", "small delivery"])
+def test_a_revision_replaces_all_copies_of_its_id_and_no_shot_without_one(spark, tmp_path, bystanders):
+    def shots(*rows):
+        known = [{"shot_id": key, "minute": minute, "xg_value": Decimal("0.5")} for key, minute in rows]
+        return empty.write_segment("shots", table(spark, "shots", *known).coalesce(1))
+
+    empty, others = Warehouse.open(spark, tmp_path), [(None, 1), *((key, 1) for key in range(10, 10 + bystanders))]
+    segments = [shots((1, 1), (2, 1), (2, 2), (3, 1), *others), shots((1, 9)), shots((3, 9), (4, 9))]
+    revised = [(None, 0.5), (1, 0.5), (2, 0.5), (3, 2.0), (4, 0.5), (5, 0.5)]
+    raw = [{"row_no": number, "id": key, "xg": xg, "minute": 9} for number, (key, xg) in enumerate(revised)]
+    before = empty.with_segments({"shots": segments}).commit()
+    after, set_aside = repairs.correct_shots(before, table(spark, "raw_shots", *raw))
+
+    expected = [(1, 9), (2, 9), (2, 9), (3, 1), (3, 9), (4, 9), *others]
+    assert_same_rows(values(after["shots"], "shot_id", "minute"), expected)
+    assert sorted(values(set_aside["earlier"], "shot_id", "minute")) == [(1, 1), (2, 1), (2, 2)]
+    assert values(set_aside["rejected"], "shot_id") == [3, 3] and segments[2] in after.segments["shots"]
+
+
 def test_removed_repeats_agree_with_sql_and_a_second_run_finds_none(spark, any_data, tmp_path):
     create.create_warehouse(spark, any_data, str(tmp_path))
     removed = repairs.deduplicate_warehouse(spark, any_data, str(tmp_path))
