publish_views: find a shot's season without shuffling it

Symptom: SQL over the views shuffled about four times the size of its input.
Evidence: With 5.5 million shots it wrote 325 MB and read 365 MB of shuffle, mostly per-match subtotals of players and situations on the way to their season.
Fix: run_sql packs the seasons once when a statement names a view of season totals. Above the lookup limit the shuffle join stays, and a plain publish still starts no job.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 693 -> 480 s, shuffle 3.59 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.71 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 612 -> 294 MB; at 6 GB of input CPU 2355 -> 1355 s, shuffle 22.85 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 4.24 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 873 -> 940 MB; with hot keys, at 1 GB of input CPU 735 -> 513 s, shuffle 4.00 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.96 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 776 -> 512 MB.

@@ -31,6 +31,9 @@ VIEWS = {
     "v_rolling_form": rolling_form,
 }
 
+# The views that sum shots across the matches of a season.
+_SEASON_VIEWS = ("v_team_season_xg", "v_player_finishing", "v_shot_situations")
+
 _REPOINTING = Lock()
 
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
@@ -38,9 +41,9 @@ _STATEMENT = re.compile(rf"""(?:{_COMMENT}|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`
 _NOTHING_TO_RUN = re.compile(rf"(?>{_COMMENT}|\s)*", re.DOTALL)
 
 
-def _definitions(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
-    """Define the tables, parents first, and the views. That reads no rows."""
-    tables = tables.unpacked()
+def _definitions(spark: SparkSession, tables: Tables, pack_seasons: bool) -> dict[str, DataFrame]:
+    """Define the tables, parents first, and the views. That reads no rows, except matches for `pack_seasons`."""
+    tables = tables.packed_ahead() if pack_seasons else tables.unpacked()
     frames = {name: tables[name] for name in WAREHOUSE_TABLES} | {"matches": tables["league_matches"]}
     return frames | dict(zip(VIEWS, run_together(spark, [partial(view, spark, tables) for view in VIEWS.values()])))
 
@@ -51,27 +54,30 @@ def _stable_name(warehouse: Warehouse, name: str) -> str:
     return f"{database}.goalmouth_{hashlib.sha256(warehouse.root.encode()).hexdigest()[:16]}_{name}"
 
 
-def _repoint(warehouse: Warehouse) -> list[str]:
+def _repoint(warehouse: Warehouse, pack_seasons: bool = False) -> list[str]:
     """Point the stable names at the latest commit, and list what they stand for."""
     with _REPOINTING:
-        definitions = _definitions(warehouse.spark, Warehouse.open(warehouse.spark, warehouse.root))
+        definitions = _definitions(warehouse.spark, Warehouse.open(warehouse.spark, warehouse.root), pack_seasons)
         for name, frame in definitions.items():
             frame.createOrReplaceGlobalTempView(_stable_name(warehouse, name).partition(".")[2])
     return list(definitions)
 
 
-def publish(spark: SparkSession, source: Source) -> None:
+def publish(spark: SparkSession, source: Source, pack_seasons: bool = False) -> None:
     """Register the six tables and the five views in the session. `matches` is a second name for `league_matches`.
 
     For a warehouse they are views of stable names, which every commit repoints, so they show the latest load of
     any session of this Spark application. To see a load made by another application, publish again.
+
+    No job is started unless `pack_seasons` is set. The matches are then read now, and if their seasons can be
+    packed within the lookup limit, the views sum shots by season without shuffling them to their matches.
     """
     tables = open_tables(spark, source)
     if isinstance(tables, Warehouse):
-        for name in _repoint(tables):
+        for name in _repoint(tables, pack_seasons):
             spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {_stable_name(tables, name)}")
     else:
-        for name, frame in _definitions(spark, tables).items():
+        for name, frame in _definitions(spark, tables, pack_seasons).items():
             frame.createOrReplaceTempView(name)
 
 
@@ -86,7 +92,7 @@ def run_sql(
     spark: SparkSession, source: Source, text: str, args: Mapping[str, Any] | None = None
 ) -> Iterator[DataFrame]:
     """Run statements separated by semicolons over the latest state of `source`, binding `:name` to `args`."""
-    publish(spark, source)
+    publish(spark, source, pack_seasons=any(name in text.lower() for name in _SEASON_VIEWS))
     for statement in _STATEMENT.findall(text):
         if not _NOTHING_TO_RUN.fullmatch(statement):
             yield spark.sql(statement, args=dict(args or {}))

@@ -77,6 +77,12 @@ class Tables:
         tables._packed, tables._may_pack, tables.may_start_jobs = None, False, False
         return tables
 
+    def packed_ahead(self) -> Self:
+        """Like `unpacked`, but make the season bitmaps now if the shots need them, so that those plans can use them."""
+        tables = self.unpacked()
+        tables._packed = None if self.stores_season("shots") else self.packed_seasons()
+        return tables
+
     def has_few_matches(self) -> bool:
         """Tell whether the match table is small enough to be sent to every task."""
         return fits_broadcast(self["league_matches"])

@@ -13,7 +13,7 @@ from goalmouth.ingest.rules import check_rules
 from goalmouth.models import outcomes, shot_xg
 from goalmouth.operators.lookups import join_few, join_in_ranges, pack_lookup
 from goalmouth.operators.sizes import LOOKUP_LIMIT_SETTING, TASK_ROWS_SETTING, short_scans
-from goalmouth.plans import compaction, create, create_sql, load, recovery, repairs, repairs_sql, views
+from goalmouth.plans import compaction, create, create_sql, load, recovery, repairs, repairs_sql, views, views_sql
 from goalmouth.schema import WAREHOUSE_TABLES
 from goalmouth.session import literal_table
 from goalmouth.sources.source import open_tables
@@ -30,6 +30,7 @@ from tests.support import (
     table,
     values,
 )
+from tests.unruly import write_tables
 
 
 @pytest.fixture
@@ -130,6 +131,36 @@ def test_publishing_many_matches_starts_no_job(spark, data, outgrown):
     assert jobs_started(spark) == before
 
 
+def test_statements_that_need_no_season_totals_start_no_job_of_their_own(spark, data, outgrown):
+    before = jobs_started(spark)
+    list(views.run_sql(spark, data, "SELECT * FROM teams; SELECT * FROM v_match_shadow"))
+    assert jobs_started(spark) == before
+
+
+@pytest.mark.parametrize("linked", [False, True], ids=["folder", "warehouse"])
+def test_statements_do_not_shuffle_shots_to_their_matches(spark, data, shot_count, outgrown, linked):
+    source = load.working_copy(spark, data) if linked else data
+    with shuffling_at_most(spark, 15 * shot_count):
+        (result,) = views.run_sql(spark, source, "SELECT * FROM V_PLAYER_FINISHING")
+        assert_matches_sql(result, data, players_sql.PLAYER_FINISHING)
+
+
+def test_views_with_packed_seasons_are_exact_on_unruly_tables(spark, unruly_data, outgrown):
+    assert_matches_sql(views.publish_views(spark, unruly_data), unruly_data, views_sql.VIEW_ROW_COUNTS)
+
+
+@pytest.mark.parametrize(("match_ids", "counted"), [([1, 2, None], 2), ([1, 1, 2, None], 3)])
+def test_statements_count_a_shot_once_for_each_row_of_its_match(spark, tmp_path, outgrown, match_ids, counted):
+    rows = {
+        "seasons": [{"season_id": 1}],
+        "teams": [{"team_id": 1, "team_name": "North"}],
+        "league_matches": [{"match_id": match_id, "season_id": 1} for match_id in match_ids],
+        "shots": [{"match_id": match_id, "team_id": 1} for match_id in (1, 2, 3, None)],
+    }
+    (result,) = views.run_sql(spark, write_tables(tmp_path, rows), "SELECT * FROM v_team_season_xg")
+    assert values(result, "season_name", "total_shots") == [(None, counted)]
+
+
 def test_scans_are_short_only_within_the_block(spark):
     before = spark._jconf.filesMaxPartitionBytes()
     with pytest.raises(OSError), short_scans(spark):
