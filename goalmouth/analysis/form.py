publish_views: set busy teams apart without reshuffling form totals

Symptom: The form view shuffled its totals per team and match several more times, only to find teams too large for one task.
Evidence: With 5.5 million shots the views wrote 95 MB and read 125 MB of shuffle; the list of busy teams took a join to the matches and was then applied by shuffle joins.
Fix: Busy teams are counted straight from the totals, and their list is broadcast. By default it has at most one team per million team matches.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 693 -> 480 s, shuffle 3.59 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.71 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 612 -> 294 MB; at 6 GB of input CPU 2355 -> 1355 s, shuffle 22.85 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 4.24 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 873 -> 940 MB; with hot keys, at 1 GB of input CPU 735 -> 513 s, shuffle 4.00 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.96 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 776 -> 512 MB.

@@ -75,8 +75,9 @@ def _rolling(frame: int, *measures: str) -> list[str]:
 
 
 def _frames_of(shots: DataFrame, tables: Tables, frame: int) -> DataFrame:
-    team_matches = with_match_details(shot_totals(shots, "team_id", "match_id"), tables)
-    return with_frames(team_matches, busy_teams(team_matches, tables), frame)
+    # The joins would drop null keys anyway. Dropped here, the count of busy teams shares the shuffle of the totals.
+    team_matches = shot_totals(shots.where("team_id IS NOT NULL AND match_id IS NOT NULL"), "team_id", "match_id")
+    return with_frames(with_match_details(team_matches, tables), busy_teams(team_matches, tables), frame)
 
 
 def _all_frames(spark: SparkSession, source: Source, frame: int) -> DataFrame:

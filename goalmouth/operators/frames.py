@@ -40,9 +40,11 @@ class Timelines:
         """Add the columns. `long_keys` lists the keys over the group limit, or is None if there cannot be any."""
         if long_keys is None:
             return self._in_one_window(rows, self.key)
-        framed = self._in_one_window(rows.join(long_keys, self.key, "left_anti"), self.key)
+        # There is at most one long key to a group limit's worth of rows, so every task can hold the list.
         # Both sides' keys are carried along, so that Spark can take a filter on the key down to both.
-        long = rows.join(long_keys.toDF("_long"), F.col(self.key) == F.col("_long"))
+        marked = rows.join(long_keys.toDF("_long").hint("broadcast"), F.col(self.key) == F.col("_long"), "left")
+        framed = self._in_one_window(marked.where("_long IS NULL").drop("_long"), self.key)
+        long = marked.where("_long IS NOT NULL")
         return framed.unionByName(self._in_blocks(self._with_block(long)).select(framed.columns))
 
     def _ordered(self, *partition: str) -> str:

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from goalmouth.analysis import players, players_sql, teams, teams_sql
+from goalmouth.analysis import form_sql, players, players_sql, teams, teams_sql
 from goalmouth.ingest.clean import clean_datasets
 from goalmouth.ingest.rules import check_rules
 from goalmouth.models import outcomes, shot_xg
@@ -161,6 +161,31 @@ def test_statements_count_a_shot_once_for_each_row_of_its_match(spark, tmp_path,
     assert values(result, "season_name", "total_shots") == [(None, counted)]
 
 
+def test_busy_teams_are_set_apart_without_another_scan_or_a_shuffle_join(spark, data, shot_count, limit_groups):
+    limit_groups(10_000)
+    # The teams are within this threshold, and the matches are not.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        (result,) = views.run_sql(spark, data, "SELECT * FROM v_rolling_form")
+        assert not re.search(r"SortMergeJoin \[team_id#\w+\]", physical_plan(result))
+        first_job = jobs_started(spark)
+        assert_matches_sql(result, data, form_sql.ROLLING_FORM)
+    assert rows_read_since(spark, first_job) < 3 * shot_count
+
+
+@pytest.mark.parametrize("limit", [1, 100], ids=["busy", "not busy"])
+def test_form_leaves_out_shots_without_a_team_or_match(spark, tmp_path, limit_groups, limit):
+    limit_groups(limit)
+    shots = [(1, 1), (1, 1), (1, 2), (1, 3), (1, None), (None, 1), (None, 2), (2, 1)]
+    rows = {
+        "seasons": [{"season_id": 1, "season_name": "2023/24"}],
+        "teams": [{"team_id": 1}, {}],
+        "league_matches": [{"match_id": match_id, "season_id": 1} for match_id in (1, 2, None)],
+        "shots": [{"shot_id": 1, "team_id": team, "match_id": match, "xg_value": 1} for team, match in shots],
+    }
+    (result,) = views.run_sql(spark, write_tables(tmp_path, rows), "SELECT * FROM v_rolling_form")
+    assert sorted(values(result, "team_id", "match_id", "match_num", "rolling_5_shots")) == [(1, 1, 1, 2), (1, 2, 2, 3)]
+
+
 def test_scans_are_short_only_within_the_block(spark):
     before = spark._jconf.filesMaxPartitionBytes()
     with pytest.raises(OSError), short_scans(spark):
